@@ -1,0 +1,37 @@
+"""Joining a group's aggregates back onto its rows when one group holds much of the data."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from spendtrace.functions.columns import ColumnLike
+from spendtrace.session import shuffle_partitions
+
+_SALT = "_salt"
+_SALTS_PER_TASK = 4
+
+
+def with_group_aggregates(
+    rows: DataFrame,
+    group: Sequence[str],
+    member: str,
+    aggregates: Mapping[str, tuple[Callable[[ColumnLike], Column], ColumnLike]],
+) -> DataFrame:
+    """Put aggregates of a whole group on each of its rows, without gathering the group.
+
+    This is `function(value) OVER (PARTITION BY group)` for groups of any size. Rows are salted by
+    their `member` column, only the salts' subtotals meet in one task, and the result is joined
+    back on group and salt. Each function must also combine its own results, as sum, min and max
+    do. The group columns must not be null.
+    """
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(member), F.lit(salts)))
+    subtotals = salted.groupBy(*group, _SALT).agg(
+        *(function(value).alias(name) for name, (function, value) in aggregates.items())
+    )
+    whole_group = Window.partitionBy(*group)
+    combined = subtotals.withColumns(
+        {name: function(name).over(whole_group) for name, (function, _) in aggregates.items()}
+    )
+    return salted.join(combined, [*group, _SALT]).drop(_SALT)
