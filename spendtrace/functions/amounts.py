@@ -22,8 +22,15 @@ _NUMBER = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 
 
 def to_amount(value: ColumnLike) -> Column:
-    """A number rounded to six decimals; null if it is NaN, infinite, or 10^12 or more in size."""
-    return as_column(value).try_cast(AMOUNT)
+    """A double rounded to six decimals; null if it is NaN, infinite, or 10^12 or more in size."""
+    value = as_column(value)
+    # Spark casts a double to a decimal by way of its text. Nearly all money is a whole number of
+    # micros with at most 15 digits, for which arithmetic gives the same result in half the time.
+    micros = F.rint(value * 1e6)
+    is_whole = (micros / 1e6 == value) & (F.abs(value) < 1e9)
+    return F.when(is_whole, micros_to_amount(micros.cast("bigint"))).otherwise(
+        value.try_cast(AMOUNT)
+    )
 
 
 def to_wide_amount(value: ColumnLike) -> Column:
@@ -33,7 +40,7 @@ def to_wide_amount(value: ColumnLike) -> Column:
 
 def micros_to_amount(micros: ColumnLike) -> Column:
     """Millionths of the currency as an amount, without rounding to cents."""
-    return to_amount(as_column(micros).cast("decimal(19,0)") * F.lit(ONE_MICRO))
+    return (as_column(micros).try_cast("decimal(18,0)") * F.lit(ONE_MICRO)).cast(AMOUNT)
 
 
 def parse_integer(text: ColumnLike) -> Column:

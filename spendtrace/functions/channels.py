@@ -29,7 +29,10 @@ _SPACE_SEPARATORS = "".join(
 
 def clean_source(utm_source: ColumnLike) -> Column:
     """The source in lower case, without spaces of any script at its ends."""
-    return F.lower(F.btrim(utm_source, F.lit(_SPACE_SEPARATORS)))
+    # Trimming by a set of characters is slow, and in ASCII text only the plain space can occur.
+    is_ascii = F.length(utm_source) == F.octet_length(utm_source)
+    trimmed = F.btrim(utm_source, F.lit(_SPACE_SEPARATORS))
+    return F.lower(F.when(is_ascii, F.trim(utm_source)).otherwise(trimmed))
 
 
 def source_channel(

@@ -12,7 +12,7 @@ from spendtrace.functions.actions import action_types, action_value
 from spendtrace.functions.amounts import parse_number, safe_divide, to_wide_amount, total, totals
 from spendtrace.functions.dates import month_start
 from spendtrace.functions.frames import computed_once
-from spendtrace.operators.joins import with_group_aggregates
+from spendtrace.operators.skew import with_group_aggregates
 from spendtrace.operators.staging import AD_MEASURES, CAMPAIGN, CAMPAIGN_DAY
 from spendtrace.operators.versions import latest
 from spendtrace.sources.landed import LANDING_ORDER

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendtrace.functions import metrics
 from spendtrace.functions.amounts import safe_divide, to_amount, totals
-from spendtrace.operators.joins import with_group_aggregates
+from spendtrace.operators.skew import with_group_aggregates
 
 _CAMPAIGN = ("platform", "campaign_id")
 _CREATIVE = (*_CAMPAIGN, "creative_id")

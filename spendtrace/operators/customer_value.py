@@ -48,12 +48,14 @@ def early_outcomes(orders: DataFrame, days: int) -> DataFrame:
         F.col("order_date"),
         F.sum("revenue").alias("revenue"),
         F.count_if(F.col("revenue") > 0).alias("purchases"),
+        first_order()["revenue"].alias("opening_revenue"),
     )
     age = F.datediff("period", "first_order_date")
     return (
         customer_days.where(age <= days)
-        .groupBy(*ACQUISITION, "first_order_revenue")
+        .groupBy(*ACQUISITION)
         .agg(
+            F.min_by("opening_revenue", "period").alias("first_order_revenue"),
             total("revenue").alias("value"),
             F.bool_or((age > 0) & (F.col("purchases") > 0)).alias("repeated"),
         )

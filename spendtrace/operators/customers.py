@@ -1,8 +1,8 @@
 """Customers' order sequences and first-touch acquisition.
 
 All null customer ids together form one sequence, and so does a shared id such as `guest`. Only
-`customer_orders` has to number every order. Everything else gets a customer's first order from a
-map-side `min`, so the size of the largest customer doesn't matter.
+`customer_orders` has to number every order. Everything else reduces a large customer on the map
+side, so the size of the largest doesn't matter.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spendtrace.functions.columns import nulls_last_key
 from spendtrace.functions.dates import calendar_months_between, month_start
 from spendtrace.operators.sequences import Sequences, first_row, position
+from spendtrace.operators.skew import split_hot
 
 # The order of a customer's orders, each column ascending with nulls last. Ids are text, so on the
 # same day '10' comes before '9'.
@@ -50,21 +51,26 @@ def first_order() -> Column:
 def customer_periods(orders: DataFrame, period: Column, *aggregates: Column) -> DataFrame:
     """One row per customer and calendar `period`, with the aggregates and the acquisition.
 
-    The acquisition is `first_order_date`, `acquisition_channel` and `first_order_revenue`. A
-    customer has at most one row per day here, so windows over the customer are safe on the result,
-    and they reuse its partitioning.
+    The acquisition is `first_order_date` and `acquisition_channel`. A customer has at most one row
+    per day here, so windows over the customer are safe on the result, and reuse its partitioning.
+
+    A hot customer is summed into periods before being gathered. For the others that would save few
+    rows and cost a second shuffle of them all, so they are gathered first.
     """
-    periods = orders.groupBy("customer_id", period.alias("period")).agg(
-        first_order().alias("first"), *aggregates
-    )
-    acquired = periods.withColumn("first", F.min("first").over(Window.partitionBy("customer_id")))
-    return acquired.withColumns(
-        {
-            "first_order_date": F.col("first.order_date"),
-            "acquisition_channel": F.col("first.channel"),
-            "first_order_revenue": F.col("first.revenue"),
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        earliest = F.min(nulls_last_key("order_date", "order_id", "channel")).alias("earliest")
+        periods = rows.groupBy("customer_id", period.alias("period")).agg(earliest, *aggregates)
+        first = F.min("earliest").over(Window.partitionBy("customer_id"))
+        acquisition = {
+            "first_order_date": F.col("earliest.order_date"),
+            "acquisition_channel": F.col("earliest.channel"),
         }
-    ).drop("first")
+        return periods.withColumn("earliest", first).withColumns(acquisition).drop("earliest")
+
+    ordinary, hot = split_hot(orders, "customer_id")
+    periods = summarise(ordinary.repartition("customer_id"))
+    return periods if hot is None else periods.unionByName(summarise(hot))
 
 
 def dated_customer_orders(orders: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from spendtrace.functions.dates import month_start
 from spendtrace.functions.frames import union_all
 from spendtrace.operators.components import connected_components
 from spendtrace.operators.customers import dated_customer_orders, first_orders
-from spendtrace.operators.joins import with_group_aggregates
+from spendtrace.operators.skew import with_group_aggregates
 
 # A device seen with more customers than this is a public one, such as a till, and links nobody.
 MAX_CUSTOMERS_PER_DEVICE = 10

@@ -18,14 +18,10 @@ from pyspark.sql import functions as F
 
 from spendtrace.functions.amounts import or_zero
 from spendtrace.functions.columns import ColumnLike, nulls_last_key
+from spendtrace.operators.skew import split_hot
 from spendtrace.session import shuffle_partitions
 from spendtrace.storage.scratch import materialize
 
-# A key with fewer rows than this is never split: one task sorts it faster than it can be cut up.
-MIN_HOT_ROWS_SETTING = "spark.spendtrace.minHotKeyRows"
-DEFAULT_MIN_HOT_ROWS = 25_000
-
-_PROBES_PER_HOT_KEY = 100
 _SLICES_PER_TASK = 2
 _SLICE = "_slice"
 
@@ -113,12 +109,8 @@ class Sequences:
 
         Rows that tie in `order` must be interchangeable for the functions applied later.
         """
-        keys = hot_keys(rows, key)
-        if not keys:
-            return cls(key, order, rows, None)
-        named_keys = [value for value in keys if value is not None]
-        is_hot = F.when(F.isnull(key), None in keys).otherwise(F.col(key).isin(named_keys))
-        return cls(key, order, rows.where(~is_hot), _slice(rows.where(is_hot), [key, *order]))
+        ordinary, hot = split_hot(rows, key)
+        return cls(key, order, ordinary, None if hot is None else _slice(hot, [key, *order]))
 
     def with_columns(self, **functions: SequenceFunction) -> "Sequences":
         """Add a column per function. Further calls can use them, and reuse the same shuffle."""
@@ -164,27 +156,6 @@ class Sequences:
         return joined.withColumns(resumed).drop(*carries.columns)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The key values with more rows than one task's fair share: at most one per task.
-
-    Sizes are estimated from a thin probe of the key column. The answer only decides how rows are
-    spread over tasks, so a misjudged key costs time and never changes a result.
-    """
-    spark = rows.sparkSession
-    tasks = shuffle_partitions(spark)
-    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    fraction = min(1.0, _PROBES_PER_HOT_KEY / min_rows)
-    sizes = (
-        rows.select(key)
-        .sample(fraction, seed=0)
-        .rollup(key)
-        .agg(F.count("*").alias("size"), F.grouping(key).alias("is_total"))
-        .where(F.col("size") >= min_rows * fraction)
-    )
-    largest = sizes.orderBy(F.desc("is_total"), F.desc("size")).take(tasks + 1)
-    return [row[key] for row in largest[1:] if row["size"] * tasks > largest[0]["size"]]
-
-
 def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Label the rows with consecutive, evenly filled ranges of their order."""
     slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)

@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 from spendtrace.functions.frames import rows_matching, rows_not_matching, union_all
 from spendtrace.session import small_frame
 from spendtrace.storage.files import committed_folders, replacing_writer
-from spendtrace.storage.scratch import cached
 
 SIGN = "_sign"
 STARTING_BATCH = 0
@@ -68,20 +67,21 @@ class BatchTable:
         straight to the scan of the snapshot, which is then not shuffled unless Spark finds
         `matching` too large to broadcast.
         """
+        commits = self._live_commits(as_of)
+        if not commits:
+            return small_frame(self.spark, [], self.schema)
+        if matching is not None and set(matching.columns) <= set(self.key):
+            return self._surviving(rows_matching(self._log(commits), matching))
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if matching is None else rows_matching(rows, matching)
 
-        commits = self._live_commits(as_of)
-        changes = [commit for commit in commits if commit.kind == _CHANGES]
         parts = [wanted(self._scan(commit)) for commit in commits if commit.kind == _SNAPSHOT]
-        if changes:
-            log = union_all(
-                self._scan(commit).withColumn(_BATCH, F.lit(commit.batch)) for commit in changes
-            )
+        if changes := commits[len(parts) :]:
+            log = self._log(changes)
             parts = [rows_not_matching(part, log.select(self.key)) for part in parts]
             parts.append(wanted(self._surviving(log)))
-        return union_all(parts) if parts else small_frame(self.spark, [], self.schema)
+        return union_all(parts)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that the batch added and withdrew, told apart by the `SIGN` column."""
@@ -109,15 +109,10 @@ class BatchTable:
         """Fold rows into the table.
 
         `combine` reduces any rows of the table's shape to at most one per key. It is given the
-        incoming rows together with the stored rows of the same keys.
+        incoming rows together with the stored rows of the same keys. `incoming` is read twice.
         """
-        if self.has(batch):
-            return
-        with (
-            cached(self._typed(incoming)) as arrived,
-            cached(self.read(batch - 1, matching=arrived.select(self.key))) as stored,
-        ):
-            self.upsert(batch, combine(stored.unionByName(arrived)), withdrawn=stored)
+        stored = self.read(batch - 1, matching=incoming.select(self.key).distinct())
+        self.upsert(batch, combine(stored.unionByName(self._typed(incoming))), withdrawn=stored)
 
     def expired_folders(self) -> list[str]:
         """Folders that neither a reader nor a restart of the last batch needs any more."""
@@ -143,6 +138,17 @@ class BatchTable:
         schema = f"{self.schema}, {SIGN} int" if commit.kind == _CHANGES else self.schema
         return self.spark.read.schema(schema).parquet(commit.folder)
 
+    def _log(self, commits: Sequence[_Commit]) -> DataFrame:
+        """The rows of the commits with their batch and sign; a snapshot's count as added."""
+        return union_all(
+            self._scan(commit).selectExpr(
+                *self.columns,
+                f"{SIGN if commit.kind == _CHANGES else 1} AS {SIGN}",
+                f"{commit.batch} AS {_BATCH}",
+            )
+            for commit in commits
+        )
+
     def _surviving(self, log: DataFrame) -> DataFrame:
         values = [name for name in self.columns if name not in self.key]
         last = log.groupBy(self.key).agg(F.max(F.struct(_BATCH, SIGN, *values)).alias("_last"))

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from spendtrace.operators.sequences import MIN_HOT_ROWS_SETTING
+from spendtrace.operators.skew import MIN_HOT_ROWS_SETTING
 from spendtrace.session import build_session
 from tests.awkward import AwkwardTables
 from tests.support import settings, write_data_folder
