@@ -1,62 +1,65 @@
-"""Error bars on customer value, from a Poisson bootstrap."""
+"""Error bars on customer value, from a Poisson bootstrap over buckets of customers.
+
+The method is that of Chamandy, Muralidharan, Najmi and Naidu, "Estimating uncertainty for massive
+data streams" (2012). Drawing with replacement would need a channel in one place, so each unit
+instead enters each resample a Poisson(1) number of times. The units are random buckets of
+customers, which vary just as their members do, so resampling costs the same at any size.
+"""
 
 import math
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.functions.amounts import safe_divide
+from spendtrace.functions.amounts import safe_divide, totals
+from spendtrace.functions.columns import exprs
 from spendtrace.operators.customer_value import early_outcomes
-from spendtrace.storage.scratch import materialize
 
+_BUCKETS = 2048
 _DRAW_RANGE = 2**32
 # With 32-bit draws, no weight above this has any chance.
 _MAX_WEIGHT = 12
 
 
 def ltv_intervals(
-    orders: DataFrame, days: int = 180, resamples: int = 200, seed: int = 0
+    orders: DataFrame, days: int = 180, resamples: int = 250, seed: int = 0
 ) -> DataFrame:
     """Per acquisition channel, the mean value of a customer's first days and its 95% interval.
 
-    Only customers observed for all these days count. Drawing with replacement would need a channel
-    in one place, so each customer instead enters each resample a Poisson(1) number of times. That
-    number is a hash, and the sums are whole cents, so retries and reruns give the same rows.
+    Only customers observed for all these days count. Buckets and weights are hashes and the sums
+    are exact, so retries and reruns give the same rows.
     """
     observed_days = F.datediff(orders.agg(F.max("order_date")).scalar(), "first_order_date")
-    customers = materialize(
+    bucket = f"pmod(xxhash64({seed:d}, customer_id), {_BUCKETS})"
+    buckets = (
         early_outcomes(orders, days)
         .where(observed_days >= days)
-        .select(
-            "acquisition_channel",
-            "value",
-            F.round(F.col("value") * 100).cast("bigint").alias("cents"),
-            F.xxhash64(F.lit(seed), "customer_id").alias("ticket"),
-        ),
-        "values",
-    )
-    observed = customers.groupBy("acquisition_channel").agg(
-        F.count("*").alias("customers"),
-        safe_divide(F.sum("value"), F.count("*")).alias("mean_value"),
+        .groupBy(*exprs("acquisition_channel", bucket=bucket))
+        .agg(*totals("value", customers="1"))
     )
+    # Resample 0 is the data as it is.
+    draw = f"pmod(xxhash64({seed:d}, acquisition_channel, bucket, resample), {_DRAW_RANGE})"
     means = (
-        customers.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("draw", F.pmod(F.xxhash64("ticket", "resample"), F.lit(_DRAW_RANGE)))
-        .withColumn("weight", _poisson(F.col("draw")))
+        buckets.selectExpr("*", f"explode(sequence(0, {resamples:d})) AS resample")
+        .selectExpr("*", f"{draw} AS draw")
+        .selectExpr("*", f"if(resample = 0, 1, {_poisson('draw')}) AS weight")
         .groupBy("acquisition_channel", "resample")
-        .agg(safe_divide(F.sum(F.col("weight") * F.col("cents")), F.sum("weight")).alias("cents"))
-        .withColumn("mean", F.col("cents") / 100)
+        .agg(*totals(customers="weight * customers", value="weight * value"))
+        .withColumn("mean", safe_divide("value", "customers"))
     )
-    spread = means.groupBy("acquisition_channel").agg(
-        F.round(F.stddev("mean"), 8).alias("standard_error"),
-        F.percentile("mean", 0.025).alias("low"),
-        F.percentile("mean", 0.975).alias("high"),
+    summary = exprs(
+        customers="min_by(customers, resample)",
+        mean_value="min_by(mean, resample)",
+        standard_error="round(stddev(mean) FILTER (WHERE resample > 0), 8)",
+        low="percentile(mean, 0.025) FILTER (WHERE resample > 0)",
+        high="percentile(mean, 0.975) FILTER (WHERE resample > 0)",
     )
-    return observed.join(spread, "acquisition_channel")
+    return means.groupBy("acquisition_channel").agg(*summary)
 
 
-def _poisson(draw: Column) -> Column:
-    """A uniform draw as a Poisson(1) count, by its cumulative distribution."""
+def _poisson(draw: str) -> str:
+    """SQL for a uniform draw as a Poisson(1) count, by its cumulative distribution."""
     chances = (math.exp(-1) / math.factorial(count) for count in range(_MAX_WEIGHT))
-    return sum((draw >= round(below * _DRAW_RANGE)).cast("int") for below in accumulate(chances))
+    thresholds = (round(below * _DRAW_RANGE) for below in accumulate(chances))
+    return " + ".join(f"int({draw} >= {threshold})" for threshold in thresholds)

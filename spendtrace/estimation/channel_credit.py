@@ -46,9 +46,9 @@ def shapley_attribution(touches: DataFrame) -> DataFrame:
     return small_frame(touches.sparkSession, rows, _SHAPLEY)
 
 
-def markov_attribution(touches: DataFrame) -> DataFrame:
+def markov_attribution(sessions: DataFrame) -> DataFrame:
     """Conversions shared out by how far the chance of converting falls without each channel."""
-    transitions = channel_transitions(touches).collect()
+    transitions = channel_transitions(sessions).collect()
     channels = sorted({row.channel for row in transitions})
     # State 0 is the start of a journey. Every visit to a state is followed by exactly one move.
     state = {channel: place for place, channel in enumerate([None, *channels])}
@@ -62,7 +62,7 @@ def markov_attribution(touches: DataFrame) -> DataFrame:
 
     if not conversions.any():
         rows = [(channel, 0.0, 0.0, None, None) for channel in channels]
-        return small_frame(touches.sparkSession, rows, _MARKOV)
+        return small_frame(sessions.sparkSession, rows, _MARKOV)
 
     def chance_of_converting(open_states: list[int]) -> float:
         balance = (np.diag(visits) - moves)[np.ix_(open_states, open_states)]
@@ -76,4 +76,4 @@ def markov_attribution(touches: DataFrame) -> DataFrame:
     effects = {channel: 1 - removed[channel] / base for channel in channels}
     per_effect = float(conversions.sum()) / sum(effects.values())
     rows = [(c, base, removed[c], effects[c], effects[c] * per_effect) for c in channels]
-    return small_frame(touches.sparkSession, rows, _MARKOV)
+    return small_frame(sessions.sparkSession, rows, _MARKOV)

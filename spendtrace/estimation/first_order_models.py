@@ -1,31 +1,39 @@
 """Predicting from a customer's first order alone whether they return and what they will be worth.
 
 Customers are split by the date of that order, so that a model is tested on people who came after
-all those that it learned from. Models are stored, and `score_*` applies a stored one to any rows
-with `first_order_revenue` and `acquisition_channel`.
+all those that it learned from. A model is stored at a path that must be new, and `score_*` applies
+a stored one to any rows with `first_order_revenue` and `acquisition_channel`.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.functions.amounts import or_zero
 from spendtrace.functions.channels import CHANNELS
-from spendtrace.functions.columns import clip
+from spendtrace.functions.columns import clip, exprs
 from spendtrace.functions.frames import union_all
 from spendtrace.operators.customer_value import early_outcomes
 from spendtrace.session import small_frame
 from spendtrace.storage.scratch import materialize
 
+Model = GeneralizedLinearRegressionModel
+
 # Customer ids under which many unrelated people check out.
 SHARED_CUSTOMER_IDS = ("guest",)
 
+_FIRST_REVENUE = "double(coalesce(first_order_revenue, 0))"
+# Like a logarithm, but defined for refunds too, in steps of about 1%.
+_ORDER_SIZE = f"(rint(asinh({_FIRST_REVENUE}) * 100) / 100)"
+_FLAGS = (
+    f"double({_FIRST_REVENUE} <= 0)",
+    *(f"double(acquisition_channel <=> '{channel}')" for channel in CHANNELS[1:]),
+)
+
 _CERTAINTY_MARGIN = 1e-6
 _RIDGE = 1e-3
 # A few trade accounts are worth thousands of ordinary customers. Labels are clipped to these
@@ -52,23 +60,24 @@ def repeat_propensity(
 ) -> DataFrame:
     """Each customer's probability of buying again within the days, by logistic regression."""
     customers = materialize(split.assign(early_outcomes(orders, days)), "outcomes")
-    training = customers.where(F.col("split") == "train").withColumn(
-        "label", F.col("repeated").cast("double")
-    )
-    estimator = LogisticRegression(regParam=_RIDGE, tol=1e-5)
-    model = estimator.fit(_with_prior(training).withColumn("features", _propensity_features()))
-    model.write().overwrite().save(model_path)
+    training = customers.where("split = 'train'").selectExpr("*", "double(repeated) AS label")
+    # The features take few distinct values. Counting those first means that the solver's passes
+    # run over a table whose size doesn't depend on the number of customers.
+    tallies = _with_prior(training).groupBy("label", _features(_ORDER_SIZE).alias("x")).count()
+    examples = tallies.withColumn("features", array_to_vector("x")).orderBy("label", "x")
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, weightCol="count")
+    model = estimator.fit(materialize(examples, "examples"))
+    model.save(model_path)
     return score_propensity(customers, model).select(
         "customer_id", "split", _once_known("repeated").alias("repeated"), "probability"
     )
 
 
-def score_propensity(customers: DataFrame, model: LogisticRegressionModel | str) -> DataFrame:
+def score_propensity(customers: DataFrame, model: Model | str) -> DataFrame:
     """The customers with their `probability` under a model, or under the one stored at a path."""
-    fitted = LogisticRegressionModel.load(model) if isinstance(model, str) else model
-    scored = fitted.transform(customers.withColumn("features", _propensity_features()))
-    chance = clip(vector_to_array("probability")[1], _CERTAINTY_MARGIN, 1 - _CERTAINTY_MARGIN)
-    return scored.select(*customers.columns, chance.alias("probability"))
+    chance = 1 / (1 + F.exp(-_linear_predictor(model, _ORDER_SIZE)))
+    certain = 1 - _CERTAINTY_MARGIN
+    return customers.withColumn("probability", clip(chance, _CERTAINTY_MARGIN, certain))
 
 
 def value_prediction(
@@ -81,14 +90,13 @@ def value_prediction(
     """Each customer's expected revenue over the days: the first order, plus a fit of the rest."""
     customers = materialize(split.assign(early_outcomes(orders, days)), "outcomes")
     people = customers.where((F.col("split") == "train") & ~F.col("customer_id").isin(*shared_ids))
-    later_revenue = F.col("value").cast("double") - _first_revenue()
-    training = _with_prior(people.withColumn("label", later_revenue))
+    training = _with_prior(people.selectExpr("*", f"double(value) - {_FIRST_REVENUE} AS label"))
     low, high = training.approxQuantile("label", _LABEL_QUANTILES, 1e-4)
-    examples = training.select(
-        clip("label", low, high).alias("label"), _value_features().alias("features")
+    examples = training.withColumns(
+        {"label": clip("label", low, high), "features": array_to_vector(_features(_FIRST_REVENUE))}
     )
-    model = LinearRegression(regParam=_RIDGE, solver="normal").fit(examples)
-    model.write().overwrite().save(model_path)
+    model = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(examples)
+    model.save(model_path)
     return score_value(customers, model).select(
         "customer_id",
         "acquisition_channel",
@@ -98,30 +106,22 @@ def value_prediction(
     )
 
 
-def score_value(customers: DataFrame, model: LinearRegressionModel | str) -> DataFrame:
+def score_value(customers: DataFrame, model: Model | str) -> DataFrame:
     """The customers with their `predicted_value` under a model, or the one stored at a path."""
-    fitted = LinearRegressionModel.load(model) if isinstance(model, str) else model
-    scored = fitted.transform(customers.withColumn("features", _value_features()))
-    predicted = _first_revenue() + F.col("prediction")
-    return scored.select(*customers.columns, predicted.alias("predicted_value"))
-
-
-def _first_revenue() -> Column:
-    return or_zero("first_order_revenue").cast("double")
-
-
-def _propensity_features() -> Column:
-    return _features(F.signum(_first_revenue()) * F.log1p(F.abs(_first_revenue())))
+    predicted = F.expr(_FIRST_REVENUE) + _linear_predictor(model, _FIRST_REVENUE)
+    return customers.withColumn("predicted_value", predicted)
 
 
-def _value_features() -> Column:
-    return _features(_first_revenue())
+def _features(order_size: str) -> Column:
+    return F.array(*exprs(order_size, *_FLAGS))
 
 
-def _features(size_of_order: Column) -> Column:
-    channel = F.col("acquisition_channel")
-    flags = [_first_revenue() <= 0, *(channel.eqNullSafe(name) for name in CHANNELS[1:])]
-    return array_to_vector(F.array(size_of_order, *(flag.cast("double") for flag in flags)))
+def _linear_predictor(model: Model | str, order_size: str) -> Column:
+    """The model's weighted sum as plain arithmetic, which needs no vector per row."""
+    fitted = Model.load(model) if isinstance(model, str) else model
+    weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+    terms = zip(weights, ["1", order_size, *_FLAGS], strict=True)
+    return F.expr(" + ".join(f"{weight!r}D * {feature}" for weight, feature in terms))
 
 
 def _with_prior(training: DataFrame) -> DataFrame:
@@ -131,4 +131,4 @@ def _with_prior(training: DataFrame) -> DataFrame:
 
 
 def _once_known(outcome: str) -> Column:
-    return F.when(F.col("split") != "score", F.col(outcome))
+    return F.expr(f"if(split != 'score', {outcome}, NULL)")

@@ -2,11 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.functions.amounts import or_zero, total
+from spendtrace.functions.amounts import or_zero
 from spendtrace.functions.channels import CHANNELS
+from spendtrace.functions.columns import exprs
 from spendtrace.operators.channel_marts import CHANNEL_DAY, order_totals
 from spendtrace.session import small_frame
 from spendtrace.storage.scratch import materialize
@@ -30,25 +31,17 @@ def revenue_forecast(
     daily = materialize(order_totals(orders).select(*CHANNEL_DAY, "revenue"), "daily")
     history = (
         daily.where(F.col("date_day") < first_day)
-        .withColumn("weeks_back", F.floor((F.datediff(F.lit(first_day), "date_day") - 1) / 7))
-        .withColumn("weeks", F.max("weeks_back").over(Window.partitionBy("channel")) + 1)
+        .selectExpr("*", f"(datediff(DATE '{first_day}', date_day) - 1) div 7 AS weeks_back")
+        .selectExpr("*", "max(weeks_back) OVER (PARTITION BY channel) + 1 AS weeks")
     )
-
-    def smoothed(half_life: float) -> Column:
-        """Aggregate: a weighted mean over all weeks on record; a day without a row counts as 0."""
-        fade = 0.5 ** (1 / half_life)
-        weight = F.pow(fade, "weeks_back") * (1 - fade) / (1 - F.pow(fade, "weeks"))
-        return F.sum(F.col("revenue").cast("double") * weight)
-
-    recent = total(F.when(F.col("weeks_back") < BASELINE_WEEKS, F.col("revenue")))
-    weekdays = history.groupBy("channel", F.weekday("date_day").alias("weekday")).agg(
-        (recent.cast("double") / BASELINE_WEEKS).alias("baseline"),
-        smoothed(level_half_life_weeks).alias("fast"),
-        smoothed(weekday_half_life_weeks).alias("slow"),
+    means = exprs(
+        baseline=f"double(sum(if(weeks_back < {BASELINE_WEEKS}, revenue, 0))) / {BASELINE_WEEKS}",
+        fast=_smoothed(level_half_life_weeks),
+        slow=_smoothed(weekday_half_life_weeks),
     )
+    weekdays = history.groupBy("channel", F.weekday("date_day").alias("weekday")).agg(*means)
     # The level plus a weekday's offset is its slow mean, shifted by how far the level has moved.
-    shift = F.sum(F.col("fast") - F.col("slow")) / 7
-    shifts = weekdays.groupBy("channel").agg(shift.alias("shift"))
+    shifts = weekdays.groupBy("channel").agg(*exprs(shift="sum(fast - slow) / 7"))
 
     horizon = [(first_day + timedelta(offset), name) for offset in range(days) for name in CHANNELS]
     return (
@@ -64,3 +57,10 @@ def revenue_forecast(
             F.round(or_zero("slow") + or_zero("shift"), 2).alias("forecast_revenue"),
         )
     )
+
+
+def _smoothed(half_life_weeks: float) -> str:
+    """SQL aggregate: a weighted mean over all weeks on record; a day without a row counts as 0."""
+    fade = f"double({0.5 ** (1 / half_life_weeks)!r})"
+    weight = f"pow({fade}, weeks_back) * (1 - {fade}) / (1 - pow({fade}, weeks))"
+    return f"sum(double(revenue) * {weight})"

@@ -7,8 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.functions.amounts import safe_divide
-from spendtrace.functions.columns import ColumnLike, clip
+from spendtrace.functions.columns import clip, exprs
 from spendtrace.operators.staging import CAMPAIGN
 from spendtrace.storage.scratch import materialize
 
@@ -25,24 +24,20 @@ class _Trial(NamedTuple):
 
 def response_curves(campaign_days: DataFrame, min_days: int = 14) -> DataFrame:
     """Per campaign, the least-squares fit of value = exp(intercept) * spend ^ elasticity."""
-    log_value, log_spend = F.log("platform_conversion_value"), F.log("spend")
-    fits = (
-        campaign_days.where((F.col("spend") > 0) & (F.col("platform_conversion_value") > 0))
-        .groupBy(*CAMPAIGN)
-        .agg(
-            F.count("*").alias("days"),
-            safe_divide(F.sum("spend"), F.count("*")).alias("mean_spend"),
-            F.regr_slope(log_value, log_spend).alias("elasticity"),
-            F.regr_intercept(log_value, log_spend).alias("intercept"),
-            (F.min("spend") < F.max("spend")).alias("spend_varies"),
-        )
+    curve = exprs(
+        days="count(*)",
+        mean_spend="double(sum(spend)) / count(*)",
+        elasticity="regr_slope(ln(platform_conversion_value), ln(spend))",
+        intercept="regr_intercept(ln(platform_conversion_value), ln(spend))",
+        spend_varies="min(spend) < max(spend)",
     )
+    usable = campaign_days.where("spend > 0 AND platform_conversion_value > 0")
+    fitted = usable.groupBy(*CAMPAIGN).agg(*curve).where(f"days >= {min_days:d} AND spend_varies")
     marginal = F.col("elasticity") * expected_value("mean_spend") / F.col("mean_spend")
-    fitted = fits.where((F.col("days") >= min_days) & F.col("spend_varies"))
     return fitted.drop("spend_varies").withColumn("marginal_roas", marginal)
 
 
-def expected_value(spend: ColumnLike) -> Column:
+def expected_value(spend: Column | str) -> Column:
     """The daily value that a row's curve expects at a spend."""
     return F.exp(F.col("intercept") + F.col("elasticity") * F.log(spend))
 
@@ -54,8 +49,7 @@ def allocate_budget(curves: DataFrame, max_change: float = 2.0) -> DataFrame:
     `max_change`. At the optimum, all that aren't at a limit return the same on their last unit of
     spend, so the search is for that one number and the campaigns never leave the cluster.
     """
-    diminishing = curves.where((F.col("elasticity") > 0) & (F.col("elasticity") < 1))
-    campaigns = materialize(diminishing, "curves")
+    campaigns = materialize(curves.where("elasticity > 0 AND elasticity < 1"), "curves")
     proposed = _best_spend(campaigns, max_change)
     return campaigns.select(
         *CAMPAIGN,

@@ -8,16 +8,16 @@ tighter than the quantile groups that they replace.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from spendtrace.functions.columns import exprs
 from spendtrace.operators.customer_value import with_rank_scores
 from spendtrace.session import small_frame
-from spendtrace.storage.files import replacing_writer
 from spendtrace.storage.scratch import cached
 
 MEASURES = ("recency_days", "frequency", "monetary")
 
+_LOGS = tuple(f"log1p(greatest(double({measure}), 0))" for measure in MEASURES)
 _AXES = tuple(f"{measure}_axis" for measure in MEASURES)
 _MODEL_SCHEMA = "means array<double>, deviations array<double>, centres array<array<double>>"
 # Fitted numbers are rounded, so that the order of floating-point additions leaves no trace.
@@ -37,12 +37,12 @@ class SegmentModel:
     def assign(self, customers: DataFrame) -> DataFrame:
         """Rows with the three measures, each with the `segment` whose centre is nearest."""
         points = _standardised(customers, self.means, self.deviations)
-        return points.select(*customers.columns, _nearest(self.centres).alias("segment"))
+        return points.select(*customers.columns, *exprs(segment=_nearest(self.centres)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as a one-row Parquet table."""
+        """Store the model as a one-row Parquet table, at a path that must be new."""
         row = (self.means, self.deviations, self.centres)
-        replacing_writer(small_frame(spark, [row], _MODEL_SCHEMA)).save(path)
+        small_frame(spark, [row], _MODEL_SCHEMA).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SegmentModel":
@@ -57,17 +57,16 @@ def fit_segments(
 
     The fit ends when one more pass would move at most the `tolerance` share of the customers.
     """
-    means, deviations = customers.agg(
-        _rounded([F.avg(value) for value in _logs()]),
-        _rounded([F.stddev_pop(value) for value in _logs()]),
+    means, deviations = customers.selectExpr(
+        _rounded("avg", _LOGS), _rounded("stddev_pop", _LOGS)
     ).first()
-    scored = with_rank_scores(customers, {"start": F.col("monetary")}, segments)
+    scored = with_rank_scores(customers, {"start": "monetary"}, segments)
     with cached(_standardised(scored, means, deviations).select(*_AXES, "start")) as points:
-        groups = points.groupBy("start").agg(_centre()).collect()
+        groups = points.groupBy("start").agg(*exprs(centre=_rounded("avg", _AXES))).collect()
         centres = [group.centre for group in sorted(groups)]
-        clusters = _clusters(points, centres, F.col("start"))
+        clusters = _clusters(points, centres, "start")
         for _ in range(max_passes):
-            proposed = _next_centres(clusters, segments)
+            proposed = _next_centres(points, clusters, segments)
             following = _clusters(points, proposed, _nearest(centres))
             moved = sum(cluster.moved for cluster in following)
             settled = len(proposed) == len(clusters) == len(centres)
@@ -78,57 +77,49 @@ def fit_segments(
     return SegmentModel(means, deviations, [centres[cluster.number - 1] for cluster in by_revenue])
 
 
-def _clusters(points: DataFrame, centres: Sequence[Point], before: Column) -> list[Row]:
+def _clusters(points: DataFrame, centres: Sequence[Point], before: str) -> list[Row]:
     """One pass: a summary of the points that are nearest to each centre."""
-    outlier = F.struct(F.array_min(_distances(centres)).alias("distance"), F.array(*_AXES))
-    summaries = (
-        points.withColumn("number", _nearest(centres))
-        .groupBy("number")
-        .agg(
-            _centre(),
-            F.count("*").alias("size"),
-            F.count_if(F.col("number") != before).alias("moved"),
-            F.max(outlier).alias("outlier"),
-        )
+    summary = exprs(
+        centre=_rounded("avg", _AXES), size="count(*)", moved=f"count_if(number != {before})"
     )
-    return sorted(summaries.collect())
+    numbered = points.selectExpr("*", f"{_nearest(centres)} AS number")
+    return sorted(numbered.groupBy("number").agg(*summary).collect())
 
 
-def _next_centres(clusters: Sequence[Row], segments: int) -> list[Point]:
-    """The clusters' means. While there are too few, the worst-served points become centres too."""
-    outliers = sorted((cluster.outlier for cluster in clusters), reverse=True)
-    spare = [point for distance, point in outliers if distance > 10**-_DIGITS]
-    return [*(cluster.centre for cluster in clusters), *spare][:segments]
-
-
-def _logs() -> list[Column]:
-    return [F.log1p(F.greatest(F.col(measure).cast("double"), F.lit(0.0))) for measure in MEASURES]
+def _next_centres(points: DataFrame, clusters: Sequence[Row], segments: int) -> list[Point]:
+    """The clusters' means. If these are too few, the worst-served point becomes a centre too."""
+    centres = [cluster.centre for cluster in clusters]
+    if 0 < len(centres) < segments:
+        placed = f"struct(array_min({_distances(centres)}), array({', '.join(_AXES)}))"
+        distance, point = points.selectExpr(f"max({placed})").first()[0]
+        if distance > 10**-_DIGITS:
+            centres.append(point)
+    return centres
 
 
 def _standardised(customers: DataFrame, means: Point, deviations: Point) -> DataFrame:
-    axes = zip(_AXES, _logs(), means, deviations, strict=True)
-    return customers.withColumns(
-        {name: (log - mean) / spread if spread else F.lit(0.0) for name, log, mean, spread in axes}
-    )
-
-
-def _rounded(values: Sequence[Column]) -> Column:
-    return F.array(*(F.round(value, _DIGITS) for value in values))
+    axes = {
+        name: f"({log} - {mean!r}D) / {spread!r}D" if spread else "0D"
+        for name, log, mean, spread in zip(_AXES, _LOGS, means, deviations, strict=True)
+    }
+    return customers.select("*", *exprs(**axes))
 
 
-def _centre() -> Column:
-    return _rounded([F.avg(axis) for axis in _AXES]).alias("centre")
+def _rounded(aggregate: str, values: Sequence[str]) -> str:
+    rounded = ", ".join(f"round({aggregate}({value}), {_DIGITS})" for value in values)
+    return f"array({rounded})"
 
 
-def _distances(centres: Sequence[Point]) -> Column:
-    """The squared distance to each centre, as SQL text: it is rebuilt on every pass."""
+def _distances(centres: Sequence[Point]) -> str:
+    """SQL for the squared distance to each centre."""
     squares = (
         " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(_AXES, centre, strict=True))
         for centre in centres
     )
-    return F.expr(f"CAST(array({', '.join(squares)}) AS array<double>)")
+    return f"CAST(array({', '.join(squares)}) AS array<double>)"
 
 
-def _nearest(centres: Sequence[Point]) -> Column:
+def _nearest(centres: Sequence[Point]) -> str:
+    """SQL for the number of the nearest centre, from 1."""
     distances = _distances(centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+    return f"int(array_position({distances}, array_min({distances})))"

@@ -11,8 +11,9 @@ Both work on distinct sources, after orders and sessions have been counted.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendtrace.functions.amounts import or_zero, totals
+from spendtrace.functions.amounts import totals
 from spendtrace.functions.channels import CHANNEL_SOURCES, UNMAPPED_CHANNEL
+from spendtrace.functions.columns import exprs
 from spendtrace.functions.frames import union_all
 from spendtrace.operators.versions import latest
 from spendtrace.storage.scratch import materialize
@@ -47,11 +48,12 @@ def suggest_channels(
             _tag_scores(tagged.where(is_unmapped), tagged.where(~is_unmapped)),
         ]
     )
-    scores = evidence.groupBy("utm_source", "suggested_channel").agg(
-        or_zero(F.max("spelling_score")).alias("spelling_score"),
-        F.max(F.struct("spelling_score", "resembles"))["resembles"].alias("resembles"),
-        or_zero(F.max("tag_score")).alias("tag_score"),
+    strongest = exprs(
+        spelling_score="coalesce(max(spelling_score), 0)",
+        resembles="max(struct(spelling_score, resembles)).resembles",
+        tag_score="coalesce(max(tag_score), 0)",
     )
+    scores = evidence.groupBy("utm_source", "suggested_channel").agg(*strongest)
     # The chance that at least one of the two is right.
     confidence = 1 - (1 - F.col("spelling_score")) * (1 - F.col("tag_score"))
     likely = scores.withColumn("confidence", confidence).where(confidence >= min_confidence)

@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions, so they run inside the JVM."""
+"""Column expressions. All are built from Spark's own functions, so they run inside the JVM.
+
+They take their operands as SQL text, usually just a column name. An expression then reaches Spark
+in one call instead of one per operator, which keeps the planning of a micro-batch short.
+"""

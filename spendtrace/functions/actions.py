@@ -3,17 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendtrace.functions.columns import ColumnLike, as_column
+from spendtrace.functions.amounts import parse_number
 
 
-def action_value(actions: ColumnLike, action_type: Column | str) -> Column:
-    """The value text of the first entry of exactly this type; '0' if there is no such value."""
-    actions = as_column(actions)
-    entry = F.get(actions, F.array_position(actions["action_type"], action_type).cast("int") - 1)
-    return F.coalesce(entry["value"], F.lit("0"))
+def action_value(actions: str, action_type: str) -> Column:
+    """The value of the first entry of exactly this type; null if that isn't a finite number.
 
+    It is 0 without a list, without such an entry, and if the entry has no value.
+    """
+    place = f"int(array_position({actions}.action_type, {action_type})) - 1"
+    return parse_number(f"coalesce(get({actions}, {place}).value, '0')")
 
-def action_types(*lists: ColumnLike) -> Column:
+
+def action_types(*lists: str) -> Column:
     """The distinct non-null action types found in any of the lists."""
-    present = F.array_compact(F.array(*(as_column(actions)["action_type"] for actions in lists)))
-    return F.array_distinct(F.array_compact(F.flatten(present)))
+    types = ", ".join(f"coalesce({actions}.action_type, array())" for actions in lists)
+    return F.expr(f"array_except(concat({types}), array(string(NULL)))")

@@ -4,79 +4,83 @@ Amounts are decimals, so a total doesn't depend on how its rows were partitioned
 in doubles, after summing, because Spark would cut a decimal quotient to six places.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from spendtrace.functions.columns import ColumnLike, as_column
+from spendtrace.functions.columns import exprs
 
 AMOUNT = "decimal(18,6)"
 AMOUNT_TOTAL = "decimal(38,6)"
 WIDE_AMOUNT = "decimal(38,10)"
-ONE_MICRO = Decimal("0.000001")
+ONE_MICRO = "0.000001"
 
 _INTEGER = r"^\s*[+-]?\d+\s*\z"
 _NUMBER = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 
 
-def to_amount(value: ColumnLike) -> Column:
+def to_amount(value: str) -> Column:
     """A double rounded to six decimals; null if it is NaN, infinite, or 10^12 or more in size."""
-    value = as_column(value)
     # Spark casts a double to a decimal by way of its text. Nearly all money is a whole number of
     # micros with at most 15 digits, for which arithmetic gives the same result in half the time.
-    micros = F.rint(value * 1e6)
-    is_whole = (micros / 1e6 == value) & (F.abs(value) < 1e9)
-    return F.when(is_whole, micros_to_amount(micros.cast("bigint"))).otherwise(
-        value.try_cast(AMOUNT)
-    )
-
+    micros = f"rint(({value}) * 1e6)"
+    is_whole = f"{micros} / 1e6 = {value} AND abs({value}) < 1e9"
+    by_arithmetic = _from_micros(f"bigint({micros})")
+    return F.expr(f"if({is_whole}, {by_arithmetic}, try_cast({value} AS {AMOUNT}))")
 
-def to_wide_amount(value: ColumnLike) -> Column:
-    """A raw figure as a decimal, for exact totals of values that staging hasn't limited yet."""
-    return as_column(value).try_cast(WIDE_AMOUNT)
 
-
-def micros_to_amount(micros: ColumnLike) -> Column:
+def micros_to_amount(micros: str) -> Column:
     """Millionths of the currency as an amount, without rounding to cents."""
-    return (as_column(micros).try_cast("decimal(18,0)") * F.lit(ONE_MICRO)).cast(AMOUNT)
+    return F.expr(_from_micros(micros))
 
 
-def parse_integer(text: ColumnLike) -> Column:
+def parse_integer(text: str) -> Column:
     """Text as a 64-bit integer, or null if it is anything else."""
-    text = as_column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.expr(f"if({text} RLIKE r'{_INTEGER}', try_cast({text} AS bigint), NULL)")
 
 
-def parse_number(text: ColumnLike) -> Column:
+def parse_number(text: str) -> Column:
     """Text as a finite double, or null. A plain cast would also let 'NaN' and '12d' through."""
-    text = as_column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast({text} AS double)"
+    is_finite = f"{text} RLIKE r'{_NUMBER}' AND abs({number}) < double('Infinity')"
+    return F.expr(f"if({is_finite}, {number}, NULL)")
 
 
-def or_zero(value: ColumnLike) -> Column:
+def or_zero(value: str) -> Column:
     """The value, or 0 in place of null."""
-    return F.coalesce(value, F.lit(0))
+    return F.expr(f"coalesce({value}, 0)")
+
 
+def totals(*columns: str, **values: str) -> list[Column]:
+    """Aggregates: sums that skip nulls and are 0 when there is nothing to add.
 
-def total(value: ColumnLike) -> Column:
-    """Aggregate: the sum, skipping nulls, and 0 when there is nothing to add."""
-    return or_zero(F.sum(value))
+    Each column is summed under its own name, and each value under that of its keyword.
+    """
+    summands = {column: column for column in columns} | values
+    return exprs(**{name: f"coalesce(sum({value}), 0)" for name, value in summands.items()})
 
 
-def totals(*names: str) -> list[Column]:
-    """Aggregates: the `total` of each column, under its own name."""
-    return [total(name).alias(name) for name in names]
+def raw_totals(**values: str) -> list[Column]:
+    """Aggregates: exact `totals` of raw figures, which staging hasn't made amounts yet."""
+    return totals(**{name: f"try_cast({v} AS {WIDE_AMOUNT})" for name, v in values.items()})
 
 
-def safe_divide(numerator: ColumnLike, denominator: ColumnLike) -> Column:
+def safe_divide(numerator: str, denominator: str) -> Column:
     """The unrounded quotient; null if the denominator is 0 or either side is null."""
-    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
+    return F.expr(f"try_divide(double({numerator}), double({denominator}))")
+
+
+def median_of_sorted(values: str) -> Column:
+    """The middle of a sorted array, or the mean of its middle two; null if it is empty."""
+    lower, upper = f"(size({values}) - 1) div 2", f"size({values}) div 2"
+    return F.expr(f"(get({values}, int({lower})) + get({values}, int({upper}))) / 2")
 
 
 def as_doubles(rows: DataFrame) -> DataFrame:
     """The rows with their decimal columns as doubles, the form that reports are delivered in."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals})
+    return rows.withColumns({name: F.expr(f"double({name})") for name in decimals})
+
+
+def _from_micros(micros: str) -> str:
+    return f"CAST(try_cast({micros} AS decimal(18,0)) * {ONE_MICRO} AS {AMOUNT})"

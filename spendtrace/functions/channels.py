@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendtrace.functions.columns import ColumnLike, as_column
+from spendtrace.functions.columns import literals
+
+ChannelSources = Mapping[str, Sequence[str]]
 
 # The cleaned utm_source values that stand for each channel. No source at all counts as "".
 CHANNEL_SOURCES = {
@@ -27,40 +29,39 @@ _SPACE_SEPARATORS = "".join(
 )
 
 
-def clean_source(utm_source: ColumnLike) -> Column:
+def clean_source(source: str) -> Column:
     """The source in lower case, without spaces of any script at its ends."""
     # Trimming by a set of characters is slow, and in ASCII text only the plain space can occur.
-    is_ascii = F.length(utm_source) == F.octet_length(utm_source)
-    trimmed = F.btrim(utm_source, F.lit(_SPACE_SEPARATORS))
-    return F.lower(F.when(is_ascii, F.trim(utm_source)).otherwise(trimmed))
+    is_ascii = f"length({source}) = octet_length({source})"
+    return F.expr(f"lower(if({is_ascii}, trim({source}), btrim({source}, '{_SPACE_SEPARATORS}')))")
 
 
-def source_channel(
-    cleaned_source: ColumnLike, channel_sources: Mapping[str, Sequence[str]] = CHANNEL_SOURCES
-) -> Column:
+def source_channel(cleaned: str, channel_sources: ChannelSources = CHANNEL_SOURCES) -> Column:
     """The channel that a whole cleaned source stands for. Never null."""
-    entries = [
-        F.lit(text)
+    entries = ", ".join(
+        literals([source, channel])
         for channel, sources in channel_sources.items()
         for source in sources
-        for text in (source, channel)
-    ]
-    known = F.try_element_at(F.create_map(*entries), F.coalesce(cleaned_source, F.lit("")))
-    return F.coalesce(known, F.lit(UNMAPPED_CHANNEL))
+    )
+    return F.expr(f"coalesce(map({entries})[coalesce({cleaned}, '')], '{UNMAPPED_CHANNEL}')")
 
 
-def is_paid(channel: ColumnLike) -> Column:
+def is_paid(channel: str) -> Column:
     """Whether the channel is one that money is spent on."""
-    return as_column(channel).isin(*PAID_CHANNELS)
+    return F.expr(f"{channel} IN ({literals(PAID_CHANNELS)})")
 
 
-def channel_bit(channel: ColumnLike) -> Column:
+def channel_bit(channel: str) -> Column:
     """The channel as a single bit. `bit_or` then gathers a set of channels in one integer."""
-    bits = F.map_from_arrays(F.lit(list(CHANNEL_BITS)), F.lit(list(CHANNEL_BITS.values())))
-    return F.try_element_at(bits, as_column(channel))
+    entries = ", ".join(f"'{name}', {bit}" for name, bit in CHANNEL_BITS.items())
+    return F.expr(f"map({entries})[{channel}]")
+
+
+def every_channel() -> Column:
+    """Generator: one row for each of the five channels."""
+    return F.expr(f"explode(array({literals(CHANNELS)}))")
 
 
-def channels_in(channel_set: ColumnLike) -> Column:
-    """The names of the channels in a set of channel bits, as an array."""
-    members = as_column(channel_set)
-    return F.filter(F.lit(list(CHANNELS)), lambda name: members.bitwiseAND(channel_bit(name)) > 0)
+def own_and_all_channels() -> Column:
+    """Generator: one row with the row's `channel`, and one with the label for all channels."""
+    return F.expr(f"explode(array(channel, '{ALL_CHANNELS}'))")

@@ -1,22 +1,26 @@
-"""Column arguments, grain keys and sort keys."""
+"""Grain keys, sort keys, and the passage between SQL text and columns."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnLike = Column | str
+
+def exprs(*unnamed: str, **named: str) -> list[Column]:
+    """A column for each SQL expression. Those given by keyword take that name."""
+    aliased = (f"{text} AS {name}" for name, text in named.items())
+    return [F.expr(text) for text in (*unnamed, *aliased)]
 
 
-def as_column(value: ColumnLike) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
+def literals(values: Iterable[str]) -> str:
+    """The texts as a comma-separated list of SQL string literals."""
+    escaped = (value.replace("\\", r"\\").replace("'", r"\'") for value in values)
+    return ", ".join(f"'{value}'" for value in escaped)
 
 
-def grain_key(first: ColumnLike, *rest: ColumnLike) -> Column:
+def grain_key(*parts: str) -> Column:
     """The parts joined with '|'. A null part nulls the key, so that not-null checks see it."""
-    pieces = [as_column(first).cast("string")]
-    for part in rest:
-        pieces += [F.lit("|"), as_column(part).cast("string")]
-    return F.concat(*pieces)
+    return F.expr(" || '|' || ".join(f"string({part})" for part in parts))
 
 
 def nulls_last_key(*names: str) -> Column:
@@ -24,12 +28,10 @@ def nulls_last_key(*names: str) -> Column:
 
     `min` of it picks a group's first row with a map-side combine, which a window cannot do.
     """
-    fields = []
-    for name in names:
-        fields += [F.isnull(name).alias(f"{name}_is_null"), F.col(name)]
-    return F.struct(*fields)
+    fields = ", ".join(f"{name} IS NULL AS {name}_is_null, {name}" for name in names)
+    return F.expr(f"struct({fields})")
 
 
-def clip(value: ColumnLike, low: float, high: float) -> Column:
+def clip(value: Column | str, low: float, high: float) -> Column:
     """The value, or the nearer bound if it lies outside them."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -15,25 +15,34 @@ _QUOTED_PART = r'"(?:[^"]++|"")*+"?+'
 _BARE_PART = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 _FIELD = f"(?:{_QUOTED_PART})?+{_BARE_PART}"
 _RECORD = rf"(?!\r?\n|\z|\A{BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
+_QUOTES = r'^"|"("?)'
 
 
-def csv_records(content: Column) -> Column:
+def csv_records(content: str) -> Column:
     """A file's records, header first, without a byte-order mark, line ends or empty lines."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 0)
+    return F.expr(f"regexp_extract_all({content}, r'{_RECORD}', 0)")
 
 
-def csv_header(content: Column) -> Column:
+def csv_header(content: str) -> Column:
     """The column names of a file. Only its first record is looked at."""
-    first_record = F.regexp_extract(F.coalesce(content, F.lit("")), _RECORD, 0)
-    return F.transform(csv_fields(first_record), unquote)
+    first_record = f"regexp_extract(coalesce({content}, ''), r'{_RECORD}', 0)"
+    return F.expr(f"transform({_quote_aware_split(first_record)}, name -> {_unquoted('name')})")
 
 
-def csv_fields(record: Column) -> Column:
+def csv_fields(record: str) -> Column:
     """A record's fields, still in their quotes."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
+    has_quotes = f"""contains({record}, '"')"""
+    return F.expr(f"if({has_quotes}, {_quote_aware_split(record)}, split({record}, ','))")
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: str) -> Column:
     """A field's text, without the enclosing quotes and with doubled quotes made single."""
-    return F.when(field.startswith('"'), F.regexp_replace(field, '^"|"("?)', "$1")).otherwise(field)
+    return F.expr(_unquoted(field))
+
+
+def _quote_aware_split(record: str) -> str:
+    return f"regexp_extract_all(',' || {record}, r',({_FIELD})', 1)"
+
+
+def _unquoted(field: str) -> str:
+    return f"""if(startswith({field}, '"'), regexp_replace({field}, '{_QUOTES}', '$1'), {field})"""

@@ -3,56 +3,57 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendtrace.functions.columns import ColumnLike, as_column
-
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-_ISO_DAY = r"^(?!0000)\d{4}-\d\d-\d\d\z"
-_US_DAY = r"^(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
+_ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_US_DAY = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})"
+_ANY_TIME = r"(?s:[ T].*)?"
 
 
-def parse_iso_day(text: ColumnLike) -> Column:
+def parse_iso_day(text: str) -> Column:
     """The date, if the text is a real day written exactly yyyy-MM-dd; else null."""
-    text = as_column(text)
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    return F.expr(rf"if({text} RLIKE r'^{_ISO_DAY}\z', try_cast({text} AS date), NULL)")
 
 
-def parse_written_day(text: ColumnLike) -> Column:
+def parse_written_day(text: str) -> Column:
     """The day of a yyyy-MM-dd or M/d/yyyy text, ignoring a time and zone that follow it.
 
     The day is kept as written: an order at 23:30 in New York stays on the shop's day.
     """
-    day = F.substring_index(F.substring_index(text, " ", 1), "T", 1)
-    us_day = F.when(day.rlike(_US_DAY), F.regexp_replace(day, _US_DAY, "$3-$1-$2").try_cast("date"))
-    return F.coalesce(parse_iso_day(day), us_day)
+    iso, us = (rf"r'^{day}{_ANY_TIME}\z'" for day in (_ISO_DAY, _US_DAY))
+    year_first = f"""
+        CASE WHEN {text} RLIKE {iso} THEN left({text}, 10)
+             WHEN {text} RLIKE {us} THEN regexp_replace({text}, {us}, '$3-$1-$2') END
+    """
+    return F.expr(f"try_cast({year_first} AS date)")
 
 
-def month_start(day: ColumnLike) -> Column:
+def month_start(day: str) -> Column:
     """The first day of the date's month."""
-    return F.trunc(day, "month")
+    return F.expr(f"trunc({day}, 'month')")
 
 
-def week_start(day: ColumnLike) -> Column:
+def week_start(day: str) -> Column:
     """The Monday on or before the date."""
-    return F.trunc(day, "week")
+    return F.expr(f"trunc({day}, 'week')")
 
 
-def calendar_months_between(later: ColumnLike, earlier: ColumnLike) -> Column:
+def calendar_months_between(later: str, earlier: str) -> Column:
     """Month boundaries crossed, whatever the days: 30 January to 1 February is 1."""
-    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+    return F.expr(f"(year({later}) - year({earlier})) * 12 + month({later}) - month({earlier})")
 
 
-def utc_day(instant: ColumnLike) -> Column:
+def utc_day(instant: str) -> Column:
     """The UTC date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
 
 
-def utc_hour(instant: ColumnLike) -> Column:
+def utc_hour(instant: str) -> Column:
     """The first instant of the timestamp's UTC hour."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3_600) * 3_600)
+    return F.expr(f"timestamp_seconds(floor(unix_seconds({instant}) / 3600) * 3600)")
 
 
-def is_late(day: ColumnLike, load_day: ColumnLike) -> Column:
-    """Whether a row missed the nightly load that follows its own day."""
-    return F.datediff(load_day, day) > 1
+def count_late(day: str, load_day: str) -> Column:
+    """Aggregate: the `late_rows`, which missed the nightly load that follows their own day."""
+    return F.expr(f"count_if(datediff({load_day}, {day}) > 1) AS late_rows")

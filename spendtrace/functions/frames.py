@@ -28,10 +28,10 @@ def computed_once(rows: DataFrame) -> DataFrame:
     Pushing a filter through a projection copies the projection's expressions into the filter.
     Where those expressions parse JSON or CSV, each record would be parsed many times over.
     """
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+    return rows.selectExpr("inline(array(struct(*)))")
 
 
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
-    equal = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
-    return rows.join(wanted, equal, how)
+    equal = " AND ".join(f"{name} <=> _wanted_{name}" for name in keys.columns)
+    return rows.join(wanted, F.expr(equal), how)

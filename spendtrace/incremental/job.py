@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 from spendtrace.functions.amounts import totals
 from spendtrace.functions.frames import union_all
 from spendtrace.storage.batch_table import SIGN, AppendTable, BatchTable
+from spendtrace.storage.scratch import scratch_folder
 
 
 class IncrementalJob(ABC):
-    """Tables under one folder, and how a numbered batch of input changes them.
+    """Tables under one folder, by default in scratch space, and how a batch of input changes them.
 
     Batches are numbered upwards from 1; number 0 is the starting state. Applying a batch again,
     wholly or after a stop halfway, leaves the same tables. `spendtrace.streaming.runner` feeds a
     job from streams, and a scheduler can just as well call `apply` itself.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    # Whether `apply` uses its input in a single action, so that holding it in memory gains nothing.
+    reads_input_once = False
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder
+        self.folder = folder or scratch_folder(spark, type(self).__name__)
 
     def prepare(self, *inputs: DataFrame) -> Sequence[DataFrame]:
         """The raw inputs, as tables or streams, in the form that `apply` takes."""
@@ -45,13 +49,9 @@ class IncrementalJob(ABC):
 
 
 def signed(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Totals of added and withdrawn rows as increments: the withdrawn ones' measures negated."""
-    withdrawn = F.col(SIGN) < 0
-    negated = {
-        name: F.when(withdrawn, -F.col(name)).otherwise(F.col(name))
-        for name in measures
-        if name in rows.columns
-    }
+    """Added and withdrawn rows as increments: the withdrawn ones' measures negated."""
+    present = [name for name in measures if name in rows.columns]
+    negated = {name: F.expr(f"if({SIGN} < 0, -{name}, {name})") for name in present}
     return rows.withColumns(negated).drop(SIGN)
 
 

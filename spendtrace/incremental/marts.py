@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrace.functions.amounts import AMOUNT, AMOUNT_TOTAL, totals
-from spendtrace.functions.dates import month_start
 from spendtrace.functions.frames import rows_matching, rows_not_matching, union_all
 from spendtrace.incremental.job import IncrementalJob, signed
 from spendtrace.incremental.versioned import StoredCampaignDays, StoredOrders
 from spendtrace.operators import channel_marts
-from spendtrace.operators.channel_marts import ADDITIVE_COLUMNS, CHANNEL_DAY
-from spendtrace.operators.cohorts import AGE, COHORT, cohort_activity, cohort_mart
+from spendtrace.operators.channel_marts import ADDITIVE_COLUMNS, CHANNEL_DAY, add_up
+from spendtrace.operators.cohorts import AGE, COHORT, cohort_mart, in_cohorts
 from spendtrace.operators.customers import ORDER_SEQUENCE, first_orders
 from spendtrace.session import run_together
 from spendtrace.storage.batch_table import SIGN, STARTING_BATCH, BatchTable
@@ -63,17 +62,17 @@ class ChannelTables:
     def add(self, batch: int, ads: DataFrame, orders: DataFrame, firsts: DataFrame) -> None:
         """Add ad rows, orders and first orders. Rows with a negative `SIGN` are taken off."""
 
-        def increment(summarise: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
+        def increment(contributions: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
             if SIGN not in rows.columns:
-                return summarise(rows)
-            return signed(summarise(rows, SIGN), ADDITIVE_COLUMNS)
+                return add_up(contributions(rows))
+            return add_up(signed(contributions(rows, SIGN), ADDITIVE_COLUMNS))
 
-        summed = channel_marts.add_up(
+        summed = add_up(
             self._channel.read(batch - 1),
-            increment(channel_marts.ad_totals, ads),
-            increment(channel_marts.order_totals, orders),
-            increment(channel_marts.acquisition_totals, firsts),
-        )
+            increment(channel_marts.ad_contributions, ads),
+            increment(channel_marts.order_contributions, orders),
+            increment(channel_marts.acquisition_contributions, firsts),
+        ).where("ad_rows > 0 OR orders > 0")
         self._channel.replace(batch, channel_marts.channel_mart(summed, "ad_rows", "undated_ads"))
         self._blended.replace(batch, channel_marts.blended_daily(self._channel.read(batch)))
 
@@ -89,10 +88,10 @@ class ChannelTables:
 class IncrementalChannelMarts(IncrementalJob):
     """The channel and blended marts, under restated ads and changed orders."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._ads = StoredCampaignDays(spark, folder)
-        self._orders = StoredOrders(spark, folder)
+        self._ads = StoredCampaignDays(spark, self.folder)
+        self._orders = StoredOrders(spark, self.folder)
         self._firsts = self.keyed_table("first_orders", FIRST_ORDER_SCHEMA, ["customer_id"])
         self.marts = ChannelTables(self)
 
@@ -135,9 +134,9 @@ class IncrementalCohortMart(IncrementalJob):
     first order changes, that record moves the customer's whole history to the new cohort.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._orders = StoredOrders(spark, folder)
+        self._orders = StoredOrders(spark, self.folder)
         self._customers = self.keyed_table("customers", _CUSTOMER_SCHEMA, ["customer_id"])
         self._mart = self.keyed_table("cohort_ltv", _COHORT_SCHEMA, [*COHORT, AGE])
 
@@ -165,52 +164,47 @@ class IncrementalCohortMart(IncrementalJob):
         return self._mart.read().drop("orders", "priced")
 
     def _add_to_mart(self, batch: int, signed_customers: DataFrame) -> None:
-        months = signed_customers.select(
-            "customer_id",
-            F.col("order_date").alias("first_order_date"),
-            F.col("channel").alias("acquisition_channel"),
+        purchases = signed_customers.withColumn("month", F.explode("months")).selectExpr(
+            "order_date AS first_order_date",
+            "channel AS acquisition_channel",
+            "month.period AS order_date",
+            "int(customer_id IS NOT NULL) AS active_customers",
+            *(f"month.{measure}" for measure in _MONTH_MEASURES),
             SIGN,
-            F.inline("months"),
         )
         measures = ("active_customers", *_MONTH_MEASURES)
-        increments = cohort_activity(months, *totals("orders", "priced"), by=[SIGN])
         activity = (
-            union_all([self._mart.read(batch - 1), signed(increments, measures)])
+            union_all([self._mart.read(batch - 1), signed(in_cohorts(purchases), measures)])
             .groupBy(*COHORT, AGE)
             .agg(*totals(*measures))
-            .where(F.col("orders") > 0)
-            .withColumn("revenue", F.when(F.col("priced") > 0, F.col("revenue")))
+            .where("orders > 0")
+            .withColumn("revenue", F.expr("if(priced > 0, revenue, NULL)"))
         )
         self._mart.replace(batch, cohort_mart(activity, "orders", "priced"))
 
 
 def _affected(customers: BatchTable, orders: StoredOrders, batch: int) -> DataFrame:
     """The stored rows, from before a batch, of the customers whose orders it changed."""
-    return customers.read(batch - 1, matching=orders.changes(batch).select("customer_id"))
+    return customers.lookup(orders.changes(batch).select("customer_id"), batch - 1)
 
 
 def _first_order_candidates(firsts: DataFrame, orders: StoredOrders, batch: int) -> DataFrame:
     """Orders among which is each affected customer's new first, given their former `firsts`."""
     changes = orders.changes(batch)
-    withdrawn = changes.where(F.col(SIGN) < 0).select("order_id")
-    displaced = rows_matching(firsts, withdrawn).select("customer_id")
+    withdrawn = changes.where(f"{SIGN} < 0").select("order_id")
     candidates = [
         rows_not_matching(firsts, withdrawn),
-        changes.where(F.col(SIGN) > 0),
-        orders.read(batch, matching=displaced),
+        changes.where(f"{SIGN} > 0"),
+        orders.of_customers(rows_matching(firsts, withdrawn), batch),
     ]
-    return union_all(rows.select("customer_id", *ORDER_SEQUENCE) for rows in candidates)
+    return union_all(rows.selectExpr("customer_id", *ORDER_SEQUENCE) for rows in candidates)
 
 
 def _as_months(orders: DataFrame, *carry: str) -> DataFrame:
     """Each order as its contribution to its customer's month."""
-    return orders.select(
-        "customer_id",
-        month_start("order_date").alias("period"),
-        F.lit(1).alias("orders"),
-        F.isnotnull("revenue").cast("int").alias("priced"),
-        "revenue",
-        *carry,
+    measures = ("1 AS orders", "int(revenue IS NOT NULL) AS priced", "revenue")
+    return orders.selectExpr(
+        "customer_id", "trunc(order_date, 'month') AS period", *measures, *carry
     )
 
 
@@ -218,5 +212,5 @@ def _customer_records(first_order_candidates: DataFrame, months: DataFrame) -> D
     month = F.struct("period", *totals(*_MONTH_MEASURES))
     summed = months.groupBy("customer_id", "period").agg(month.alias("month"))
     # The month rows have null order columns, which sort last, so none is taken for a first order.
-    rows = union_all([first_order_candidates, summed.where(F.col("month.orders") > 0)])
-    return first_orders(rows, F.collect_list("month").alias("months"))
+    rows = union_all([first_order_candidates, summed.where("month.orders > 0")])
+    return first_orders(rows, months="collect_list(month)")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendtrace.functions import metrics
 from spendtrace.functions.amounts import AMOUNT_TOTAL, totals
-from spendtrace.functions.dates import is_late, month_start, utc_day
+from spendtrace.functions.dates import count_late, month_start, utc_day
 from spendtrace.functions.frames import union_all
 from spendtrace.operators.versions import latest
 from spendtrace.sources.tables import LOADED_AT
@@ -34,8 +34,8 @@ def catch_up(
     """
     loads = union_all(
         [
-            ads.select(F.col("date_day").alias("day"), "spend", LOADED_AT),
-            orders.select(F.col("order_date").alias("day"), "revenue", LOADED_AT),
+            ads.selectExpr("date_day AS day", "spend", LOADED_AT),
+            orders.selectExpr("order_date AS day", "revenue", LOADED_AT),
         ]
     ).where(F.isnotnull("day"))
     stored = history.read()
@@ -48,11 +48,7 @@ def catch_up(
     increments = (
         loads.withColumn("run_day", utc_day(LOADED_AT))
         .groupBy("run_day", month_start("day").alias("month"))
-        .agg(
-            *totals("spend", "revenue"),
-            F.count("*").alias("new_rows"),
-            F.count_if(is_late("day", "run_day")).alias("late_rows"),
-        )
+        .agg(*totals("spend", "revenue", new_rows="1"), count_late("day", "run_day"))
     )
     earlier = stored.where(F.col("run_day") < F.lit(resume_day))
     opening = latest(earlier.select("run_day", "month", "spend", "revenue"), ["month"], ["run_day"])

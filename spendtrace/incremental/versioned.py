@@ -47,7 +47,7 @@ def stage_landed_ads(pages: DataFrame, batches: DataFrame) -> DataFrame:
 class StoredOrders(IncrementalJob):
     """The current orders, under the shop's feed of upserts and deletes."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self._table = self.keyed_table("orders", f"{_ORDER_SCHEMA}, in_start boolean", ["order_id"])
 
@@ -56,31 +56,35 @@ class StoredOrders(IncrementalJob):
         _store_start(self._table, current_orders.withColumn("deleted", F.lit(False)))
 
     def prepare(self, order_changes: DataFrame) -> Sequence[DataFrame]:
-        flagged = order_changes.withColumn("deleted", F.col("change_type") == "delete")
+        flagged = order_changes.selectExpr("*", "change_type = 'delete' AS deleted")
         return [stage_orders(flagged, *_CHANGE_ORDER, "deleted")]
 
     def apply(self, batch: int, changes: DataFrame) -> None:
         _merge_newer(self._table, batch, changes, _CHANGE_ORDER)
 
-    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The orders and their `origin`; the arguments are those of `BatchTable.read`."""
-        present = self._table.read(as_of, matching).where(~F.col("deleted"))
-        return _with_origin(present, "change_id").select(*ORDER_COLUMNS, "origin")
+    def read(self) -> DataFrame:
+        present = self._table.read().where("NOT deleted")
+        return present.selectExpr(*ORDER_COLUMNS, _origin("change_id"))
+
+    def of_customers(self, customers: DataFrame, as_of: int) -> DataFrame:
+        """The orders, after a batch, of the customers that occur in some rows."""
+        present = self._table.lookup(customers.select("customer_id"), as_of).where("NOT deleted")
+        return present.selectExpr(*ORDER_COLUMNS)
 
     def changes(self, batch: int) -> DataFrame:
         """The order versions that a batch added and withdrew."""
-        return self._table.changes(batch).where(~F.col("deleted")).select(*ORDER_COLUMNS, SIGN)
+        return self._table.changes(batch).where("NOT deleted").selectExpr(*ORDER_COLUMNS, SIGN)
 
     def acquisition_restatements(self, batch: int) -> DataFrame:
         """The customers whose acquisition a batch rewrote. Only those it touched are compared."""
-        touched = self.changes(batch).select("customer_id")
-        return acquisition_restatements(self.read(batch - 1, touched), self.read(batch, touched))
+        before, after = (self.of_customers(self.changes(batch), at) for at in (batch - 1, batch))
+        return acquisition_restatements(before, after)
 
 
 class StoredCampaignDays(IncrementalJob):
     """The current campaign-days, under new pulls that restate or add to them."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         schema = f"{LANDED_AD_SCHEMA}, in_start boolean"
         self._table = self.keyed_table("campaign_days", schema, CAMPAIGN_DAY)
@@ -96,9 +100,8 @@ class StoredCampaignDays(IncrementalJob):
         _merge_newer(self._table, batch, records, LANDING_ORDER)
 
     def read(self) -> DataFrame:
-        stored = _with_origin(self._table.read(), "landing_id")
-        as_of = F.col("landed_at").alias("as_of")
-        return stored.select(*CAMPAIGN_DAY, "campaign_name", *AD_MEASURES, as_of, "origin")
+        shown = (*CAMPAIGN_DAY, "campaign_name", *AD_MEASURES, "landed_at AS as_of")
+        return self._table.read().selectExpr(*shown, _origin("landing_id"))
 
     def changes(self, batch: int) -> DataFrame:
         """The campaign-day versions that a batch added and withdrew."""
@@ -113,11 +116,10 @@ def _store_start(table: BatchTable, rows: DataFrame) -> None:
 
 def _merge_newer(table: BatchTable, batch: int, rows: DataFrame, precedence: Sequence[str]) -> None:
     def newest(versions: DataFrame) -> DataFrame:
-        return latest(versions, table.key, precedence, in_start=F.bool_or("in_start"))
+        return latest(versions, table.key, precedence, in_start="bool_or(in_start)")
 
     table.merge(batch, rows.withColumn("in_start", F.lit(False)), newest)
 
 
-def _with_origin(rows: DataFrame, update_id: str) -> DataFrame:
-    origin = F.when(F.isnull(update_id), "kept").when(F.col("in_start"), "updated")
-    return rows.withColumn("origin", origin.otherwise("inserted"))
+def _origin(update_id: str) -> str:
+    return f"if({update_id} IS NULL, 'kept', if(in_start, 'updated', 'inserted')) AS origin"

@@ -1,22 +1,19 @@
 """Building, publishing and checking the models over the raw tables."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spendtrace.functions.frames import union_all
-from spendtrace.operators import quality, staging, versions
+from spendtrace.operators import quality, staging
 from spendtrace.operators.channel_marts import blended_daily, channel_daily
 from spendtrace.operators.cohorts import cohort_ltv
 from spendtrace.operators.customers import customer_orders
 from spendtrace.operators.quality import Models
 from spendtrace.session import run_together, small_frame
-from spendtrace.sources.tables import LOADED_AT, SCHEMAS, conform, read_table
-from spendtrace.storage.scratch import materialize
-from spendtrace.storage.warehouse import ANALYTICS, QUARANTINE, RAW, Warehouse
+from spendtrace.sources.tables import SCHEMAS, conform, read_table
+from spendtrace.storage.warehouse import ANALYTICS, RAW, Warehouse
 
 VIEW, TABLE = "view", "table"
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
@@ -182,7 +179,7 @@ def build_models(staged: Models, warehouse: Warehouse, namespace: str = ANALYTIC
             return Outcome(model)
         publish = warehouse.replace if model.materialization == TABLE else warehouse.publish_view
         rows = publish(namespace, model.name, model.define(models))
-        return Outcome(model, rows, rows.count(), _failures(model, {**models, model.name: rows}))
+        return _checked(model, {**models, model.name: rows}, outcomes)
 
     for layer in LAYERS:
         finished = run_together(warehouse.spark, {m.name: partial(build, m) for m in layer})
@@ -191,63 +188,14 @@ def build_models(staged: Models, warehouse: Warehouse, namespace: str = ANALYTIC
     return Build(outcomes, _record(outcomes, warehouse, namespace))
 
 
-def build_with_quarantine(
-    raw: RawTables, warehouse: Warehouse, namespace: str = ANALYTICS
-) -> tuple[Build, Mapping[str, int]]:
-    """`build_models` after setting aside the rows that would fail staging.
-
-    They replace the tables `quarantine.<staging model>`, each row with its reason. Also returns
-    how many rows each staging model lost.
-    """
-    stamped = raw.staged(LOADED_AT)
-    split_ads = partial(
-        _split_usable,
-        pick_current=versions.current_campaign_days,
-        key=("date_day", "campaign_id"),
-        required=("spend",),
-    )
-    split_orders = partial(
-        _split_usable,
-        pick_current=versions.current_orders,
-        key=("order_id",),
-        required=("customer_id", "order_date"),
-    )
-
-    def clean(name: str) -> tuple[DataFrame, int]:
-        usable, set_aside = (split_orders if name == "stage_orders" else split_ads)(stamped[name])
-        return usable.drop(LOADED_AT), warehouse.replace(QUARANTINE, name, set_aside).count()
-
-    cleaned = run_together(warehouse.spark, {name: partial(clean, name) for name in stamped})
-    build = build_models({name: rows for name, (rows, _) in cleaned.items()}, warehouse, namespace)
-    return build, {name: lost for name, (_, lost) in cleaned.items()}
-
-
-def _split_usable(
-    rows: DataFrame,
-    pick_current: Callable[[DataFrame], DataFrame],
-    key: Sequence[str],
-    required: Sequence[str],
-) -> tuple[DataFrame, DataFrame]:
-    """The complete, current rows; and all the others, each with a `reason`."""
-
-    def with_reason(candidates: DataFrame, columns: Sequence[str]) -> DataFrame:
-        reason = F.coalesce(*(F.when(F.isnull(name), f"missing_{name}") for name in columns))
-        return candidates.select(*rows.columns, reason.alias("reason"))
-
-    current = materialize(pick_current(rows), "current")
-    set_aside = [
-        with_reason(rows, key).dropna(subset="reason"),
-        versions.superseded(rows, current, key).withColumn("reason", F.lit("superseded")),
-        with_reason(current, required).dropna(subset="reason"),
-    ]
-    return current.dropna(subset=list(required)).select(rows.columns), union_all(set_aside)
-
-
-def _failures(model: Model, models: Models) -> dict[tuple[str, str], int]:
+def _checked(model: Model, models: Models, outcomes: Mapping[str, Outcome]) -> Outcome:
+    rows = models[model.name]
     if model.name not in quality.EXPECTATIONS:
-        return {}
+        # The models without checks keep every row of those that they need.
+        return Outcome(model, rows, sum(outcomes[needed].row_count for needed in model.needs))
     results = quality.check_model(model.name, models).collect()
-    return {(row.check_name, row.column_name): row.failures for row in results}
+    failures = {(result.check_name, result.column_name): result.failures for result in results}
+    return Outcome(model, rows, results[0].row_count, failures)
 
 
 def _record(outcomes: Mapping[str, Outcome], warehouse: Warehouse, namespace: str) -> DataFrame:
@@ -262,5 +210,8 @@ def _record(outcomes: Mapping[str, Outcome], warehouse: Warehouse, namespace: st
         for name, o in outcomes.items()
     ]
     spark = warehouse.spark
-    warehouse.replace(namespace, "check_results", small_frame(spark, checks, _CHECK_RESULTS))
-    return warehouse.replace(namespace, "model_results", small_frame(spark, models, _MODEL_RESULTS))
+    tables = {
+        "check_results": small_frame(spark, checks, _CHECK_RESULTS).coalesce(1),
+        "model_results": small_frame(spark, models, _MODEL_RESULTS).coalesce(1),
+    }
+    return warehouse.replace_all(namespace, tables)["model_results"]

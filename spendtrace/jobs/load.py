@@ -5,10 +5,9 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from spendtrace.functions.amounts import ONE_MICRO, to_wide_amount, total
+from spendtrace.functions.amounts import ONE_MICRO, raw_totals, totals
 from spendtrace.functions.dates import parse_iso_day
 from spendtrace.functions.frames import union_all
 from spendtrace.session import run_together
@@ -34,8 +33,8 @@ class Source:
     raw_table: str
     raw_schema: str
     day: str
-    # The raw table's money column in whole currency units.
-    amount: Callable[[], Column]
+    # SQL for the raw table's money, in whole currency units.
+    amount: str
     # Whether the reporting window applies.
     windowed: bool
     # What makes two records versions of the same thing, and what else no record may lack.
@@ -50,7 +49,7 @@ META = Source(
     raw_table="meta_ads_daily",
     raw_schema=tables.RAW_META_ADS,
     day="date_start",
-    amount=lambda: F.col("spend"),
+    amount="spend",
     windowed=True,
     key=("date_start", "campaign_id"),
 )
@@ -61,7 +60,7 @@ GOOGLE = Source(
     raw_table="google_ads_daily",
     raw_schema=tables.RAW_GOOGLE_ADS,
     day="segments_date",
-    amount=lambda: F.col("cost_micros") * F.lit(ONE_MICRO),
+    amount=f"cost_micros * {ONE_MICRO}",
     windowed=True,
     key=("segments_date", "campaign_id"),
 )
@@ -72,7 +71,7 @@ ORDERS = Source(
     raw_table="orders",
     raw_schema=tables.RAW_ORDERS,
     day="order_date",
-    amount=lambda: F.col("revenue"),
+    amount="revenue",
     windowed=False,
     key=("order_id",),
     required=("customer_id", "order_date"),
@@ -142,12 +141,12 @@ def load_raw_tables(
 ) -> BySource:
     """Replace each source's raw table by its records, all stamped with one instant."""
     loaded_at = loaded_at or datetime.now(UTC)
-
-    def load(source: Source) -> DataFrame:
-        rows = stamp(conform(records[source], source.raw_schema), loaded_at)
-        return warehouse.replace(namespace, source.raw_table, rows)
-
-    return run_together(warehouse.spark, {source: partial(load, source) for source in records})
+    stamped = {
+        source.raw_table: stamp(conform(rows, source.raw_schema), loaded_at)
+        for source, rows in records.items()
+    }
+    stored = warehouse.replace_all(namespace, stamped)
+    return {source: stored[source.raw_table] for source in records}
 
 
 def extract_and_load(
@@ -169,14 +168,15 @@ def describe_raw_tables(stored: BySource) -> DataFrame:
     """Per raw table: its rows, their days, their money, and how many loads they came from."""
     return union_all(
         rows.groupBy(LOADED_AT, source.day)
-        .agg(F.count("*").alias("rows"), F.sum(to_wide_amount(source.amount())).alias("amount"))
-        .agg(
-            F.lit(source.raw_table).alias("table_name"),
-            total("rows").alias("row_count"),
-            F.min(parse_iso_day(source.day)).alias("first_day"),
-            F.max(parse_iso_day(source.day)).alias("last_day"),
-            total("amount").alias("amount"),
-            F.count_distinct(LOADED_AT).alias("load_stamps"),
+        .agg(*totals(row_count="1"), *raw_totals(amount=source.amount))
+        .withColumn("day", parse_iso_day(source.day))
+        .selectExpr(
+            f"'{source.raw_table}' AS table_name",
+            "coalesce(sum(row_count), 0) AS row_count",
+            "min(day) AS first_day",
+            "max(day) AS last_day",
+            "coalesce(sum(amount), 0) AS amount",
+            f"count(DISTINCT {LOADED_AT}) AS load_stamps",
         )
         for source, rows in stored.items()
     )
@@ -186,7 +186,8 @@ def _fail_on_rejects(source: Source, payloads: DataFrame, refused: DataFrame) ->
     first = refused.orderBy("record_number", "landing_id").first()
     if first is None:
         return
-    problem = f"{source.payload_id} {first.landing_id}, record {first.record_number}: {first.reason}"
+    place = f"{source.payload_id} {first.landing_id}, record {first.record_number}"
+    problem = f"{place}: {first.reason}"
     if first.reason == "missing_columns":
         header = header_report(payloads.where(F.col("file_id") == first.landing_id)).first()
         problem += f" ({header.missing_columns})"

@@ -3,18 +3,15 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spendtrace.jobs.build import Build, RawTables, build_models
 from spendtrace.jobs.load import GOOGLE, META, ORDERS, BySource, Source, extract, load_raw_tables
+from spendtrace.jobs.quarantine import keep_newest_complete
 from spendtrace.operators import reports
 from spendtrace.operators.quality import Models
-from spendtrace.operators.versions import latest
 from spendtrace.session import run_together
-from spendtrace.sources.landed import LANDING_ORDER, RECORD_ID
 from spendtrace.sources.window import ReportingWindow
-from spendtrace.storage.scratch import materialize
-from spendtrace.storage.warehouse import QUARANTINE, RAW, REPORTS, Warehouse
+from spendtrace.storage.warehouse import RAW, REPORTS, Warehouse
 
 # Each report, the mart that it is read from, and how.
 REPORT_SOURCES = {
@@ -40,7 +37,7 @@ def full_refresh(
 
     def prepare(source: Source) -> DataFrame:
         records = extract(source, landed[source], warehouse, window, strict)
-        return _newest_complete(source, records, warehouse)
+        return keep_newest_complete(source, records, warehouse)
 
     records = run_together(warehouse.spark, {source: partial(prepare, source) for source in landed})
     raw = load_raw_tables(records, warehouse, raw_namespace)
@@ -51,21 +48,9 @@ def full_refresh(
 
 def write_reports(marts: Models, warehouse: Warehouse) -> Models:
     """Replace the table `reports.<name>` of each report whose mart is given."""
-    writes = {
-        name: partial(warehouse.replace, REPORTS, name, report(marts[mart]))
+    tables = {
+        name: report(marts[mart])
         for name, (mart, report) in REPORT_SOURCES.items()
         if mart in marts
     }
-    return run_together(warehouse.spark, writes)
-
-
-def _newest_complete(source: Source, records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """One record per key. The others replace `quarantine.<raw table>`, each with its reason."""
-    needed = [*source.key, *source.required]
-    kept = materialize(latest(records.dropna(subset=needed), source.key, LANDING_ORDER), "kept")
-    incomplete = F.greatest(*(F.isnull(name) for name in needed))
-    set_aside = records.join(kept, list(RECORD_ID), "left_anti").withColumn(
-        "reason", F.when(incomplete, "incomplete").otherwise("superseded")
-    )
-    warehouse.replace(QUARANTINE, source.raw_table, set_aside)
-    return kept
+    return warehouse.replace_all(REPORTS, tables)

@@ -3,51 +3,68 @@
 `orders` are current orders throughout: one row per order id.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.functions import metrics
-from spendtrace.functions.amounts import or_zero, total, totals
+from spendtrace.functions.amounts import totals
 from spendtrace.functions.channels import CHANNELS, is_paid
-from spendtrace.functions.dates import MICROS_PER_DAY, utc_day, week_start
+from spendtrace.functions.columns import exprs
+from spendtrace.functions.dates import MICROS_PER_DAY, utc_day
 from spendtrace.functions.frames import union_all
 from spendtrace.operators.journeys import JOURNEY, journey_ends
 from spendtrace.operators.staging import CAMPAIGN
 from spendtrace.session import small_frame
 
 UNTRACKED = "untracked"
-# Under the position model, what the first and the last session each take of an order.
-END_SHARE = 0.4
+
+# The share of an order that each model gives to one `part` of its journey.
+_MODEL_SHARES = {
+    "first": "has_first",
+    "last": "has_last",
+    "linear": "part.sessions / sessions",
+    "position": """
+        if(
+            sessions > 2,
+            0.4D * (has_first + has_last)
+                + 0.2D * (part.sessions - has_first - has_last) / (sessions - 2),
+            part.sessions / sessions
+        )
+    """,
+    "decay": "part.weight * pow(2, part.era - last_era) / weight",
+}
 
 
 def multi_touch_attribution(
     orders: DataFrame, touches: DataFrame, half_life_days: float = 7
 ) -> DataFrame:
     """Orders and revenue per channel under the first, last, linear, position and decay models."""
-    shares = _model_shares()
-    untracked = F.isnull("part")
     credits = (
         orders.join(_order_journeys(touches, half_life_days), "order_id", "left")
         .withColumn("part", F.explode_outer("parts"))
-        .select(
-            F.coalesce("part.channel", F.lit(UNTRACKED)).alias("channel"),
-            or_zero("revenue").cast("double").alias("revenue"),
-            *(F.when(untracked, 1.0).otherwise(share).alias(m) for m, share in shares.items()),
+        .selectExpr(
+            "*",
+            "double(part.first_session = first_session) AS has_first",
+            "double(part.last_session = last_session) AS has_last",
+        )
+        .selectExpr(
+            f"coalesce(part.channel, '{UNTRACKED}') AS channel",
+            "double(revenue) AS revenue",
+            *(f"if(part IS NULL, 1, {share}) AS {m}_share" for m, share in _MODEL_SHARES.items()),
         )
     )
-    every_channel = small_frame(
+    uncredited = small_frame(
         orders.sparkSession, [(channel,) for channel in (*CHANNELS, UNTRACKED)], "channel string"
     )
     per_model = [
         F.struct(
             F.lit(model).alias("model"),
-            total(model).alias("orders"),
-            total(F.col(model) * F.col("revenue")).alias("revenue"),
+            *totals(orders=f"{model}_share", revenue=f"{model}_share * revenue"),
         )
-        for model in shares
+        for model in _MODEL_SHARES
     ]
     return (
-        union_all([credits, every_channel])
+        union_all([credits, uncredited])
         .groupBy("channel")
         .agg(F.array(*per_model).alias("models"))
         .select("channel", F.inline("models"))
@@ -55,74 +72,6 @@ def multi_touch_attribution(
     )
 
 
-def _order_journeys(touches: DataFrame, half_life_days: float) -> DataFrame:
-    """Per order id, the earliest journey that ends in it, condensed to `parts`.
-
-    A part is the journey's sessions of one channel within one half-life of calendar time (`era`),
-    so even a crawler's journey has few. Its `weight` is relative to the start of its era, which
-    can be summed before the journey's end is known and never overflows.
-    """
-    half_lives = F.unix_micros("started_at") / (half_life_days * MICROS_PER_DAY)
-    parts = (
-        touches.withColumn("era", F.floor(half_lives))
-        .groupBy(*JOURNEY, "channel", "era")
-        .agg(
-            *journey_ends(),
-            F.count("*").alias("sessions"),
-            F.sum(F.pow(2, half_lives - F.col("era"))).alias("weight"),
-        )
-    )
-    part = F.struct(
-        "channel",
-        "era",
-        "sessions",
-        "weight",
-        F.col("first.session_id").alias("first_session"),
-        F.col("last.session_id").alias("last_session"),
-    )
-    journeys = parts.groupBy(*JOURNEY).agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.max("era").alias("last_era"),
-        F.sum("sessions").alias("sessions"),
-        F.collect_list(part).alias("parts"),
-    )
-    journey = F.struct(
-        F.col("first.session_id").alias("first_session"),
-        F.col("last.session_id").alias("last_session"),
-        "last_era",
-        "sessions",
-        F.aggregate("parts", F.lit(0.0), lambda sum_, p: sum_ + _decayed(p)).alias("weight"),
-        "parts",
-    )
-    return (
-        journeys.where(F.isnotnull("last.order_id"))
-        .groupBy("last.order_id")
-        .agg(F.min_by(journey, F.struct("last.started_at", *JOURNEY)).alias("journey"))
-        .select("order_id", "journey.*")
-    )
-
-
-def _decayed(part: Column) -> Column:
-    return part["weight"] * F.pow(2, part["era"] - F.col("last_era"))
-
-
-def _model_shares() -> dict[str, Column]:
-    """The share of an order that each model gives to one `part` of its journey."""
-    first = (F.col("part.first_session") == F.col("first_session")).cast("double")
-    last = (F.col("part.last_session") == F.col("last_session")).cast("double")
-    linear = F.col("part.sessions") / F.col("sessions")
-    middle = (F.col("part.sessions") - first - last) / (F.col("sessions") - 2)
-    u_shaped = END_SHARE * (first + last) + (1 - 2 * END_SHARE) * middle
-    return {
-        "first": first,
-        "last": last,
-        "linear": linear,
-        "position": F.when(F.col("sessions") > 2, u_shaped).otherwise(linear),
-        "decay": _decayed(F.col("part")) / F.col("weight"),
-    }
-
-
 def last_paid_touch(orders: DataFrame, sessions: DataFrame, lookback_days: int = 30) -> DataFrame:
     """Each order with its customer's latest paid session in the days before it, if any.
 
@@ -131,30 +80,29 @@ def last_paid_touch(orders: DataFrame, sessions: DataFrame, lookback_days: int =
     customer and week: each order is compared with at most eight, and a large customer's orders
     are spread over the weeks.
     """
-    touch = F.struct("started_at", "session_id", "channel", "utm_campaign")
-    daily = (
+    next_day = "lead(touch_day) OVER (PARTITION BY touched ORDER BY touch_day)"
+    weeks = "sequence(trunc(touch_day, 'week'), until, INTERVAL 7 DAY)"
+    periods = (
         sessions.where(is_paid("channel") & F.isnotnull("customer_id"))
-        .groupBy(F.col("customer_id").alias("touched"), utc_day("started_at").alias("touch_day"))
-        .agg(F.max(touch).alias("touch"))
+        .groupBy(*exprs(touched="customer_id"), utc_day("started_at").alias("touch_day"))
+        .agg(*exprs(touch="max(struct(started_at, session_id, channel, utm_campaign))"))
+        .selectExpr("*", f"least(touch_day + {lookback_days:d}, {next_day} - 1) AS until")
+        .selectExpr("*", f"explode({weeks}) AS week")
     )
-    next_day = F.lead("touch_day").over(Window.partitionBy("touched").orderBy("touch_day"))
-    until = F.least(F.date_add("touch_day", lookback_days), F.date_sub(next_day, 1))
-    weeks = F.sequence(week_start("touch_day"), "until", F.expr("INTERVAL 7 DAYS"))
-    periods = daily.withColumn("until", until).withColumn("week", F.explode(weeks))
-    in_force = [
-        F.col("customer_id") == F.col("touched"),
-        week_start("order_date") == F.col("week"),
-        F.col("order_date").between(F.col("touch_day"), F.col("until")),
-    ]
-    return orders.join(periods, in_force, "left").select(
+    in_force = exprs(
+        "customer_id = touched",
+        "trunc(order_date, 'week') = week",
+        "order_date BETWEEN touch_day AND until",
+    )
+    return orders.join(periods, in_force, "left").selectExpr(
         "order_id",
         "order_date",
         "revenue",
-        F.col("channel").alias("order_channel"),
+        "channel AS order_channel",
         "touch.session_id",
-        F.col("touch.channel").alias("touch_channel"),
-        F.col("touch.utm_campaign").alias("touch_campaign"),
-        F.datediff("order_date", "touch_day").alias("days_before"),
+        "touch.channel AS touch_channel",
+        "touch.utm_campaign AS touch_campaign",
+        "datediff(order_date, touch_day) AS days_before",
     )
 
 
@@ -162,29 +110,67 @@ def campaign_attributed_roas(
     campaign_days: DataFrame, orders: DataFrame, sessions: DataFrame
 ) -> DataFrame:
     """Claimed against traced return per campaign, over the days that sessions were tracked."""
-    day = utc_day("started_at")
-    tracked = [F.lit(edge).cast("date") for edge in sessions.agg(F.min(day), F.max(day)).first()]
+    edges = sessions.select(utc_day("min(started_at)"), utc_day("max(started_at)")).first()
+    tracked = [F.lit(edge).cast("date") for edge in edges]
     claimed = campaign_days.where(F.col("date_day").between(*tracked)).select(
         *CAMPAIGN, "spend", "platform_conversion_value"
     )
     traced = (
         last_paid_touch(orders.where(F.col("order_date").between(*tracked)), sessions)
-        .where(F.isnotnull("touch_campaign"))
-        .select(
-            F.col("touch_channel").alias("channel"),
-            F.col("touch_campaign").alias("campaign_id"),
-            F.lit(1).alias("traced_orders"),
-            F.col("revenue").alias("traced_revenue"),
+        .where("touch_campaign IS NOT NULL")
+        .selectExpr(
+            "touch_channel AS channel",
+            "touch_campaign AS campaign_id",
+            "1 AS traced_orders",
+            "revenue AS traced_revenue",
         )
     )
-    campaigns = (
+    return (
         union_all([claimed, traced])
         .groupBy(*CAMPAIGN)
         .agg(*totals("spend", "platform_conversion_value", "traced_orders", "traced_revenue"))
+        .select("*", metrics.platform_roas(), metrics.attributed_roas("traced_revenue"))
+        .selectExpr("*", "spend > 0 AND traced_orders = 0 AS untraced")
     )
-    return campaigns.select(
-        "*",
-        metrics.platform_roas(),
-        metrics.attributed_roas("traced_revenue"),
-        ((F.col("spend") > 0) & (F.col("traced_orders") == 0)).alias("untraced"),
+
+
+def _order_journeys(touches: DataFrame, half_life_days: float) -> DataFrame:
+    """Per order id, the earliest journey that ends in it, condensed to `parts`.
+
+    A part is the journey's sessions of one channel within one half-life of calendar time (`era`),
+    so even a crawler's journey has few. Its `weight` is relative to the start of its era, which
+    can be summed before the journey's end is known and never overflows.
+    """
+    half_lives = f"unix_micros(started_at) / double({half_life_days * MICROS_PER_DAY})"
+    part = """
+        struct(
+            channel, era, sessions, weight,
+            first.session_id AS first_session, last.session_id AS last_session
+        )
+    """
+    journey = """
+        struct(
+            first.session_id AS first_session, last.session_id AS last_session,
+            aggregate(parts, 0D, (sum, p) -> sum + p.weight * pow(2, p.era - last_era)) AS weight,
+            last_era, sessions, parts
+        )
+    """
+    from_parts = exprs(
+        first="min(first)",
+        last="max(last)",
+        last_era="max(era)",
+        sessions="sum(sessions)",
+        parts=f"collect_list({part})",
+    )
+    earliest = f"min_by({journey}, struct(last.started_at, visitor_id, journey_number))"
+    return (
+        touches.selectExpr("*", f"floor({half_lives}) AS era")
+        .groupBy(*JOURNEY, "channel", "era")
+        .agg(*journey_ends(), *totals(sessions="1", weight=f"pow(2, {half_lives} - era)"))
+        .groupBy(*JOURNEY)
+        .agg(*from_parts)
+        .where("last.order_id IS NOT NULL")
+        .groupBy("last.order_id")
+        .agg(*exprs(journey=earliest))
+        .select("order_id", "journey.*")
     )

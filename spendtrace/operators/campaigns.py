@@ -4,35 +4,30 @@ Unless a function says otherwise it takes current campaign-days, of which a camp
 one per calendar day. That bounds every window over a campaign.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.functions import metrics
 from spendtrace.functions.actions import action_types, action_value
-from spendtrace.functions.amounts import parse_number, safe_divide, to_wide_amount, total, totals
+from spendtrace.functions.amounts import median_of_sorted, raw_totals, safe_divide, totals
 from spendtrace.functions.dates import month_start
 from spendtrace.functions.frames import computed_once
 from spendtrace.operators.skew import with_group_aggregates
 from spendtrace.operators.staging import AD_MEASURES, CAMPAIGN, CAMPAIGN_DAY
 from spendtrace.operators.versions import latest
 from spendtrace.sources.landed import LANDING_ORDER
+from spendtrace.storage.scratch import materialize
 
-
-def _by_day() -> WindowSpec:
-    return Window.partitionBy(*CAMPAIGN).orderBy("date_day")
+_PER_CAMPAIGN = "PARTITION BY channel, campaign_id"
+_BY_DAY = f"{_PER_CAMPAIGN} ORDER BY date_day"
 
 
 def campaign_monthly(campaign_days: DataFrame) -> DataFrame:
     """Spend, platform results and efficiency per campaign and month, under its latest name."""
-    dated_name = F.when(F.isnotnull("campaign_name"), F.struct("date_day", "campaign_name"))
-    latest_name = F.max(dated_name).over(Window.partitionBy(*CAMPAIGN))["campaign_name"]
-    days = campaign_days.withColumn("month", month_start("date_day"))
-    months = (
-        days.withColumn("campaign_name", latest_name)
-        .groupBy("month", *CAMPAIGN, "campaign_name")
-        .agg(*totals(*AD_MEASURES), F.count_if(F.col("spend") > 0).alias("active_days"))
+    months = _campaign_months(campaign_days)
+    channel_spend = campaign_days.groupBy(month_start("date_day").alias("month"), "channel").agg(
+        *totals(channel_spend="spend")
     )
-    channel_spend = days.groupBy("month", "channel").agg(total("spend").alias("channel_spend"))
     # One row per calendar month and platform.
     return months.join(F.broadcast(channel_spend), ["month", "channel"]).select(
         *months.columns,
@@ -44,86 +39,76 @@ def campaign_monthly(campaign_days: DataFrame) -> DataFrame:
     )
 
 
-def top_campaigns(campaign_months: DataFrame, places: int = 10) -> DataFrame:
+def top_campaigns(campaign_days: DataFrame, places: int = 10) -> DataFrame:
     """Each month's best and worst spending campaigns per platform, by claimed value less spend."""
-    candidates = (
-        campaign_months.where(F.col("spend") > 0)
-        .withColumn("net_value", F.col("platform_conversion_value") - F.col("spend"))
-        .withColumn("side", F.explode(F.lit(["best", "worst"])))
-    )
-    from_extreme = F.col("net_value") * F.when(F.col("side") == "best", -1).otherwise(1)
-    ranking = Window.partitionBy("month", "channel", "side").orderBy(from_extreme, "campaign_id")
+    ranking = """
+        PARTITION BY month, channel, side
+        ORDER BY if(side = 'best', -net_value, net_value), campaign_id
+    """
     # Spark applies a limit on a rank before the shuffle, so each task sends only its own leaders.
-    ranked = candidates.withColumn("place", F.row_number().over(ranking))
-    return ranked.where(F.col("place") <= places).select(
-        "month",
-        "channel",
-        "side",
-        "place",
-        "campaign_id",
-        "campaign_name",
-        "spend",
-        "platform_roas",
-        "net_value",
+    leaders = (
+        _campaign_months(campaign_days)
+        .where("spend > 0")
+        .selectExpr("*", "platform_conversion_value - spend AS net_value")
+        .selectExpr("*", "explode(array('best', 'worst')) AS side")
+        .selectExpr("*", f"row_number() OVER ({ranking}) AS place")
+        .where(f"place <= {places:d}")
     )
+    listing = ("month", "channel", "side", "place", "campaign_id", "campaign_name")
+    return leaders.select(*listing, "spend", metrics.platform_roas(), "net_value")
 
 
 def name_history(campaign_days: DataFrame) -> DataFrame:
     """The periods during which each campaign bore each of its names; `valid_to` is exclusive."""
-    renamed = ~F.col("campaign_name").eqNullSafe(F.lag("campaign_name").over(_by_day()))
-    starts = (
-        campaign_days.where(F.isnotnull("campaign_name"))
-        .withColumn("renamed", renamed)
-        .where("renamed")
-    )
-    versions = starts.select(
-        *CAMPAIGN,
-        F.row_number().over(_by_day()).alias("version"),
-        "campaign_name",
-        F.col("date_day").alias("valid_from"),
-        F.lead("date_day").over(_by_day()).alias("valid_to"),
+    return (
+        campaign_days.where("campaign_name IS NOT NULL")
+        .selectExpr("*", f"lag(campaign_name) OVER ({_BY_DAY}) AS former_name")
+        .where("campaign_name IS DISTINCT FROM former_name")
+        .selectExpr(
+            *CAMPAIGN,
+            f"row_number() OVER ({_BY_DAY}) AS version",
+            "campaign_name",
+            "date_day AS valid_from",
+            f"lead(date_day) OVER ({_BY_DAY}) AS valid_to",
+        )
+        .withColumn("is_current", F.isnull("valid_to"))
     )
-    return versions.withColumn("is_current", F.isnull("valid_to"))
 
 
 def day_gaps(ads: DataFrame) -> DataFrame:
     """The runs of days without a row between a campaign's first and last. Repeats are allowed."""
-    present = ads.select(*CAMPAIGN_DAY).distinct().dropna()
-    between = present.select(
-        *CAMPAIGN,
-        F.date_add("date_day", 1).alias("gap_start"),
-        F.date_sub(F.lead("date_day").over(_by_day()), 1).alias("gap_end"),
+    next_day = f"lead(date_day) OVER ({_BY_DAY})"
+    return (
+        ads.select(*CAMPAIGN_DAY)
+        .distinct()
+        .dropna()
+        .selectExpr(*CAMPAIGN, "date_day + 1 AS gap_start", f"{next_day} - 1 AS gap_end")
+        .selectExpr("*", "datediff(gap_end, gap_start) + 1 AS missing_days")
+        .where("missing_days > 0")
     )
-    gaps = between.withColumn("missing_days", F.datediff("gap_end", "gap_start") + 1)
-    return gaps.where(F.col("missing_days") > 0)
 
 
 def spend_anomalies(
     campaign_days: DataFrame, lookback_days: int = 28, min_history: int = 7, factor: int = 3
 ) -> DataFrame:
     """Campaign-days whose spend is off by over `factor` from the campaign's recent median."""
-    recent = (
-        Window.partitionBy(*CAMPAIGN)
-        .orderBy(F.unix_date("date_day"))
-        .rangeBetween(-lookback_days, -1)
-    )
-    histories = campaign_days.where(F.isnotnull("spend")).withColumn(
-        "history", F.sort_array(F.collect_list("spend").over(recent))
-    )
-    size = F.size("history")
-    middle_two = F.get("history", F.shiftright(size - 1, 1)) + F.get(
-        "history", F.shiftright(size, 1)
-    )
-    judged = histories.where(size >= min_history).select(
-        *CAMPAIGN_DAY,
-        "spend",
-        (middle_two / 2).alias("baseline"),
-        size.cast("bigint").alias("history_days"),
+    recent = f"""
+        {_PER_CAMPAIGN} ORDER BY unix_date(date_day)
+        RANGE BETWEEN {lookback_days:d} PRECEDING AND 1 PRECEDING
+    """
+    direction = f"""
+        CASE WHEN spend > baseline * {factor} THEN 'spike'
+             WHEN spend * {factor} < baseline THEN 'drop' END AS direction
+    """
+    judged = (
+        campaign_days.where("spend IS NOT NULL")
+        .selectExpr(*CAMPAIGN_DAY, "spend", f"collect_list(spend) OVER ({recent}) AS history")
+        .where(f"size(history) >= {min_history:d}")
+        .withColumn("history", F.sort_array("history"))
+        .withColumn("baseline", median_of_sorted("history"))
+        .selectExpr("* EXCEPT (history)", "bigint(size(history)) AS history_days", direction)
     )
-    spend, baseline = F.col("spend"), F.col("baseline")
-    direction = F.when(spend > baseline * factor, "spike").when(spend * factor < baseline, "drop")
-    flagged = computed_once(judged).where(baseline > 0).withColumn("direction", direction)
-    return flagged.where(F.isnotnull("direction"))
+    return computed_once(judged).where("baseline > 0 AND direction IS NOT NULL")
 
 
 def action_costs(meta_records: DataFrame) -> DataFrame:
@@ -131,26 +116,33 @@ def action_costs(meta_records: DataFrame) -> DataFrame:
 
     Takes accepted Meta records with their action lists, and uses the newest for each day.
     """
-    current = latest(meta_records, ["date_start", "campaign_id"], LANDING_ORDER)
     # A record's spend travels on one extra row without a type, so that it is counted once.
-    types = F.array_append(action_types("actions", "action_values"), F.lit(None).cast("string"))
-    action_type = F.col("action_type")
-    sums = (
-        current.withColumn("action_type", F.explode(types))
-        .groupBy("campaign_id", "action_type")
-        .agg(
-            *(
-                total(to_wide_amount(parse_number(action_value(source, action_type)))).alias(name)
-                for name, source in (("action_count", "actions"), ("action_value", "action_values"))
-            ),
-            total(F.when(action_type.isNull(), to_wide_amount("spend"))).alias("own_spend"),
-        )
+    types = F.array_append(action_types("actions", "action_values"), F.expr("string(NULL)"))
+    measures = raw_totals(
+        action_count="counted", action_value="valued", own_spend="if(action_type IS NULL, spend, 0)"
     )
-    costed = with_group_aggregates(
-        sums, ["campaign_id"], "action_type", {"spend": (F.sum, "own_spend")}
+    sums = materialize(
+        latest(meta_records, ["date_start", "campaign_id"], LANDING_ORDER)
+        .withColumn("action_type", F.explode(types))
+        .withColumn("counted", action_value("actions", "action_type"))
+        .withColumn("valued", action_value("action_values", "action_type"))
+        .groupBy("campaign_id", "action_type")
+        .agg(*measures),
+        "actions",
     )
     return (
-        costed.where(action_type.isNotNull())
+        with_group_aggregates(sums, ["campaign_id"], "action_type", spend=("sum", "own_spend"))
+        .where("action_type IS NOT NULL")
         .drop("own_spend")
         .withColumn("cost_per_action", safe_divide("spend", "action_count"))
     )
+
+
+def _campaign_months(campaign_days: DataFrame) -> DataFrame:
+    named_day = "if(campaign_name IS NOT NULL, date_day, NULL)"
+    latest_name = F.expr(f"max_by(campaign_name, {named_day}) OVER ({_PER_CAMPAIGN})")
+    return (
+        campaign_days.withColumns({"month": month_start("date_day"), "campaign_name": latest_name})
+        .groupBy("month", *CAMPAIGN, "campaign_name")
+        .agg(*totals(*AD_MEASURES, active_days="int(spend > 0)"))
+    )

@@ -1,14 +1,14 @@
 """The channel and blended marts: what was spent and what came in, day by day.
 
-Ads, orders and first orders are each reduced to channel-days before they meet, so nothing large is
-joined. The totals are purely additive, which lets the incremental jobs share this code.
+Each ad row, order and first order contributes to the measures of one channel-day. The three kinds
+are reduced to channel-days before they meet, so nothing large is joined. As the measures are purely
+additive, the incremental jobs share this code.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spendtrace.functions import metrics
-from spendtrace.functions.amounts import total, totals
+from spendtrace.functions.amounts import totals
 from spendtrace.functions.channels import is_paid
 from spendtrace.functions.columns import grain_key
 from spendtrace.functions.frames import union_all
@@ -19,42 +19,45 @@ CHANNEL_DAY = ("date_day", "channel")
 ORDER_MEASURES = ("orders", "revenue", "new_customers", "new_customer_revenue")
 ADDITIVE_COLUMNS = ("ad_rows", *AD_MEASURES, *ORDER_MEASURES)
 
-
-def ad_totals(ads: DataFrame, *by: str) -> DataFrame:
-    """Row count and summed measures of staged ads per channel-day, and per `by` if given."""
-    summed = ads.groupBy(*CHANNEL_DAY, *by).agg(
-        F.count("*").alias("ad_rows"), *totals(*AD_MEASURES)
-    )
-    return summed.withColumn("undated_ads", F.isnull("date_day"))
+_ORDER_CELL = ("order_date AS date_day", "channel", "false AS undated_ads")
 
 
-def order_totals(orders: DataFrame, *by: str) -> DataFrame:
-    """Orders and revenue per day and the order's own channel, and per `by` if given."""
-    return _count_and_revenue(orders, by, "orders", "revenue")
+def ad_contributions(ads: DataFrame, *carry: str) -> DataFrame:
+    """What each staged ad row adds to its channel-day."""
+    cell = (*CHANNEL_DAY, "date_day IS NULL AS undated_ads")
+    return ads.selectExpr(*cell, "1L AS ad_rows", *AD_MEASURES, *carry)
 
 
-def acquisition_totals(firsts: DataFrame, *by: str) -> DataFrame:
-    """New customers and their first orders' revenue per channel-day, and per `by` if given."""
-    return _count_and_revenue(firsts, by, "new_customers", "new_customer_revenue")
+def order_contributions(orders: DataFrame, *carry: str) -> DataFrame:
+    """What each staged order adds to its day and its own channel."""
+    return orders.selectExpr(*_ORDER_CELL, "1L AS orders", "revenue", *carry)
 
 
-def _count_and_revenue(
-    orders: DataFrame, by: tuple[str, ...], count_name: str, revenue_name: str
-) -> DataFrame:
-    summed = orders.groupBy(F.col("order_date").alias("date_day"), "channel", *by).agg(
-        F.count("*").alias(count_name), total("revenue").alias(revenue_name)
-    )
-    return summed.withColumn("undated_ads", F.lit(False))
+def acquisition_contributions(firsts: DataFrame, *carry: str) -> DataFrame:
+    """What each customer's first order adds to its channel-day, beyond being an order."""
+    measures = ("1L AS new_customers", "revenue AS new_customer_revenue")
+    return firsts.selectExpr(*_ORDER_CELL, *measures, *carry)
 
 
-def add_up(*parts: DataFrame) -> DataFrame:
-    """The sum of channel-day totals, of which ad, order and acquisition totals are needed.
+def add_up(*contributions: DataFrame) -> DataFrame:
+    """The totals per channel-day of contributions, or of earlier such totals.
 
     It acts as a full outer join with zeros for the missing side. As in a join, an unknown day
     equals no other, so a channel's undated ads and undated orders stay on separate rows.
     """
-    summed = union_all(parts).groupBy(*CHANNEL_DAY, "undated_ads").agg(*totals(*ADDITIVE_COLUMNS))
-    return summed.where((F.col("ad_rows") > 0) | (F.col("orders") > 0))
+    rows = union_all(contributions)
+    measures = [name for name in ADDITIVE_COLUMNS if name in rows.columns]
+    return rows.groupBy(*CHANNEL_DAY, "undated_ads").agg(*totals(*measures))
+
+
+def ad_totals(ads: DataFrame) -> DataFrame:
+    """The number of staged ad rows and their summed measures, per channel-day."""
+    return add_up(ad_contributions(ads))
+
+
+def order_totals(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per day and the order's own channel."""
+    return add_up(order_contributions(orders))
 
 
 def channel_mart(channel_totals: DataFrame, *carry: str) -> DataFrame:
@@ -73,22 +76,28 @@ def channel_mart(channel_totals: DataFrame, *carry: str) -> DataFrame:
     )
 
 
+def spend_and_sales(ads: DataFrame, orders: DataFrame) -> DataFrame:
+    """The channel mart's totals without the new customers, which alone take a large shuffle."""
+    return add_up(ad_totals(ads), order_totals(orders))
+
+
 def channel_daily(ads: DataFrame, orders: DataFrame) -> DataFrame:
     """Spend and platform claims against shop revenue, per channel and day.
 
     An order counts for its own channel, not for the one that acquired its customer.
     """
-    acquisitions = acquisition_totals(first_orders(orders))
+    acquisitions = add_up(acquisition_contributions(first_orders(orders)))
     return channel_mart(add_up(ad_totals(ads), order_totals(orders), acquisitions))
 
 
 def blended_daily(channel_days: DataFrame) -> DataFrame:
     """Whole-business totals per day, with marketing efficiency and blended acquisition cost."""
-    days = channel_days.groupBy("date_day").agg(
-        total("spend").alias("total_spend"),
-        total("revenue").alias("total_revenue"),
-        total("orders").alias("total_orders"),
-        total("new_customers").alias("new_customers"),
-        total(F.when(is_paid("channel"), F.col("new_customers"))).alias("paid_new_customers"),
+    measures = totals(
+        total_spend="spend",
+        total_revenue="revenue",
+        total_orders="orders",
+        new_customers="new_customers",
+        paid_new_customers="if(is_paid, new_customers, 0)",
     )
+    days = channel_days.withColumn("is_paid", is_paid("channel")).groupBy("date_day").agg(*measures)
     return days.select("*", metrics.mer("total_revenue", "total_spend"), metrics.blended_cac())

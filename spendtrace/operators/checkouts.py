@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.functions.amounts import or_zero
+from spendtrace.functions.columns import exprs
 from spendtrace.functions.dates import MICROS_PER_HOUR
 from spendtrace.functions.frames import union_all
 from spendtrace.operators.sequences import Sequences, running_min, running_total
@@ -16,9 +16,9 @@ _WAIT_ENDS, _LOAD, _WAIT_STARTS = range(3)
 
 
 def order_loads(raw_orders: DataFrame) -> DataFrame:
-    """How many `rows` of each order id each load brought."""
-    identified = raw_orders.where(F.isnotnull("order_id"))
-    return identified.groupBy("order_id", LOADED_AT).agg(F.count("*").alias("rows"))
+    """How many `loaded_rows` of each order id each load brought."""
+    identified = raw_orders.where("order_id IS NOT NULL")
+    return identified.groupBy("order_id", LOADED_AT).agg(F.count("*").alias("loaded_rows"))
 
 
 def match_checkouts(checkouts: DataFrame, loads: DataFrame, wait_hours: int = 72) -> DataFrame:
@@ -28,37 +28,31 @@ def match_checkouts(checkouts: DataFrame, loads: DataFrame, wait_hours: int = 72
     order's events are walked from late to early: a checkout's matches are the difference of the
     running row count between the two ends of its wait.
     """
-    started = F.unix_micros("started_at")
-    ends = [
-        F.struct((-instant).alias("backwards"), F.lit(event).alias("event"))
-        for instant, event in (
-            (started, _WAIT_STARTS),
-            (started + wait_hours * MICROS_PER_HOUR, _WAIT_ENDS),
-        )
-    ]
+    wait_ends = f"""
+        stack(
+            2,
+            -unix_micros(started_at), {_WAIT_STARTS},
+            -unix_micros(started_at) - {wait_hours * MICROS_PER_HOUR}L, {_WAIT_ENDS}
+        ) AS (backwards, event)
+    """
     events = union_all(
         [
-            checkouts.select(*CHECKOUT, F.inline(F.array(*ends))),
-            loads.withColumns({"backwards": -F.unix_micros(LOADED_AT), "event": F.lit(_LOAD)}),
+            checkouts.selectExpr(*CHECKOUT, wait_ends, "0L AS loaded_rows"),
+            loads.selectExpr("*", f"-unix_micros({LOADED_AT}) AS backwards", f"{_LOAD} AS event"),
         ]
     )
-    walked = (
-        Sequences.of(events, "order_id", ["backwards", "event"])
-        .with_columns(later_rows=running_total(or_zero("rows")), next_load=running_min(LOADED_AT))
+    outcome = exprs(matched_rows="max(later_rows) - min(later_rows)", next_load="min(next_load)")
+    return (
+        Sequences.of(events, "order_id", ["backwards", "event", "session_id"])
+        .with_columns(later_rows=running_total("loaded_rows"), next_load=running_min(LOADED_AT))
         .rows()
-    )
-    outcomes = (
-        walked.where(F.col("event") != _LOAD)
+        .where(f"event != {_LOAD}")
         .groupBy(*CHECKOUT)
-        .agg(
-            (F.max("later_rows") - F.min("later_rows")).alias("matched_rows"),
-            F.min("next_load").alias("next_load"),
+        .agg(*outcome)
+        .selectExpr(
+            *CHECKOUT,
+            "matched_rows",
+            "if(matched_rows > 0, next_load, NULL) AS first_loaded_at",
+            "if(matched_rows > 0, 'matched', 'missing') AS status",
         )
     )
-    matched = F.col("matched_rows") > 0
-    return outcomes.select(
-        *CHECKOUT,
-        "matched_rows",
-        F.when(matched, F.col("next_load")).alias("first_loaded_at"),
-        F.when(matched, "matched").otherwise("missing").alias("status"),
-    )

@@ -3,139 +3,121 @@
 Windows here run over one cohort's ages, of which there is at most one per calendar period.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.functions import metrics
-from spendtrace.functions.amounts import or_zero, safe_divide, total
+from spendtrace.functions.amounts import or_zero, safe_divide, totals
 from spendtrace.functions.channels import is_paid
-from spendtrace.functions.columns import grain_key
-from spendtrace.functions.dates import calendar_months_between, month_start, week_start
-from spendtrace.operators.customers import customer_periods, dated_customer_orders
+from spendtrace.functions.columns import exprs, grain_key
+from spendtrace.functions.dates import calendar_months_between, month_start
+from spendtrace.operators.customers import customer_timeline, dated_customer_orders, opens_period
 
 COHORT = ("cohort_month", "acquisition_channel")
 AGE = "months_since_first_order"
+# A cohort's rows from young to old; the age of its undated orders comes last.
+BY_AGE = f"PARTITION BY cohort_month, acquisition_channel ORDER BY {AGE} NULLS LAST"
 
 
-def by_age() -> WindowSpec:
-    """A cohort's rows from young to old; the age of its undated orders comes last."""
-    return Window.partitionBy(*COHORT).orderBy(F.asc_nulls_last(AGE))
-
+def in_cohorts(purchases: DataFrame) -> DataFrame:
+    """The rows that have a `first_order_date`, with its month and the age at their `order_date`."""
+    age = calendar_months_between("order_date", "first_order_date")
+    return purchases.where("first_order_date IS NOT NULL").withColumns(
+        {"cohort_month": month_start("first_order_date"), AGE: age}
+    )
 
-def cohort_activity(
-    customer_months: DataFrame, *aggregates: Column, by: Sequence[str] = ()
-) -> DataFrame:
-    """Active customers and revenue per cohort and age, and per `by` if given.
 
-    The input has one row per customer and month (`period`), with the customer's acquisition, so a
-    plain count is already a distinct count.
-    """
+def cohort_activity(orders: DataFrame) -> DataFrame:
+    """Distinct known `active_customers` and `revenue` per cohort and age with orders."""
+    is_counted = opens_period("month") & F.isnotnull("customer_id")
     return (
-        customer_months.where(F.isnotnull("first_order_date"))
-        .groupBy(
-            month_start("first_order_date").alias("cohort_month"),
-            "acquisition_channel",
-            calendar_months_between("period", "first_order_date").alias(AGE),
-            *by,
-        )
-        .agg(
-            F.count("customer_id").alias("active_customers"),
-            F.sum("revenue").alias("revenue"),
-            *aggregates,
-        )
+        in_cohorts(customer_timeline(orders))
+        .groupBy(*COHORT, AGE)
+        .agg(F.count_if(is_counted).alias("active_customers"), F.sum("revenue").alias("revenue"))
     )
 
 
 def cohort_mart(activity: DataFrame, *carry: str) -> DataFrame:
     """The mart's columns for cohort activity. All members order at age 0, which gives the size."""
-    so_far = by_age().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    accumulated = activity.withColumns(
-        {
-            "cohort_size": F.first("active_customers").over(so_far),
-            "cumulative_revenue": F.sum("revenue").over(so_far),
-        }
-    )
-    return accumulated.select(
-        grain_key(*COHORT, AGE).alias("cohort_key"),
+    so_far = f"{BY_AGE} ROWS UNBOUNDED PRECEDING"
+    accumulated = activity.selectExpr(
         *COHORT,
         AGE,
-        "cohort_size",
+        f"first(active_customers) OVER ({so_far}) AS cohort_size",
         "active_customers",
         "revenue",
-        "cumulative_revenue",
+        f"sum(revenue) OVER ({so_far}) AS cumulative_revenue",
+        *carry,
+    )
+    return accumulated.select(
+        grain_key(*COHORT, AGE).alias("cohort_key"),
+        "*",
         metrics.retention_rate(),
         metrics.cumulative_ltv_per_customer(),
-        *carry,
     )
 
 
 def cohort_ltv(orders: DataFrame) -> DataFrame:
     """Retention and lifetime value per cohort and age. A month without orders has no row."""
-    revenue = F.sum("revenue").alias("revenue")
-    months = customer_periods(orders, month_start("order_date"), revenue)
-    return cohort_mart(cohort_activity(months))
+    return cohort_mart(cohort_activity(orders))
 
 
 def cohort_ltv_dense(cohorts: DataFrame) -> DataFrame:
     """The cohort mart with a row for every age up to the latest month, flat in quiet months."""
-    aged = cohorts.where(F.isnotnull(AGE))
-    latest_month = aged.agg(F.max(F.add_months("cohort_month", F.col(AGE)))).scalar()
-    spans = aged.withColumn("latest_month", latest_month).withColumn(
-        "last_age",
-        F.coalesce(
-            F.lead(AGE).over(by_age()) - 1, calendar_months_between("latest_month", "cohort_month")
-        ),
-    )
-    has_orders = F.col("age") == F.col(AGE)
-    filled = spans.withColumn("age", F.explode(F.sequence(AGE, "last_age"))).select(
-        *COHORT,
-        F.col("age").alias(AGE),
-        "cohort_size",
-        or_zero(F.when(has_orders, F.col("active_customers"))).alias("active_customers"),
-        or_zero(F.when(has_orders, F.col("revenue"))).alias("revenue"),
-        or_zero("cumulative_revenue").alias("cumulative_revenue"),
+    aged = cohorts.where(f"{AGE} IS NOT NULL")
+    latest_month = aged.selectExpr(f"max(add_months(cohort_month, {AGE}))").scalar()
+    filled = (
+        aged.withColumn("latest_month", latest_month)
+        .withColumn("final_age", calendar_months_between("latest_month", "cohort_month"))
+        .selectExpr("*", f"coalesce(lead({AGE}) OVER ({BY_AGE}) - 1, final_age) AS holds_until")
+        .selectExpr("*", f"posexplode(sequence({AGE}, holds_until)) AS (quiet_months, age)")
+        .selectExpr(
+            *COHORT,
+            f"age AS {AGE}",
+            "cohort_size",
+            "if(quiet_months = 0, active_customers, 0) AS active_customers",
+            "if(quiet_months = 0, coalesce(revenue, 0), 0) AS revenue",
+            "coalesce(cumulative_revenue, 0) AS cumulative_revenue",
+        )
     )
     return filled.select("*", metrics.retention_rate(), metrics.cumulative_ltv_per_customer())
 
 
 def cac_payback(cohorts: DataFrame, ads: DataFrame) -> DataFrame:
     """Each paid cohort's value against its month's spend, and the age at which it first paid."""
-    spend = ads.groupBy(
-        month_start("date_day").alias("cohort_month"), F.col("channel").alias("acquisition_channel")
-    ).agg(total("spend").alias("spend"))
-    paid = cohorts.where(is_paid("acquisition_channel") & F.isnotnull(AGE))
-    costed = paid.join(spend, list(COHORT), "left").withColumn("spend", or_zero("spend"))
-    paid_back = F.col("cumulative_revenue") >= F.col("spend")
-    summary = costed.groupBy(*COHORT, "spend", "cohort_size").agg(
-        F.max_by("cumulative_ltv_per_customer", AGE).alias("ltv_to_date"),
-        F.min(F.when(paid_back, F.col(AGE))).alias("payback_month"),
+    bought = exprs(cohort_month="trunc(date_day, 'month')", acquisition_channel="channel")
+    outcome = exprs(
+        ltv_to_date=f"max_by(cumulative_ltv_per_customer, {AGE})",
+        payback_month=f"min({AGE}) FILTER (WHERE cumulative_revenue >= spend)",
     )
-    return summary.select("*", metrics.cac("cohort_size")).select(
-        *COHORT,
-        "spend",
-        "cohort_size",
-        "cac",
-        "ltv_to_date",
-        safe_divide("ltv_to_date", "cac").alias("ltv_to_cac"),
-        "payback_month",
+    return (
+        cohorts.where(is_paid("acquisition_channel") & F.isnotnull(AGE))
+        .join(ads.groupBy(*bought).agg(*totals("spend")), list(COHORT), "left")
+        .withColumn("spend", or_zero("spend"))
+        .groupBy(*COHORT, "spend", "cohort_size")
+        .agg(metrics.cac("cohort_size"), *outcome)
+        .withColumn("ltv_to_cac", safe_divide("ltv_to_date", "cac"))
+        .selectExpr("* EXCEPT (payback_month)", "payback_month")
     )
 
 
 def weekly_retention(orders: DataFrame) -> DataFrame:
     """Active customers per first-order week, acquisition channel and age in weeks.
 
-    Finding each customer's cohort already leaves one row per customer and week. Counting those is
-    cheaper than a sketch per cell would be, and has no error.
+    Finding each customer's cohort already shows which order opens each of their weeks. Counting
+    those is cheaper than a sketch per cell would be, and has no error.
     """
-    weeks = customer_periods(dated_customer_orders(orders), week_start("order_date"))
-    cohort_week = week_start("first_order_date")
-    activity = weeks.groupBy(
-        cohort_week.alias("cohort_week"),
-        "acquisition_channel",
-        (F.datediff("period", cohort_week) / 7).cast("int").alias("weeks_since_first_order"),
-    ).agg(F.count("*").alias("active_customers"))
-    cohort = Window.partitionBy("cohort_week", "acquisition_channel")
-    size = F.first("active_customers").over(cohort.orderBy("weeks_since_first_order"))
-    return activity.withColumn("cohort_size", size).select("*", metrics.retention_rate())
+    cell = exprs(
+        cohort_week="trunc(first_order_date, 'week')",
+        acquisition_channel="acquisition_channel",
+        weeks_since_first_order="int(datediff(order_date, trunc(first_order_date, 'week')) div 7)",
+    )
+    by_week = "PARTITION BY cohort_week, acquisition_channel ORDER BY weeks_since_first_order"
+    return (
+        customer_timeline(dated_customer_orders(orders))
+        .where(opens_period("week"))
+        .groupBy(*cell)
+        .agg(F.count("*").alias("active_customers"))
+        .selectExpr("*", f"first(active_customers) OVER ({by_week}) AS cohort_size")
+        .select("*", metrics.retention_rate())
+    )

@@ -7,8 +7,8 @@ components that are finished cost nothing in later ones.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from spendtrace.functions.columns import exprs
 from spendtrace.storage.scratch import materialize
 
 
@@ -25,26 +25,20 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = earlier.join(labels.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        chained = earlier.join(labels.toDF("component", "later"), "component", "left")
+        labels = chained.selectExpr("node", "coalesce(later, component) AS component")
     return materialize(labels, "components")
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
-    ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ends.where(F.col("a") != F.col("b")).distinct(), "edges")
+    ends = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize(ends.where("a != b").distinct(), "edges")
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    candidates = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    ends = edges.select(
-        F.least(*candidates).alias("lowest"), F.explode(F.array("a", "b")).alias("node")
-    )
-    chosen = ends.groupBy("node").agg(F.min("lowest")["node"].alias("component"))
+    a, b = (f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)" for end in "ab")
+    ends = edges.selectExpr(f"least({a}, {b}) AS lowest", "explode(array(a, b)) AS node")
+    chosen = ends.groupBy("node").agg(*exprs(component="min(lowest).node"))
     return materialize(chosen, "representatives")
 
 

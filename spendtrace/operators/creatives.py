@@ -1,10 +1,10 @@
 """Results of single ad creatives, against their campaign and over their own life."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from spendtrace.functions import metrics
 from spendtrace.functions.amounts import safe_divide, to_amount, totals
+from spendtrace.functions.columns import exprs
 from spendtrace.operators.skew import with_group_aggregates
 
 _CAMPAIGN = ("platform", "campaign_id")
@@ -21,42 +21,35 @@ def stage_creatives(raw: DataFrame) -> DataFrame:
 def creative_performance(creative_days: DataFrame) -> DataFrame:
     """Each creative's lifetime results, its share of its campaign's spend, and its relative CTR."""
     creatives = creative_days.groupBy(*_CREATIVE).agg(
-        F.min("report_date").alias("first_day"),
-        F.max("report_date").alias("last_day"),
-        *totals(*_MEASURES),
+        *exprs(first_day="min(report_date)", last_day="max(report_date)"), *totals(*_MEASURES)
     )
-    campaign_sums = {f"campaign_{m}": (F.sum, m) for m in ("spend", "impressions", "clicks")}
-    campaign_ctr = safe_divide("campaign_clicks", "campaign_impressions")
-    return with_group_aggregates(creatives, _CAMPAIGN, "creative_id", campaign_sums).select(
+    campaign_sums = {f"campaign_{m}": ("sum", m) for m in ("spend", "impressions", "clicks")}
+    campaign_ctr = safe_divide("campaign_clicks", "campaign_impressions").alias("campaign_ctr")
+    compared = with_group_aggregates(creatives, _CAMPAIGN, "creative_id", **campaign_sums)
+    return compared.select("*", metrics.ctr(), campaign_ctr).select(
         *creatives.columns,
-        metrics.ctr(),
+        "ctr",
         metrics.cpa("conversions"),
         metrics.platform_roas("conversion_value"),
         safe_divide("spend", "campaign_spend").alias("spend_share"),
-        safe_divide(metrics.ctr(), campaign_ctr).alias("ctr_index"),
+        safe_divide("ctr", "campaign_ctr").alias("ctr_index"),
     )
 
 
 def creative_fatigue(creative_days: DataFrame) -> DataFrame:
     """Click-through and return per platform by the creatives' age in weeks."""
+    launch = f"min(report_date) OVER (PARTITION BY {', '.join(_CREATIVE)})"
     # Summing to one row per creative and day first is what bounds the window.
-    days = creative_days.groupBy(*_CREATIVE, "report_date").agg(*totals(*_MEASURES))
-    launch = F.min("report_date").over(Window.partitionBy(*_CREATIVE))
     ages = (
-        days.withColumn("age_weeks", F.floor(F.datediff("report_date", launch) / 7).cast("int"))
+        creative_days.groupBy(*_CREATIVE, "report_date")
+        .agg(*totals(*_MEASURES))
+        .selectExpr("*", f"int(datediff(report_date, {launch}) div 7) AS age_weeks")
         .groupBy(*_CREATIVE, "age_weeks")
         .agg(*totals(*_MEASURES))
         .groupBy("platform", "age_weeks")
-        .agg(F.count("*").alias("creatives"), *totals(*_MEASURES))
+        .agg(*totals(*_MEASURES, creatives="1"))
     )
-    launch_ctr = F.first("ctr").over(Window.partitionBy("platform").orderBy("age_weeks"))
-    return ages.select(
-        "platform",
-        "age_weeks",
-        "creatives",
-        "impressions",
-        "clicks",
-        "spend",
-        metrics.ctr(),
-        metrics.platform_roas("conversion_value"),
-    ).withColumn("ctr_vs_launch", safe_divide("ctr", launch_ctr))
+    shown = ("platform", "age_weeks", "creatives", "impressions", "clicks", "spend")
+    rates = ages.select(*shown, metrics.ctr(), metrics.platform_roas("conversion_value"))
+    launch_ctr = "first(ctr) OVER (PARTITION BY platform ORDER BY age_weeks)"
+    return rates.withColumn("ctr_vs_launch", safe_divide("ctr", launch_ctr))

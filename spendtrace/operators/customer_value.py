@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.functions.amounts import AMOUNT_TOTAL, safe_divide, total, totals
+from spendtrace.functions.amounts import AMOUNT_TOTAL, median_of_sorted, safe_divide, totals
 from spendtrace.functions.channels import channel_bit
-from spendtrace.operators.customers import customer_periods, dated_customer_orders, first_order
+from spendtrace.functions.columns import exprs
+from spendtrace.operators.customers import customer_timeline, dated_customer_orders, first_orders
 from spendtrace.operators.sequences import Sequences, position, running_total
 from spendtrace.storage.scratch import materialize
 
@@ -16,24 +17,19 @@ ACQUISITION = ("customer_id", "first_order_date", "acquisition_channel")
 
 def customer_lifetime(orders: DataFrame) -> DataFrame:
     """One record per known customer: acquisition, orders, refunds, revenue and buying rhythm."""
-    days = customer_periods(
-        orders.where(F.isnotnull("customer_id")),
-        F.col("order_date"),
-        F.count("*").alias("orders"),
-        F.count_if(F.col("revenue") < 0).alias("refunds"),
-        F.sum("revenue").alias("revenue"),
-        F.bit_or(channel_bit("channel")).alias("channel_set"),
-    )
-    day_before = F.lag("period").over(Window.partitionBy("customer_id").orderBy("period"))
+    # Only the first entry of a day follows a gap, so the calendar bounds each list of gaps.
+    gaps = "sort_array(collect_list(nullif(datediff(order_date, previous_date), 0)))"
     return (
-        days.withColumn("gap_days", F.datediff("period", day_before))
+        customer_timeline(orders.where("customer_id IS NOT NULL"))
+        .withColumn("channel_bit", channel_bit("channel"))
         .groupBy(*ACQUISITION)
         .agg(
-            F.max("period").alias("last_order_date"),
-            *totals("orders", "refunds", "revenue"),
-            F.bit_count(F.bit_or("channel_set")).alias("channels_used"),
-            F.median("gap_days").alias("median_gap_days"),
+            F.max("order_date").alias("last_order_date"),
+            *totals("orders", refunds="if(revenue < 0, orders, 0)", revenue="revenue"),
+            *exprs(channels_used="bit_count(bit_or(channel_bit))", gaps=gaps),
         )
+        .withColumn("median_gap_days", median_of_sorted("gaps"))
+        .drop("gaps")
     )
 
 
@@ -43,22 +39,16 @@ def early_outcomes(orders: DataFrame, days: int) -> DataFrame:
     `value` is their net revenue from the first day on. `repeated` tells whether they placed an
     order with positive revenue on a later day.
     """
-    customer_days = customer_periods(
-        dated_customer_orders(orders),
-        F.col("order_date"),
-        F.sum("revenue").alias("revenue"),
-        F.count_if(F.col("revenue") > 0).alias("purchases"),
-        first_order()["revenue"].alias("opening_revenue"),
+    outcomes = exprs(
+        first_order_revenue="min(opening_revenue)",
+        value="coalesce(sum(revenue), 0)",
+        repeated="count_if(order_date > first_order_date AND revenue > 0) > 0",
     )
-    age = F.datediff("period", "first_order_date")
     return (
-        customer_days.where(age <= days)
+        customer_timeline(dated_customer_orders(orders))
+        .where(f"datediff(order_date, first_order_date) <= {days:d}")
         .groupBy(*ACQUISITION)
-        .agg(
-            F.min_by("opening_revenue", "period").alias("first_order_revenue"),
-            total("revenue").alias("value"),
-            F.bool_or((age > 0) & (F.col("purchases") > 0)).alias("repeated"),
-        )
+        .agg(*outcomes)
     )
 
 
@@ -67,83 +57,74 @@ def rfm_measures(orders: DataFrame) -> DataFrame:
     customers = materialize(
         dated_customer_orders(orders)
         .groupBy("customer_id")
-        .agg(
-            F.max("order_date").alias("last_order_date"),
-            F.count("*").alias("frequency"),
-            total("revenue").alias("monetary"),
-        ),
+        .agg(F.max("order_date").alias("last_day"), *totals(frequency="1", monetary="revenue")),
         "rfm",
     )
-    latest_day = F.lit(customers.agg(F.max("last_order_date")).first()[0]).cast("date")
-    recency = F.datediff(latest_day, "last_order_date").alias("recency_days")
+    latest_day = F.lit(customers.agg(F.max("last_day")).first()[0]).cast("date")
+    recency = F.datediff(latest_day, "last_day").alias("recency_days")
     return customers.select("customer_id", recency, "frequency", "monetary")
 
 
 def customer_rfm(orders: DataFrame) -> DataFrame:
     """Each customer's recency, frequency and revenue, each also scored from 1 (worst) to 5."""
-    return with_rank_scores(
-        rfm_measures(orders),
-        {
-            "recency_score": -F.col("recency_days"),
-            "frequency_score": F.col("frequency"),
-            "monetary_score": F.col("monetary"),
-        },
-    )
+    measures = {
+        "recency_score": "-recency_days",
+        "frequency_score": "frequency",
+        "monetary_score": "monetary",
+    }
+    return with_rank_scores(rfm_measures(orders), measures)
 
 
-def with_rank_scores(rows: DataFrame, measures: Mapping[str, Column], levels: int = 5) -> DataFrame:
+def with_rank_scores(rows: DataFrame, measures: Mapping[str, str], levels: int = 5) -> DataFrame:
     """Add exact quantile scores: 1 + floor(levels * rows with a lower measure / all rows).
 
     Only distinct values are ranked, and only to find the least value of each score. The rows are
     then scored by comparing them with these few thresholds, without a sort or a join.
     """
-    values = rows.select(*(m.cast(AMOUNT_TOTAL).alias(name) for name, m in measures.items()))
-    counts = values.unpivot([], list(measures), "measure", "value").groupBy("measure", "value")
-    ranked = (
-        Sequences.of(materialize(counts.count(), "values"), "measure", ["value"])
+    entries = (f"'{name}', CAST({value} AS {AMOUNT_TOTAL})" for name, value in measures.items())
+    values = rows.selectExpr(f"explode(map({', '.join(entries)})) AS (measure, value)")
+    counts = materialize(values.groupBy("measure", "value").count(), "values")
+    thresholds = (
+        Sequences.of(counts, "measure", ["value"])
         .with_columns(up_to=running_total("count"))
         .rows()
+        .groupBy(*exprs("measure", score=f"1 + (up_to - count) * {levels:d} div {rows.count()}"))
+        .agg(F.min("value"))
+        .collect()
     )
-    score = 1 + _whole_part((F.col("up_to") - F.col("count")) * levels, rows.count())
-    thresholds = ranked.groupBy("measure", score).agg(F.min("value")).collect()
 
     def scored(name: str) -> Column:
-        reached = [F.when(measures[name] >= least, s) for m, s, least in thresholds if m == name]
-        return F.array_max(F.array(F.lit(1), *reached))
+        reached = [
+            f"if({measures[name]} >= {least:f}, {score}, 1)"
+            for measure, score, least in thresholds
+            if measure == name
+        ]
+        return F.expr(f"greatest({', '.join(['1', '1', *reached])})")
 
     return rows.withColumns({name: scored(name) for name in measures})
 
 
 def revenue_concentration(orders: DataFrame) -> DataFrame:
     """Customers and revenue per lifetime-revenue decile (1 is the best) and acquisition channel."""
+    known = orders.where("customer_id IS NOT NULL")
     customers = materialize(
-        orders.where(F.isnotnull("customer_id"))
-        .groupBy("customer_id")
-        .agg(
-            first_order()["channel"].alias("acquisition_channel"),
-            (-total("revenue")).alias("negated_revenue"),
-            F.lit(True).alias("everyone"),
+        first_orders(known, negated_revenue="-coalesce(sum(revenue), 0)").selectExpr(
+            "customer_id", "channel AS acquisition_channel", "negated_revenue", "true AS everyone"
         ),
         "customers",
     )
-    ranked = (
+    cells = (
         Sequences.of(customers, "everyone", ["negated_revenue", "customer_id"])
         .with_columns(place=position())
         .rows()
-    )
-    decile = 1 + _whole_part((F.col("place") - 1) * 10, customers.count())
-    cells = ranked.groupBy(decile.alias("decile"), "acquisition_channel").agg(
-        F.count("*").alias("customers"), (-total("negated_revenue")).alias("revenue")
+        .selectExpr("*", f"int(1 + (place - 1) * 10L div {customers.count()}) AS decile")
+        .groupBy("decile", "acquisition_channel")
+        .agg(*totals(customers="1", revenue="-negated_revenue"))
     )
     # These windows see one row per decile and channel.
-    decile_size = F.sum("customers").over(Window.partitionBy("decile"))
-    all_revenue = F.sum("revenue").over(Window.partitionBy())
-    return cells.select(
-        "*",
-        safe_divide("customers", decile_size).alias("decile_share"),
-        safe_divide("revenue", all_revenue).alias("revenue_share"),
+    return cells.withColumns(
+        {
+            "decile_share": safe_divide("customers", "sum(customers) OVER (PARTITION BY decile)"),
+            "revenue_share": safe_divide("revenue", "sum(revenue) OVER ()"),
+        }
     )
-
-
-def _whole_part(numerator: Column, denominator: int) -> Column:
-    return F.call_function("div", numerator, F.lit(denominator)).cast("int")

@@ -5,77 +5,102 @@ All null customer ids together form one sequence, and so does a shared id such a
 side, so the size of the largest doesn't matter.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.functions.columns import nulls_last_key
-from spendtrace.functions.dates import calendar_months_between, month_start
-from spendtrace.operators.sequences import Sequences, first_row, position
-from spendtrace.operators.skew import split_hot
+from spendtrace.functions.columns import exprs, nulls_last_key
+from spendtrace.functions.dates import calendar_months_between
+from spendtrace.operators.sequences import Sequences, first_value, position
+from spendtrace.operators.skew import find_hot_keys
 
 # The order of a customer's orders, each column ascending with nulls last. Ids are text, so on the
 # same day '10' comes before '9'.
 ORDER_SEQUENCE = ("order_date", "order_id", "channel", "revenue")
 
+_IN_SEQUENCE = """
+    PARTITION BY customer_id ORDER BY order_date NULLS LAST, order_id NULLS LAST, channel
+"""
+
 
 def customer_orders(orders: DataFrame) -> DataFrame:
     """Every staged order with its number, and its customer's acquisition, cohort and age."""
     columns = ("order_id", "customer_id", "order_date", "revenue", "channel")
-    numbered = (
-        Sequences.of(orders.select(*columns), "customer_id", ORDER_SEQUENCE)
-        .with_columns(order_number=position(), first=first_row("order_date", "channel"))
-        .rows()
+    numbered = Sequences.of(orders.select(*columns), "customer_id", ORDER_SEQUENCE).with_columns(
+        order_number=position(),
+        first_order_date=first_value("order_date"),
+        acquisition_channel=first_value("channel"),
     )
-    return numbered.select(
+    placed = numbered.rows().selectExpr(
         *columns,
-        F.col("order_number").cast("int"),
-        F.col("first.order_date").alias("first_order_date"),
-        F.col("first.channel").alias("acquisition_channel"),
-        (F.col("order_number") == 1).alias("is_first_order"),
-        month_start("first.order_date").alias("cohort_month"),
-        calendar_months_between("order_date", "first.order_date").alias("months_since_first_order"),
+        "int(order_number) AS order_number",
+        "first_order_date",
+        "acquisition_channel",
+        "order_number = 1 AS is_first_order",
+        "trunc(first_order_date, 'month') AS cohort_month",
     )
+    age = calendar_months_between("order_date", "first_order_date")
+    return placed.withColumn("months_since_first_order", age)
 
 
-def first_orders(orders: DataFrame, *aggregates: Column) -> DataFrame:
-    """Each customer's first order, which `customer_orders` numbers 1, with any aggregates."""
-    firsts = orders.groupBy("customer_id").agg(first_order().alias("first"), *aggregates)
-    return firsts.withColumns({name: F.col("first")[name] for name in ORDER_SEQUENCE}).drop("first")
-
+def first_orders(orders: DataFrame, /, **aggregates: str) -> DataFrame:
+    """Each customer's first order, which `customer_orders` numbers 1, with any SQL aggregates."""
+    first = F.min(nulls_last_key(*ORDER_SEQUENCE)).alias("first")
+    return (
+        orders.groupBy("customer_id")
+        .agg(first, *exprs(**aggregates))
+        .selectExpr("customer_id", *(f"first.{name}" for name in ORDER_SEQUENCE), *aggregates)
+    )
 
-def first_order() -> Column:
-    """Aggregate: a struct of the `ORDER_SEQUENCE` columns of the group's first order."""
-    return F.min(nulls_last_key(*ORDER_SEQUENCE))
 
+def customer_timeline(orders: DataFrame) -> DataFrame:
+    """Each customer's purchases in order, for analyses that don't need every order told apart.
 
-def customer_periods(orders: DataFrame, period: Column, *aggregates: Column) -> DataFrame:
-    """One row per customer and calendar `period`, with the aggregates and the acquisition.
+    An entry has a customer, `order_date`, `channel`, and the `revenue` of its `orders`. It is
+    usually one order. A hot customer's orders are first summed per day, channel and sign of
+    revenue, which leaves few enough for a window. Each entry also has
 
-    The acquisition is `first_order_date` and `acquisition_channel`. A customer has at most one row
-    per day here, so windows over the customer are safe on the result, and reuse its partitioning.
+    * `first_order_date` and `acquisition_channel`;
+    * `previous_date`, the date of the entry before;
+    * `opening_revenue`, whose least value is the revenue of the customer's first order.
 
-    A hot customer is summed into periods before being gathered. For the others that would save few
-    rows and cost a second shuffle of them all, so they are gathered first.
+    The result is partitioned by customer, so grouping it by customer takes no further shuffle.
     """
+    columns = ("customer_id", *ORDER_SEQUENCE)
+    entries = orders.selectExpr(*columns, "1L AS orders", "revenue AS opening_revenue")
+    if hot := find_hot_keys(orders, "customer_id"):
+        opening = F.min(nulls_last_key("order_id", "revenue"))["revenue"].alias("opening_revenue")
+        sums = exprs(order_id="min(order_id)", revenue="sum(revenue)", orders="count(*)")
+        summed = (
+            orders.where(hot.match)
+            .groupBy(*exprs("customer_id", "order_date", "channel", sign="sign(revenue)"))
+            .agg(*sums, opening)
+        )
+        entries = entries.where(~hot.match).unionByName(summed.drop("sign"))
+    so_far = f"{_IN_SEQUENCE} ROWS UNBOUNDED PRECEDING"
+    return entries.selectExpr(
+        "customer_id",
+        "order_date",
+        "channel",
+        "revenue",
+        "orders",
+        f"first(order_date) OVER ({so_far}) AS first_order_date",
+        f"first(channel) OVER ({so_far}) AS acquisition_channel",
+        f"lag(order_date) OVER ({_IN_SEQUENCE}) AS previous_date",
+        f"if(rank() OVER ({_IN_SEQUENCE}) = 1, opening_revenue, NULL) AS opening_revenue",
+    )
+
 
-    def summarise(rows: DataFrame) -> DataFrame:
-        earliest = F.min(nulls_last_key("order_date", "order_id", "channel")).alias("earliest")
-        periods = rows.groupBy("customer_id", period.alias("period")).agg(earliest, *aggregates)
-        first = F.min("earliest").over(Window.partitionBy("customer_id"))
-        acquisition = {
-            "first_order_date": F.col("earliest.order_date"),
-            "acquisition_channel": F.col("earliest.channel"),
-        }
-        return periods.withColumn("earliest", first).withColumns(acquisition).drop("earliest")
+def opens_period(grain: str, previous: str = "previous_date") -> Column:
+    """Whether a timeline entry is its customer's first of a calendar week, month, quarter or year.
 
-    ordinary, hot = split_hot(orders, "customer_id")
-    periods = summarise(ordinary.repartition("customer_id"))
-    return periods if hot is None else periods.unionByName(summarise(hot))
+    Counting such entries counts distinct customers. The undated entries are a period of their own.
+    """
+    return F.expr(f"trunc(order_date, '{grain}') IS DISTINCT FROM trunc({previous}, '{grain}')")
 
 
 def dated_customer_orders(orders: DataFrame) -> DataFrame:
     """The orders that have both a customer and a date."""
-    return orders.where(F.isnotnull("customer_id") & F.isnotnull("order_date"))
+    return orders.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
 
 
 def acquisition_restatements(old_orders: DataFrame, new_orders: DataFrame) -> DataFrame:
@@ -84,17 +109,15 @@ def acquisition_restatements(old_orders: DataFrame, new_orders: DataFrame) -> Da
     The `kind` of difference is 'gained', 'lost', 'rechanneled' or, failing these, 'redated'.
     """
     old, new = (
-        first_orders(dated_customer_orders(orders)).select(
-            "customer_id",
-            F.col("order_date").alias(f"{side}_first_date"),
-            F.col("channel").alias(f"{side}_channel"),
+        first_orders(dated_customer_orders(orders)).selectExpr(
+            "customer_id", f"order_date AS {side}_first_date", f"channel AS {side}_channel"
         )
         for side, orders in (("old", old_orders), ("new", new_orders))
     )
-    kind = (
-        F.when(F.isnull("old_channel"), "gained")
-        .when(F.isnull("new_channel"), "lost")
-        .when(F.col("old_channel") != F.col("new_channel"), "rechanneled")
-        .when(F.col("old_first_date") != F.col("new_first_date"), "redated")
-    )
-    return old.join(new, "customer_id", "full").withColumn("kind", kind).where(F.isnotnull("kind"))
+    kind = """
+        CASE WHEN old_channel IS NULL THEN 'gained'
+             WHEN new_channel IS NULL THEN 'lost'
+             WHEN old_channel != new_channel THEN 'rechanneled'
+             WHEN old_first_date != new_first_date THEN 'redated' END AS kind
+    """
+    return old.join(new, "customer_id", "full").selectExpr("*", kind).where("kind IS NOT NULL")

@@ -1,15 +1,15 @@
 """Households: customer ids that share devices, and so are probably one buyer."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.functions import metrics
 from spendtrace.functions.amounts import safe_divide, totals
-from spendtrace.functions.dates import month_start
 from spendtrace.functions.frames import union_all
 from spendtrace.operators.components import connected_components
 from spendtrace.operators.customers import dated_customer_orders, first_orders
 from spendtrace.operators.skew import with_group_aggregates
+from spendtrace.operators.trends import monthly_spend
 
 # A device seen with more customers than this is a public one, such as a till, and links nobody.
 MAX_CUSTOMERS_PER_DEVICE = 10
@@ -18,17 +18,16 @@ MAX_CUSTOMERS_PER_DEVICE = 10
 def device_links(sessions: DataFrame, max_customers: int = MAX_CUSTOMERS_PER_DEVICE) -> DataFrame:
     """Links from each customer of a private device to that device's least customer."""
     sightings = sessions.select("visitor_id", "customer_id").dropna().distinct()
-    device = Window.partitionBy("visitor_id")
+    device = "PARTITION BY visitor_id"
     # One customer too many proves a device public. Spark applies this limit before the shuffle,
     # so a till's other customers never meet in one task.
-    evidence = sightings.withColumn(
-        "place", F.row_number().over(device.orderBy("customer_id"))
-    ).where(F.col("place") <= max_customers + 1)
-    judged = evidence.withColumns(
-        {"customers": F.max("place").over(device), "anchor": F.min("customer_id").over(device)}
+    evidence = sightings.selectExpr(
+        "*", f"row_number() OVER ({device} ORDER BY customer_id) AS place"
+    ).where(f"place <= {max_customers + 1:d}")
+    judged = evidence.selectExpr(
+        "*", f"max(place) OVER ({device}) AS users", f"min(customer_id) OVER ({device}) AS anchor"
     )
-    private = judged.where((F.col("customers") <= max_customers) & (F.col("place") > 1))
-    return private.select("customer_id", "anchor")
+    return judged.where(f"users <= {max_customers:d} AND place > 1").select("customer_id", "anchor")
 
 
 def linked_customers(sessions: DataFrame) -> DataFrame:
@@ -42,17 +41,18 @@ def customer_households(orders: DataFrame, sessions: DataFrame) -> DataFrame:
         linked_customers(sessions),
         ["component"],
         "customer_id",
-        {"household_id": (F.min, "customer_id"), "household_size": (F.sum, F.lit(1))},
+        household_id=("min", "customer_id"),
+        household_size=("sum", "1"),
     )
     everyone = orders.select("customer_id").union(sessions.select("customer_id"))
     return (
         everyone.dropna()
         .distinct()
         .join(households, "customer_id", "left")
-        .select(
+        .selectExpr(
             "customer_id",
-            F.coalesce("household_id", "customer_id").alias("household_id"),
-            F.coalesce("household_size", F.lit(1)).alias("household_size"),
+            "coalesce(household_id, customer_id) AS household_id",
+            "coalesce(household_size, 1) AS household_size",
         )
     )
 
@@ -71,18 +71,11 @@ def household_cac(ads: DataFrame, orders: DataFrame, sessions: DataFrame) -> Dat
         .agg(F.min(F.struct("order_date", "customer_id", "channel")).alias("founder"))
         .select("founder.*")
     )
-    order_month = month_start("order_date").alias("month")
+    cell = ("trunc(order_date, 'month') AS month", "channel")
     contributions = [
-        ads.where(F.isnotnull("date_day")).select(
-            month_start("date_day").alias("month"), "channel", "spend"
-        ),
-        linked.select(
-            order_month,
-            "channel",
-            F.lit(1).alias("new_customers"),
-            F.isnull("component").cast("int").alias("new_households"),
-        ),
-        founders.select(order_month, "channel", F.lit(1).alias("new_households")),
+        monthly_spend(ads),
+        linked.selectExpr(*cell, "1 AS new_customers", "int(component IS NULL) AS new_households"),
+        founders.selectExpr(*cell, "1 AS new_households"),
     ]
     months = (
         union_all(contributions)

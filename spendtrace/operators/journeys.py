@@ -1,10 +1,11 @@
 """Journeys: a visitor's run of sessions up to a checkout or a long silence."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.functions.amounts import safe_divide
+from spendtrace.functions.amounts import totals
 from spendtrace.functions.channels import channel_bit
+from spendtrace.functions.columns import exprs
 from spendtrace.functions.dates import MICROS_PER_HOUR
 from spendtrace.operators.sequences import Sequences, previous_row, running_total
 from spendtrace.storage.scratch import materialize
@@ -13,143 +14,143 @@ JOURNEY = ("visitor_id", "journey_number")
 SILENCE_HOURS = 720
 PATH_SEPARATOR = ">"
 
+_TOUCH = ("started_at", "session_id", "channel", "order_id")
+# Copies of a session sort next to each other, so they are dropped without a shuffle.
+_IS_ORIGINAL = "session_id IS DISTINCT FROM before.session_id"
 _STEPS_PER_PIECE = 10_000
 
 
 def journey_touches(sessions: DataFrame, silence_hours: int = SILENCE_HOURS) -> DataFrame:
-    """Each staged session of a known visitor, once, with its place in a journey.
+    """Each staged session of a known visitor, once, with its `journey_number`.
 
-    `previous_channel` is null on a journey's first session. `step_number` rises along a visitor's
-    sessions wherever a journey starts or the channel changes, which `is_new_step` marks.
+    `step_number` rises along a visitor's sessions wherever a journey starts or the channel
+    changes, which `is_new_step` marks.
     """
-    columns = ("visitor_id", "started_at", "session_id", "channel", "order_id")
-    known = sessions.where(F.isnotnull("visitor_id")).select(*columns)
-
-    # Copies of a session sort next to each other, so they are dropped without a shuffle.
-    is_copy = F.col("before.session_id").eqNullSafe(F.col("session_id"))
-    silence = F.unix_micros("started_at") - F.unix_micros("before.started_at")
-    starts_journey = ~is_copy & (
-        F.isnull("before")
-        | F.isnotnull("before.order_id")
-        | (silence > silence_hours * MICROS_PER_HOUR)
+    starts = _starts_journey(silence_hours)
+    is_new_step = f"{starts} OR before.channel != channel"
+    numbered = _visits_in_order(sessions).with_columns(
+        journey_number=running_total(f"int({starts})"),
+        step_number=running_total(f"int({is_new_step})"),
     )
-    is_new_step = starts_journey | (F.col("before.channel") != F.col("channel"))
-    numbered = (
-        Sequences.of(known, "visitor_id", ["started_at", "session_id"])
-        .with_columns(before=previous_row("started_at", "session_id", "channel", "order_id"))
-        .with_columns(
-            journey_number=running_total(starts_journey.cast("int")),
-            step_number=running_total(is_new_step.cast("int")),
-        )
-        .rows()
-    )
-    return numbered.where(~is_copy).select(
-        *columns,
-        F.col("journey_number").cast("int"),
-        F.when(~starts_journey, F.col("before.channel")).alias("previous_channel"),
-        is_new_step.alias("is_new_step"),
+    originals = numbered.rows().where(_IS_ORIGINAL)
+    return originals.selectExpr(
+        "visitor_id",
+        "int(journey_number) AS journey_number",
+        *_TOUCH,
+        f"{is_new_step} AS is_new_step",
         "step_number",
     )
 
 
+def channel_transitions(sessions: DataFrame, silence_hours: int = SILENCE_HOURS) -> DataFrame:
+    """The `moves` from each channel (null for a journey's start) to each, and their checkouts."""
+    previous = f"if({_starts_journey(silence_hours)}, NULL, before.channel)"
+    return (
+        _visits_in_order(sessions)
+        .rows()
+        .where(_IS_ORIGINAL)
+        .groupBy(*exprs(previous_channel=previous), "channel")
+        .agg(*exprs(moves="count(*)", conversions="count(order_id)"))
+    )
+
+
 def journey_ends() -> list[Column]:
     """Aggregates: structs of the `first` and the `last` of a group of touches."""
-    return [
-        F.min(F.struct("started_at", "session_id", "channel")).alias("first"),
-        F.max(F.struct("started_at", "session_id", "channel", "order_id")).alias("last"),
-    ]
+    return exprs(
+        first="min(struct(started_at, session_id, channel))",
+        last="max(struct(started_at, session_id, channel, order_id))",
+    )
 
 
 def visitor_journeys(touches: DataFrame) -> DataFrame:
     """One row per journey. It converts if it has an `order_id`."""
     journeys = touches.groupBy(*JOURNEY).agg(*journey_ends(), F.count("*").alias("sessions"))
-    return journeys.select(
+    return journeys.selectExpr(
         *JOURNEY,
         "first.started_at",
-        F.col("last.started_at").alias("ended_at"),
+        "last.started_at AS ended_at",
         "sessions",
-        F.col("first.channel").alias("first_channel"),
-        F.col("last.channel").alias("last_channel"),
+        "first.channel AS first_channel",
+        "last.channel AS last_channel",
         "last.order_id",
     )
 
 
 def channel_set_outcomes(touches: DataFrame) -> DataFrame:
     """Journeys and conversions per `channel_set`, the bits of the channels that they touch."""
-    journeys = touches.groupBy(*JOURNEY).agg(
-        F.bit_or(channel_bit("channel")).alias("channel_set"),
-        F.count("order_id").alias("conversions"),
-    )
-    return journeys.groupBy("channel_set").agg(
-        F.count("*").alias("journeys"), F.sum("conversions").alias("conversions")
-    )
-
-
-def channel_transitions(touches: DataFrame) -> DataFrame:
-    """The `moves` from each channel (null for a journey's start) to each, and their checkouts."""
-    return touches.groupBy("previous_channel", "channel").agg(
-        F.count("*").alias("moves"), F.count("order_id").alias("conversions")
+    return (
+        touches.withColumn("channel_bit", channel_bit("channel"))
+        .groupBy(*JOURNEY)
+        .agg(*exprs(channel_set="bit_or(channel_bit)", conversions="count(order_id)"))
+        .groupBy("channel_set")
+        .agg(*totals(journeys="1", conversions="conversions"))
     )
 
 
 def conversion_paths(touches: DataFrame, places: int = 100) -> DataFrame:
     """The channel sequences, with immediate repeats collapsed, that most often convert."""
-    converted_micros = F.when(F.col("converted"), F.col("micros").cast("decimal(20,0)"))
-    paths = (
+    outcomes = totals(
+        journeys="1",
+        conversions="int(converted)",
+        micros="CAST(if(converted, micros, 0) AS decimal(20,0))",
+    )
+    leaders = (
         _comparable_paths(touches)
         .groupBy("path")
-        .agg(
-            F.count("*").alias("journeys"),
-            F.count_if("converted").alias("conversions"),
-            F.sum(converted_micros).alias("micros"),
-        )
+        .agg(*outcomes)
+        .where("conversions > 0")
+        .orderBy(F.desc("conversions"), "path")
+        .limit(places)
     )
-    ranking = [F.desc("conversions"), F.col("path")]
-    leaders = paths.where(F.col("conversions") > 0).orderBy(*ranking).limit(places)
-    return leaders.select(
-        F.row_number().over(Window.orderBy(*ranking)).alias("place"),
+    return leaders.selectExpr(
+        "row_number() OVER (ORDER BY conversions DESC, path) AS place",
         "path",
         "journeys",
         "conversions",
-        safe_divide("conversions", "journeys").alias("conversion_rate"),
-        (safe_divide("micros", "conversions") / MICROS_PER_HOUR).alias("mean_hours"),
+        "conversions / journeys AS conversion_rate",
+        f"double(micros) / conversions / {MICROS_PER_HOUR} AS mean_hours",
     )
 
 
+def _visits_in_order(sessions: DataFrame) -> Sequences:
+    known = sessions.where("visitor_id IS NOT NULL").select("visitor_id", *_TOUCH)
+    visits = Sequences.of(known, "visitor_id", ["started_at", "session_id"])
+    return visits.with_columns(before=previous_row(*_TOUCH))
+
+
+def _starts_journey(silence_hours: int) -> str:
+    silence = "unix_micros(started_at) - unix_micros(before.started_at)"
+    ended = f"before.order_id IS NOT NULL OR {silence} > {silence_hours * MICROS_PER_HOUR}"
+    return f"({_IS_ORIGINAL} AND (before IS NULL OR {ended}))"
+
+
 def _comparable_paths(touches: DataFrame) -> DataFrame:
     """The whole path of each journey that converts or could share its path with one that does.
 
     Paths are first written in pieces of bounded length. A journey with more steps than the longest
     converting one, as a crawler's, can't equal a reported path, so its pieces are never joined.
     """
-    pieces = materialize(
-        touches.groupBy(*JOURNEY, F.floor(F.col("step_number") / _STEPS_PER_PIECE).alias("piece"))
-        .agg(
-            _joined("step_number", "channel", F.col("is_new_step")).alias("path"),
-            F.count_if("is_new_step").alias("steps"),
-            F.min(F.unix_micros("started_at")).alias("began"),
-            F.max(F.unix_micros("started_at")).alias("ended"),
-            F.bool_or(F.isnotnull("order_id")).alias("converted"),
-        ),
-        "paths",
-    )
-    journeys = pieces.groupBy(*JOURNEY).agg(
-        F.sum("steps").alias("steps"), F.bool_or("converted").alias("converted")
+    piece = exprs(
+        path=_joined("step_number", "channel", "is_new_step"),
+        steps="count_if(is_new_step)",
+        began="min(unix_micros(started_at))",
+        ended="max(unix_micros(started_at))",
+        converted="bool_or(order_id IS NOT NULL)",
     )
-    longest = F.coalesce(journeys.where("converted").agg(F.max("steps")).scalar(), F.lit(0))
-    incomparable = journeys.where(F.col("steps") > longest)
-    return (
-        pieces.join(incomparable, list(JOURNEY), "left_anti")
-        .groupBy(*JOURNEY)
-        .agg(
-            _joined("piece", "path", F.col("steps") > 0).alias("path"),
-            (F.max("ended") - F.min("began")).alias("micros"),
-            F.bool_or("converted").alias("converted"),
-        )
+    journey = exprs(
+        path=_joined("piece", "path", "steps > 0"),
+        micros="max(ended) - min(began)",
+        converted="bool_or(converted)",
     )
-
-
-def _joined(order: str, text: str, included: Column) -> Column:
-    """Aggregate: the included rows' texts in order, as one path."""
-    in_order = F.sort_array(F.collect_list(F.when(included, F.struct(order, text))))
-    return F.array_join(in_order[text], PATH_SEPARATOR)
+    by_piece = touches.groupBy(*exprs(*JOURNEY, piece=f"step_number div {_STEPS_PER_PIECE}"))
+    pieces = materialize(by_piece.agg(*piece), "paths")
+    lengths = pieces.groupBy(*JOURNEY).agg(*totals("steps", conversions="int(converted)"))
+    longest = lengths.where("conversions > 0").selectExpr("coalesce(max(steps), 0)").scalar()
+    incomparable = lengths.where(F.col("steps") > longest)
+    return pieces.join(incomparable, list(JOURNEY), "left_anti").groupBy(*JOURNEY).agg(*journey)
+
+
+def _joined(order: str, text: str, included: str) -> str:
+    """SQL aggregate: the included rows' texts in order, as one path."""
+    in_order = f"sort_array(collect_list(struct({order}, {text})) FILTER (WHERE {included}))"
+    return f"array_join({in_order}.{text}, '{PATH_SEPARATOR}')"

@@ -4,15 +4,16 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.functions.amounts import total
+from spendtrace.functions.amounts import totals
 from spendtrace.functions.channels import CHANNELS, UNMAPPED_CHANNEL
-from spendtrace.functions.columns import grain_key
+from spendtrace.functions.columns import exprs, grain_key, literals
 from spendtrace.functions.frames import union_all
 from spendtrace.operators.channel_marts import CHANNEL_DAY
-from spendtrace.operators.cohorts import by_age
+from spendtrace.operators.cohorts import BY_AGE
+from spendtrace.operators.staging import with_channel
 
 REVENUE_TOLERANCE = Decimal("0.01")
 LTV_TOLERANCE = 0.0001
@@ -20,71 +21,76 @@ LTV_TOLERANCE = 0.0001
 Models = Mapping[str, DataFrame]
 
 
+def value_counts(rows: DataFrame, column: str) -> DataFrame:
+    """The non-null values of a column, with their `occurrences`."""
+    return rows.where(F.isnotnull(column)).groupBy(column).agg(*totals(occurrences="1"))
+
+
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The non-null values of a column that occur more than once, with their `occurrences`."""
-    counts = rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("occurrences"))
-    return counts.where(F.col("occurrences") > 1)
+    return value_counts(rows, column).where("occurrences > 1")
 
 
 def unaccepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
     """The non-null values of a column that are outside a list, with their `occurrences`."""
-    strays = rows.where(~F.col(column).isin(*accepted))
-    return strays.groupBy(column).agg(F.count("*").alias("occurrences"))
+    return value_counts(rows.where(f"{column} NOT IN ({literals(accepted)})"), column)
 
 
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once for every one of the columns that is null in it, named in `column_name`."""
-    offenders = rows.where(" OR ".join(f"`{column}` IS NULL" for column in columns))
-    missing = F.array_compact(F.array(*(F.when(F.isnull(column), column) for column in columns)))
-    return offenders.withColumn("column_name", F.explode(missing))
+    offenders = rows.where(" OR ".join(f"{column} IS NULL" for column in columns))
+    missing = ", ".join(f"if({column} IS NULL, '{column}', NULL)" for column in columns)
+    return offenders.selectExpr("*", f"explode(array_compact(array({missing}))) AS column_name")
 
 
 def negative_spend(channel_days: DataFrame) -> DataFrame:
     """The channel-days whose total spend is below zero."""
-    negative = channel_days.where(F.col("spend") < 0)
+    negative = channel_days.where("spend < 0")
     return negative.select(grain_key(*CHANNEL_DAY).alias("channel_day_id"), *CHANNEL_DAY, "spend")
 
 
 def revenue_totals(orders: DataFrame, channel_days: DataFrame) -> DataFrame:
     """One row: all revenue in staging and in the channel mart, each null with nothing to add."""
     sides = {"staging_revenue": orders, "mart_revenue": channel_days}
-    stacked = union_all(rows.agg(F.sum("revenue").alias(side)) for side, rows in sides.items())
-    return stacked.agg(*(F.max(side).alias(side) for side in sides))
+    stacked = union_all(rows.selectExpr(f"revenue AS {side}") for side, rows in sides.items())
+    return stacked.selectExpr(*(f"sum({side}) AS {side}" for side in sides))
 
 
 def revenue_reconciliation(
     orders: DataFrame, channel_days: DataFrame, tolerance: Decimal = REVENUE_TOLERANCE
 ) -> DataFrame:
     """The revenue totals, and whether they `passed`: they fail only if both exist and differ."""
-    apart = F.abs(F.col("staging_revenue") - F.col("mart_revenue")) > F.lit(tolerance)
-    passed = ~F.coalesce(apart, F.lit(False))
-    return revenue_totals(orders, channel_days).withColumn("passed", passed)
+    passed = f"(abs(staging_revenue - mart_revenue) > {tolerance:f}) IS NOT TRUE AS passed"
+    return revenue_totals(orders, channel_days).selectExpr("*", passed)
 
 
-def with_previous_ltv(cohorts: DataFrame) -> DataFrame:
-    """The cohort mart with the lifetime value of the row before, which may be months back."""
-    return cohorts.withColumn("previous_ltv", F.lag("cumulative_ltv_per_customer").over(by_age()))
+def falling_ltv(cohorts: DataFrame, tolerance: float = LTV_TOLERANCE) -> DataFrame:
+    """The cohort rows whose lifetime value is below that of the row before, as after refunds.
 
+    That row's value, which may be from months back, is added as `previous_ltv`.
+    """
+    ltv = "cumulative_ltv_per_customer"
+    compared = cohorts.selectExpr("*", f"lag({ltv}) OVER ({BY_AGE}) AS previous_ltv")
+    return compared.where(f"{ltv} < previous_ltv - double({tolerance!r})")
 
-def falling_ltv(cohorts: DataFrame, tolerance: float = LTV_TOLERANCE) -> DataFrame:
-    """The cohort rows whose lifetime value is below that of the row before, as after refunds."""
-    fell = F.col("cumulative_ltv_per_customer") < F.col("previous_ltv") - tolerance
-    return with_previous_ltv(cohorts).where(fell)
+
+def source_mapping(raw_orders: DataFrame) -> DataFrame:
+    """Each spelling of a traffic source among the orders, and what staging makes of it."""
+    spellings = raw_orders.groupBy("utm_source").agg(*totals(orders="1"))
+    staged = with_channel(spellings.selectExpr("utm_source AS raw_source", "*"))
+    return staged.select("raw_source", "utm_source", "channel", "orders")
 
 
 def unmapped_sources(orders: DataFrame) -> DataFrame:
     """The traffic sources that the catch-all channel hides, and how much business each holds."""
-    return (
-        orders.where(F.col("channel") == UNMAPPED_CHANNEL)
-        .groupBy("utm_source")
-        .agg(
-            F.count("*").alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
-            total("revenue").alias("revenue"),
-            F.min("order_date").alias("first_seen"),
-            F.max("order_date").alias("last_seen"),
-        )
+    business = exprs(
+        orders="count(*)",
+        customers="count(DISTINCT customer_id)",
+        revenue="coalesce(sum(revenue), 0)",
+        first_seen="min(order_date)",
+        last_seen="max(order_date)",
     )
+    return orders.where(f"channel = '{UNMAPPED_CHANNEL}'").groupBy("utm_source").agg(*business)
 
 
 @dataclass(frozen=True)
@@ -132,7 +138,7 @@ def _known_channels(model: str) -> Rule:
 
 def _unreconciled(models: Models) -> DataFrame:
     outcome = revenue_reconciliation(models["stage_orders"], models["channel_daily"])
-    return outcome.where(~F.col("passed"))
+    return outcome.where("NOT passed")
 
 
 _STAGED_ADS = Expectations(
@@ -175,29 +181,48 @@ EXPECTATIONS = {
 
 
 def check_model(model: str, models: Models) -> DataFrame:
-    """One row per check of the model, with its number of `failures` and whether it `passed`."""
+    """One row per check of the model: its `failures`, whether it `passed`, and the `row_count`.
+
+    The row count, the unique check and all not-null checks come from a single scan.
+    """
     expected = EXPECTATIONS[model]
-    counts = [_key_and_null_failures(models[model], expected)]
-    for rule in expected.rules:
-        violations = rule.violations(models).agg(F.count("*").alias("failures"))
-        counts.append(violations.select(*_outcome(rule.name, rule.column, F.col("failures"))))
-    return union_all(counts).select(
-        F.lit(model).alias("model"), "*", (F.col("failures") == 0).alias("passed")
+    tallies = {check: f"_{'_'.join(check)}" for check in expected.checks()}
+    nulls = {tallies["not_null", name]: f"int({name} IS NULL)" for name in expected.not_null}
+    is_repeated = f"{expected.key} IS NOT NULL AND row_count > 1"
+    per_key = (
+        models[model]
+        .groupBy(expected.key)
+        .agg(*totals(row_count="1", **nulls))
+        .selectExpr("*", f"int({is_repeated}) AS {tallies['unique', expected.key]}")
+    )
+    violations = [
+        rule.violations(models).selectExpr(f"1 AS {tallies[rule.name, rule.column]}")
+        for rule in expected.rules
+    ]
+    outcomes = ", ".join(
+        f"struct('{name}' AS check_name, '{column}' AS column_name, {tally} AS failures)"
+        for (name, column), tally in tallies.items()
+    )
+    return (
+        union_all([per_key, *violations])
+        .agg(*totals("row_count", *tallies.values()))
+        .selectExpr(f"'{model}' AS model", "row_count", f"inline(array({outcomes}))")
+        .selectExpr("*", "failures = 0 AS passed")
     )
 
 
 def quality_suite(models: Models) -> DataFrame:
     """The outcome of every check of every model, whatever failed upstream."""
-    return union_all(check_model(model, models) for model in EXPECTATIONS)
+    return union_all(check_model(model, models) for model in EXPECTATIONS).drop("row_count")
 
 
 def repeated_keys(models: Models) -> DataFrame:
     """The key values that break the grain of any model."""
     return union_all(
-        repeated_values(models[model], expected.key).select(
-            F.lit(model).alias("model"),
-            F.lit(expected.key).alias("column_name"),
-            F.col(expected.key).cast("string").alias("key_value"),
+        repeated_values(models[model], expected.key).selectExpr(
+            f"'{model}' AS model",
+            f"'{expected.key}' AS column_name",
+            f"string({expected.key}) AS key_value",
             "occurrences",
         )
         for model, expected in EXPECTATIONS.items()
@@ -208,11 +233,11 @@ def incomplete_rows(models: Models) -> DataFrame:
     """The rows of any model that lack a required value, with enough context to find them."""
     shown = {"row_day": "date", "channel": "string", "record_id": "string", "amount": "double"}
     return union_all(
-        missing_values(models[model], expected.not_null).select(
-            F.lit(model).alias("model"),
+        missing_values(models[model], expected.not_null).selectExpr(
+            f"'{model}' AS model",
             "column_name",
             *(
-                (F.col(column) if column else F.lit(None)).cast(kind).alias(name)
+                f"CAST({column or 'NULL'} AS {kind}) AS {name}"
                 for column, (name, kind) in zip(expected.trace, shown.items(), strict=True)
             ),
         )
@@ -220,27 +245,11 @@ def incomplete_rows(models: Models) -> DataFrame:
     )
 
 
-def _outcome(check: str, column: str, failures: Column) -> list[Column]:
-    return [
-        F.lit(check).alias("check_name"),
-        F.lit(column).alias("column_name"),
-        failures.alias("failures"),
-    ]
-
-
-def _key_and_null_failures(rows: DataFrame, expected: Expectations) -> DataFrame:
-    """The unique check and all not-null checks of a model, from a single scan."""
-    nulls = {column: f"null_{column}" for column in expected.not_null}
-    per_key = rows.groupBy(expected.key).agg(
-        F.count("*").alias("occurrences"),
-        *(F.count_if(F.isnull(column)).alias(count) for column, count in nulls.items()),
-    )
-    counts = per_key.agg(
-        F.count_if(F.isnotnull(expected.key) & (F.col("occurrences") > 1)).alias("repeated"),
-        *(total(count).alias(count) for count in nulls.values()),
+def channel_values(models: Models) -> DataFrame:
+    """Each value of `channel` in the given models, its rows, and whether it is `accepted`."""
+    return union_all(
+        value_counts(rows, "channel").selectExpr(
+            f"'{model}' AS model", "*", f"channel IN ({literals(CHANNELS)}) AS accepted"
+        )
+        for model, rows in models.items()
     )
-    outcomes = [
-        _outcome("unique", expected.key, F.col("repeated")),
-        *(_outcome("not_null", column, F.col(count)) for column, count in nulls.items()),
-    ]
-    return counts.select(F.inline(F.array(*(F.struct(*outcome) for outcome in outcomes))))

@@ -1,10 +1,9 @@
 """The three headline reports, each read from one mart and sorted for presentation."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spendtrace.functions import metrics
-from spendtrace.functions.amounts import safe_divide, total, totals
+from spendtrace.functions.amounts import safe_divide, totals
 from spendtrace.functions.channels import is_paid
 from spendtrace.functions.dates import month_start
 from spendtrace.operators.cohorts import AGE
@@ -15,7 +14,7 @@ LTV_HORIZON_MONTHS = 6
 def monthly_mer(blended_days: DataFrame) -> DataFrame:
     """Spend, revenue and their ratio per month: a ratio of sums, not a mean of daily ratios."""
     months = blended_days.groupBy(month_start("date_day").alias("month")).agg(
-        total("total_spend").alias("spend"), total("total_revenue").alias("revenue")
+        *totals(spend="total_spend", revenue="total_revenue")
     )
     return months.select("*", metrics.mer()).orderBy("month")
 
@@ -28,19 +27,14 @@ def roas_comparison(channel_days: DataFrame) -> DataFrame:
     return returns.orderBy("channel")
 
 
-def within_horizon(cohorts: DataFrame, months: int = LTV_HORIZON_MONTHS) -> DataFrame:
-    """The cohort rows from age 0 up to and including an age."""
-    return cohorts.where(F.col(AGE).between(0, months))
-
-
 def ltv_curve(cohorts: DataFrame, months: int = LTV_HORIZON_MONTHS) -> DataFrame:
     """Lifetime value per customer by acquisition channel and age, pooled over cohorts.
 
     An age pools only the cohorts that ordered at that age, so the curve can dip.
     """
     return (
-        within_horizon(cohorts, months)
+        cohorts.where(f"{AGE} BETWEEN 0 AND {months:d}")
         .groupBy("acquisition_channel", AGE)
-        .agg(safe_divide(F.sum("cumulative_revenue"), F.sum("cohort_size")).alias("ltv"))
+        .agg(safe_divide("sum(cumulative_revenue)", "sum(cohort_size)").alias("ltv"))
         .orderBy("acquisition_channel", AGE)
     )

@@ -1,55 +1,50 @@
 """Whether, when and through which channel customers come back."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrace.functions.amounts import safe_divide, totals
-from spendtrace.functions.dates import month_start
-from spendtrace.operators.customers import ORDER_SEQUENCE, customer_periods, dated_customer_orders
+from spendtrace.functions.columns import exprs
+from spendtrace.functions.dates import calendar_months_between, month_start
+from spendtrace.operators.customers import (
+    ORDER_SEQUENCE,
+    customer_timeline,
+    dated_customer_orders,
+    opens_period,
+)
 from spendtrace.operators.sequences import Sequences, previous_row
 
-_ACTIVE_STATES = ("new", "retained", "returning")
-
 
 def growth_accounting(orders: DataFrame) -> DataFrame:
-    """Each month's new, retained, returning and lapsed customers, by acquisition channel."""
-    months = customer_periods(dated_customer_orders(orders), month_start("order_date"))
-    in_time = Window.partitionBy("customer_id").orderBy("period")
-    active_before = F.lag("period").over(in_time)
-    next_month = F.add_months("period", 1)
-    states = months.select(
-        "acquisition_channel",
-        "period",
-        F.when(active_before.isNull(), "new")
-        .when(active_before == F.add_months("period", -1), "retained")
-        .otherwise("returning")
-        .alias("state"),
-        (~F.lead("period").over(in_time).eqNullSafe(next_month)).alias("lapses"),
-    )
-    now = F.struct(F.col("period").alias("month"), "state")
-    then = F.struct(next_month.alias("month"), F.lit("lapsed").alias("state"))
-    events = F.when(F.col("lapses"), F.array(now, then)).otherwise(F.array(now))
+    """Each month's new, retained, returning and lapsed customers, by acquisition channel.
 
-    def customers_in(wanted: Sequence[str]) -> Column:
-        return F.sum(F.when(F.col("state").isin(*wanted), F.col("count")).otherwise(0))
-
-    counts = (
-        states.groupBy(states.columns)
-        .count()
-        .select("acquisition_channel", "count", F.inline(events))
+    Whoever was active the month before and wasn't retained has lapsed, so each month's counts are
+    entered a second time under the month after.
+    """
+    arrivals = (
+        customer_timeline(dated_customer_orders(orders))
+        .where(opens_period("month"))
+        .withColumn("months_away", calendar_months_between("order_date", "previous_date"))
+        .groupBy(month_start("order_date").alias("month"), "acquisition_channel", "months_away")
+        .agg(F.count("*").alias("customers"))
+    )
+    counts = totals(
+        new_customers="if(delay = 0 AND months_away IS NULL, customers, 0)",
+        retained_customers="if(delay = 0 AND months_away = 1, customers, 0)",
+        returning_customers="if(delay = 0 AND months_away > 1, customers, 0)",
+        lapsed_customers="if(delay = 1, customers, if(months_away = 1, -customers, 0))",
+        active_customers="if(delay = 0, customers, 0)",
+    )
+    months = (
+        arrivals.selectExpr("*", "explode(array(0, 1)) AS delay")
+        .withColumn("month", F.add_months("month", "delay"))
         .groupBy("month", "acquisition_channel")
-        .agg(
-            *(customers_in([s]).alias(f"{s}_customers") for s in (*_ACTIVE_STATES, "lapsed")),
-            customers_in(_ACTIVE_STATES).alias("active_customers"),
-        )
+        .agg(*counts)
     )
     # The last month holds only the lapses that follow the end of the data. The window sees one
     # row per month and channel.
-    beyond_data = F.max("month").over(Window.partitionBy())
-    observed = counts.withColumn("observed", F.col("month") < beyond_data)
-    return observed.where("observed").drop("observed")
+    observed = months.selectExpr("*", "month < max(month) OVER () AS is_observed")
+    return observed.where("is_observed").drop("is_observed")
 
 
 def second_order_survival(orders: DataFrame) -> DataFrame:
@@ -57,51 +52,42 @@ def second_order_survival(orders: DataFrame) -> DataFrame:
 
     Customers who haven't reordered stay at risk until the last day of the data.
     """
-    days = customer_periods(
-        dated_customer_orders(orders), F.col("order_date"), F.max("revenue").alias("largest_order")
-    )
-    is_reorder = (F.col("period") > F.col("first_order_date")) & (F.col("largest_order") > 0)
-    customers = days.groupBy("customer_id", "first_order_date", "acquisition_channel").agg(
-        F.min(F.when(is_reorder, F.col("period"))).alias("reorder_date")
-    )
+    reorder = "min(order_date) FILTER (WHERE order_date > first_order_date AND revenue > 0)"
     observed_until = F.coalesce("reorder_date", orders.agg(F.max("order_date")).scalar())
     durations = (
-        customers.withColumn("days", F.datediff(observed_until, "first_order_date"))
+        customer_timeline(dated_customer_orders(orders))
+        .groupBy("customer_id", "first_order_date", "acquisition_channel")
+        .agg(*exprs(reorder_date=reorder))
+        .withColumn("days", F.datediff(observed_until, "first_order_date"))
         .groupBy("acquisition_channel", "days")
-        .agg(F.count("*").alias("leaving"), F.count("reorder_date").alias("reordered"))
+        .agg(*exprs(leaving="count(*)", reordered="count(reorder_date)"))
     )
     channel = Window.partitionBy("acquisition_channel")
     at_risk = F.sum("leaving").over(channel.orderBy(F.desc("days")))
-    still_waiting = 1 - F.col("reordered") / F.col("at_risk")
+    waiting = F.product(F.expr("1 - reordered / at_risk")).over(channel.orderBy("days"))
     return (
         durations.select("acquisition_channel", "days", at_risk.alias("at_risk"), "reordered")
-        .where(F.col("reordered") > 0)
-        .withColumn("waiting_share", F.product(still_waiting).over(channel.orderBy("days")))
+        .where("reordered > 0")
+        .withColumn("waiting_share", waiting)
     )
 
 
 def repeat_channel_flows(orders: DataFrame) -> DataFrame:
     """How often, how soon and for how much an order of one channel follows one of another."""
     rows = dated_customer_orders(orders).select("customer_id", *ORDER_SEQUENCE)
-    pairs = (
+    flows = (
         Sequences.of(rows, "customer_id", ORDER_SEQUENCE)
         .with_columns(before=previous_row("order_date", "channel"))
         .rows()
-        .where(F.isnotnull("before"))
-    )
-    flows = pairs.groupBy(
-        F.col("before.channel").alias("from_channel"), F.col("channel").alias("to_channel")
-    ).agg(
-        F.count("*").alias("pairs"),
-        *totals("revenue"),
-        F.sum(F.datediff("order_date", "before.order_date")).alias("gap_days"),
+        .where("before IS NOT NULL")
+        .groupBy(*exprs(from_channel="before.channel", to_channel="channel"))
+        .agg(*totals("revenue", pairs="1", gap_days="datediff(order_date, before.order_date)"))
     )
-    leaving = F.sum("pairs").over(Window.partitionBy("from_channel"))
     return flows.select(
         "from_channel",
         "to_channel",
         "pairs",
-        safe_divide("pairs", leaving).alias("share"),
+        safe_divide("pairs", "sum(pairs) OVER (PARTITION BY from_channel)").alias("share"),
         "revenue",
         safe_divide("gap_days", "pairs").alias("mean_gap_days"),
     )

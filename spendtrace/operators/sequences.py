@@ -1,29 +1,30 @@
 """Ordered window functions for keys that are too large for one task.
 
 A Spark window sorts each key in a single task, and adaptive execution cannot split it. The shared
-`guest` checkout or a crawler can hold a third of a table, so `Sequences` treats such keys apart:
+`guest` checkout or a crawler can hold a third of a table, so `Sequences` goes in three steps:
 
 1. Keys with more rows than one task's fair share are cut into consecutive *slices* of their order.
-2. The window function runs inside each slice.
+2. The window function runs inside each slice. Any other key is a single slice.
 3. One summary row per slice tells every slice what came before it, which corrects the result.
 
-All other keys take a plain window. Results are exact, and the same whichever way a key takes.
+Every row is shuffled once. Results are exact wherever the cuts fall, and the cuts are fixed before
+the query runs, so a task that is retried sees the same slices.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spendtrace.functions.amounts import or_zero
-from spendtrace.functions.columns import ColumnLike, nulls_last_key
-from spendtrace.operators.skew import split_hot
+from spendtrace.functions.columns import nulls_last_key
+from spendtrace.operators.skew import HotKeys, find_hot_keys, min_hot_rows
 from spendtrace.session import shuffle_partitions
 from spendtrace.storage.scratch import materialize
 
-_SLICES_PER_TASK = 2
-_SLICE = "_slice"
+_SLICES_PER_TASK = 4
+_PROBES_PER_SLICE = 10
 
 
 @dataclass(frozen=True)
@@ -36,61 +37,59 @@ class SequenceFunction:
     summary: Callable[[Column], Column]
     # Aggregate: what the summaries of all earlier slices come to.
     carry: Callable[[str], Column]
-    # The final value, from the carried value (null in the first slice) and the slice's own.
-    resume: Callable[[Column, Column], Column]
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # SQL for the final value, from the {carried} one (null in a first slice) and the slice's {own}.
+    resume: str
 
 
 def position() -> SequenceFunction:
     """The row's number in its sequence, from 1."""
     return SequenceFunction(
-        within=lambda window: F.row_number().over(window).cast("bigint"),
+        within=F.row_number().over,
         summary=lambda _: F.count("*"),
         carry=F.sum,
-        resume=lambda carried, own: or_zero(carried) + own,
+        resume="coalesce({carried}, 0) + {own}",
     )
 
 
-def running_total(value: ColumnLike) -> SequenceFunction:
-    """The sum of a non-null value up to and including the row."""
+def running_total(value: str) -> SequenceFunction:
+    """The sum of a non-null SQL expression up to and including the row."""
+    summed = F.expr(f"sum({value})")
     return SequenceFunction(
-        within=lambda window: F.sum(value).over(_so_far(window)),
-        summary=lambda _: F.sum(value),
+        within=lambda window: summed.over(_so_far(window)),
+        summary=lambda _: summed,
         carry=F.sum,
-        resume=lambda carried, own: or_zero(carried) + own,
+        resume="coalesce({carried}, 0) + {own}",
     )
 
 
-def running_min(value: ColumnLike) -> SequenceFunction:
+def running_min(column: str) -> SequenceFunction:
     """The least non-null value up to and including the row."""
     return SequenceFunction(
-        within=lambda window: F.min(value).over(_so_far(window)),
-        summary=lambda _: F.min(value),
+        within=lambda window: F.min(column).over(_so_far(window)),
+        summary=lambda _: F.min(column),
         carry=F.min,
-        resume=F.least,
+        resume="least({carried}, {own})",
     )
 
 
-def first_row(*columns: str) -> SequenceFunction:
-    """A struct of these columns of the sequence's first row."""
+def first_value(column: str) -> SequenceFunction:
+    """The column's value, null or not, in the sequence's first row."""
     return SequenceFunction(
-        within=lambda window: F.first(F.struct(*columns)).over(_so_far(window)),
-        summary=lambda sort_key: F.min_by(F.struct(*columns), sort_key),
+        within=lambda window: F.first(column).over(_so_far(window)),
+        summary=lambda sort_key: F.min_by(F.struct(column), sort_key),
         carry=F.first,
-        resume=F.coalesce,
+        resume=f"if({{carried}} IS NULL, {{own}}, {{carried}}.{column})",
     )
 
 
 def previous_row(*columns: str) -> SequenceFunction:
     """A struct of these columns of the row before; null on the first row."""
+    row = F.struct(*columns)
     return SequenceFunction(
-        within=lambda window: F.lag(F.struct(*columns)).over(window),
-        summary=lambda sort_key: F.max_by(F.struct(*columns), sort_key),
+        within=F.lag(row).over,
+        summary=lambda sort_key: F.max_by(row, sort_key),
         carry=F.last,
-        resume=lambda carried, own: F.coalesce(own, carried),
+        resume="coalesce({own}, {carried})",
     )
 
 
@@ -100,8 +99,9 @@ class Sequences:
 
     key: str
     order: Sequence[str]
-    whole: DataFrame
-    sliced: DataFrame | None
+    # With hot keys, each row has its `_slice`, and `_hot_key`: a number for those keys, else null.
+    labelled: DataFrame
+    hot: HotKeys | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Sequences":
@@ -109,61 +109,96 @@ class Sequences:
 
         Rows that tie in `order` must be interchangeable for the functions applied later.
         """
-        ordinary, hot = split_hot(rows, key)
-        return cls(key, order, ordinary, None if hot is None else _slice(hot, [key, *order]))
+        hot = find_hot_keys(rows, key)
+        if hot is None:
+            return cls(key, order, rows)
+        cuts = _Cuts.probe(rows, key, order, hot)
+        if cuts.has_long_tie:
+            # No cut can part rows that tie, so all rows are numbered. The numbers depend on the
+            # partitioning, and are written down before any use.
+            rows = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()), "numbered")
+            order = [*order, "_tie"]
+            cuts = _Cuts.probe(rows, key, order, hot)
+        return cls(key, order, cuts.label(rows, key, order), hot)
 
     def with_columns(self, **functions: SequenceFunction) -> "Sequences":
         """Add a column per function. Further calls can use them, and reuse the same shuffle."""
-        window = self._window(self.key)
-        whole = self.whole.withColumns({name: f.within(window) for name, f in functions.items()})
-        sliced = None if self.sliced is None else self._across_slices(functions)
-        return replace(self, whole=whole, sliced=sliced)
+        partition = [self.key, "_slice"] if self.hot else [self.key]
+        window = Window.partitionBy(*partition).orderBy(*map(F.asc_nulls_last, self.order))
+        rows = self.labelled.withColumns({name: f.within(window) for name, f in functions.items()})
+        if self.hot:
+            resumed = {
+                name: F.expr(function.resume.format(carried=f"_carried.{name}", own=name))
+                for name, function in functions.items()
+            }
+            # One row per slice: a few times the number of shuffle partitions.
+            carries = F.broadcast(self._carries(functions))
+            rows = rows.join(carries, ["_hot_key", "_slice"], "left").withColumns(resumed)
+        return replace(self, labelled=rows.drop("_carried"))
 
     def rows(self) -> DataFrame:
         """All rows with the columns added so far."""
-        if self.sliced is None:
-            return self.whole
-        return self.whole.unionByName(self.sliced.drop(_SLICE))
-
-    def _window(self, *partition: str) -> WindowSpec:
-        return Window.partitionBy(*partition).orderBy(*map(F.asc_nulls_last, self.order))
+        return self.labelled.drop("_hot_key", "_slice", "_tie")
 
-    def _across_slices(self, functions: dict[str, SequenceFunction]) -> DataFrame:
+    def _carries(self, functions: Mapping[str, SequenceFunction]) -> DataFrame:
         sort_key = nulls_last_key(*self.order)
-        summaries = self.sliced.groupBy(self.key, _SLICE).agg(
-            *(f.summary(sort_key).alias(name) for name, f in functions.items())
-        )
-        earlier = (
-            Window.partitionBy(self.key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        summaries = (
+            self.labelled.where(self.hot.match)
+            .groupBy("_hot_key", "_slice")
+            .agg(*(function.summary(sort_key).alias(name) for name, function in functions.items()))
         )
+        earlier = Window.partitionBy("_hot_key").orderBy("_slice")
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         carried = [f.carry(name).over(earlier).alias(name) for name, f in functions.items()]
-        carries = summaries.select(
-            F.col(self.key).alias("_carry_key"),
-            F.col(_SLICE).alias("_carry_slice"),
-            F.struct(*carried).alias("_carried"),
+        return summaries.select("_hot_key", "_slice", F.struct(*carried).alias("_carried"))
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """Per hot key, the ascending sort keys at which its slices after the first begin."""
+
+    by_key: DataFrame
+    most_per_key: int
+    # Whether a run of rows that tie in the order is too long for one task.
+    has_long_tie: bool
+
+    @classmethod
+    def probe(cls, rows: DataFrame, key: str, order: Sequence[str], hot: HotKeys) -> "_Cuts":
+        """Cut evenly, going by a probe whose size follows the number of tasks, not of rows."""
+        spark = rows.sparkSession
+        probes = _PROBES_PER_SLICE * _SLICES_PER_TASK * shuffle_partitions(spark)
+        fraction = min(1.0, probes / hot.estimated_rows)
+        long_tie = max(_SLICES_PER_TASK * _PROBES_PER_SLICE, round(min_hot_rows(rows) * fraction))
+        found = (
+            rows.sample(fraction, seed=0)
+            .where(hot.match)
+            .groupBy(key)
+            .agg(F.sort_array(F.collect_list(nulls_last_key(*order))).alias("probes"))
+            .selectExpr(
+                f"{key} AS _cut_key",
+                "monotonically_increasing_id() AS _hot_key",
+                f"filter(probes, (probe, i) -> (i + 1) % {_PROBES_PER_SLICE} = 0) AS _cuts",
+                f"size(filter(probes, (probe, i) -> probe = get(probes, i + {long_tie}))) AS ties",
+            )
+            .toArrow()
         )
-        # At most one row per slice plus one per hot key: a few times the shuffle partitions.
-        joined = self.sliced.join(
-            F.broadcast(carries),
-            F.col(self.key).eqNullSafe(F.col("_carry_key"))
-            & (F.col(_SLICE) == F.col("_carry_slice")),
+        return cls(
+            by_key=spark.createDataFrame(found.drop_columns("ties")),
+            most_per_key=pc.max(pc.list_value_length(found["_cuts"])).as_py() or 0,
+            has_long_tie=any(found["ties"].to_pylist()),
         )
-        window = self._window(self.key, _SLICE)
-        resumed = {
-            name: f.resume(F.col("_carried")[name], f.within(window))
-            for name, f in functions.items()
-        }
-        return joined.withColumns(resumed).drop(*carries.columns)
-
-
-def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Label the rows with consecutive, evenly filled ranges of their order."""
-    slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    # The tie-breaker lets a run of equal rows span slices. Sorting first makes a retried task
-    # hand out the same numbers.
-    told_apart = rows.sortWithinPartitions(*rows.columns).withColumn(
-        "_tie", F.monotonically_increasing_id()
-    )
-    ranged = told_apart.repartitionByRange(slices, *map(F.asc_nulls_last, order), "_tie")
-    # Range boundaries differ from run to run, so the labels are written down before any use.
-    return materialize(ranged.select(*rows.columns, F.spark_partition_id().alias(_SLICE)), "slices")
+
+    def label(self, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+        """The rows with `_hot_key` and `_slice`, the latter by binary search among the cuts."""
+        joined = rows.join(F.broadcast(self.by_key), F.expr(f"{key} <=> _cut_key"), "left")
+        searched = joined.withColumns(
+            {"_place": F.when(F.isnotnull("_hot_key"), nulls_last_key(*order)), "_slice": F.lit(0)}
+        )
+        for power in reversed(range(self.most_per_key.bit_length())):
+            step = f"if(get(_cuts, _slice + {2**power - 1}) <= _place, {2**power}, 0)"
+            searched = searched.withColumn("_slice", F.expr(f"_slice + {step}"))
+        return searched.drop("_cut_key", "_cuts", "_place")
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendtrace.functions.amounts import safe_divide
-from spendtrace.functions.channels import ALL_CHANNELS, CHANNELS
+from spendtrace.functions.channels import CHANNELS, own_and_all_channels
 from spendtrace.functions.dates import month_start, utc_day
 from spendtrace.operators.customers import dated_customer_orders
 
@@ -26,7 +26,7 @@ def rolling_customers(
         dated_customer_orders(orders)
         .groupBy(F.col("order_date").alias("date_day"), "channel")
         .agg(F.hll_sketch_agg(F.xxhash64("customer_id"), precision).alias("buyers"))
-        .withColumn("channel", F.explode(F.array("channel", F.lit(ALL_CHANNELS))))
+        .withColumn("channel", own_and_all_channels())
         .groupBy("date_day", "channel")
         .agg(F.hll_union_agg("buyers").alias("buyers"))
     )
@@ -54,29 +54,22 @@ def channel_overlap(orders: DataFrame, precision: int = 15) -> DataFrame:
         .pivot("channel", list(CHANNELS))
         .agg(F.first("audience"))
     )
-    pairs = [
-        F.struct(
-            F.lit(a).alias("channel_a"),
-            F.lit(b).alias("channel_b"),
-            F.col(a).alias("a"),
-            F.col(b).alias("b"),
-        )
+    pairs = ", ".join(
+        f"struct('{a}' AS channel_a, '{b}' AS channel_b, {a} AS a, {b} AS b)"
         for a, b in combinations(sorted(CHANNELS), 2)
-    ]
-    size = F.theta_sketch_estimate
+    )
+    shared = "theta_sketch_estimate(theta_intersection(a, b))"
     estimates = (
-        audiences.select(F.inline(F.array(*pairs)))
+        audiences.selectExpr(f"inline(array({pairs}))")
         .dropna()
-        .select(
-            "channel_a",
-            "channel_b",
-            size("a").alias("customers_a"),
-            size("b").alias("customers_b"),
-            size(F.theta_union("a", "b", precision)).alias("customers_either"),
-            F.least(size(F.theta_intersection("a", "b")), size("a"), size("b")).alias(
-                "customers_both"
-            ),
+        .selectExpr(
+            "*",
+            "theta_sketch_estimate(a) AS customers_a",
+            "theta_sketch_estimate(b) AS customers_b",
+            f"theta_sketch_estimate(theta_union(a, b, {precision:d})) AS customers_either",
         )
+        .selectExpr("*", f"least({shared}, customers_a, customers_b) AS customers_both")
+        .drop("a", "b")
     )
     return estimates.withColumn("jaccard", safe_divide("customers_both", "customers_either"))
 
@@ -104,7 +97,8 @@ def heavy_visitors(sessions: DataFrame, share: float = 0.01) -> DataFrame:
     )
     months = (
         sessions.where(F.isnotnull("visitor_id"))
-        .groupBy(month_start(utc_day("started_at")).alias("month"))
+        .withColumn("day", utc_day("started_at"))
+        .groupBy(month_start("day").alias("month"))
         .agg(most_frequent.alias("frequent"), F.count("*").alias("month_rows"))
     )
     visitors = months.select(

@@ -1,61 +1,65 @@
 """Working with keys of which one may hold a third of all rows."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.functions.columns import ColumnLike
+from spendtrace.functions.columns import exprs
 from spendtrace.session import shuffle_partitions
 
 # A key with fewer rows than this is never hot: one task handles it faster than it can be split.
 MIN_HOT_ROWS_SETTING = "spark.spendtrace.minHotKeyRows"
-DEFAULT_MIN_HOT_ROWS = 25_000
+DEFAULT_MIN_HOT_ROWS = 50_000
 
 _PROBES_PER_HOT_KEY = 100
 _SALT = "_salt"
 _SALTS_PER_TASK = 4
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The key values with more rows than one task's fair share: at most one per task.
+class HotKeys(NamedTuple):
+    """The keys with more rows than one task's fair share. There is at most one per task."""
 
-    Sizes are estimated from a thin probe of the key column. The answer only decides how rows are
+    # True for the rows of these keys, and never null.
+    match: Column
+    estimated_rows: float
+
+
+def min_hot_rows(rows: DataFrame) -> int:
+    """The number of rows below which a group is left to a single task."""
+    return int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+
+
+def find_hot_keys(rows: DataFrame, key: str) -> HotKeys | None:
+    """The hot values of a column, null included, if it has any.
+
+    Sizes are estimated from a thin probe of that column. The answer only decides how rows are
     spread over tasks, so a misjudged key costs time and never changes a result.
     """
-    spark = rows.sparkSession
-    tasks = shuffle_partitions(spark)
-    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    tasks, min_rows = shuffle_partitions(rows.sparkSession), min_hot_rows(rows)
     fraction = min(1.0, _PROBES_PER_HOT_KEY / min_rows)
-    sizes = (
+    largest = (
         rows.select(key)
         .sample(fraction, seed=0)
         .rollup(key)
-        .agg(F.count("*").alias("size"), F.grouping(key).alias("is_total"))
-        .where(F.col("size") >= min_rows * fraction)
+        .agg(*exprs(probes="count(*)", is_total=f"grouping({key})"))
+        .where(f"probes >= {min_rows * fraction}")
+        .orderBy(F.desc("is_total"), F.desc("probes"))
+        .take(tasks + 1)
     )
-    largest = sizes.orderBy(F.desc("is_total"), F.desc("size")).take(tasks + 1)
-    return [row[key] for row in largest[1:] if row["size"] * tasks > largest[0]["size"]]
-
-
-def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """All rows in two parts: those of ordinary keys, and those of hot keys if there are any."""
-    keys = hot_keys(rows, key)
-    if not keys:
-        return rows, None
-    is_hot = F.isnotnull(key) & F.col(key).isin([value for value in keys if value is not None])
-    if None in keys:
-        is_hot |= F.isnull(key)
-    return rows.where(~is_hot), rows.where(is_hot)
+    hot = {row[key]: row.probes for row in largest[1:] if row.probes * tasks > largest[0].probes}
+    if not hot:
+        return None
+    is_listed = F.col(key).isin([value for value in hot if value is not None])
+    match = F.when(F.isnull(key), None in hot).otherwise(is_listed)
+    return HotKeys(match, sum(hot.values()) / fraction)
 
 
 def with_group_aggregates(
-    rows: DataFrame,
-    group: Sequence[str],
-    member: str,
-    aggregates: Mapping[str, tuple[Callable[[ColumnLike], Column], ColumnLike]],
+    rows: DataFrame, group: Sequence[str], member: str, **aggregates: tuple[str, str]
 ) -> DataFrame:
-    """Put aggregates of a whole group on each of its rows, without gathering the group.
+    """Put aggregates of a whole group, each a (function, value), on each of the group's rows.
 
     This is `function(value) OVER (PARTITION BY group)` for groups of any size. Rows are salted by
     their `member` column, only the salts' subtotals meet in one task, and the result is joined
@@ -63,12 +67,26 @@ def with_group_aggregates(
     do. The group columns must not be null.
     """
     salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(member), F.lit(salts)))
+    salted = rows.selectExpr("*", f"pmod(xxhash64({member}), {salts}) AS {_SALT}")
     subtotals = salted.groupBy(*group, _SALT).agg(
-        *(function(value).alias(name) for name, (function, value) in aggregates.items())
+        *exprs(**{name: f"{function}({value})" for name, (function, value) in aggregates.items()})
     )
-    whole_group = Window.partitionBy(*group)
-    combined = subtotals.withColumns(
-        {name: function(name).over(whole_group) for name, (function, _) in aggregates.items()}
+    overall = f"OVER (PARTITION BY {', '.join(group)})"
+    combined = subtotals.selectExpr(
+        *group,
+        _SALT,
+        *(f"{function}({name}) {overall} AS {name}" for name, (function, _) in aggregates.items()),
     )
     return salted.join(combined, [*group, _SALT]).drop(_SALT)
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its `times` column says, shared among tasks if that is very often."""
+    per_task = min_hot_rows(rows)
+    return (
+        rows.where(f"{times} > 0")
+        .selectExpr("*", f"explode(sequence({times}, 1L, -{per_task}L)) AS _left")
+        .repartition(shuffle_partitions(rows.sparkSession))
+        .selectExpr("*", f"explode(array_repeat(true, int(least(_left, {per_task})))) AS _copy")
+        .drop(times, "_left", "_copy")
+    )

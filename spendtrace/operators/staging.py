@@ -3,13 +3,18 @@
 Each function takes the names of further raw columns to carry along, such as the load stamp.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.functions.amounts import micros_to_amount, to_amount
-from spendtrace.functions.channels import CHANNEL_SOURCES, clean_source, source_channel
+from spendtrace.functions.channels import (
+    CHANNEL_SOURCES,
+    ChannelSources,
+    clean_source,
+    source_channel,
+)
 from spendtrace.functions.columns import grain_key
 from spendtrace.functions.dates import parse_iso_day
 
@@ -29,15 +34,26 @@ ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "revenue", "utm_source
 def stage_meta_ads(raw: DataFrame, *carry: str) -> DataFrame:
     """Raw Meta rows in the common ad shape."""
     return _ad_shape(
-        raw, "meta", "date_start", to_amount("spend"), "purchases", "purchase_value", carry
+        raw,
+        carry,
+        date_day=parse_iso_day("date_start"),
+        channel=F.lit("meta"),
+        spend=to_amount("spend"),
+        platform_conversions=to_amount("purchases"),
+        platform_conversion_value=to_amount("purchase_value"),
     )
 
 
 def stage_google_ads(raw: DataFrame, *carry: str) -> DataFrame:
     """Raw Google rows in the common ad shape, with cost turned from micros into currency."""
-    spend = micros_to_amount("cost_micros")
     return _ad_shape(
-        raw, "google", "segments_date", spend, "conversions", "conversions_value", carry
+        raw,
+        carry,
+        date_day=parse_iso_day("segments_date"),
+        channel=F.lit("google"),
+        spend=micros_to_amount("cost_micros"),
+        platform_conversions=to_amount("conversions"),
+        platform_conversion_value=to_amount("conversions_value"),
     )
 
 
@@ -50,45 +66,24 @@ def stage_ads(raw_meta: DataFrame, raw_google: DataFrame, *carry: str) -> DataFr
 
 
 def stage_orders(
-    raw: DataFrame, *carry: str, channel_sources: Mapping[str, Sequence[str]] = CHANNEL_SOURCES
+    raw: DataFrame, *carry: str, channel_sources: ChannelSources = CHANNEL_SOURCES
 ) -> DataFrame:
     """Raw orders, typed, with a cleaned traffic source and its channel."""
     typed = raw.withColumns(
-        {
-            "order_date": parse_iso_day("order_date"),
-            "revenue": to_amount("revenue"),
-            "utm_source": clean_source("utm_source"),
-        }
+        {"order_date": parse_iso_day("order_date"), "revenue": to_amount("revenue")}
     )
-    channel = source_channel("utm_source", channel_sources)
-    return typed.withColumn("channel", channel).select(*ORDER_COLUMNS, *carry)
+    return with_channel(typed, channel_sources).selectExpr(*ORDER_COLUMNS, *carry)
 
 
-def stage_sessions(
-    raw: DataFrame, channel_sources: Mapping[str, Sequence[str]] = CHANNEL_SOURCES
-) -> DataFrame:
-    """Web sessions with a cleaned traffic source and its channel."""
+def with_channel(raw: DataFrame, channel_sources: ChannelSources = CHANNEL_SOURCES) -> DataFrame:
+    """Rows such as orders or web sessions with their `utm_source` cleaned, and its `channel`."""
     cleaned = raw.withColumn("utm_source", clean_source("utm_source"))
     return cleaned.withColumn("channel", source_channel("utm_source", channel_sources))
 
 
-def _ad_shape(
-    raw: DataFrame,
-    channel: str,
-    day: str,
-    spend: Column,
-    conversions: str,
-    conversion_value: str,
-    carry: Sequence[str],
-) -> DataFrame:
-    typed = raw.withColumns(
-        {
-            "date_day": parse_iso_day(day),
-            "channel": F.lit(channel),
-            "spend": spend,
-            "platform_conversions": to_amount(conversions),
-            "platform_conversion_value": to_amount(conversion_value),
-        }
+def _ad_shape(raw: DataFrame, carry: Sequence[str], **columns: Column) -> DataFrame:
+    return (
+        raw.withColumns(columns)
+        .withColumn("campaign_day_id", grain_key("date_day", "campaign_id"))
+        .selectExpr(*AD_COLUMNS, *carry)
     )
-    keyed = typed.withColumn("campaign_day_id", grain_key("date_day", "campaign_id"))
-    return keyed.select(*AD_COLUMNS, *carry)

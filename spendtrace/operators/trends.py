@@ -4,150 +4,136 @@ Most inputs here are the channel mart, which has a handful of rows per calendar
 the business is, so windows over a whole channel are small.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.functions import metrics
-from spendtrace.functions.amounts import or_zero, safe_divide, total, totals
-from spendtrace.functions.channels import ALL_CHANNELS, CHANNELS, channel_bit, channels_in, is_paid
+from spendtrace.functions.amounts import safe_divide, totals
+from spendtrace.functions.channels import ALL_CHANNELS, every_channel, is_paid, own_and_all_channels
+from spendtrace.functions.columns import exprs, literals
 from spendtrace.functions.dates import month_start
 from spendtrace.functions.frames import union_all
 from spendtrace.operators.channel_marts import CHANNEL_DAY
-from spendtrace.operators.customers import customer_periods
+from spendtrace.operators.customers import customer_timeline, opens_period
 
 GRAINS = ("week", "month", "quarter", "year")
 
 
 def on_date_spine(channel_days: DataFrame, *measures: str) -> DataFrame:
     """The measures of every channel on every day from the first to the last, 0 where absent."""
-    days = channel_days.agg(F.sequence(F.min("date_day"), F.max("date_day")).alias("days"))
-    spine = days.select(F.explode("days").alias("date_day")).withColumn(
-        "channel", F.explode(F.lit(list(CHANNELS)))
+    return (
+        channel_days.selectExpr("explode(sequence(min(date_day), max(date_day))) AS date_day")
+        .withColumn("channel", every_channel())
+        .join(channel_days, list(CHANNEL_DAY), "left")
+        .selectExpr(*CHANNEL_DAY, *(f"coalesce({name}, 0) AS {name}" for name in measures))
+    )
+
+
+def monthly_spend(ads: DataFrame) -> DataFrame:
+    """The `spend` of the dated ad rows per `month` and `channel`."""
+    return (
+        ads.groupBy(month_start("date_day").alias("month"), "channel")
+        .agg(*totals("spend"))
+        .where("month IS NOT NULL")
     )
-    filled = [or_zero(measure).alias(measure) for measure in measures]
-    return spine.join(channel_days, list(CHANNEL_DAY), "left").select(*CHANNEL_DAY, *filled)
 
 
 def rolling_efficiency(channel_days: DataFrame, days: int = 28) -> DataFrame:
     """Each channel's trailing totals, return on spend and acquisition cost, for every day."""
     measures = ("spend", "revenue", "new_customers")
-    trailing = Window.partitionBy("channel").orderBy("date_day").rowsBetween(1 - days, 0)
-    spend, revenue, customers = (f"{measure}_{days}d" for measure in measures)
-    summed = on_date_spine(channel_days, *measures).withColumns(
-        {f"{measure}_{days}d": F.sum(measure).over(trailing) for measure in measures}
+    trailing = f"PARTITION BY channel ORDER BY date_day ROWS {days - 1:d} PRECEDING"
+    summed = on_date_spine(channel_days, *measures).selectExpr(
+        "*", *(f"sum({measure}) OVER ({trailing}) AS {measure}_{days}d" for measure in measures)
     )
-    return summed.select(
-        "*",
-        safe_divide(revenue, spend).alias(f"roas_{days}d"),
-        safe_divide(spend, customers).alias(f"cac_{days}d"),
+    return summed.withColumns(
+        {
+            f"roas_{days}d": safe_divide(f"revenue_{days}d", f"spend_{days}d"),
+            f"cac_{days}d": safe_divide(f"spend_{days}d", f"new_customers_{days}d"),
+        }
     )
 
 
-def period_rollup(channel_days: DataFrame, orders: DataFrame) -> DataFrame:
+def period_rollup(ads: DataFrame, orders: DataFrame) -> DataFrame:
     """Totals, distinct customers and growth per week, month, quarter and year, by channel."""
-    key = ["grain", "period_start", "channel"]
-    sums = (
-        _in_periods(channel_days, "date_day")
-        .withColumn("channel", F.explode(F.array("channel", F.lit(ALL_CHANNELS))))
-        .groupBy(key)
-        .agg(*totals("spend", "revenue", "orders", "new_customers"))
-    )
-    in_time = Window.partitionBy("grain", "channel").orderBy("period_start")
-    period_before = F.expr("trunc(date_sub(period_start, 1), grain)")
-    revenue_before = F.when(
-        F.lag("period_start").over(in_time) == period_before, F.lag("revenue").over(in_time)
+    spend = ads.groupBy(*CHANNEL_DAY).agg(*totals("spend"))
+    customers = f"if(channel = '{ALL_CHANNELS}', arrivals, channel_arrivals)[grain_number]"
+    periods = (
+        union_all([spend, _daily_sales(orders)])
+        .where("date_day IS NOT NULL")
+        .selectExpr("*", f"posexplode(array({literals(GRAINS)})) AS (grain_number, grain)")
+        .withColumn("channel", own_and_all_channels())
+        .groupBy("grain", *exprs(period_start="trunc(date_day, grain)"), "channel")
+        .agg(*totals("spend", "revenue", "orders", "new_customers", customers=customers))
     )
-    return (
-        sums.join(_distinct_customers(orders), key, "left")
-        .withColumn("customers", or_zero("customers"))
-        .select(
-            "*",
-            safe_divide("revenue", "spend").alias("roas"),
-            metrics.cac(),
-            (safe_divide("revenue", revenue_before) - 1).alias("revenue_growth"),
-        )
+    in_time = "OVER (PARTITION BY grain, channel ORDER BY period_start)"
+    follows_on = f"lag(period_start) {in_time} = trunc(period_start - 1, grain)"
+    revenue_before = f"if({follows_on}, lag(revenue) {in_time}, NULL)"
+    return periods.select(
+        "*",
+        safe_divide("revenue", "spend").alias("roas"),
+        metrics.cac(),
+        (safe_divide("revenue", revenue_before) - 1).alias("revenue_growth"),
     )
 
 
 def platform_overclaim(channel_days: DataFrame) -> DataFrame:
     """Per month, how far each ad platform's claims exceed what the shop recorded."""
-    months = (
+    measures = totals(
+        "spend",
+        claimed_conversions="platform_conversions",
+        claimed_value="platform_conversion_value",
+        recorded_orders="orders",
+        recorded_revenue="revenue",
+        value_gap="platform_conversion_value - revenue",
+    )
+    return (
         channel_days.where(is_paid("channel") & F.isnotnull("date_day"))
         .groupBy(month_start("date_day").alias("month"), "channel")
-        .agg(
-            total("spend").alias("spend"),
-            total("platform_conversions").alias("claimed_conversions"),
-            total("platform_conversion_value").alias("claimed_value"),
-            total("orders").alias("recorded_orders"),
-            total("revenue").alias("recorded_revenue"),
-        )
-    )
-    gap = F.col("claimed_value") - F.col("recorded_revenue")
-    return months.select(
-        "*",
-        gap.alias("value_gap"),
-        safe_divide("claimed_value", "recorded_revenue").alias("claim_ratio"),
-        safe_divide(gap, "spend").alias("roas_gap"),
+        .agg(*measures)
+        .withColumn("claim_ratio", safe_divide("claimed_value", "recorded_revenue"))
+        .withColumn("roas_gap", safe_divide("value_gap", "spend"))
     )
 
 
 def first_touch_revenue(ads: DataFrame, orders: DataFrame) -> DataFrame:
     """Monthly revenue and return per channel: by each order's own channel, and by first touch."""
-    month_and_channel = F.struct(month_start("order_date").alias("month"), "channel")
-    flows = (
-        customer_periods(
-            orders.where(F.isnotnull("order_date")), month_and_channel, *totals("revenue")
-        )
-        .groupBy("period.month", "period.channel", "acquisition_channel")
+    both_rules = """
+        stack(2, channel, revenue, NULL, acquisition_channel, NULL, revenue)
+        AS (channel, own_revenue, first_touch_revenue)
+    """
+    credits = (
+        customer_timeline(orders)
+        .where("order_date IS NOT NULL")
+        .groupBy(month_start("order_date").alias("month"), "channel", "acquisition_channel")
         .agg(*totals("revenue"))
+        .selectExpr("month", both_rules)
     )
-    credits = flows.unpivot(
-        ["month", "revenue"], ["channel", "acquisition_channel"], "rule", "credited"
-    ).withColumnRenamed("credited", "channel")
-    spend = (
-        ads.where(F.isnotnull("date_day"))
-        .groupBy(month_start("date_day").alias("month"), "channel")
-        .agg(*totals("spend"))
-    )
-    is_own = F.col("rule") == "channel"
-    months = (
-        union_all([spend, credits])
+    return (
+        union_all([monthly_spend(ads), credits])
         .groupBy("month", "channel")
-        .agg(
-            *totals("spend"),
-            total(F.when(is_own, F.col("revenue"))).alias("own_revenue"),
-            total(F.when(~is_own, F.col("revenue"))).alias("first_touch_revenue"),
-        )
-    )
-    return months.select(
-        "*",
-        safe_divide("own_revenue", "spend").alias("own_roas"),
-        safe_divide("first_touch_revenue", "spend").alias("first_touch_roas"),
+        .agg(*totals("spend", "own_revenue", "first_touch_revenue"))
+        .withColumn("own_roas", safe_divide("own_revenue", "spend"))
+        .withColumn("first_touch_roas", safe_divide("first_touch_revenue", "spend"))
     )
 
 
-def _in_periods(rows: DataFrame, day: str) -> DataFrame:
-    """Each dated row once per grain, with the `period_start` that it falls under."""
-    starts = F.create_map(*(part for g in GRAINS for part in (F.lit(g), F.trunc(day, g))))
-    dated = rows.where(F.isnotnull(day))
-    return dated.select("*", F.explode(starts).alias("grain", "period_start"))
-
-
-def _distinct_customers(orders: DataFrame) -> DataFrame:
-    """Customers per period and channel, from one shuffle of each customer's set of channels."""
-    channel_sets = (
-        _in_periods(
-            orders.where(F.isnotnull("customer_id")).withColumn("bit", channel_bit("channel")),
-            "order_date",
-        )
-        .groupBy("grain", "period_start", "customer_id")
-        .agg(F.bit_or("bit").alias("channel_set"))
-        .groupBy("grain", "period_start", "channel_set")
-        .agg(F.count("*").alias("customers"))
-    )
-    channels = F.array_append(channels_in("channel_set"), ALL_CHANNELS)
+def _daily_sales(orders: DataFrame) -> DataFrame:
+    """Order totals per channel-day, and per grain the known customers who open a period on it.
+
+    `arrivals` counts a customer at their period's first order, and `channel_arrivals` at its first
+    of each channel. Unlike distinct counts, these add up over days.
+    """
+    in_channel = "lag(order_date) OVER (PARTITION BY customer_id, channel ORDER BY order_date)"
+    arrivals = [
+        F.array(
+            *(F.count(F.when(opens_period(g, previous), F.expr("customer_id"))) for g in GRAINS)
+        ).alias(name)
+        for name, previous in (("arrivals", "previous_date"), ("channel_arrivals", "previous_own"))
+    ]
     return (
-        channel_sets.withColumn("channel", F.explode(channels))
-        .groupBy("grain", "period_start", "channel")
-        .agg(*totals("customers"))
+        customer_timeline(orders)
+        .where("order_date IS NOT NULL")
+        .selectExpr("*", f"{in_channel} AS previous_own")
+        .groupBy(*exprs(date_day="order_date"), "channel")
+        .agg(*totals("revenue", "orders", new_customers="int(previous_date IS NULL)"), *arrivals)
     )

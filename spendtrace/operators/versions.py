@@ -6,15 +6,17 @@ so a key with a billion copies sends one row per task through the shuffle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from spendtrace.functions.columns import exprs
+from spendtrace.operators.skew import repeat_rows
 from spendtrace.operators.staging import CAMPAIGN_DAY
 from spendtrace.sources.tables import LOADED_AT
+from spendtrace.storage.scratch import materialize
 
 # The latest load wins. The other columns only make the choice within one load repeatable.
-_ORDER_PRECEDENCE = (LOADED_AT, "revenue", "order_date", "customer_id", "utm_source")
-_AD_PRECEDENCE = (
+ORDER_PRECEDENCE = (LOADED_AT, "revenue", "order_date", "customer_id", "utm_source")
+AD_PRECEDENCE = (
     LOADED_AT,
     "spend",
     "platform_conversions",
@@ -26,35 +28,54 @@ _AD_PRECEDENCE = (
 
 
 def latest(
-    rows: DataFrame, key: Sequence[str], precedence: Sequence[str], **aggregates: Column
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[str], **aggregates: str
 ) -> DataFrame:
     """Per key, the whole row that is greatest by `precedence`, nulls lowest.
 
-    `aggregates` are taken over all the key's rows, and add or replace the columns of their names.
+    SQL `aggregates` are taken over all the key's rows, and add or replace columns of their names.
     """
-    rest = [name for name in rows.columns if name not in (*key, *precedence, *aggregates)]
+    own = [*key, *aggregates]
+    compared = dict.fromkeys([*precedence, *(name for name in rows.columns if name not in own)])
     winners = rows.groupBy(*key).agg(
-        F.max(F.struct(*precedence, *rest)).alias("_winner"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+        *exprs(_winner=f"max(struct({', '.join(compared)}))", **aggregates)
     )
-    added = [name for name in aggregates if name not in rows.columns]
-    return winners.select(*key, "_winner.*", *aggregates).select(*rows.columns, *added)
+    columns = dict.fromkeys([*rows.columns, *aggregates])
+    return winners.selectExpr(*(name if name in own else f"_winner.{name}" for name in columns))
+
+
+def deciding_columns(precedence: Sequence[str], wanted: str) -> Sequence[str]:
+    """The leading columns of a precedence, which alone decide the winner's value in one of them."""
+    return precedence[: precedence.index(wanted) + 1]
 
 
 def current_orders(stamped_orders: DataFrame) -> DataFrame:
     """One row per order id of staged orders with their load stamp, and its number of `versions`."""
-    identified = stamped_orders.where(F.isnotnull("order_id"))
-    return latest(identified, ["order_id"], _ORDER_PRECEDENCE, versions=F.count("*"))
+    identified = stamped_orders.where("order_id IS NOT NULL")
+    return latest(identified, ["order_id"], ORDER_PRECEDENCE, versions="count(*)")
+
+
+def current_revenue(stamped_orders: DataFrame) -> DataFrame:
+    """The `order_id` and `revenue` of `current_orders`, without shuffling the other columns."""
+    deciding = deciding_columns(ORDER_PRECEDENCE, "revenue")
+    identified = stamped_orders.where("order_id IS NOT NULL").select("order_id", *deciding)
+    return latest(identified, ["order_id"], deciding).drop(LOADED_AT)
 
 
 def current_campaign_days(stamped_ads: DataFrame) -> DataFrame:
     """One row per campaign-day of staged ads with their load stamp, and its `versions`."""
-    identified = stamped_ads.where(F.isnotnull("date_day") & F.isnotnull("campaign_id"))
-    return latest(identified, CAMPAIGN_DAY, _AD_PRECEDENCE, versions=F.count("*"))
+    identified = stamped_ads.where("date_day IS NOT NULL AND campaign_id IS NOT NULL")
+    return latest(identified, CAMPAIGN_DAY, AD_PRECEDENCE, versions="count(*)")
 
 
 def superseded(rows: DataFrame, current: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that lost to the `current` version of their key, spare copies of it included."""
-    contested = current.where(F.col("versions") > 1).select(rows.columns)
-    rivals = rows.join(contested.select(*key), list(key), "left_semi").select(rows.columns)
-    return rivals.exceptAll(contested)
+    """The rows that lost to the `current` version of their key, spare copies of it included.
+
+    Few keys have several `versions`. Those are written down first, so that Spark can tell from
+    their measured size that `rows` need not be shuffled to find their rivals.
+    """
+    winners = materialize(current.where("versions > 1").select(rows.columns), "contested")
+    rivals = rows.join(winners.select(*key), list(key), "left_semi")
+    balance = rivals.selectExpr("*", "1 AS copies").unionByName(
+        winners.selectExpr("*", "-1 AS copies")
+    )
+    return repeat_rows(balance.groupBy(rows.columns).agg(*exprs(copies="sum(copies)")), "copies")

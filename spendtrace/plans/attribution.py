@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendtrace.estimation import channel_credit
 from spendtrace.functions.amounts import as_doubles
-from spendtrace.operators import attribution, journeys, sketches
+from spendtrace.operators import attribution, journeys, sketches, versions
 from spendtrace.plans.inputs import Inputs
-from spendtrace.estimation import channel_credit
+from spendtrace.sources.tables import LOADED_AT
 
 
 def visitor_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,8 @@ def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue shared among the channels that led to them, under five models."""
     inputs = Inputs(spark, data_dir)
-    return attribution.multi_touch_attribution(inputs.current_orders(), inputs.touches())
+    orders = versions.current_revenue(inputs.orders(LOADED_AT))
+    return attribution.multi_touch_attribution(orders, inputs.touches())
 
 
 def last_paid_touch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,7 @@ def shapley_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions credited by how much the chance of converting falls without each channel."""
-    return channel_credit.markov_attribution(Inputs(spark, data_dir).touches())
+    return channel_credit.markov_attribution(Inputs(spark, data_dir).sessions())
 
 
 def approx_heavy_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

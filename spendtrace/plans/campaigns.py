@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendtrace.estimation import response
 from spendtrace.functions.amounts import as_doubles
 from spendtrace.operators import campaigns, creatives
 from spendtrace.plans.inputs import Inputs, StoredMarts
 from spendtrace.sources.landed import accepted
 from spendtrace.sources.meta_pages import parse_meta_pages
-from spendtrace.estimation import response
 from spendtrace.storage.warehouse import Warehouse
 
 
@@ -22,8 +22,7 @@ def campaign_monthly(
 
 def top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten best and ten worst campaigns per platform, by claimed value less spend."""
-    months = campaigns.campaign_monthly(Inputs(spark, data_dir).current_campaign_days())
-    return as_doubles(campaigns.top_campaigns(months))
+    return as_doubles(campaigns.top_campaigns(Inputs(spark, data_dir).current_campaign_days()))
 
 
 def campaign_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendtrace.estimation import forecast, media_mix, source_suggestions
 from spendtrace.functions.amounts import as_doubles
-from spendtrace.operators import sketches, trends
+from spendtrace.operators import refunds, sketches, trends
 from spendtrace.plans.inputs import Inputs, StoredMarts
-from spendtrace.estimation import forecast, media_mix, source_suggestions
+from spendtrace.sources.tables import LOADED_AT
 
 # The first day that `revenue_forecast` predicts unless told otherwise.
 FORECAST_FROM = date(2025, 12, 4)
@@ -21,12 +22,12 @@ def channel_rolling_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard totals and growth by week, month, quarter and year, per channel and overall."""
     inputs = Inputs(spark, data_dir)
-    return as_doubles(trends.period_rollup(inputs.channel_days(), inputs.orders()))
+    return as_doubles(trends.period_rollup(inputs.ads(), inputs.orders()))
 
 
 def platform_overclaim(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each ad platform's claims exceed the shop's records, month by month."""
-    return as_doubles(trends.platform_overclaim(Inputs(spark, data_dir).channel_days()))
+    return as_doubles(trends.platform_overclaim(Inputs(spark, data_dir).spend_and_sales()))
 
 
 def first_touch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,13 @@ def first_touch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(trends.first_touch_revenue(inputs.ads(), inputs.orders()))
 
 
+def refund_adjusted_roas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly return per channel once refunds are charged to the sales that they reverse."""
+    inputs = Inputs(spark, data_dir)
+    ads, orders = inputs.current_campaign_days(), inputs.orders(LOADED_AT)
+    return as_doubles(refunds.refund_adjusted_roas(ads, orders))
+
+
 def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers over the trailing 7, 28 and 90 days, per channel and overall."""
     return sketches.rolling_customers(Inputs(spark, data_dir).orders())
@@ -57,7 +65,7 @@ def marketing_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_incrementality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that each platform causes, estimated from its pauses and budget swings."""
-    return media_mix.incrementality(Inputs(spark, data_dir).channel_days())
+    return media_mix.incrementality(Inputs(spark, data_dir).spend_and_sales())
 
 
 def revenue_forecast(

@@ -3,38 +3,48 @@
 The statements in `sql/` are written for clarity, with no regard for scale, and share no code with
 the Spark jobs. They document each result, and the tests hold the jobs to them.
 
-A statement may select from another by its file name. It keeps money exact, and lists in an
-`-- amounts:` line the columns that are delivered as doubles.
+A statement may select from another by its file name, and can begin with two kinds of line:
+
+* `-- amounts: a, b` lists the exact money columns, which are delivered as doubles;
+* `-- using x as y` puts statement x in the place of y, in all that this statement selects from.
 """
 
 import re
+from collections.abc import Mapping
 from functools import cache
 from importlib.resources import files
 
 
+def has_definition(name: str) -> bool:
+    """Whether SQL can state the query's result. It can't for estimates and fitted models."""
+    return name in _statements()
+
+
+def definition(name: str) -> str:
+    """One self-contained statement for the query's result."""
+    listed = re.search(r"^-- amounts: (.*)", _statements()[name], re.MULTILINE)
+    if not listed:
+        return _assembled(name, "*")
+    casts = ", ".join(f"{column}::DOUBLE AS {column}" for column in listed[1].split(", "))
+    return _assembled(name, f"* REPLACE ({casts})")
+
+
 @cache
 def _statements() -> dict[str, str]:
     entries = (files(__package__) / "sql").iterdir()
     return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in entries}
 
 
-def has_definition(name: str) -> bool:
-    """Whether SQL can state the query's result. It can't for estimates and fitted models."""
-    return name in _statements()
+def _assembled(name: str, columns: str) -> str:
+    stand_ins = re.findall(r"^-- using (\w+) as (\w+)", _statements()[name], re.MULTILINE)
+    texts = _statements() | {step: _assembled(stand_in, "*") for stand_in, step in stand_ins}
+    steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in _steps(name, texts))
+    return f"WITH {steps}\nSELECT {columns} FROM {name}"
 
 
-def definition(name: str) -> str:
-    """One self-contained statement for the query's result."""
-    statements = _statements()
-    steps = ",\n".join(f"{step} AS (\n{statements[step]})" for step in _steps(name))
-    listed = re.search(r"^-- amounts: (.*)", statements[name], re.MULTILINE)
-    casts = [f"{column}::DOUBLE AS {column}" for column in listed[1].split(", ")] if listed else []
-    replaced = f"REPLACE ({', '.join(casts)}) " if casts else ""
-    return f"WITH {steps}\nSELECT * {replaced}FROM {name}"
-
-
-def _steps(name: str) -> list[str]:
-    """The statement, after all those that it selects from."""
-    used = re.findall(r"\b(?:FROM|JOIN) (\w+)", _statements()[name])
-    earlier = [step for other in used if has_definition(other) for step in _steps(other)]
+def _steps(name: str, texts: Mapping[str, str]) -> list[str]:
+    """The statement, after all those that it selects from. A stand-in brings its own."""
+    is_stand_in = texts[name] != _statements()[name]
+    used = [] if is_stand_in else re.findall(r"\b(?:FROM|JOIN) (\w+)", texts[name])
+    earlier = [step for other in used if other in texts for step in _steps(other, texts)]
     return list(dict.fromkeys([*earlier, name]))

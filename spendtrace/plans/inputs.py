@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spendtrace.operators import staging, versions
-from spendtrace.operators.channel_marts import blended_daily, channel_daily
+from spendtrace.operators.channel_marts import blended_daily, channel_daily, spend_and_sales
 from spendtrace.operators.cohorts import cohort_ltv
 from spendtrace.operators.creatives import stage_creatives
 from spendtrace.operators.journeys import journey_touches
@@ -35,7 +35,7 @@ class Inputs:
 
     def sessions(self) -> DataFrame:
         """Every staged session row."""
-        return staging.stage_sessions(self.table("web_sessions"))
+        return staging.with_channel(self.table("web_sessions"))
 
     def creative_days(self) -> DataFrame:
         """The staged results of ad creatives."""
@@ -53,6 +53,10 @@ class Inputs:
         """The channel mart."""
         return channel_daily(self.ads(), self.orders())
 
+    def spend_and_sales(self) -> DataFrame:
+        """The channel mart's totals, other than those of new customers."""
+        return spend_and_sales(self.ads(), self.orders())
+
     def touches(self) -> DataFrame:
         """The sessions of known visitors, cut into journeys."""
         return journey_touches(self.sessions())

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendtrace.functions.amounts import as_doubles
-from spendtrace.jobs.build import RawTables, build_models, build_with_quarantine
+from spendtrace.jobs.build import RawTables, build_models
+from spendtrace.jobs.quarantine import build_with_quarantine
 from spendtrace.operators import customers, reports, staging
 from spendtrace.plans.inputs import Inputs, StoredMarts
 from spendtrace.session import small_frame
@@ -36,6 +37,11 @@ def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(customers.customer_orders(Inputs(spark, data_dir).orders()))
 
 
+def first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order that acquired each customer, found without numbering the others."""
+    return as_doubles(customers.first_orders(Inputs(spark, data_dir).orders()))
+
+
 def dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each order, and how many versions were loaded."""
     current = Inputs(spark, data_dir).current_orders()

@@ -1,14 +1,17 @@
-"""Data checks over the staging models and the marts."""
+"""Data checks over the staging models and the marts, and audits of the inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendtrace.functions.amounts import as_doubles
 from spendtrace.jobs.build import RawTables
-from spendtrace.operators import quality
+from spendtrace.operators import quality, reconciliation
 from spendtrace.operators.channel_marts import ad_totals, blended_daily
 from spendtrace.operators.cohorts import cohort_ltv
 from spendtrace.plans.inputs import Inputs, StoredMarts
 from spendtrace.session import run_together
+from spendtrace.sources.landed import accepted
+from spendtrace.sources.order_exports import parse_order_exports
+from spendtrace.sources.tables import LOADED_AT
 from spendtrace.storage.warehouse import Warehouse
 
 
@@ -27,6 +30,13 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.incomplete_rows(_checked_models(spark, data_dir))
 
 
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel value of the staged orders and the channel mart, and whether it is allowed."""
+    inputs = Inputs(spark, data_dir)
+    models = {"stage_orders": inputs.orders(), "channel_daily": inputs.channel_days()}
+    return quality.channel_values(models)
+
+
 def check_non_negative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel-days whose total spend is negative."""
     return as_doubles(quality.negative_spend(ad_totals(Inputs(spark, data_dir).ads())))
@@ -50,6 +60,30 @@ def unmapped_utm_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(quality.unmapped_sources(Inputs(spark, data_dir).orders()))
 
 
+def utm_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a traffic source among the orders, with its cleaned form and channel."""
+    return quality.source_mapping(Inputs(spark, data_dir).table("shop_orders"))
+
+
+def export_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in the shop's exports that are missing from the warehouse, or differ there."""
+    inputs = Inputs(spark, data_dir)
+    records = accepted(parse_order_exports(inputs.table("order_export_files")))
+    return as_doubles(reconciliation.export_discrepancies(records, inputs.current_orders()))
+
+
+def creative_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each campaign's monthly spend the results of its creatives account for."""
+    inputs = Inputs(spark, data_dir)
+    sides = inputs.current_campaign_days(), inputs.creative_days()
+    return as_doubles(reconciliation.creative_coverage(*sides))
+
+
+def claim_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each platform's figures take to become final, and how far they move."""
+    return as_doubles(reconciliation.claim_settlement(Inputs(spark, data_dir).ads(LOADED_AT)))
+
+
 def _checked_models(spark: SparkSession, data_dir: str) -> quality.Models:
     """The models that have checks. The two costly marts are stored, as several checks read each."""
     marts = StoredMarts(spark, data_dir)

@@ -1,15 +1,14 @@
 """The incremental and streaming jobs, each run over a data folder's whole history.
 
-Each starts in an empty scratch folder, replays the tables that it follows in several batches, and
-returns what is stored at the end. To keep one running, give the same job a lasting folder and
-`spendtrace.streaming.sources.follow_folder` streams.
+Each takes in the tables that it follows in several batches, and returns what is stored at the end.
+It keeps its tables and its checkpoint in `folder`, by default a new one in scratch space. Called
+again with the same folder, it carries on where it stopped and takes in only what is new.
 """
 
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendtrace.functions.amounts import as_doubles
 from spendtrace.incremental import backfill, report_history
@@ -32,10 +31,12 @@ BACKFILL_WINDOW = ReportingWindow(date(2025, 10, 15), date(2025, 12, 31))
 _LANDED_ADS = ("meta_insight_pages", "google_ads_batches")
 _RAW_ADS = ("meta_ads_daily", "google_ads_daily")
 
+Folder = str | None
 
-def order_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def order_changes_merge(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """The stored orders after merging the feed of new, edited and deleted ones."""
-    job = StoredOrders(spark, scratch_folder(spark, "orders"))
+    job = StoredOrders(spark, folder)
     job.initialise(Inputs(spark, data_dir).current_orders())
     return _replay(job, data_dir, "order_changes")
 
@@ -43,47 +44,53 @@ def order_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def acquisition_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose acquisition date or channel is rewritten by the feed of order changes."""
     inputs = Inputs(spark, data_dir)
-    job = StoredOrders(spark, scratch_folder(spark, "orders"))
+    job = StoredOrders(spark)
     job.initialise(inputs.current_orders())
     job.apply(1, *job.prepare(inputs.table("order_changes")))
     return job.acquisition_restatements(1)
 
 
-def ad_restatement_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_restatement_upsert(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """The stored campaign-days after upserting the newly pulled, possibly restated, records."""
-    job = StoredCampaignDays(spark, scratch_folder(spark, "campaign-days"))
+    job = StoredCampaignDays(spark, folder)
     job.initialise(Inputs(spark, data_dir).current_campaign_days())
     return _replay(job, data_dir, *_LANDED_ADS)
 
 
 def ad_window_backfill(
-    spark: SparkSession, data_dir: str, window: ReportingWindow = BACKFILL_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    window: ReportingWindow = BACKFILL_WINDOW,
+    folder: Folder = None,
 ) -> DataFrame:
     """The stored ad table after reloading one window of days from fresh pulls."""
     inputs = Inputs(spark, data_dir)
-    table = backfill.ad_table(spark, scratch_folder(spark, "ads"))
-    backfill.store_ads(table, inputs.ads())
+    table = backfill.ad_table(spark, folder or scratch_folder(spark, "ads"))
+    if not table.exists():
+        backfill.store_ads(table, inputs.ads())
     backfill.backfill_window(table, *map(inputs.table, _LANDED_ADS), window)
     return as_doubles(table.read())
 
 
-def incremental_channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_channel_daily(
+    spark: SparkSession, data_dir: str, folder: Folder = None
+) -> DataFrame:
     """The channel mart's dated rows, kept current under restated ads and changed orders."""
     inputs = Inputs(spark, data_dir)
-    job = IncrementalChannelMarts(spark, scratch_folder(spark, "channel-marts"))
+    job = IncrementalChannelMarts(spark, folder)
     job.initialise(inputs.current_campaign_days(), inputs.current_orders())
-    return _replay(job, data_dir, *_LANDED_ADS, "order_changes").where(F.isnotnull("date_day"))
+    return _replay(job, data_dir, *_LANDED_ADS, "order_changes").where("date_day IS NOT NULL")
 
 
-def incremental_cohort_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_cohort_ltv(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """The cohort mart's rows of known age, kept current under changed orders."""
-    job = IncrementalCohortMart(spark, scratch_folder(spark, "cohort-mart"))
+    job = IncrementalCohortMart(spark, folder)
     job.initialise(Inputs(spark, data_dir).current_orders())
-    return _replay(job, data_dir, "order_changes").where(F.isnotnull(AGE))
+    return _replay(job, data_dir, "order_changes").where(f"{AGE} IS NOT NULL")
 
 
 def scheduled_report_history(
-    spark: SparkSession, data_dir: str, run_day: date | None = None, folder: str | None = None
+    spark: SparkSession, data_dir: str, run_day: date | None = None, folder: Folder = None
 ) -> DataFrame:
     """What the monthly report showed after each daily load, up to a run day or to the last."""
     inputs = Inputs(spark, data_dir)
@@ -92,61 +99,54 @@ def scheduled_report_history(
     return as_doubles(history.read())
 
 
-def stream_ad_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ad_landing(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """The newest record of each campaign-day, kept as responses from both platforms land."""
-    job = landing.AdLanding(spark, scratch_folder(spark, "ad-landing"))
-    return _replay(job, data_dir, *_LANDED_ADS)
+    return _replay(landing.AdLanding(spark, folder), data_dir, *_LANDED_ADS)
 
 
-def stream_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_exports(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """A ledger of what each order export contributed, each taken in exactly once."""
-    job = landing.OrderExportLanding(spark, scratch_folder(spark, "export-landing"))
-    return _replay(job, data_dir, "order_export_files")
+    return _replay(landing.OrderExportLanding(spark, folder), data_dir, "order_export_files")
 
 
-def stream_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_changes(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Daily orders and revenue per channel, kept live as orders are added, edited and deleted."""
-    job = retracting.LiveOrderTotals(spark, scratch_folder(spark, "order-totals"))
+    job = retracting.LiveOrderTotals(spark, folder)
     job.initialise(Inputs(spark, data_dir).current_orders())
     return _replay(job, data_dir, "order_changes")
 
 
-def stream_channel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_channel_daily(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """The channel mart's dated rows, kept live as raw ad and order rows arrive."""
-    job = retracting.LiveChannelMarts(spark, scratch_folder(spark, "channel-marts"))
-    return _replay(job, data_dir, *_RAW_ADS, "shop_orders").where(F.isnotnull("date_day"))
+    job = retracting.LiveChannelMarts(spark, folder)
+    return _replay(job, data_dir, *_RAW_ADS, "shop_orders").where("date_day IS NOT NULL")
 
 
-def stream_order_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_quality(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Missing values, duplicates, unmapped sources and delays in arriving orders, per load day."""
-    job = retracting.OrderQualityMonitor(spark, scratch_folder(spark, "order-quality"))
-    return _replay(job, data_dir, "shop_orders")
+    return _replay(retracting.OrderQualityMonitor(spark, folder), data_dir, "shop_orders")
 
 
-def stream_checkout_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_checkout_match(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Whether each web checkout's order reached the warehouse within three days."""
-    job = retracting.CheckoutMatch(spark, scratch_folder(spark, "checkouts"))
-    return _replay(job, data_dir, "web_sessions", "shop_orders")
+    return _replay(retracting.CheckoutMatch(spark, folder), data_dir, "web_sessions", "shop_orders")
 
 
-def stream_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_touch(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Each customer's acquisition channel and lifetime revenue, kept live as orders arrive."""
-    job = aggregates.FirstTouch(spark, scratch_folder(spark, "first-touch"))
-    return _replay(job, data_dir, "shop_orders")
+    return _replay(aggregates.FirstTouch(spark, folder), data_dir, "shop_orders")
 
 
-def stream_campaign_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_campaign_pacing(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Each campaign's spend and claimed return over sliding seven-day windows."""
-    job = aggregates.CampaignPacing(spark, scratch_folder(spark, "pacing"))
-    return _replay(job, data_dir, *_RAW_ADS)
+    return _replay(aggregates.CampaignPacing(spark, folder), data_dir, *_RAW_ADS)
 
 
-def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_traffic(spark: SparkSession, data_dir: str, folder: Folder = None) -> DataFrame:
     """Visits and checkouts per hour and channel, from a feed that repeats and delays sessions."""
-    job = aggregates.HourlyTraffic(spark, scratch_folder(spark, "traffic"))
-    return _replay(job, data_dir, "web_sessions")
+    return _replay(aggregates.HourlyTraffic(spark, folder), data_dir, "web_sessions")
 
 
 def _replay(job: IncrementalJob, data_dir: str, *tables: str) -> DataFrame:
-    opening = {table: partial(replay_table, job.spark, data_dir, table) for table in tables}
+    opening = {t: partial(replay_table, job.spark, data_dir, t, job.folder) for t in tables}
     return as_doubles(run_to_end(job, *run_together(job.spark, opening).values()))

@@ -1,11 +1,15 @@
 """Landed result batches of the Google Ads API, as campaign-day records."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spendtrace.functions.amounts import parse_integer, parse_number
 from spendtrace.functions.frames import computed_once
-from spendtrace.sources.landed import ad_record_reason, zero_if_absent
+from spendtrace.sources.landed import (
+    LANDING_COLUMNS,
+    ad_record_reason,
+    numbered_records,
+    zero_if_absent,
+)
 
 _METRIC_PARSERS = {
     "cost_micros": parse_integer,
@@ -18,21 +22,16 @@ _METRIC_PARSERS = {
 
 def parse_google_batches(batches: DataFrame) -> DataFrame:
     """One parsed record per element of a batch's `results`; see `spendtrace.sources.landed`."""
-    records = batches.select(
-        "batch_id", "fetched_at", F.posexplode("results").alias("position", "record")
+    payloads = batches.selectExpr("*", "true AS readable", "results AS records")
+    texts = numbered_records(payloads, "google", "batch_id", "fetched_at").selectExpr(
+        *LANDING_COLUMNS,
+        "record.segments.date AS segments_date",
+        "record.campaign.id AS campaign_id",
+        "record.campaign.name AS campaign_name",
+        "record.metrics.*",
     )
-    typed = records.select(
-        F.lit("google").alias("source"),
-        F.col("batch_id").alias("landing_id"),
-        F.col("fetched_at").alias("landed_at"),
-        (F.col("position") + 1).alias("record_number"),
-        F.col("record.segments.date").alias("segments_date"),
-        F.col("record.campaign.id").alias("campaign_id"),
-        F.col("record.campaign.name").alias("campaign_name"),
-        *(
-            parse(zero_if_absent(F.col("record.metrics")[metric])).alias(metric)
-            for metric, parse in _METRIC_PARSERS.items()
-        ),
+    typed = texts.withColumns(
+        {metric: parse(zero_if_absent(metric)) for metric, parse in _METRIC_PARSERS.items()}
     )
     reason = ad_record_reason("segments_date", *_METRIC_PARSERS)
     return computed_once(typed.withColumn("reason", reason))

@@ -17,40 +17,46 @@ from spendtrace.functions.dates import parse_iso_day
 
 # Of two records for the same thing, the one that is greater in these columns is the newer.
 LANDING_ORDER = ("landed_at", "landing_id", "record_number")
+LANDING_COLUMNS = ("source", *LANDING_ORDER)
 RECORD_ID = ("source", "landing_id", "record_number")
 REJECTS_SCHEMA = "source string, landing_id bigint, record_number int, reason string"
 
 
 def accepted(records: DataFrame) -> DataFrame:
     """The parsed records that may be loaded."""
-    return records.where(F.isnull("reason")).drop("reason")
+    return records.where("reason IS NULL").drop("reason")
 
 
 def rejects(records: DataFrame) -> DataFrame:
     """Where each refused payload or record is, and why. None of its content is repeated."""
-    return records.where(F.isnotnull("reason")).select(*RECORD_ID, "reason")
+    return records.where("reason IS NOT NULL").selectExpr(*RECORD_ID, "reason")
 
 
-def numbered_records(readable: Column, records: Column) -> Column:
-    """Generator: a payload's records as (position, record); one null record if it is unreadable."""
-    listed = F.when(readable, records).otherwise(F.array(F.lit(None)))
-    return F.posexplode(listed).alias("position", "record")
-
-
-def record_number(readable: Column) -> Column:
-    """The `record_number` of a row that `numbered_records` made."""
-    return F.when(readable, F.col("position") + 1).otherwise(0).alias("record_number")
+def numbered_records(payloads: DataFrame, source: str, payload_id: str, time: str) -> DataFrame:
+    """One row per `record` in a payload's `records`, or a single one if it isn't `readable`."""
+    listed = payloads.selectExpr(
+        "*", "posexplode(if(readable, records, array(NULL))) AS (position, record)"
+    )
+    return listed.selectExpr(
+        "*",
+        f"'{source}' AS source",
+        f"{payload_id} AS landing_id",
+        f"{time} AS landed_at",
+        "if(readable, position + 1, 0) AS record_number",
+    )
 
 
-def zero_if_absent(metric: Column) -> Column:
-    """A metric's text. The platforms leave out metrics that are zero."""
-    return F.coalesce(metric, F.lit("0"))
+def zero_if_absent(metric: str) -> str:
+    """SQL for a metric's text. The platforms leave out metrics that are zero."""
+    return f"coalesce({metric}, '0')"
 
 
 def ad_record_reason(day: str, *measures: str) -> Column:
     """Why an ad record is refused, given its parsed measures; null if it isn't."""
+    unparsed = " OR ".join(f"{measure} IS NULL" for measure in measures)
     return (
-        F.when(F.isnull("campaign_id"), "missing_campaign")
+        F.when(F.expr("record_number = 0"), "bad_response")
+        .when(F.isnull("campaign_id"), "missing_campaign")
         .when(F.isnull(parse_iso_day(day)), "bad_date")
-        .when(F.greatest(*(F.isnull(measure) for measure in measures)), "bad_number")
+        .when(F.expr(unparsed), "bad_number")
     )

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from spendtrace.functions.actions import action_value
 from spendtrace.functions.amounts import parse_integer, parse_number
+from spendtrace.functions.columns import literals
 from spendtrace.functions.frames import computed_once
 from spendtrace.sources.landed import (
+    LANDING_COLUMNS,
     ad_record_reason,
     numbered_records,
-    record_number,
     zero_if_absent,
 )
 
@@ -22,6 +23,11 @@ _ENVELOPE = """
     complete boolean,
     malformed string
 """
+_IS_READABLE = """
+    http_status = 200
+    AND envelope.complete AND envelope.malformed IS NULL AND envelope.page IS NOT NULL
+    AND forall(envelope.page.data, record -> record IS NOT NULL) IS NOT FALSE
+"""
 _ACTION_LIST = "array<struct<action_type: string, value: string>>"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "malformed", "allowSingleQuotes": "false"}
 _ACTION_COLUMNS = ("actions", "action_values")
@@ -35,44 +41,27 @@ def parse_meta_pages(
     `purchase_action` is the action type that counts as a purchase. With `keep_actions`, the
     records also carry their whole `actions` and `action_values` lists.
     """
-    records = _page_records(pages).withColumns(
-        {name: F.from_json(F.col("record")[name], _ACTION_LIST) for name in _ACTION_COLUMNS}
-    )
-    typed = records.select(
-        F.lit("meta").alias("source"),
-        F.col("page_id").alias("landing_id"),
-        F.col("fetched_at").alias("landed_at"),
-        record_number(F.col("readable")),
-        "record.date_start",
-        "record.campaign_id",
-        "record.campaign_name",
-        parse_number(zero_if_absent(F.col("record.spend"))).alias("spend"),
-        parse_integer(zero_if_absent(F.col("record.impressions"))).alias("impressions"),
-        parse_integer(zero_if_absent(F.col("record.clicks"))).alias("clicks"),
-        parse_number(action_value("actions", purchase_action)).alias("purchases"),
-        parse_number(action_value("action_values", purchase_action)).alias("purchase_value"),
-        *(_ACTION_COLUMNS if keep_actions else ()),
+    purchase = literals([purchase_action])
+    measures = {
+        "spend": parse_number(zero_if_absent("spend")),
+        "impressions": parse_integer(zero_if_absent("impressions")),
+        "clicks": parse_integer(zero_if_absent("clicks")),
+        "purchases": action_value("actions", purchase),
+        "purchase_value": action_value("action_values", purchase),
+    }
+    records = (
+        numbered_records(_decoded(pages), "meta", "page_id", "fetched_at")
+        .selectExpr(*LANDING_COLUMNS, "record.*")
+        .withColumns({name: F.from_json(name, _ACTION_LIST) for name in _ACTION_COLUMNS})
+        .withColumns(measures)
+        .withColumn("reason", ad_record_reason("date_start", *measures))
     )
-    measures = ("spend", "impressions", "clicks", "purchases", "purchase_value")
-    reason = F.when(F.col("record_number") == 0, "bad_response").otherwise(
-        ad_record_reason("date_start", *measures)
-    )
-    return computed_once(typed.withColumn("reason", reason))
+    return computed_once(records if keep_actions else records.drop(*_ACTION_COLUMNS))
 
 
-def _page_records(pages: DataFrame) -> DataFrame:
+def _decoded(pages: DataFrame) -> DataFrame:
     # The JSON reader stops after the first value. Inside an envelope, trailing text is an error.
     wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"complete":true}'))
-    decoded = pages.withColumn("envelope", F.from_json(wrapped, _ENVELOPE, _JSON_OPTIONS))
-    data = F.col("envelope.page.data")
-    readable = (
-        (F.col("http_status") == 200)
-        & F.col("envelope.complete")
-        & F.isnull("envelope.malformed")
-        & F.isnotnull("envelope.page")
-        & (data.isNull() | F.forall(data, lambda record: record.isNotNull()))
-    )
-    judged = decoded.select("page_id", "fetched_at", data, readable.alias("readable"))
-    return judged.select(
-        "page_id", "fetched_at", "readable", numbered_records(F.col("readable"), F.col("data"))
+    return pages.withColumn("envelope", F.from_json(wrapped, _ENVELOPE, _JSON_OPTIONS)).selectExpr(
+        "page_id", "fetched_at", f"{_IS_READABLE} AS readable", "envelope.page.data AS records"
     )

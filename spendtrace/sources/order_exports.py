@@ -1,49 +1,75 @@
 """The shop's CSV exports, each with a layout of its own, as order records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrace.functions.amounts import parse_number
+from spendtrace.functions.columns import literals
 from spendtrace.functions.csv_text import csv_fields, csv_header, csv_records, unquote
 from spendtrace.functions.dates import parse_written_day
 from spendtrace.functions.frames import computed_once
-from spendtrace.sources.landed import numbered_records, record_number
+from spendtrace.sources.landed import LANDING_COLUMNS, numbered_records
 from spendtrace.storage.files import find
 
 REQUIRED_COLUMNS = ("order_id", "customer_id", "order_date", "revenue", "utm_source")
 
 # What spreadsheets and data tools write for "no value".
 NULL_MARKERS = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
 )
 
+_MISSING_COLUMNS = f"array_except(array({literals(REQUIRED_COLUMNS)}), header)"
+_EXTRA_COLUMNS = f"array_except(header, array({literals(REQUIRED_COLUMNS)}, ''))"
+_REASON = """
+    CASE WHEN record_number = 0 THEN 'missing_columns'
+         WHEN size(fields) > width THEN 'surplus_fields'
+         WHEN order_date IS NOT NULL AND parsed_date IS NULL THEN 'bad_date'
+         WHEN revenue IS NOT NULL AND parsed_revenue IS NULL THEN 'bad_number' END
+"""
+
 
 def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file, or the CSV files of a folder, in the shape of the landed exports table.
 
-    `exported_at` is the file's modification time and `file_id` a hash of its path.
+    `exported_at` is the file's modification time and `file_id` a hash of its path. Quoted line
+    breaks make a CSV file unsplittable, so each is read by one task and must fit in its memory.
     """
     if not find(spark, path):
         raise FileNotFoundError(f"No order exports at {path}")
     files = spark.read.text(path, wholetext=True, pathGlobFilter="*.{csv,CSV,csv.gz}")
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name"),
-        F.col("_metadata.file_modification_time").alias("exported_at"),
-        F.col("value").alias("content"),
+    return files.selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_name",
+        "_metadata.file_modification_time AS exported_at",
+        "value AS content",
     )
 
 
 def header_report(files: DataFrame) -> DataFrame:
     """Per file: the required columns its header lacks, its other columns, and the verdict."""
-    missing = _missing_columns(F.col("header"))
-    extra = F.array_except("header", F.lit([*REQUIRED_COLUMNS, ""]))
-    return files.withColumn("header", csv_header(F.col("content"))).select(
+    return files.withColumn("header", csv_header("content")).selectExpr(
         "file_id",
-        F.array_join(F.sort_array(missing), ",").alias("missing_columns"),
-        F.array_join(F.sort_array(extra), ",").alias("extra_columns"),
-        (F.size(missing) == 0).alias("accepted"),
+        f"array_join(sort_array({_MISSING_COLUMNS}), ',') AS missing_columns",
+        f"array_join(sort_array({_EXTRA_COLUMNS}), ',') AS extra_columns",
+        f"size({_MISSING_COLUMNS}) = 0 AS accepted",
     )
 
 
@@ -52,49 +78,42 @@ def parse_order_exports(files: DataFrame) -> DataFrame:
 
     Ids and the traffic source keep their exact text, so leading zeros survive.
     """
-    texts = _split_records(files).select(
-        F.lit("orders").alias("source"),
-        F.col("file_id").alias("landing_id"),
-        F.col("exported_at").alias("landed_at"),
-        record_number(F.col("readable")),
-        *(
-            unquote(F.get("fields", F.col("places")[name])).alias(name)
-            for name in REQUIRED_COLUMNS
-        ),
-        (F.size("fields") > F.col("width")).alias("surplus"),
-    )
-    values = texts.withColumns(
-        {name: F.when(~F.col(name).isin(*NULL_MARKERS), F.col(name)) for name in REQUIRED_COLUMNS}
-    ).withColumns({"day": parse_written_day("order_date"), "amount": parse_number("revenue")})
-    reason = (
-        F.when(F.col("record_number") == 0, "missing_columns")
-        .when(F.col("surplus"), "surplus_fields")
-        .when(F.isnotnull("order_date") & F.isnull("day"), "bad_date")
-        .when(F.isnotnull("revenue") & F.isnull("amount"), "bad_number")
-    )
-    typed = values.withColumns(
-        {"reason": reason, "order_date": F.col("day").cast("string"), "revenue": F.col("amount")}
+    texts = {name: unquote(f"get(fields, {name}_place)") for name in REQUIRED_COLUMNS}
+    values = {
+        name: F.expr(f"if({name} IN ({literals(NULL_MARKERS)}), NULL, {name})")
+        for name in REQUIRED_COLUMNS
+    }
+    parsed = {
+        "parsed_date": parse_written_day("order_date"),
+        "parsed_revenue": parse_number("revenue"),
+    }
+    records = (
+        numbered_records(_layouts(files), "orders", "file_id", "exported_at")
+        .withColumn("fields", csv_fields("record"))
+        .withColumns(texts)
+        .withColumns(values)
+        .withColumns(parsed)
+        .selectExpr(
+            *LANDING_COLUMNS,
+            "order_id",
+            "customer_id",
+            "string(parsed_date) AS order_date",
+            "parsed_revenue AS revenue",
+            "utm_source",
+            f"{_REASON} AS reason",
+        )
     )
-    return computed_once(typed.drop("surplus", "day", "amount"))
-
-
-def _missing_columns(header: Column) -> Column:
-    return F.array_except(F.lit(list(REQUIRED_COLUMNS)), header)
+    return computed_once(records)
 
 
-def _split_records(files: DataFrame) -> DataFrame:
-    """Each record's `fields`, with its file's `width` and the `places` of the required columns."""
-    places = [
-        (F.array_position("header", name).cast("int") - 1).alias(name) for name in REQUIRED_COLUMNS
-    ]
-    layouts = files.withColumn("header", csv_header(F.col("content"))).select(
+def _layouts(files: DataFrame) -> DataFrame:
+    """Each file's `records`, with the `width` of its header and each required column's place."""
+    split = files.withColumns({"header": csv_header("content"), "lines": csv_records("content")})
+    return split.selectExpr(
         "file_id",
         "exported_at",
-        (F.size(_missing_columns(F.col("header"))) == 0).alias("readable"),
-        F.size("header").alias("width"),
-        F.struct(*places).alias("places"),
-        csv_records(F.col("content")).alias("lines"),
+        f"size({_MISSING_COLUMNS}) = 0 AS readable",
+        "size(header) AS width",
+        *(f"int(array_position(header, '{c}')) - 1 AS {c}_place" for c in REQUIRED_COLUMNS),
+        "slice(lines, 2, array_size(lines)) AS records",
     )
-    body = F.slice("lines", 2, F.size("lines"))
-    records = layouts.select("*", numbered_records(F.col("readable"), body))
-    return records.withColumn("fields", csv_fields(F.col("record"))).drop("lines", "record")

@@ -78,4 +78,4 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     missing = [name for name in fields.names if name not in rows.columns]
     if missing:
         raise MissingColumnsError(missing)
-    return rows.select([F.col(field.name).cast(field.dataType) for field in fields])
+    return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in fields))

@@ -4,8 +4,7 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
-
-from spendtrace.functions.columns import ColumnLike, as_column
+from pyspark.sql import functions as F
 
 DEFAULT_DAYS = 365
 
@@ -30,6 +29,6 @@ class ReportingWindow:
         last_day = end or datetime.now(UTC).date() - timedelta(days=1)
         return cls(start or last_day - timedelta(days=DEFAULT_DAYS - 1), last_day)
 
-    def covers(self, day: ColumnLike) -> Column:
+    def covers(self, day: str) -> Column:
         """Whether a date, or a yyyy-MM-dd text, lies in the window."""
-        return as_column(day).try_cast("date").between(self.start, self.end)
+        return F.expr(f"try_cast({day} AS date) BETWEEN DATE '{self.start}' AND DATE '{self.end}'")

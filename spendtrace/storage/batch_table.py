@@ -1,11 +1,8 @@
-"""A keyed Parquet table that takes numbered batches, each exactly once.
+"""Parquet tables that take numbered batches, each exactly once.
 
-Every batch is one folder, which counts only once its commit marker is there. A *snapshot* folder
-holds the whole table. A *changes* folder holds just the rows that the batch added (sign 1) and
-withdrew (sign -1), so a batch writes in proportion to its own size, not the table's.
-
-Writing a batch that is already committed does nothing, and a batch reads only the state before
-it. A job that stopped between two of its tables therefore simply applies the batch again.
+Every batch is one folder, which counts only once its commit marker is there. Writing a batch that
+is already committed does nothing, and a batch reads only the state before it. A job that stopped
+between two of its tables therefore simply applies the batch again.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendtrace.functions.frames import rows_matching, rows_not_matching, union_all
+from spendtrace.functions.frames import rows_matching, rows_not_matching
 from spendtrace.session import small_frame
 from spendtrace.storage.files import committed_folders, replacing_writer
 
@@ -34,7 +31,11 @@ class _Commit(NamedTuple):
 
 
 class BatchTable:
-    """One row per key, as of any batch. A null is a key value like any other."""
+    """One row per key, as of any batch. A null is a key value like any other.
+
+    A *snapshot* folder holds the whole table. A *changes* folder holds just the rows that a batch
+    added (sign 1) and withdrew (sign -1), so a batch writes in proportion to its own size.
+    """
 
     def __init__(
         self,
@@ -46,62 +47,62 @@ class BatchTable:
     ):
         self.spark = spark
         self.folder = folder
-        self.schema = schema
         self.key = list(key)
         self.compact_every = compact_every
         self._fields = StructType.fromDDL(schema)
+        self._stored_schema = f"{schema}, {SIGN} int, {_BATCH} int"
         self.columns = self._fields.names
 
     def has(self, batch: int) -> bool:
-        """Whether the batch is committed."""
-        return any(commit.batch == batch for commit in self._commits())
+        """Whether the batch is committed, or has since been followed by others."""
+        return batch < self.next_batch()
 
     def next_batch(self) -> int:
         """The number that follows the last committed batch."""
         return max((commit.batch + 1 for commit in self._commits()), default=STARTING_BATCH)
 
-    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows after batch `as_of`, by default the last one.
-
-        `matching` keeps the rows that equal one of its rows in all its columns. It is applied
-        straight to the scan of the snapshot, which is then not shuffled unless Spark finds
-        `matching` too large to broadcast.
-        """
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The rows after batch `as_of`, by default the last one."""
         commits = self._live_commits(as_of)
-        if not commits:
-            return small_frame(self.spark, [], self.schema)
-        if matching is not None and set(matching.columns) <= set(self.key):
-            return self._surviving(rows_matching(self._log(commits), matching))
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows_matching(rows, matching)
-
-        parts = [wanted(self._scan(commit)) for commit in commits if commit.kind == _SNAPSHOT]
-        if changes := commits[len(parts) :]:
-            log = self._log(changes)
-            parts = [rows_not_matching(part, log.select(self.key)) for part in parts]
-            parts.append(wanted(self._surviving(log)))
-        return union_all(parts)
+        snapshot = [commit for commit in commits if commit.kind == _SNAPSHOT]
+        if snapshot == commits:
+            return self._scan(snapshot).drop(SIGN, _BATCH)
+        changes = self._scan(commits[len(snapshot) :])
+        if not snapshot:
+            return self._surviving(changes)
+        untouched = rows_not_matching(self._scan(snapshot), changes.select(self.key))
+        return untouched.drop(SIGN, _BATCH).unionByName(self._surviving(changes))
+
+    def lookup(self, wanted: DataFrame, as_of: int) -> DataFrame:
+        """The rows after batch `as_of` that equal a row of `wanted` in all its columns.
+
+        The filter goes straight onto the scan, so the table isn't shuffled unless Spark finds
+        `wanted` too large to broadcast. For columns whose value can change under a key, every
+        `upsert` must have named the rows that it withdrew.
+        """
+        stored = self._scan(self._live_commits(as_of))
+        return self._surviving(rows_matching(stored, wanted.distinct()))
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that the batch added and withdrew, told apart by the `SIGN` column."""
-        return self._scan(self._commit(batch, _CHANGES))
+        return self._scan([self._commit(batch, _CHANGES)]).drop(_BATCH)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make the rows the whole table."""
         if not self.has(batch):
-            replacing_writer(self._typed(rows)).save(self._commit(batch, _SNAPSHOT).folder)
+            self._write(batch, _SNAPSHOT, self._marked(rows, batch, 1))
 
     def upsert(self, batch: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Make the rows the current ones of their keys. A key that is only withdrawn is deleted."""
-        if self.has(batch):
+        earlier = self._live_commits()
+        if earlier and earlier[-1].batch >= batch:
             return
-        log = self._typed(rows).withColumn(SIGN, F.lit(1))
+        changes = self._marked(rows, batch, 1)
         if withdrawn is not None:
-            log = log.unionByName(self._typed(withdrawn).withColumn(SIGN, F.lit(-1)))
-        replacing_writer(log).save(self._commit(batch, _CHANGES).folder)
-        if len(self._live_commits(batch)) > self.compact_every:
-            replacing_writer(self.read(batch)).save(self._commit(batch, _SNAPSHOT).folder)
+            changes = changes.unionByName(self._marked(withdrawn, batch, -1))
+        self._write(batch, _CHANGES, changes)
+        if len(earlier) >= self.compact_every:
+            self._write(batch, _SNAPSHOT, self._marked(self.read(), batch, 1))
 
     def merge(
         self, batch: int, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -111,8 +112,8 @@ class BatchTable:
         `combine` reduces any rows of the table's shape to at most one per key. It is given the
         incoming rows together with the stored rows of the same keys. `incoming` is read twice.
         """
-        stored = self.read(batch - 1, matching=incoming.select(self.key).distinct())
-        self.upsert(batch, combine(stored.unionByName(self._typed(incoming))), withdrawn=stored)
+        stored = self.lookup(incoming.select(self.key), batch - 1)
+        self.upsert(batch, combine(stored.unionByName(incoming.to(self._fields))), withdrawn=stored)
 
     def expired_folders(self) -> list[str]:
         """Folders that neither a reader nor a restart of the last batch needs any more."""
@@ -128,38 +129,30 @@ class BatchTable:
         names = (folder.rpartition("/")[2].split(".") for folder in folders)
         return sorted(self._commit(int(batch), kind) for batch, kind in names)
 
-    def _live_commits(self, as_of: int | None) -> list[_Commit]:
+    def _live_commits(self, as_of: int | None = None) -> list[_Commit]:
         """The last snapshot up to a batch, if there is one, and the changes after it."""
         commits = [commit for commit in self._commits() if as_of is None or commit.batch <= as_of]
         snapshots = [at for at, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
         return commits[max(snapshots, default=0) :]
 
-    def _scan(self, commit: _Commit) -> DataFrame:
-        schema = f"{self.schema}, {SIGN} int" if commit.kind == _CHANGES else self.schema
-        return self.spark.read.schema(schema).parquet(commit.folder)
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        return _read_folders(self.spark, self._stored_schema, [commit.folder for commit in commits])
 
-    def _log(self, commits: Sequence[_Commit]) -> DataFrame:
-        """The rows of the commits with their batch and sign; a snapshot's count as added."""
-        return union_all(
-            self._scan(commit).selectExpr(
-                *self.columns,
-                f"{SIGN if commit.kind == _CHANGES else 1} AS {SIGN}",
-                f"{commit.batch} AS {_BATCH}",
-            )
-            for commit in commits
-        )
+    def _surviving(self, stored: DataFrame) -> DataFrame:
+        fields = [_BATCH, SIGN, *(name for name in self.columns if name not in self.key)]
+        last = stored.groupBy(self.key).agg(F.expr(f"max(struct({', '.join(fields)})) AS _last"))
+        columns = [name if name in self.key else f"_last.{name}" for name in self.columns]
+        return last.where(f"_last.{SIGN} > 0").selectExpr(*columns)
 
-    def _surviving(self, log: DataFrame) -> DataFrame:
-        values = [name for name in self.columns if name not in self.key]
-        last = log.groupBy(self.key).agg(F.max(F.struct(_BATCH, SIGN, *values)).alias("_last"))
-        return last.select(*self.key, "_last.*").where(F.col(SIGN) > 0).select(self.columns)
+    def _marked(self, rows: DataFrame, batch: int, sign: int) -> DataFrame:
+        return rows.to(self._fields).selectExpr("*", f"{sign} AS {SIGN}", f"{batch} AS {_BATCH}")
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self._fields)
+    def _write(self, batch: int, kind: str, rows: DataFrame) -> None:
+        replacing_writer(rows).save(self._commit(batch, kind).folder)
 
 
 class AppendTable:
-    """A Parquet table that only grows, by one folder per numbered batch, each exactly once."""
+    """A table that only grows, by one folder per batch."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
@@ -175,6 +168,10 @@ class AppendTable:
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
         folders = committed_folders(self.spark, f"{self.folder}/*")
-        if not folders:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return _read_folders(self.spark, self.schema, folders)
+
+
+def _read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        return small_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(*folders)

@@ -37,6 +37,10 @@ class DatedTable:
         self.schema = schema
         self.day = day
 
+    def exists(self) -> bool:
+        """Whether anything has been stored."""
+        return bool(self._writes())
+
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table. `replace(read())` folds all earlier writes into one."""
         self._write(_EVERYTHING, rows)

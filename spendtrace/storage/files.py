@@ -1,5 +1,6 @@
-"""Read-only lookups in whatever file system Spark is configured for."""
+"""Finding and writing Parquet folders in whatever file system Spark is configured for."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
@@ -7,11 +8,17 @@ COMMIT_MARKER = "_SUCCESS"
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    file_system, path = _locate(spark, pattern)
+    matches = file_system.globStatus(path)
     return sorted(match.getPath().toString() for match in matches or [])
 
 
+def is_file(spark: SparkSession, name: str) -> bool:
+    """Whether the path exists and is not a folder."""
+    file_system, path = _locate(spark, name)
+    return file_system.isFile(path)
+
+
 def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching the pattern whose write ran to its end."""
     markers = find(spark, f"{pattern}/{COMMIT_MARKER}")
@@ -26,3 +33,8 @@ def replacing_writer(rows: DataFrame) -> DataFrameWriter:
         .option("partitionOverwriteMode", "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     )
+
+
+def _locate(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

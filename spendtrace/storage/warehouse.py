@@ -2,9 +2,12 @@
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendtrace.session import run_together
 from spendtrace.storage.files import committed_folders, replacing_writer
 from spendtrace.storage.scratch import scratch_folder
 
@@ -39,6 +42,11 @@ class Warehouse(ABC):
     def exists(self, namespace: str, table: str) -> bool:
         """Whether the table has been stored."""
 
+    def replace_all(self, namespace: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """`replace` several tables at the same time."""
+        writes = {name: partial(self.replace, namespace, name, tables[name]) for name in tables}
+        return run_together(self.spark, writes)
+
     def publish_view(self, namespace: str, view: str, rows: DataFrame) -> DataFrame:
         """Offer the rows, unstored, to this session's SQL as `<namespace>_<view>`."""
         rows.createOrReplaceTempView(f"{_identifier(namespace)}_{_identifier(view)}")

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from spendtrace.functions import metrics
 from spendtrace.functions.amounts import AMOUNT_TOTAL, safe_divide, totals
+from spendtrace.functions.columns import exprs
 from spendtrace.functions.dates import utc_hour
 from spendtrace.incremental.job import IncrementalJob
-from spendtrace.operators.customers import first_order
-from spendtrace.operators.staging import CAMPAIGN, stage_ads, stage_orders, stage_sessions
+from spendtrace.operators.customers import first_orders
+from spendtrace.operators.staging import CAMPAIGN, stage_ads, stage_orders, with_channel
 
 
 class LiveAggregate(IncrementalJob):
@@ -23,8 +24,9 @@ class LiveAggregate(IncrementalJob):
 
     schema: str
     key: Sequence[str]
+    reads_input_once = True
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self._table = self.keyed_table("result", self.schema, self.key)
 
@@ -38,7 +40,11 @@ class LiveAggregate(IncrementalJob):
         return [self.aggregate(*streams)]
 
     def apply(self, batch: int, updated: DataFrame) -> None:
-        self._table.upsert(batch, updated)
+        if self._table.has(batch):
+            # Only running a batch advances the state store, so a replayed one can't be skipped.
+            updated.write.format("noop").mode("append").save()
+        else:
+            self._table.upsert(batch, updated)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -54,20 +60,21 @@ class FirstTouch(LiveAggregate):
     """
 
     def aggregate(self, raw_orders: DataFrame) -> DataFrame:
-        known = stage_orders(raw_orders).where(F.isnotnull("customer_id"))
-        customers = known.groupBy("customer_id").agg(
-            first_order().alias("first"),
-            F.max("order_date").alias("last_order_date"),
-            F.count("*").alias("orders"),
-            *totals("revenue"),
+        customers = first_orders(
+            stage_orders(raw_orders).where("customer_id IS NOT NULL"),
+            last_order_date="max(order_date)",
+            orders="count(*)",
+            lifetime_revenue="coalesce(sum(revenue), 0)",
+        )
+        return customers.selectExpr(
+            "customer_id",
+            "order_id AS first_order_id",
+            "order_date AS first_order_date",
+            "channel AS acquisition_channel",
+            "last_order_date",
+            "orders",
+            "lifetime_revenue AS revenue",
         )
-        return customers.withColumns(
-            {
-                "first_order_id": F.col("first.order_id"),
-                "first_order_date": F.col("first.order_date"),
-                "acquisition_channel": F.col("first.channel"),
-            }
-        ).drop("first")
 
 
 class CampaignPacing(LiveAggregate):
@@ -81,11 +88,11 @@ class CampaignPacing(LiveAggregate):
     """
 
     def aggregate(self, raw_meta: DataFrame, raw_google: DataFrame) -> DataFrame:
-        window_ends = F.array(*(F.date_add("date_day", offset) for offset in range(self.days)))
         return (
             stage_ads(raw_meta, raw_google)
-            .where(F.isnotnull("date_day") & F.isnotnull("campaign_id"))
-            .withColumn("window_end", F.explode(window_ends))
+            .where("date_day IS NOT NULL AND campaign_id IS NOT NULL")
+            .selectExpr("*", f"explode(sequence(0, {self.days - 1})) AS days_to_end")
+            .withColumn("window_end", F.date_add("date_day", "days_to_end"))
             .groupBy(*self.key)
             .agg(F.count("*").alias("ad_rows"), *totals("spend", "platform_conversion_value"))
             .select("*", metrics.platform_roas())
@@ -102,20 +109,15 @@ class HourlyTraffic(LiveAggregate):
     """
 
     def aggregate(self, raw_sessions: DataFrame) -> DataFrame:
-        visits = stage_sessions(raw_sessions).select(
+        visits = with_channel(raw_sessions).select(
             "session_id",
             utc_hour("started_at").alias("hour_start"),
             "channel",
-            F.isnotnull("customer_id").alias("is_signed_in"),
-            F.isnotnull("order_id").alias("is_checkout"),
+            *exprs(signed_in="int(customer_id IS NOT NULL)", checkouts="int(order_id IS NOT NULL)"),
         )
         return (
             visits.dropDuplicates(["session_id"])
             .groupBy(*self.key)
-            .agg(
-                F.count("*").alias("sessions"),
-                F.count_if("is_signed_in").alias("signed_in"),
-                F.count_if("is_checkout").alias("checkouts"),
-            )
+            .agg(*totals("signed_in", "checkouts", sessions="1"))
             .withColumn("conversion_rate", safe_divide("checkouts", "sessions"))
         )

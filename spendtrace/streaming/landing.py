@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrace.functions.amounts import WIDE_AMOUNT, to_wide_amount, total
+from spendtrace.functions.amounts import WIDE_AMOUNT, raw_totals
+from spendtrace.functions.columns import exprs
 from spendtrace.functions.frames import union_all
 from spendtrace.incremental.job import IncrementalJob
 from spendtrace.incremental.versioned import LANDED_AD_SCHEMA, stage_landed_ads
@@ -23,7 +24,7 @@ from spendtrace.storage.scratch import cached
 class AdLanding(IncrementalJob):
     """The newest record of each campaign-day among landed Meta pages and Google batches."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         schema = f"{LANDED_AD_SCHEMA}, pulls bigint"
         self._current = self.keyed_table("campaign_days", schema, CAMPAIGN_DAY)
@@ -34,15 +35,14 @@ class AdLanding(IncrementalJob):
 
     def apply(self, batch: int, records: DataFrame) -> None:
         def newest(versions: DataFrame) -> DataFrame:
-            return latest(versions, CAMPAIGN_DAY, LANDING_ORDER, pulls=F.sum("pulls"))
+            return latest(versions, CAMPAIGN_DAY, LANDING_ORDER, pulls="sum(pulls)")
 
         self.quarantine.append(batch, rejects(records))
         self._current.merge(batch, accepted(records).withColumn("pulls", F.lit(1)), newest)
 
     def read(self) -> DataFrame:
-        fetched_at = F.col("landed_at").alias("fetched_at")
-        current = self._current.read()
-        return current.select(*CAMPAIGN_DAY, "campaign_name", *AD_MEASURES, fetched_at, "pulls")
+        shown = (*CAMPAIGN_DAY, "campaign_name", *AD_MEASURES, "landed_at AS fetched_at", "pulls")
+        return self._current.read().selectExpr(*shown)
 
 
 class OrderExportLanding(IncrementalJob):
@@ -53,7 +53,7 @@ class OrderExportLanding(IncrementalJob):
         revenue {WIDE_AMOUNT}, first_day date, last_day date
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.orders = self.append_table("orders", f"file_id bigint, {SCHEMAS['shop_orders']}")
         self.quarantine = self.append_table("quarantine", REJECTS_SCHEMA)
@@ -76,19 +76,12 @@ class OrderExportLanding(IncrementalJob):
 
 def _ledger_entries(files: DataFrame, records: DataFrame) -> DataFrame:
     """One row per file, also for a file that has a header and no records."""
-    is_record = F.col("record_number") > 0
-    loaded = is_record & F.isnull("reason")
-    day = F.when(loaded, F.col("order_date").cast("date"))
-    status = F.when(F.min("record_number") == 0, "rejected").otherwise("loaded")
-    return (
-        union_all([files.select("file_id"), records])
-        .groupBy("file_id")
-        .agg(
-            status.alias("status"),
-            F.count_if(loaded).alias("loaded_records"),
-            F.count_if(is_record & ~loaded).alias("rejected_records"),
-            total(F.when(loaded, to_wide_amount("revenue"))).alias("revenue"),
-            F.min(day).alias("first_day"),
-            F.max(day).alias("last_day"),
-        )
+    entry = exprs(
+        status="if(min(record_number) = 0, 'rejected', 'loaded')",
+        loaded_records="count_if(record_number > 0 AND reason IS NULL)",
+        rejected_records="count_if(record_number > 0 AND reason IS NOT NULL)",
+        first_day="min(date(order_date)) FILTER (WHERE reason IS NULL)",
+        last_day="max(date(order_date)) FILTER (WHERE reason IS NULL)",
     )
+    revenue = raw_totals(revenue="if(reason IS NULL, revenue, 0)")
+    return union_all([files.select("file_id"), records]).groupBy("file_id").agg(*entry, *revenue)

@@ -8,16 +8,16 @@ it and adds to it.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendtrace.functions.amounts import AMOUNT_TOTAL
 from spendtrace.functions.channels import UNMAPPED_CHANNEL
-from spendtrace.functions.dates import is_late, utc_day
+from spendtrace.functions.columns import exprs
+from spendtrace.functions.dates import count_late, utc_day
 from spendtrace.functions.frames import rows_matching
 from spendtrace.incremental.job import IncrementalJob, incremented, signed
 from spendtrace.incremental.marts import FIRST_ORDER_SCHEMA, ChannelTables
 from spendtrace.incremental.versioned import StoredOrders
-from spendtrace.operators.channel_marts import CHANNEL_DAY, order_totals
+from spendtrace.operators.channel_marts import CHANNEL_DAY, order_contributions, order_totals
 from spendtrace.operators.checkouts import CHECKOUT, match_checkouts, order_loads
 from spendtrace.operators.customers import first_orders
 from spendtrace.operators.staging import AD_MEASURES, stage_ads, stage_orders
@@ -32,7 +32,7 @@ class LiveChannelMarts(IncrementalJob):
     An order that precedes its customer's first so far moves the acquisition to its own day.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self._firsts = self.keyed_table("first_orders", FIRST_ORDER_SCHEMA, ["customer_id"])
         self.marts = ChannelTables(self)
@@ -56,9 +56,9 @@ class LiveOrderTotals(IncrementalJob):
 
     _SCHEMA = f"date_day date, channel string, orders bigint, revenue {AMOUNT_TOTAL}"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._orders = StoredOrders(spark, folder)
+        self._orders = StoredOrders(spark, self.folder)
         self._totals = self.keyed_table("totals", self._SCHEMA, CHANNEL_DAY)
 
     def initialise(self, current_orders: DataFrame) -> None:
@@ -71,12 +71,12 @@ class LiveOrderTotals(IncrementalJob):
 
     def apply(self, batch: int, changes: DataFrame) -> None:
         self._orders.apply(batch, changes)
-        moved = signed(order_totals(self._orders.changes(batch), SIGN), ["orders", "revenue"])
-        summed = incremented(self._totals, batch, moved)
-        self._totals.replace(batch, summed.where(F.col("orders") > 0))
+        contributions = order_contributions(self._orders.changes(batch), SIGN)
+        summed = incremented(self._totals, batch, signed(contributions, ["orders", "revenue"]))
+        self._totals.replace(batch, summed.where("orders > 0"))
 
     def read(self) -> DataFrame:
-        dated = self._totals.read().where(F.isnotnull("date_day"))
+        dated = self._totals.read().where("date_day IS NOT NULL")
         return dated.withColumnRenamed("date_day", "order_date")
 
 
@@ -92,7 +92,7 @@ class OrderQualityMonitor(IncrementalJob):
         duplicate_rows bigint
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self._first_loads = self.keyed_table(
             "first_loads", "order_id string, load_day date", ["order_id"]
@@ -105,22 +105,21 @@ class OrderQualityMonitor(IncrementalJob):
     def apply(self, batch: int, orders: DataFrame) -> None:
         self._first_loads.merge(
             batch,
-            orders.where(F.isnotnull("order_id")),
-            lambda loads: loads.groupBy("order_id").agg(F.min("load_day").alias("load_day")),
+            orders.where("order_id IS NOT NULL"),
+            lambda loads: loads.groupBy("order_id").agg(*exprs(load_day="min(load_day)")),
         )
-        counts = orders.groupBy("load_day").agg(
-            F.count("*").alias("loaded_rows"),
-            F.count_if(F.isnull("order_id")).alias("missing_order_id"),
-            F.count_if(F.isnull("customer_id")).alias("missing_customer_id"),
-            F.count_if(F.isnull("order_date")).alias("missing_date"),
-            F.count_if(F.isnull("revenue")).alias("missing_revenue"),
-            F.count_if(F.col("channel") == UNMAPPED_CHANNEL).alias("unmapped_source"),
-            F.count_if(is_late("order_date", "load_day")).alias("late_rows"),
-            F.count("order_id").alias("duplicate_rows"),
-        )
-        originals = self._first_loads.changes(batch).select(
-            "load_day", (-F.col(SIGN)).alias("duplicate_rows")
+        findings = exprs(
+            loaded_rows="count(*)",
+            missing_order_id="count_if(order_id IS NULL)",
+            missing_customer_id="count_if(customer_id IS NULL)",
+            missing_date="count_if(order_date IS NULL)",
+            missing_revenue="count_if(revenue IS NULL)",
+            unmapped_source=f"count_if(channel = '{UNMAPPED_CHANNEL}')",
+            duplicate_rows="count(order_id)",
         )
+        counts = orders.groupBy("load_day").agg(*findings, count_late("order_date", "load_day"))
+        first_loads = self._first_loads.changes(batch)
+        originals = first_loads.selectExpr("load_day", f"-{SIGN} AS duplicate_rows")
         self._monitor.replace(batch, incremented(self._monitor, batch, counts, originals))
 
     def read(self) -> DataFrame:
@@ -133,24 +132,24 @@ class CheckoutMatch(IncrementalJob):
     A checkout is stored as missing until a matching load arrives, however late that is delivered.
     """
 
-    _LOADS = f"order_id string, {LOADED_AT} timestamp, rows bigint"
+    _LOADS = f"order_id string, {LOADED_AT} timestamp, loaded_rows bigint"
     _OUTCOMES = """
         session_id bigint, order_id string, started_at timestamp, matched_rows bigint,
         first_loaded_at timestamp, status string
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self._loads = self.append_table("loads", self._LOADS)
         self._outcomes = self.keyed_table("outcomes", self._OUTCOMES, ["session_id"])
 
     def prepare(self, raw_sessions: DataFrame, raw_orders: DataFrame) -> Sequence[DataFrame]:
-        checkouts = raw_sessions.where(F.isnotnull("order_id")).select(*CHECKOUT)
+        checkouts = raw_sessions.where("order_id IS NOT NULL").select(*CHECKOUT)
         return [checkouts, raw_orders.select("order_id", LOADED_AT)]
 
     def apply(self, batch: int, checkouts: DataFrame, orders: DataFrame) -> None:
         self._loads.append(batch, order_loads(orders))
-        reopened = self._outcomes.read(batch - 1, matching=orders.select("order_id"))
+        reopened = self._outcomes.lookup(orders.select("order_id"), batch - 1)
         with (
             cached(reopened.select(*CHECKOUT).unionByName(checkouts).distinct()) as due,
             cached(rows_matching(self._loads.read(), due.select("order_id"))) as loads,

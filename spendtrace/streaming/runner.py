@@ -1,7 +1,7 @@
 """Feeding an incremental job from streams."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,7 @@ def start(
     names = [f"input_{place}" for place in range(len(prepared))]
 
     def apply(rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
+        with nullcontext() if job.reads_input_once else cached(rows):
             inputs = [rows.where(F.isnotnull(name)).select(f"{name}.*") for name in names]
             job.apply(STARTING_BATCH + 1 + batch_id, *inputs)
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from spendtrace.sources.tables import SCHEMAS, read_table, table_path
-from spendtrace.storage.scratch import scratch_folder
+from spendtrace.storage.files import committed_folders, is_file, replacing_writer
 
 REPLAY_BATCHES = 3
 
@@ -19,17 +19,20 @@ def follow_folder(
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, table: str, work_folder: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """All rows of a stored table as a stream that delivers them in several batches.
 
-    A batch is a set of whole files. A table with enough of them is streamed from where it lies;
-    one with fewer files than batches is first copied to scratch space in smaller files.
+    A batch is a set of whole files. A table that is a folder of files is streamed from where it
+    lies, so a later run takes up the files that were added since. A table that is a single file is
+    first cut into smaller ones under `work_folder`, once.
     """
-    rows = read_table(spark, data_dir, table)
     folder = table_path(data_dir, table)
-    if len(rows.inputFiles()) < max(batches, 2):
-        folder = scratch_folder(spark, table)
-        rows.write.option("maxRecordsPerFile", rows.count() // batches + 1).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return follow_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    if is_file(spark, folder):
+        folder = f"{work_folder}/replay/{table}"
+        if not committed_folders(spark, folder):
+            rows = read_table(spark, data_dir, table)
+            file_rows = math.ceil(rows.count() / batches)
+            replacing_writer(rows).option("maxRecordsPerFile", file_rows).save(folder)
+    files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
+    return follow_folder(spark, folder, table, max(math.ceil(files / batches), 1))
