@@ -83,6 +83,7 @@ def _best_spend(campaigns: DataFrame, max_change: float) -> Column:
         trials = [over, under, *map(_Trial._make, spends)]
         over = max(trial for trial in trials if trial.spend >= budget)
         under = min(trial for trial in trials if trial.log_return > over.log_return)
-    # A blend of the two allocations spends the budget exactly.
+    # A blend of the two allocations spends the budget exactly. Rounding must not overstep a limit.
     blend = (budget - under.spend) / (over.spend - under.spend)
-    return blend * spend_at(over.log_return) + (1 - blend) * spend_at(under.log_return)
+    blended = blend * spend_at(over.log_return) + (1 - blend) * spend_at(under.log_return)
+    return clip(blended, F.col("mean_spend") / max_change, F.col("mean_spend") * max_change)

@@ -1,5 +1,6 @@
 """Grain keys, sort keys, and the passage between SQL text and columns."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -14,7 +15,8 @@ def exprs(*unnamed: str, **named: str) -> list[Column]:
 
 def literals(values: Iterable[str]) -> str:
     """The texts as a comma-separated list of SQL string literals."""
-    escaped = (value.replace("\\", r"\\").replace("'", r"\'") for value in values)
+    # The brace is escaped because Spark would take '${name}' for a variable.
+    escaped = (re.sub(r"[\\'{]", r"\\\g<0>", value) for value in values)
     return ", ".join(f"'{value}'" for value in escaped)
 
 
@@ -32,6 +34,6 @@ def nulls_last_key(*names: str) -> Column:
     return F.expr(f"struct({fields})")
 
 
-def clip(value: Column | str, low: float, high: float) -> Column:
+def clip(value: Column | str, low: Column | float, high: Column | float) -> Column:
     """The value, or the nearer bound if it lies outside them."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -34,11 +34,6 @@ def month_start(day: str) -> Column:
     return F.expr(f"trunc({day}, 'month')")
 
 
-def week_start(day: str) -> Column:
-    """The Monday on or before the date."""
-    return F.expr(f"trunc({day}, 'week')")
-
-
 def calendar_months_between(later: str, earlier: str) -> Column:
     """Month boundaries crossed, whatever the days: 30 January to 1 February is 1."""
     return F.expr(f"(year({later}) - year({earlier})) * 12 + month({later}) - month({earlier})")

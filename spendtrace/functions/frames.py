@@ -14,7 +14,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of `keys` in all its columns; null equals null."""
-    return _filter_by(rows, keys, "left_semi")
+    # Spark can split a hot key among `rows`, but not among `keys`.
+    return _filter_by(rows, keys.distinct(), "left_semi")
 
 
 def rows_not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

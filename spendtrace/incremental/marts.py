@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrace.functions.amounts import AMOUNT, AMOUNT_TOTAL, totals
-from spendtrace.functions.frames import rows_matching, rows_not_matching, union_all
+from spendtrace.functions.frames import union_all
 from spendtrace.incremental.job import IncrementalJob, signed
 from spendtrace.incremental.versioned import StoredCampaignDays, StoredOrders
 from spendtrace.operators import channel_marts
@@ -21,7 +21,6 @@ from spendtrace.operators.cohorts import AGE, COHORT, cohort_mart, in_cohorts
 from spendtrace.operators.customers import ORDER_SEQUENCE, first_orders
 from spendtrace.session import run_together
 from spendtrace.storage.batch_table import SIGN, STARTING_BATCH, BatchTable
-from spendtrace.storage.scratch import cached
 
 FIRST_ORDER_SCHEMA = (
     f"customer_id string, order_date date, order_id string, channel string, revenue {AMOUNT}"
@@ -64,15 +63,15 @@ class ChannelTables:
 
         def increment(contributions: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
             if SIGN not in rows.columns:
-                return add_up(contributions(rows))
-            return add_up(signed(contributions(rows, SIGN), ADDITIVE_COLUMNS))
+                return contributions(rows)
+            return signed(contributions(rows, SIGN), ADDITIVE_COLUMNS)
 
-        summed = add_up(
-            self._channel.read(batch - 1),
+        moved = add_up(
             increment(channel_marts.ad_contributions, ads),
             increment(channel_marts.order_contributions, orders),
             increment(channel_marts.acquisition_contributions, firsts),
-        ).where("ad_rows > 0 OR orders > 0")
+        )
+        summed = add_up(self._channel.read(batch - 1), moved).where("ad_rows > 0 OR orders > 0")
         self._channel.replace(batch, channel_marts.channel_mart(summed, "ad_rows", "undated_ads"))
         self._blended.replace(batch, channel_marts.blended_daily(self._channel.read(batch)))
 
@@ -114,9 +113,9 @@ class IncrementalChannelMarts(IncrementalJob):
     def apply(self, batch: int, ad_records: DataFrame, order_changes: DataFrame) -> None:
         def update_orders() -> None:
             self._orders.apply(batch, order_changes)
-            with cached(_affected(self._firsts, self._orders, batch)) as before:
-                after = first_orders(_first_order_candidates(before, self._orders, batch))
-                self._firsts.upsert(batch, after, withdrawn=before)
+            before = self.work_table("affected", _affected(self._firsts, self._orders, batch))
+            after = first_orders(_first_order_candidates(before, self._orders, batch))
+            self._firsts.upsert(batch, after, withdrawn=before)
 
         update_ads = partial(self._ads.apply, batch, ad_records)
         run_together(self.spark, {"ads": update_ads, "orders": update_orders})
@@ -152,12 +151,12 @@ class IncrementalCohortMart(IncrementalJob):
 
     def apply(self, batch: int, order_changes: DataFrame) -> None:
         self._orders.apply(batch, order_changes)
-        with cached(_affected(self._customers, self._orders, batch)) as before:
-            months = before.select("customer_id", F.inline("months")).unionByName(
-                signed(_as_months(self._orders.changes(batch), SIGN), _MONTH_MEASURES)
-            )
-            after = _customer_records(_first_order_candidates(before, self._orders, batch), months)
-            self._customers.upsert(batch, after, withdrawn=before)
+        before = self.work_table("affected", _affected(self._customers, self._orders, batch))
+        months = before.select("customer_id", F.inline("months")).unionByName(
+            signed(_as_months(self._orders.changes(batch), SIGN), _MONTH_MEASURES)
+        )
+        after = _customer_records(_first_order_candidates(before, self._orders, batch), months)
+        self._customers.upsert(batch, after, withdrawn=before)
         self._add_to_mart(batch, self._customers.changes(batch))
 
     def read(self) -> DataFrame:
@@ -193,9 +192,9 @@ def _first_order_candidates(firsts: DataFrame, orders: StoredOrders, batch: int)
     changes = orders.changes(batch)
     withdrawn = changes.where(f"{SIGN} < 0").select("order_id")
     candidates = [
-        rows_not_matching(firsts, withdrawn),
+        firsts.join(withdrawn, "order_id", "left_anti"),
         changes.where(f"{SIGN} > 0"),
-        orders.of_customers(rows_matching(firsts, withdrawn), batch),
+        orders.of_customers(firsts.join(withdrawn, "order_id", "left_semi"), batch),
     ]
     return union_all(rows.selectExpr("customer_id", *ORDER_SEQUENCE) for rows in candidates)
 

@@ -189,7 +189,7 @@ def _fail_on_rejects(source: Source, payloads: DataFrame, refused: DataFrame) ->
     place = f"{source.payload_id} {first.landing_id}, record {first.record_number}"
     problem = f"{place}: {first.reason}"
     if first.reason == "missing_columns":
-        header = header_report(payloads.where(F.col("file_id") == first.landing_id)).first()
+        header = header_report(payloads.where(f"file_id = {first.landing_id}")).first()
         problem += f" ({header.missing_columns})"
     raise RejectedInputError(
         f"{refused.count()} rejects in {QUARANTINE}.{source.landed_table}, such as {problem}"

@@ -7,7 +7,8 @@ WITH kept AS (
     )
 ),
 lists AS (
-    SELECT campaign_id, day, unnest([true, false]) AS counts, unnest([actions, action_values]) AS list
+    SELECT campaign_id, day, unnest([true, false]) AS counts,
+           unnest([actions, action_values]) AS list
     FROM kept
 ),
 entries AS (SELECT *, unnest(list) AS entry, generate_subscripts(list, 1) AS place FROM lists),
@@ -15,7 +16,9 @@ firsts AS (
     SELECT campaign_id, counts, entry ->> 'action_type' AS action_type,
            TRY_CAST(entry ->> 'value' AS DECIMAL(38, 6)) AS value
     FROM entries
-    QUALIFY 1 = row_number() OVER (PARTITION BY campaign_id, day, counts, action_type ORDER BY place)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY campaign_id, day, counts, action_type ORDER BY place
+    )
 ),
 spends AS (SELECT campaign_id, sum(cost::DECIMAL(38, 6)) AS spend FROM kept GROUP BY campaign_id)
 SELECT campaign_id, action_type, coalesce(sum(value) FILTER (counts), 0) AS action_count,

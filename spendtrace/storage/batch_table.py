@@ -80,8 +80,7 @@ class BatchTable:
         `wanted` too large to broadcast. For columns whose value can change under a key, every
         `upsert` must have named the rows that it withdrew.
         """
-        stored = self._scan(self._live_commits(as_of))
-        return self._surviving(rows_matching(stored, wanted.distinct()))
+        return self._surviving(rows_matching(self._scan(self._live_commits(as_of)), wanted))
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that the batch added and withdrew, told apart by the `SIGN` column."""

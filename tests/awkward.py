@@ -63,8 +63,8 @@ class AwkwardTables:
         return self.mostly(self.day().isoformat(), BAD_DAYS)
 
     def instant(self) -> datetime:
-        offset = timedelta(hours=self.random.choice([0, 0, 12]), microseconds=self.mostly(0, [1, -1]))
-        return utc(self.day().isoformat()) + offset
+        hours, micros = self.random.choice([0, 0, 12]), self.mostly(0, [1, -1])
+        return utc(self.day().isoformat()) + timedelta(hours=hours, microseconds=micros)
 
     def amount(self) -> float | None:
         return self.mostly(self.random.choice([5.0, 19.99, 20.1, 64.05, 80.0]), ODD_AMOUNTS, 0.2)
@@ -79,8 +79,9 @@ class AwkwardTables:
         return self.mostly(self.key("guest", 150), [None])
 
     def order(self) -> tuple:
-        order_id = self.mostly(self.key("7", 500), [None])
-        return order_id, self.customer(), self.day_text(), self.amount(), self.random.choice(SOURCES)
+        order_id = self.mostly(self.key("7", 500) + self.mostly("", ["-R"], 0.15), [None])
+        source = self.random.choice(SOURCES)
+        return order_id, self.customer(), self.day_text(), self.amount(), source
 
     def ad(self, cost) -> tuple:
         campaign = self.mostly(self.key("1", 14), [None]), self.random.choice(NAMES)
@@ -185,4 +186,5 @@ class AwkwardTables:
             "order_date": self.mostly(self.random.choice(days), [*BAD_DAYS, "2/30/2025", "1/2/25"]),
             "revenue": self.number_text(f"{self.random.randrange(90)}.05"),
         }
-        return self.mostly(usual.get(name, self.random.choice(SOURCES)), ["N/A", "NULL", "nan"], 0.03)
+        text = usual.get(name, self.random.choice(SOURCES))
+        return self.mostly(text, ["N/A", "NULL", "nan"], 0.03)

@@ -4,6 +4,7 @@ import pytest
 
 from spendtrace.operators.skew import MIN_HOT_ROWS_SETTING
 from spendtrace.session import build_session
+from tests import example
 from tests.awkward import AwkwardTables
 from tests.support import settings, write_data_folder
 
@@ -16,6 +17,10 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tests are too short to repay the optimising compiler or a concurrent collector.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
+            ),
             "spark.checkpoint.dir": str(folder / "scratch"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
@@ -61,3 +66,8 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def example_dir(spark, tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("example"), example.TABLES)

@@ -10,14 +10,22 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spendtrace.operators.staging import stage_orders
+from spendtrace.plans import named_queries
+from spendtrace.plans.definitions import definition
 from spendtrace.session import small_frame
-from spendtrace.sources.tables import SCHEMAS, table_path
+from spendtrace.sources.tables import RAW_ORDERS, SCHEMAS, table_path
 
 SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
+STREAMED_QUERIES = [
+    "order_changes_merge",
+    "ad_restatement_upsert",
+    *(name for name in named_queries() if name.startswith(("incremental_", "stream_"))),
+]
 
 
 def utc(text: str) -> datetime:
@@ -29,6 +37,17 @@ def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame
     return small_frame(spark, rows, SCHEMAS[name])
 
 
+def staged_orders(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows of order id, customer id, date text, revenue and source, staged."""
+    return stage_orders(small_frame(spark, rows, RAW_ORDERS))
+
+
+def evaluate(spark: SparkSession, expression: Column, kind: str, values: Iterable) -> list:
+    """What an expression over a column `x` of a type gives for each of the values."""
+    rows = small_frame(spark, [(value,) for value in values], f"x {kind}")
+    return [result for (result,) in rows_of(rows.select(expression))]
+
+
 def write_rows(path: Path | str, name: str, rows: Iterable[Sequence]) -> None:
     """One Parquet file with the schema of an input table."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
@@ -36,6 +55,12 @@ def write_rows(path: Path | str, name: str, rows: Iterable[Sequence]) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
+def write_unfinished(rows: DataFrame, folder: Path | str) -> None:
+    """What a write that stopped short leaves behind: data, but no commit marker."""
+    Path(folder).mkdir(parents=True)
+    pq.write_table(rows.toArrow(), Path(folder) / "part-0.parquet")
+
+
 def write_data_folder(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """A data folder with these rows. The tables that aren't named are empty."""
     for name in SCHEMAS:
@@ -51,6 +76,16 @@ def sql_engine(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def defined(data_dir: str, name: str) -> duckdb.DuckDBPyRelation:
+    """The result of one of the library's SQL definitions over a data folder."""
+    return sql_engine(data_dir).sql(definition(name))
+
+
+def ask(data_dir: str, question: str, about: str) -> list[tuple]:
+    """The answer to a SQL question about the result of one of the library's definitions."""
+    return rows_of(sql_engine(data_dir).sql(f"WITH {about} AS ({definition(about)}) {question}"))
+
+
 def rows_of(result) -> list[tuple]:
     """A Spark or DuckDB result, or a list of rows, as tuples of plain values."""
     if isinstance(result, DataFrame):
