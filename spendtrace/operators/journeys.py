@@ -8,23 +8,20 @@ from spendtrace.functions.channels import channel_bit
 from spendtrace.functions.columns import exprs
 from spendtrace.functions.dates import MICROS_PER_HOUR
 from spendtrace.operators.sequences import Sequences, previous_row, running_total
-from spendtrace.storage.scratch import materialize
 
 JOURNEY = ("visitor_id", "journey_number")
 SILENCE_HOURS = 720
-PATH_SEPARATOR = ">"
 
 _TOUCH = ("started_at", "session_id", "channel", "order_id")
 # Copies of a session sort next to each other, so they are dropped without a shuffle.
 _IS_ORIGINAL = "session_id IS DISTINCT FROM before.session_id"
-_STEPS_PER_PIECE = 10_000
 
 
 def journey_touches(sessions: DataFrame, silence_hours: int = SILENCE_HOURS) -> DataFrame:
     """Each staged session of a known visitor, once, with its `journey_number`.
 
-    `step_number` rises along a visitor's sessions wherever a journey starts or the channel
-    changes, which `is_new_step` marks.
+    `step_number` rises along a visitor's sessions wherever one `starts_journey` or changes the
+    channel, which `is_new_step` marks.
     """
     starts = _starts_journey(silence_hours)
     is_new_step = f"{starts} OR before.channel != channel"
@@ -37,6 +34,7 @@ def journey_touches(sessions: DataFrame, silence_hours: int = SILENCE_HOURS) ->
         "visitor_id",
         "int(journey_number) AS journey_number",
         *_TOUCH,
+        f"{starts} AS starts_journey",
         f"{is_new_step} AS is_new_step",
         "step_number",
     )
@@ -87,31 +85,6 @@ def channel_set_outcomes(touches: DataFrame) -> DataFrame:
     )
 
 
-def conversion_paths(touches: DataFrame, places: int = 100) -> DataFrame:
-    """The channel sequences, with immediate repeats collapsed, that most often convert."""
-    outcomes = totals(
-        journeys="1",
-        conversions="int(converted)",
-        micros="CAST(if(converted, micros, 0) AS decimal(20,0))",
-    )
-    leaders = (
-        _comparable_paths(touches)
-        .groupBy("path")
-        .agg(*outcomes)
-        .where("conversions > 0")
-        .orderBy(F.desc("conversions"), "path")
-        .limit(places)
-    )
-    return leaders.selectExpr(
-        "row_number() OVER (ORDER BY conversions DESC, path) AS place",
-        "path",
-        "journeys",
-        "conversions",
-        "conversions / journeys AS conversion_rate",
-        f"double(micros) / conversions / {MICROS_PER_HOUR} AS mean_hours",
-    )
-
-
 def _visits_in_order(sessions: DataFrame) -> Sequences:
     known = sessions.where("visitor_id IS NOT NULL").select("visitor_id", *_TOUCH)
     visits = Sequences.of(known, "visitor_id", ["started_at", "session_id"])
@@ -122,35 +95,3 @@ def _starts_journey(silence_hours: int) -> str:
     silence = "unix_micros(started_at) - unix_micros(before.started_at)"
     ended = f"before.order_id IS NOT NULL OR {silence} > {silence_hours * MICROS_PER_HOUR}"
     return f"({_IS_ORIGINAL} AND (before IS NULL OR {ended}))"
-
-
-def _comparable_paths(touches: DataFrame) -> DataFrame:
-    """The whole path of each journey that converts or could share its path with one that does.
-
-    Paths are first written in pieces of bounded length. A journey with more steps than the longest
-    converting one, as a crawler's, can't equal a reported path, so its pieces are never joined.
-    """
-    piece = exprs(
-        path=_joined("step_number", "channel", "is_new_step"),
-        steps="count_if(is_new_step)",
-        began="min(unix_micros(started_at))",
-        ended="max(unix_micros(started_at))",
-        converted="bool_or(order_id IS NOT NULL)",
-    )
-    journey = exprs(
-        path=_joined("piece", "path", "steps > 0"),
-        micros="max(ended) - min(began)",
-        converted="bool_or(converted)",
-    )
-    by_piece = touches.groupBy(*exprs(*JOURNEY, piece=f"step_number div {_STEPS_PER_PIECE}"))
-    pieces = materialize(by_piece.agg(*piece), "paths")
-    lengths = pieces.groupBy(*JOURNEY).agg(*totals("steps", conversions="int(converted)"))
-    longest = lengths.where("conversions > 0").selectExpr("coalesce(max(steps), 0)").scalar()
-    incomparable = lengths.where(F.col("steps") > longest)
-    return pieces.join(incomparable, list(JOURNEY), "left_anti").groupBy(*JOURNEY).agg(*journey)
-
-
-def _joined(order: str, text: str, included: str) -> str:
-    """SQL aggregate: the included rows' texts in order, as one path."""
-    in_order = f"sort_array(collect_list(struct({order}, {text})) FILTER (WHERE {included}))"
-    return f"array_join({in_order}.{text}, '{PATH_SEPARATOR}')"

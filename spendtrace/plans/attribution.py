@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendtrace.estimation import channel_credit
 from spendtrace.functions.amounts import as_doubles
-from spendtrace.operators import attribution, journeys, sketches, versions
+from spendtrace.operators import attribution, journeys, paths, sketches, versions
 from spendtrace.plans.inputs import Inputs
 from spendtrace.sources.tables import LOADED_AT
 
@@ -16,7 +16,7 @@ def visitor_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred channel sequences that most often end in a checkout."""
-    return journeys.conversion_paths(Inputs(spark, data_dir).touches())
+    return paths.conversion_paths(Inputs(spark, data_dir).touches())
 
 
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

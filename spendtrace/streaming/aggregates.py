@@ -1,7 +1,7 @@
-"""Live tables that are a single streaming aggregation.
+"""Live tables whose state per key is a streaming aggregation.
 
-Spark's state store holds the running aggregate. Each batch emits the keys that it changed, and
-those rows are upserted without the stored table being read.
+Spark's state store holds the running aggregates, and each batch emits only the keys that it
+changed. An aggregation combines on the map side, so no key is too large for it.
 """
 
 from abc import abstractmethod
@@ -14,13 +14,14 @@ from spendtrace.functions import metrics
 from spendtrace.functions.amounts import AMOUNT_TOTAL, safe_divide, totals
 from spendtrace.functions.columns import exprs
 from spendtrace.functions.dates import utc_hour
+from spendtrace.functions.frames import union_all
 from spendtrace.incremental.job import IncrementalJob
 from spendtrace.operators.customers import first_orders
 from spendtrace.operators.staging import CAMPAIGN, stage_ads, stage_orders, with_channel
 
 
 class LiveAggregate(IncrementalJob):
-    """A stored table with the given `schema` and `key`, kept equal to an aggregation of streams."""
+    """A stored table with the given `schema` and `key`, fed by an aggregation of streams."""
 
     schema: str
     key: Sequence[str]
@@ -34,6 +35,10 @@ class LiveAggregate(IncrementalJob):
     def aggregate(self, *streams: DataFrame) -> DataFrame:
         """The streaming aggregation."""
 
+    def revised_rows(self, batch: int, updated: DataFrame) -> DataFrame:
+        """The table rows to upsert for a batch's updated aggregates; by default, just those."""
+        return updated
+
     def prepare(self, *streams: DataFrame) -> Sequence[DataFrame]:
         if not all(stream.isStreaming for stream in streams):
             raise ValueError(f"{type(self).__name__} keeps its state in a stream, and needs one")
@@ -44,7 +49,7 @@ class LiveAggregate(IncrementalJob):
             # Only running a batch advances the state store, so a replayed one can't be skipped.
             updated.write.format("noop").mode("append").save()
         else:
-            self._table.upsert(batch, updated)
+            self._table.upsert(batch, self.revised_rows(batch, updated))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -100,7 +105,11 @@ class CampaignPacing(LiveAggregate):
 
 
 class HourlyTraffic(LiveAggregate):
-    """Sessions, sign-ins and checkouts per UTC hour and channel, each session counted once."""
+    """Sessions, sign-ins and checkouts per UTC hour and channel, each session counted once.
+
+    `dropDuplicates` would send every copy of a session to one task. Sessions are aggregated
+    instead, and one is new if all its deliveries bear the timestamp of a single batch.
+    """
 
     key = ("hour_start", "channel")
     schema = """
@@ -109,15 +118,26 @@ class HourlyTraffic(LiveAggregate):
     """
 
     def aggregate(self, raw_sessions: DataFrame) -> DataFrame:
-        visits = with_channel(raw_sessions).select(
-            "session_id",
-            utc_hour("started_at").alias("hour_start"),
-            "channel",
-            *exprs(signed_in="int(customer_id IS NOT NULL)", checkouts="int(order_id IS NOT NULL)"),
+        return (
+            with_channel(raw_sessions)
+            .selectExpr("*", "current_timestamp() AS batch_time")
+            .groupBy(
+                "session_id",
+                utc_hour("started_at").alias("hour_start"),
+                "channel",
+                *exprs(is_signed_in="customer_id IS NOT NULL", is_checkout="order_id IS NOT NULL"),
+            )
+            .agg(*exprs(is_new="min(batch_time) = max(batch_time)"))
+        )
+
+    def revised_rows(self, batch: int, updated: DataFrame) -> DataFrame:
+        arrivals = updated.where("is_new").selectExpr(
+            "*", "1 AS sessions", "int(is_signed_in) AS signed_in", "int(is_checkout) AS checkouts"
         )
         return (
-            visits.dropDuplicates(["session_id"])
+            union_all([self._table.read(batch - 1), arrivals])
             .groupBy(*self.key)
-            .agg(*totals("signed_in", "checkouts", sessions="1"))
+            .agg(*totals("sessions", "signed_in", "checkouts", arrivals="int(is_new)"))
+            .where("arrivals > 0")
             .withColumn("conversion_rate", safe_divide("checkouts", "sessions"))
         )

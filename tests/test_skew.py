@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from spendtrace.operators import sequences, versions
+from spendtrace.operators import paths, sequences, versions
 from spendtrace.operators.components import connected_components
 from spendtrace.operators.customer_value import early_outcomes
 from spendtrace.operators.customers import customer_timeline
+from spendtrace.operators.journeys import journey_touches
 from spendtrace.operators.sequences import Sequences
 from spendtrace.operators.skew import (
     MIN_HOT_ROWS_SETTING,
@@ -17,10 +18,11 @@ from spendtrace.operators.skew import (
     repeat_rows,
     with_group_aggregates,
 )
+from spendtrace.operators.staging import with_channel
 from spendtrace.plans.inputs import Inputs
 from spendtrace.session import small_frame
 from spendtrace.sources.tables import LOADED_AT
-from tests.support import ask, assert_rows, rows_of, settings, staged_orders
+from tests.support import ask, assert_rows, defined, rows_of, settings, staged_orders, table, utc
 
 IN_ORDER = "PARTITION BY key ORDER BY step NULLS LAST, value NULLS LAST"
 SO_FAR = f"{IN_ORDER} ROWS UNBOUNDED PRECEDING"
@@ -130,6 +132,21 @@ def test_every_version_is_either_current_or_superseded(hostile_session, awkward_
     assert_rows(lost.unionByName(current.drop("versions")), rows.dropna(subset="order_id"))
 
 
+@pytest.mark.parametrize("places", [1, 3, 100])
+def test_long_paths_are_reported_whole_if_they_place(spark, awkward_dir, monkeypatch, places):
+    monkeypatch.setattr(paths, "STEPS_PER_PIECE", 2)
+    leaders = paths.conversion_paths(Inputs(spark, awkward_dir).touches(), places)
+    assert_rows(leaders, defined(awkward_dir, "conversion_paths").filter(f"place <= {places}"))
+
+
+def test_a_crawler_that_converts_once_is_no_contender(hostile_session):
+    start = utc("2025-07-01")
+    crawl = [(n, 0, None, start, ["fb", ""][n % 2], None, None, start) for n in range(3000)]
+    buyers = [(3000 + n, n, None, start, "email", None, str(n), start) for n in range(3)]
+    touches = journey_touches(with_channel(table(hostile_session, "web_sessions", crawl + buyers)))
+    assert_rows(paths.contending_journeys(touches, places=1).select("path"), [("email",)] * 2)
+
+
 def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
     chance = random.Random(0)
     chain = [(node, node + 1) for node in range(400)]
