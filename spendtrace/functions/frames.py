@@ -4,7 +4,6 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -12,17 +11,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of `keys` in all its columns; null equals null."""
-    # Spark can split a hot key among `rows`, but not among `keys`.
-    return _filter_by(rows, keys.distinct(), "left_semi")
-
-
-def rows_not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that `rows_matching` leaves out."""
-    return _filter_by(rows, keys, "left_anti")
-
-
 def computed_once(rows: DataFrame) -> DataFrame:
     """The same rows behind a one-element generator, below which no filter is pushed.
 
@@ -30,9 +18,3 @@ def computed_once(rows: DataFrame) -> DataFrame:
     Where those expressions parse JSON or CSV, each record would be parsed many times over.
     """
     return rows.selectExpr("inline(array(struct(*)))")
-
-
-def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
-    equal = " AND ".join(f"{name} <=> _wanted_{name}" for name in keys.columns)
-    return rows.join(wanted, F.expr(equal), how)

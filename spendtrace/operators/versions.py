@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spendtrace.functions.columns import exprs
+from spendtrace.functions.membership import rows_matching
 from spendtrace.operators.skew import repeat_rows
 from spendtrace.operators.staging import CAMPAIGN_DAY
 from spendtrace.sources.tables import LOADED_AT
@@ -70,11 +71,11 @@ def current_campaign_days(stamped_ads: DataFrame) -> DataFrame:
 def superseded(rows: DataFrame, current: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that lost to the `current` version of their key, spare copies of it included.
 
-    Few keys have several `versions`. Those are written down first, so that Spark can tell from
-    their measured size that `rows` need not be shuffled to find their rivals.
+    Few keys have several `versions`. Those are written down first, as their measured size shows
+    whether their rivals can be found without shuffling `rows`.
     """
     winners = materialize(current.where("versions > 1").select(rows.columns), "contested")
-    rivals = rows.join(winners.select(*key), list(key), "left_semi")
+    rivals = rows_matching(rows, winners.select(*key))
     balance = rivals.selectExpr("*", "1 AS copies").unionByName(
         winners.selectExpr("*", "-1 AS copies")
     )

@@ -9,7 +9,8 @@ from spendtrace.jobs import load, refresh
 from spendtrace.sources.order_exports import header_report
 from spendtrace.sources.tables import conform, read_table
 from spendtrace.sources.window import ReportingWindow
-from spendtrace.storage.warehouse import Warehouse, scratch_warehouse
+from spendtrace.storage.scratch import scratch_folder
+from spendtrace.storage.warehouse import RAW, Warehouse, open_warehouse, scratch_warehouse
 
 # The ad days that these queries cover unless told otherwise.
 REPORTING_YEAR = ReportingWindow(date(2025, 1, 1), date(2025, 12, 31))
@@ -61,22 +62,26 @@ def extract_and_load(
     spark: SparkSession,
     data_dir: str,
     window: ReportingWindow = REPORTING_YEAR,
-    warehouse: Warehouse | None = None,
+    namespace: str = RAW,
+    target: str = "parquet",
+    location: str | None = None,
 ) -> DataFrame:
     """Replace the three raw tables from the landed payloads, and describe what they then hold."""
+    warehouse = open_warehouse(spark, target, location or scratch_folder(spark, "warehouse"))
     landed = load.read_landed(spark, data_dir)
-    return as_doubles(load.extract_and_load(landed, warehouse or scratch_warehouse(spark), window))
+    return as_doubles(load.extract_and_load(landed, warehouse, window, namespace))
 
 
 def full_refresh(
     spark: SparkSession,
     data_dir: str,
     window: ReportingWindow = REPORTING_YEAR,
-    warehouse: Warehouse | None = None,
+    target: str = "parquet",
+    location: str | None = None,
 ) -> DataFrame:
     """Rebuild the whole warehouse from the landed payloads, and return its channel mart."""
-    landed = load.read_landed(spark, data_dir)
-    build = refresh.full_refresh(landed, warehouse or scratch_warehouse(spark), window)
+    warehouse = open_warehouse(spark, target, location or scratch_folder(spark, "warehouse"))
+    build = refresh.full_refresh(load.read_landed(spark, data_dir), warehouse, window)
     if "channel_daily" not in build.built():
         build.raise_on_failure()
     return as_doubles(build.built()["channel_daily"])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendtrace.functions.frames import rows_matching, rows_not_matching
+from spendtrace.functions.membership import rows_matching, rows_not_matching
 from spendtrace.session import small_frame
 from spendtrace.storage.files import committed_folders, replacing_writer
 
@@ -76,9 +76,8 @@ class BatchTable:
     def lookup(self, wanted: DataFrame, as_of: int) -> DataFrame:
         """The rows after batch `as_of` that equal a row of `wanted` in all its columns.
 
-        The filter goes straight onto the scan, so the table isn't shuffled unless Spark finds
-        `wanted` too large to broadcast. For columns whose value can change under a key, every
-        `upsert` must have named the rows that it withdrew.
+        The table is scanned, but filtered before any shuffle. For columns whose value can change
+        under a key, every `upsert` must have named the rows that it withdrew.
         """
         return self._surviving(rows_matching(self._scan(self._live_commits(as_of)), wanted))
 

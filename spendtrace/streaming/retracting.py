@@ -13,7 +13,7 @@ from spendtrace.functions.amounts import AMOUNT_TOTAL
 from spendtrace.functions.channels import UNMAPPED_CHANNEL
 from spendtrace.functions.columns import exprs
 from spendtrace.functions.dates import count_late, utc_day
-from spendtrace.functions.frames import rows_matching
+from spendtrace.functions.membership import rows_matching
 from spendtrace.incremental.job import IncrementalJob, incremented, signed
 from spendtrace.incremental.marts import FIRST_ORDER_SCHEMA, ChannelTables
 from spendtrace.incremental.versioned import StoredOrders

@@ -35,4 +35,8 @@ def replay_table(
             file_rows = math.ceil(rows.count() / batches)
             replacing_writer(rows).option("maxRecordsPerFile", file_rows).save(folder)
     files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
-    return follow_folder(spark, folder, table, max(math.ceil(files / batches), 1))
+    # An even share, unless rounding it up would leave nothing for the last batch.
+    share = math.ceil(files / batches)
+    if share * (batches - 1) >= files:
+        share = max(share - 1, 1)
+    return follow_folder(spark, folder, table, share)
