@@ -24,10 +24,8 @@ _BY_DAY = f"{_PER_CAMPAIGN} ORDER BY date_day"
 
 def campaign_monthly(campaign_days: DataFrame) -> DataFrame:
     """Spend, platform results and efficiency per campaign and month, under its latest name."""
-    months = _campaign_months(campaign_days)
-    channel_spend = campaign_days.groupBy(month_start("date_day").alias("month"), "channel").agg(
-        *totals(channel_spend="spend")
-    )
+    months = materialize(_campaign_months(campaign_days), "months")
+    channel_spend = months.groupBy("month", "channel").agg(*totals(channel_spend="spend"))
     # One row per calendar month and platform.
     return months.join(F.broadcast(channel_spend), ["month", "channel"]).select(
         *months.columns,

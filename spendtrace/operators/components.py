@@ -1,9 +1,8 @@
 """Connected components by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
-Each pass merges every node into the neighbour, or itself, that hashes lowest. The graph shrinks by
-a constant factor per pass whatever its shape, so a chain of n nodes takes O(log n) passes, and
-components that are finished cost nothing in later ones.
+In each pass every node points to its neighbour that hashes lowest, and is merged into the lower of
+that neighbour and the one that it points to in turn. A star collapses at once and a chain to about
+a third, so n nodes take O(log n) passes, and finished components cost nothing in later ones.
 """
 
 from pyspark.sql import DataFrame
@@ -36,9 +35,11 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)" for end in "ab")
-    ends = edges.selectExpr(f"least({a}, {b}) AS lowest", "explode(array(a, b)) AS node")
-    chosen = ends.groupBy("node").agg(*exprs(component="min(lowest).node"))
+    neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    lowest = exprs(target=f"min(struct(xxhash64({seed}, neighbour), neighbour))")
+    pointers = materialize(neighbours.groupBy("node").agg(*lowest), "pointers")
+    followed = pointers.join(pointers.toDF("via", "onward"), exprs("target.neighbour = via"))
+    chosen = followed.selectExpr("node", "least(target, onward).neighbour AS component")
     return materialize(chosen, "representatives")
 
 

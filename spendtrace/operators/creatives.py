@@ -6,6 +6,7 @@ from spendtrace.functions import metrics
 from spendtrace.functions.amounts import safe_divide, to_amount, totals
 from spendtrace.functions.columns import exprs
 from spendtrace.operators.skew import with_group_aggregates
+from spendtrace.storage.scratch import materialize
 
 _CAMPAIGN = ("platform", "campaign_id")
 _CREATIVE = (*_CAMPAIGN, "creative_id")
@@ -20,9 +21,9 @@ def stage_creatives(raw: DataFrame) -> DataFrame:
 
 def creative_performance(creative_days: DataFrame) -> DataFrame:
     """Each creative's lifetime results, its share of its campaign's spend, and its relative CTR."""
-    creatives = creative_days.groupBy(*_CREATIVE).agg(
-        *exprs(first_day="min(report_date)", last_day="max(report_date)"), *totals(*_MEASURES)
-    )
+    life = exprs(first_day="min(report_date)", last_day="max(report_date)")
+    summed = creative_days.groupBy(*_CREATIVE).agg(*life, *totals(*_MEASURES))
+    creatives = materialize(summed, "creatives")
     campaign_sums = {f"campaign_{m}": ("sum", m) for m in ("spend", "impressions", "clicks")}
     campaign_ctr = safe_divide("campaign_clicks", "campaign_impressions").alias("campaign_ctr")
     compared = with_group_aggregates(creatives, _CAMPAIGN, "creative_id", **campaign_sums)

@@ -7,8 +7,8 @@ A Spark window sorts each key in a single task, and adaptive execution cannot sp
 2. The window function runs inside each slice. Any other key is a single slice.
 3. One summary row per slice tells every slice what came before it, which corrects the result.
 
-Every row is shuffled once. Results are exact wherever the cuts fall, and the cuts are fixed before
-the query runs, so a task that is retried sees the same slices.
+Results are exact wherever the cuts fall. The cuts are fixed before the query runs, so a task that
+is retried sees the same slices.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -122,7 +122,10 @@ class Sequences:
         return cls(key, order, cuts.label(rows, key, order), hot)
 
     def with_columns(self, **functions: SequenceFunction) -> "Sequences":
-        """Add a column per function. Further calls can use them, and reuse the same shuffle."""
+        """Add a column per function, in one shuffle of the rows.
+
+        A further call can use these columns. It shuffles only the hot rows again, to sum them up.
+        """
         partition = [self.key, "_slice"] if self.hot else [self.key]
         window = Window.partitionBy(*partition).orderBy(*map(F.asc_nulls_last, self.order))
         rows = self.labelled.withColumns({name: f.within(window) for name, f in functions.items()})

@@ -64,7 +64,7 @@ def with_group_aggregates(
     This is `function(value) OVER (PARTITION BY group)` for groups of any size. Rows are salted by
     their `member` column, only the salts' subtotals meet in one task, and the result is joined
     back on group and salt. Each function must also combine its own results, as sum, min and max
-    do. The group columns must not be null.
+    do. The group columns must not be null. `rows` is read twice, so it should be a scan.
     """
     salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     salted = rows.selectExpr("*", f"pmod(xxhash64({member}), {salts}) AS {_SALT}")
