@@ -5,6 +5,7 @@ update that arrives late or twice therefore loses the comparison and changes not
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,9 +116,7 @@ def _store_start(table: BatchTable, rows: DataFrame) -> None:
 
 
 def _merge_newer(table: BatchTable, batch: int, rows: DataFrame, precedence: Sequence[str]) -> None:
-    def newest(versions: DataFrame) -> DataFrame:
-        return latest(versions, table.key, precedence, in_start="bool_or(in_start)")
-
+    newest = partial(latest, key=table.key, precedence=precedence, in_start="bool_or(in_start)")
     table.merge(batch, rows.withColumn("in_start", F.lit(False)), newest)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendtrace.functions.frames import union_all
 from spendtrace.functions.membership import rows_matching, rows_not_matching
 from spendtrace.session import small_frame
 from spendtrace.storage.files import committed_folders, replacing_writer
@@ -88,30 +89,32 @@ class BatchTable:
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make the rows the whole table."""
         if not self.has(batch):
-            self._write(batch, _SNAPSHOT, self._marked(rows, batch, 1))
+            self._write(batch, _SNAPSHOT, self._signed(rows, 1))
 
     def upsert(self, batch: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Make the rows the current ones of their keys. A key that is only withdrawn is deleted."""
-        earlier = self._live_commits()
-        if earlier and earlier[-1].batch >= batch:
-            return
-        changes = self._marked(rows, batch, 1)
+        changes = self._signed(rows, 1)
         if withdrawn is not None:
-            changes = changes.unionByName(self._marked(withdrawn, batch, -1))
-        self._write(batch, _CHANGES, changes)
-        if len(earlier) >= self.compact_every:
-            self._write(batch, _SNAPSHOT, self._marked(self.read(), batch, 1))
+            changes = changes.unionByName(self._signed(withdrawn, -1))
+        self._write_changes(batch, changes)
 
-    def merge(
-        self, batch: int, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Fold rows into the table.
+    def merge(self, batch: int, incoming: DataFrame, combine: Callable[..., DataFrame]) -> None:
+        """Fold rows into the table in one scan of it, writing only the keys whose row changes.
 
-        `combine` reduces any rows of the table's shape to at most one per key. It is given the
-        incoming rows together with the stored rows of the same keys. `incoming` is read twice.
+        `combine(rows, **aggregates)` reduces rows of the table's shape to one per key, and adds the
+        SQL aggregates. It is given the incoming rows together with the stored rows of the same
+        keys. `incoming` is read twice.
         """
+        row = f"struct({', '.join(self.columns)})"
         stored = self.lookup(incoming.select(self.key), batch - 1)
-        self.upsert(batch, combine(stored.unionByName(incoming.to(self._fields))), withdrawn=stored)
+        rivals = union_all([stored.selectExpr("*", f"{row} AS _old"), incoming.to(self._fields)])
+        changes = (
+            combine(rivals, _old="first(_old) IGNORE NULLS")
+            .where(f"NOT {row} <=> _old")
+            .selectExpr(f"explode(map(1, {row}, -1, _old)) AS ({SIGN}, _row)")
+            .where("_row IS NOT NULL")
+        )
+        self._write_changes(batch, changes.select("_row.*", SIGN))
 
     def expired_folders(self) -> list[str]:
         """Folders that neither a reader nor a restart of the last batch needs any more."""
@@ -142,10 +145,19 @@ class BatchTable:
         columns = [name if name in self.key else f"_last.{name}" for name in self.columns]
         return last.where(f"_last.{SIGN} > 0").selectExpr(*columns)
 
-    def _marked(self, rows: DataFrame, batch: int, sign: int) -> DataFrame:
-        return rows.to(self._fields).selectExpr("*", f"{sign} AS {SIGN}", f"{batch} AS {_BATCH}")
+    def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
+        return rows.to(self._fields).selectExpr("*", f"{sign} AS {SIGN}")
+
+    def _write_changes(self, batch: int, changes: DataFrame) -> None:
+        earlier = self._live_commits()
+        if earlier and earlier[-1].batch >= batch:
+            return
+        self._write(batch, _CHANGES, changes)
+        if len(earlier) >= self.compact_every:
+            self._write(batch, _SNAPSHOT, self._signed(self.read(), 1))
 
-    def _write(self, batch: int, kind: str, rows: DataFrame) -> None:
+    def _write(self, batch: int, kind: str, signed_rows: DataFrame) -> None:
+        rows = signed_rows.selectExpr("*", f"{batch} AS {_BATCH}")
         replacing_writer(rows).save(self._commit(batch, kind).folder)
 
 

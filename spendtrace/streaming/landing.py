@@ -34,9 +34,7 @@ class AdLanding(IncrementalJob):
         return [stage_landed_ads(pages, batches)]
 
     def apply(self, batch: int, records: DataFrame) -> None:
-        def newest(versions: DataFrame) -> DataFrame:
-            return latest(versions, CAMPAIGN_DAY, LANDING_ORDER, pulls="sum(pulls)")
-
+        newest = partial(latest, key=CAMPAIGN_DAY, precedence=LANDING_ORDER, pulls="sum(pulls)")
         self.quarantine.append(batch, rejects(records))
         self._current.merge(batch, accepted(records).withColumn("pulls", F.lit(1)), newest)
 

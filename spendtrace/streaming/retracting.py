@@ -102,11 +102,10 @@ class OrderQualityMonitor(IncrementalJob):
         return [stage_orders(raw_orders.withColumn("load_day", utc_day(LOADED_AT)), "load_day")]
 
     def apply(self, batch: int, orders: DataFrame) -> None:
-        self._first_loads.merge(
-            batch,
-            orders.where("order_id IS NOT NULL"),
-            lambda loads: loads.groupBy("order_id").agg(*exprs(load_day="min(load_day)")),
-        )
+        def earliest(loads: DataFrame, **aggregates: str) -> DataFrame:
+            return loads.groupBy("order_id").agg(*exprs(load_day="min(load_day)", **aggregates))
+
+        self._first_loads.merge(batch, orders.where("order_id IS NOT NULL"), earliest)
         findings = exprs(
             loaded_rows="count(*)",
             missing_order_id="count_if(order_id IS NULL)",

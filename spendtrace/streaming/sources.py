@@ -8,10 +8,12 @@ from spendtrace.sources.tables import SCHEMAS, read_table, table_path
 from spendtrace.storage.files import committed_folders, is_file, replacing_writer
 
 REPLAY_BATCHES = 3
+# A batch is held on the executors while it is applied, so a long backlog takes more batches.
+MAX_FILES_PER_BATCH = 10_000
 
 
 def follow_folder(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with an input table's schema."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
@@ -39,4 +41,4 @@ def replay_table(
     share = math.ceil(files / batches)
     if share * (batches - 1) >= files:
         share = max(share - 1, 1)
-    return follow_folder(spark, folder, table, share)
+    return follow_folder(spark, folder, table, min(share, MAX_FILES_PER_BATCH))

@@ -1,6 +1,7 @@
 """Every batch query against its SQL definition. `test_recovery` does the same for the streams."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -45,6 +46,8 @@ def test_empty_tables(name, spark, empty_dir):
 
 
 def test_every_query_is_described_and_needs_only_a_data_folder():
-    for query in QUERIES.values():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    for name, query in QUERIES.items():
+        assert f"[`{name}`]" in catalogue
         assert len(inspect.getdoc(query).splitlines()) == 1
         inspect.signature(query).bind("spark", "data_dir")

@@ -5,8 +5,8 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
+from spendtrace.functions.columns import exprs
 from spendtrace.session import small_frame
 from spendtrace.storage.batch_table import AppendTable, BatchTable
 from spendtrace.storage.dated_table import DatedTable
@@ -27,18 +27,26 @@ def keyed(spark, tmp_path):
     return BatchTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2)
 
 
-def add_values(rows):
-    return rows.groupBy("key").agg(F.sum("value").alias("value")).where("value != 0")
+def add_values(rows, **aggregates):
+    return rows.groupBy("key").agg(*exprs(value="sum(value)", **aggregates))
 
 
 def test_a_batch_counts_once_and_earlier_states_stay_readable(keyed, frame):
     keyed.replace(0, frame(("a", 1), ("b", 1), (None, 1)))
     for _ in range(2):
-        keyed.merge(1, frame(("a", 2), ("a", 3), ("b", -1), ("c", 1), (None, 1)), add_values)
+        keyed.merge(1, frame(("a", 2), ("a", 3), ("c", 1), (None, 1)), add_values)
+        keyed.upsert(2, frame(), withdrawn=frame(("b", 1)))
     keyed.replace(0, frame())
     assert_rows(keyed.read(), [("a", 6), ("c", 1), (None, 2)])
     assert_rows(keyed.read(as_of=0), [("a", 1), ("b", 1), (None, 1)])
-    assert_rows(keyed.changes(1).where("key < 'c'"), [("a", 1, -1), ("a", 6, 1), ("b", 1, -1)])
+    assert_rows(keyed.changes(1).where("key < 'c'"), [("a", 1, -1), ("a", 6, 1)])
+    assert_rows(keyed.changes(2), [("b", 1, -1)])
+
+
+def test_a_merge_writes_only_the_rows_that_change(keyed, frame):
+    keyed.replace(0, frame(("a", 1), ("b", 1), ("c", None)))
+    keyed.merge(1, frame(("a", 0), ("b", 1), ("c", None), (None, None)), add_values)
+    assert_rows(keyed.changes(1), [("b", 1, -1), ("b", 2, 1), (None, None, 1)])
 
 
 def test_a_lookup_by_value_does_not_find_what_a_key_used_to_hold(keyed, frame):
