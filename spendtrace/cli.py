@@ -13,7 +13,7 @@ from spendtrace.jobs.build import Build, BuildFailedError, RawTables, build_mode
 from spendtrace.jobs.quarantine import build_with_quarantine
 from spendtrace.plans import named_queries
 from spendtrace.session import build_session
-from spendtrace.sources.order_exports import read_export_folder
+from spendtrace.sources.export_folder import read_export_folder
 from spendtrace.sources.tables import MissingColumnsError, read_table
 from spendtrace.sources.window import ReportingWindow
 from spendtrace.storage.warehouse import ANALYTICS, RAW, TARGETS, Warehouse, open_warehouse

@@ -15,6 +15,7 @@ _QUOTED_PART = r'"(?:[^"]++|"")*+"?+'
 _BARE_PART = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 _FIELD = f"(?:{_QUOTED_PART})?+{_BARE_PART}"
 _RECORD = rf"(?!\r?\n|\z|\A{BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_FIELDS = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+[,\n])*+\z'
 _QUOTES = r'^"|"("?)'
 
 
@@ -23,10 +24,20 @@ def csv_records(content: str) -> Column:
     return F.expr(f"regexp_extract_all({content}, r'{_RECORD}', 0)")
 
 
+def csv_first_record(content: str) -> Column:
+    """The first of `csv_records`, or the empty text. The others are not looked at."""
+    return F.expr(_first_record(content))
+
+
 def csv_header(content: str) -> Column:
-    """The column names of a file. Only its first record is looked at."""
-    first_record = f"regexp_extract(coalesce({content}, ''), r'{_RECORD}', 0)"
-    return F.expr(f"transform({_quote_aware_split(first_record)}, name -> {_unquoted('name')})")
+    """The column names of a file."""
+    fields = _quote_aware_split(_first_record(content))
+    return F.expr(f"transform({fields}, name -> {_unquoted('name')})")
+
+
+def ends_within_quotes(lines: str) -> Column:
+    """Whether text that starts with a record and ends with a line end stops inside a field."""
+    return F.expr(f"({lines}) NOT RLIKE r'{_CLOSED_FIELDS}'")
 
 
 def csv_fields(record: str) -> Column:
@@ -40,6 +51,10 @@ def unquote(field: str) -> Column:
     return F.expr(_unquoted(field))
 
 
+def _first_record(content: str) -> str:
+    return f"regexp_extract(coalesce({content}, ''), r'{_RECORD}', 0)"
+
+
 def _quote_aware_split(record: str) -> str:
     return f"regexp_extract_all(',' || {record}, r',({_FIELD})', 1)"
 

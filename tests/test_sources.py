@@ -10,19 +10,16 @@ import pytest
 
 from spendtrace.jobs import load
 from spendtrace.session import small_frame
+from spendtrace.sources import export_folder
+from spendtrace.sources.export_folder import read_export_folder
 from spendtrace.sources.google_batches import parse_google_batches
-from spendtrace.sources.landed import accepted, rejects
+from spendtrace.sources.landed import LANDING_ORDER, accepted, rejects
 from spendtrace.sources.meta_pages import parse_meta_pages
-from spendtrace.sources.order_exports import (
-    REQUIRED_COLUMNS,
-    header_report,
-    parse_order_exports,
-    read_export_folder,
-)
+from spendtrace.sources.order_exports import REQUIRED_COLUMNS, header_report, parse_order_exports
 from spendtrace.sources.tables import RAW_ORDERS, MissingColumnsError, conform
 from spendtrace.sources.window import ReportingWindow
 from spendtrace.storage.warehouse import QUARANTINE, scratch_warehouse
-from tests.support import assert_rows, table, utc
+from tests.support import assert_rows, settings, table, utc
 
 LANDED_AT = utc("2026-01-05")
 HEADER = ",".join(REQUIRED_COLUMNS)
@@ -155,6 +152,33 @@ def test_a_folder_may_hold_exports_of_different_layouts(spark, tmp_path):
         read_export_folder(spark, str(tmp_path / "absent"))
 
 
+@pytest.mark.parametrize("lines_per_chunk", [1, 7])
+def test_a_large_file_is_read_in_pieces_that_hold_the_same_records(
+    spark, tmp_path, monkeypatch, lines_per_chunk
+):
+    chance = random.Random(0)
+    texts = ["A", '12" pizza', '"a\nb"', '"\n\n,\r\n"', '"""\n"""', '""', '"x,""\n"y"', "é"]
+    records = [
+        f"{chance.choice(texts)},{number},2026-01-02,1,{chance.choice(texts)}"
+        + chance.choice(["\n", "\r\n", "\n\n", ",surplus\n"])
+        for number in range(600)
+    ]
+    content = f"\N{ZERO WIDTH NO-BREAK SPACE}{HEADER}\r\n{''.join(records)}last"
+    (tmp_path / "orders.csv").write_bytes(content.encode())
+    monkeypatch.setattr(export_folder, "MAX_WHOLE_FILE_BYTES", 1000)
+    monkeypatch.setattr(export_folder, "LINES_PER_CHUNK", lines_per_chunk)
+
+    def in_order(files):
+        parsed = parse_order_exports(files).orderBy(*LANDING_ORDER)
+        return parsed.select(*REQUIRED_COLUMNS, "reason")
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        pieces = read_export_folder(spark, str(tmp_path))
+    assert max(len(piece.content) for piece in pieces.collect()) < len(content) / 10
+    assert in_order(pieces).count() == 601
+    assert_rows(in_order(pieces), in_order(exports(spark, content)), ordered=True)
+
+
 def test_a_strict_extract_names_the_missing_columns_and_still_quarantines(spark):
     warehouse = scratch_warehouse(spark)
     files = exports(spark, "order_id,customer_id,order_date\n1,A,2026-01-01")
