@@ -15,9 +15,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a local session may do without one."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="spendtrace-"))

@@ -1,7 +1,7 @@
 """Feeding an incremental job from streams."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from collections.abc import Mapping
+from contextlib import nullcontext
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendtrace.functions.frames import union_all
 from spendtrace.incremental.job import IncrementalJob
+from spendtrace.session import SHUFFLE_PARTITIONS, configured, is_local, shuffle_partitions
 from spendtrace.storage.batch_table import STARTING_BATCH
 from spendtrace.storage.scratch import cached
 
@@ -46,7 +47,7 @@ def start(
         stream.select(F.struct("*").alias(name))
         for stream, name in zip(prepared, names, strict=True)
     )
-    with _unless_configured(job.spark, _STATE_SETTINGS):
+    with configured(job.spark, _query_settings(job.spark)):
         return (
             packed.writeStream.outputMode("update")
             .option("checkpointLocation", f"{job.folder}/checkpoint")
@@ -62,14 +63,11 @@ def run_to_end(job: IncrementalJob, *streams: DataFrame) -> DataFrame:
     return job.read()
 
 
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply settings while a query starts; it keeps its own copy of them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _query_settings(spark: SparkSession) -> Mapping[str, str]:
+    """Settings to supply while a query starts; it keeps its own copy of them."""
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+    if is_local(spark):
+        # Each partition is a state store, and Spark never coalesces those.
+        cores = spark.sparkContext.defaultParallelism
+        settings[SHUFFLE_PARTITIONS] = str(min(shuffle_partitions(spark), cores))
+    return settings

@@ -3,10 +3,10 @@ import os
 import pytest
 
 from spendtrace.operators.skew import MIN_HOT_ROWS_SETTING
-from spendtrace.session import build_session
+from spendtrace.session import build_session, configured
 from tests import example
 from tests.awkward import AwkwardTables
-from tests.support import settings, write_data_folder
+from tests.support import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -39,7 +39,7 @@ def hostile_session(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         MIN_HOT_ROWS_SETTING: "10",
     }
-    with settings(spark, values):
+    with configured(spark, values):
         yield spark
 
 

@@ -1,8 +1,7 @@
 """Building small tables, and comparing results with what SQL or plain Python gives."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -114,22 +113,6 @@ def assert_same_table(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> N
     assert_rows(actual, expected)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _plain(value):
     if isinstance(value, Decimal):
         return float(value)

@@ -12,6 +12,7 @@ from spendtrace.operators.channel_marts import blended_daily
 from spendtrace.operators.cohorts import cohort_ltv
 from spendtrace.plans import named_queries, updates
 from spendtrace.plans.inputs import Inputs
+from spendtrace.session import SHUFFLE_PARTITIONS, configured
 from spendtrace.sources.tables import table_path
 from spendtrace.storage import batch_table
 from spendtrace.storage.files import replacing_writer
@@ -69,6 +70,17 @@ def test_a_later_run_takes_in_only_the_files_that_landed_since(spark, tmp_path):
     assert_rows(customers, [("A", "1", date(2026, 1, 1), "meta", date(2026, 2, 1), 2, 35)])
 
 
+def test_one_machine_keeps_a_state_store_per_core_and_its_session_as_it_was(
+    spark, example_dir, tmp_path
+):
+    with configured(spark, {SHUFFLE_PARTITIONS: "2000"}):
+        before = spark.conf.getAll
+        assert updates.stream_first_touch(spark, example_dir, str(tmp_path)).count() == 5
+        assert spark.conf.getAll == before
+    stores = (tmp_path / "checkpoint" / "state" / "0").glob("[0-9]*")
+    assert len(list(stores)) == spark.sparkContext.defaultParallelism
+
+
 def test_an_old_change_that_arrives_late_revives_nothing(spark):
     job = StoredOrders(spark)
     job.initialise(staged_orders(spark, example.ORDERS[:2]))

@@ -20,9 +20,9 @@ from spendtrace.operators.skew import (
 )
 from spendtrace.operators.staging import with_channel
 from spendtrace.plans.inputs import Inputs
-from spendtrace.session import small_frame
+from spendtrace.session import configured, small_frame
 from spendtrace.sources.tables import LOADED_AT
-from tests.support import ask, assert_rows, defined, rows_of, settings, staged_orders, table, utc
+from tests.support import ask, assert_rows, defined, rows_of, staged_orders, table, utc
 
 IN_ORDER = "PARTITION BY key ORDER BY step NULLS LAST, value NULLS LAST"
 SO_FAR = f"{IN_ORDER} ROWS UNBOUNDED PRECEDING"
@@ -32,7 +32,7 @@ SO_FAR = f"{IN_ORDER} ROWS UNBOUNDED PRECEDING"
 def uncoalesced(spark):
     """A session in which every shuffle partition stays a task of its own."""
     values = {"spark.sql.adaptive.coalescePartitions.enabled": "false", MIN_HOT_ROWS_SETTING: "500"}
-    with settings(spark, values):
+    with configured(spark, values):
         yield spark
 
 

@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 
 from spendtrace.jobs import load
-from spendtrace.session import small_frame
+from spendtrace.session import configured, small_frame
 from spendtrace.sources import export_folder
 from spendtrace.sources.export_folder import read_export_folder
 from spendtrace.sources.google_batches import parse_google_batches
@@ -19,7 +19,7 @@ from spendtrace.sources.order_exports import REQUIRED_COLUMNS, header_report, pa
 from spendtrace.sources.tables import RAW_ORDERS, MissingColumnsError, conform
 from spendtrace.sources.window import ReportingWindow
 from spendtrace.storage.warehouse import QUARANTINE, scratch_warehouse
-from tests.support import assert_rows, settings, table, utc
+from tests.support import assert_rows, table, utc
 
 LANDED_AT = utc("2026-01-05")
 HEADER = ",".join(REQUIRED_COLUMNS)
@@ -172,7 +172,7 @@ def test_a_large_file_is_read_in_pieces_that_hold_the_same_records(
         parsed = parse_order_exports(files).orderBy(*LANDING_ORDER)
         return parsed.select(*REQUIRED_COLUMNS, "reason")
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         pieces = read_export_folder(spark, str(tmp_path))
     assert max(len(piece.content) for piece in pieces.collect()) < len(content) / 10
     assert in_order(pieces).count() == 601
