@@ -1,8 +1,10 @@
 """Session defaults, and helpers that depend on the session rather than on the data."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -51,6 +53,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def busy_tasks(spark: SparkSession) -> int:
+    """A number of partitions for work that Spark won't coalesce: on one machine, one per core."""
+    if is_local(spark):
+        return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return shuffle_partitions(spark)
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import the library from a checkout, where it is not installed."""
+    environment = spark.sparkContext.environment
+    root = str(Path(__file__).resolve().parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Session settings for the length of a block."""

@@ -1,105 +1,212 @@
-"""CSV files in the shape of the landed exports table, which holds one whole file per row.
+"""Files of any name and size, in the shape of the landed exports table.
 
-A file that is too large for that becomes several rows. Each is a CSV file of its own: the header,
-and a consecutive run of whole records. A line end is no safe place to cut, as it may lie within
-quotes, and whether it does depends on all that came before. So every chunk of lines is first tested
-both ways, and a window over these small findings settles which chunks begin with a record.
+A file becomes one row for each block in which a record begins. Each such piece is a CSV text of its
+own, the header and a run of whole records, and knows how many records came before it. So the parsed
+records, their numbers and the rejects are the same wherever the cuts fall.
+
+A line end is no safe place to cut, as it may lie within quotes, and whether it does depends on all
+that came before. So each block is first surveyed both ways, and a window over these small findings
+settles where its first record begins. Only byte ranges are shuffled, never the text.
+
+Spark's own readers pass over names that start with `_` or `.`, so the files are opened with Arrow.
 """
 
+import gzip
+import io
+import posixpath
+from codecs import BOM_UTF8
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from typing import BinaryIO
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from spendtrace.functions.columns import exprs
-from spendtrace.functions.csv_text import csv_first_record, ends_within_quotes
-from spendtrace.storage.files import find
+from spendtrace.functions.csv_text import csv_first_record, csv_records, ends_within_quotes
+from spendtrace.session import busy_tasks, share_package, small_frame
+from spendtrace.sources.order_exports import has_required_columns
+from spendtrace.storage.files import arrow_location, qualified
 from spendtrace.storage.scratch import materialize
 
-MAX_WHOLE_FILE_BYTES = 16 * 2**20
-LINES_PER_CHUNK = 1000
-
-_CSV_FILES = "*.{csv,CSV,csv.gz}"
-_FILE = ("file_id", "file_name", "exported_at")
-_CHUNK = ("file_id", "block_start", "chunk")
-_FILE_METADATA = (
-    # Halving the hash leaves room to number pieces without an overflow.
-    "xxhash64(_metadata.file_path) div 2 AS file_id",
-    "_metadata.file_name",
-    "_metadata.file_modification_time AS exported_at",
-)
-
-
-def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file, or the CSV files of a folder. A missing path is an error.
-
-    `exported_at` is the file's modification time and `file_id` a hash of its path. The pieces of a
-    large file take consecutive ids from there, so that a later record still counts as the newer.
+BLOCK_BYTES = 4 * 2**20
+# A task holds a record whole. A longer one, as after a quote that is never closed, fails the run.
+MAX_RECORD_BYTES = 128 * 2**20
+
+_END_OF_FILE = 2**62
+_GZIP_MAGIC = b"\x1f\x8b"
+_LISTING = "path string, file_name string, exported_at timestamp, size long"
+_FILE = ("path", "file_id", "file_name", "exported_at", "zipped")
+_IN_FILE = "PARTITION BY file_id ORDER BY start"
+
+# Runs of a file's bytes, each with its position.
+_Runs = Iterator[tuple[int, bytes]]
+
+
+@dataclass(frozen=True)
+class _Reader:
+    """Reads the ranges from `start` to `stop` of files in tasks, adding `position` and `bytes`."""
+
+    file_system: FileSystem
+    block_bytes: int
+    longest_run: int
+
+    def whole(self, ranges: DataFrame) -> DataFrame:
+        """One row for each range."""
+        return self._read(ranges, self._whole_range)
+
+    def in_blocks(self, ranges: DataFrame) -> DataFrame:
+        """The whole lines that begin in each range, about a block to a row."""
+        return self._read(ranges, self._line_blocks)
+
+    def _whole_range(self, source: BinaryIO, start: int, stop: int) -> _Runs:
+        yield source.seek(start), source.read(min(stop - start, self.longest_run))
+
+    def _line_blocks(self, source: BinaryIO, start: int, stop: int) -> _Runs:
+        if start:
+            source.seek(start - 1)
+            source.readline(stop - start + 1)
+        while (position := source.tell()) < stop:
+            run = source.read(min(stop - position, self.block_bytes) - 1)
+            run += source.readline(self.longest_run)
+            yield position, run if position else run.removeprefix(BOM_UTF8)
+            if not run:
+                break
+
+    def _rows(self, ranges: list[dict], runs: Callable[..., _Runs]) -> Iterator[dict]:
+        for (path, zipped), rows in groupby(ranges, itemgetter("path", "zipped")):
+            with io.BufferedReader(self.file_system.open_input_file(path)) as stored:
+                is_gzip = zipped and stored.peek().startswith(_GZIP_MAGIC)
+                source = gzip.GzipFile(fileobj=stored) if is_gzip else stored
+                for row in rows:
+                    for position, run in runs(source, row["start"], row["stop"]):
+                        if len(run) >= self.longest_run:
+                            raise ValueError(f"{path} has an endless record after byte {position}")
+                        yield {**row, "position": position, "bytes": run}
+
+    def _read(self, ranges: DataFrame, runs: Callable[..., _Runs]) -> DataFrame:
+        schema = ranges.schema.toNullable().add("position", "long").add("bytes", "binary")
+        columns = to_arrow_schema(schema)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, size = [], 0
+            for row in (row for batch in batches for row in self._rows(batch.to_pylist(), runs)):
+                held.append(row)
+                if (size := size + len(row["bytes"])) >= self.block_bytes:
+                    yield pa.RecordBatch.from_pylist(held, columns)
+                    held, size = [], 0
+            yield pa.RecordBatch.from_pylist(held, columns)
+
+        share_package(ranges.sparkSession)
+        tasks = busy_tasks(ranges.sparkSession)
+        spread = ranges.repartition(tasks, "file_id", F.expr("if(zipped, 0, start)"))
+        return spread.sortWithinPartitions("file_id", "start").mapInArrow(read, schema)
+
+
+def read_export_folder(
+    spark: SparkSession,
+    path: str,
+    block_bytes: int = BLOCK_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
+    """One file, or every file at any depth under a folder. Finding none is an error.
+
+    `file_name` is the path within the folder, `file_id` a hash of that, and `exported_at` the
+    modification time. A gzip file whose name ends in `.gz` is unpacked.
     """
-    if not find(spark, path):
+    file_system, root = arrow_location(qualified(spark, path))
+    listed = [file_system.get_file_info(root)]
+    if listed[0].is_file:
+        root = posixpath.dirname(root)
+    else:
+        below = FileSelector(root, allow_not_found=True, recursive=True)
+        listed = [entry for entry in file_system.get_file_info(below) if entry.is_file]
+    if not listed:
         raise FileNotFoundError(f"No order exports at {path}")
-    is_large = f"_metadata.file_size > {MAX_WHOLE_FILE_BYTES}"
-    small_files = (
-        spark.read.text(path, wholetext=True, pathGlobFilter=_CSV_FILES)
-        .where(f"NOT {is_large}")
-        .selectExpr(*_FILE_METADATA, "value AS content")
-    )
-    lines = spark.read.text(path, lineSep="\n", pathGlobFilter=_CSV_FILES).where(is_large)
-    if lines.isEmpty():
-        return small_files
-    return small_files.unionByName(_pieces(materialize(_chunks(lines), "chunks")))
-
 
-def _chunks(lines: DataFrame) -> DataFrame:
-    """The `text` of runs of consecutive lines, each line with its end."""
-    return (
-        lines.selectExpr(
-            *_FILE_METADATA,
-            "_metadata.file_block_start AS block_start",
-            "monotonically_increasing_id() AS line",
-            r"value || '\n' AS text",
-        )
-        .groupBy(*exprs(*_FILE, "block_start", chunk=f"line div {LINES_PER_CHUNK}"))
-        .agg(*exprs(text=_concatenated("line")))
+    rows = [(f.path, posixpath.relpath(f.path, root), f.mtime, f.size) for f in listed]
+    files = small_frame(spark, rows, _LISTING).selectExpr(
+        "*", "xxhash64(file_name) AS file_id", "path ILIKE '%.gz' AS zipped"
+    )
+    reader = _Reader(file_system, block_bytes, block_bytes + max_record_bytes)
+    is_one_block = F.expr(f"size <= {block_bytes} AND NOT zipped")
+    pieces = files.where(is_one_block).selectExpr(
+        *_FILE, "0L AS start", "size AS stop", "0 AS records_before", "'' AS header"
+    )
+    if not files.where(~is_one_block).isEmpty():
+        pieces = pieces.unionByName(_cut(reader, files.where(~is_one_block)))
+    content = "header || string(bytes) AS content"
+    return reader.whole(pieces).selectExpr(
+        "file_id", "file_name", "exported_at", content, "records_before"
     )
 
 
-def _pieces(chunks: DataFrame) -> DataFrame:
-    """The chunks as files. One that begins within quotes is joined to the chunk before it."""
-    return (
-        chunks.join(_piece_numbers(chunks), list(_CHUNK))
-        .groupBy(*_FILE, "piece", "header")
-        .agg(*exprs(text=_concatenated("block_start, chunk")))
+def _cut(reader: _Reader, files: DataFrame) -> DataFrame:
+    """Each piece's `start`, `stop`, `records_before`, and the `header` to put in front of it."""
+    earlier = f"sum(records) OVER ({_IN_FILE}) - records"
+    pieces = materialize(
+        _record_starts(_survey(reader, files))
+        .selectExpr("*", f"{earlier} AS earlier", f"row_number() OVER ({_IN_FILE}) = 1 AS is_first")
+        .where("is_first OR records > 0 AND earlier > 0")
         .selectExpr(
-            "file_id + piece AS file_id",
-            "file_name",
-            "exported_at",
-            r"if(piece = 0, text, header || '\n' || text) AS content",
-        )
+            *_FILE,
+            "if(is_first, 0, start + continued) AS start",
+            f"lead(start + continued, 1, {_END_OF_FILE}) OVER ({_IN_FILE}) AS stop",
+            "int(greatest(earlier - 1, 0)) AS records_before",
+        ),
+        "pieces",
+    )
+    firsts = pieces.where("start = 0")
+    # A file with a bad header is refused once, by its first piece, and the others are not read.
+    headers = (
+        reader.whole(firsts)
+        .select("file_id", csv_first_record("string(bytes)").alias("header"))
+        .where(has_required_columns("header"))
+        .selectExpr("file_id", r"header || '\r\n' AS header")
+    )
+    later = pieces.where("start > 0").join(headers, "file_id")
+    return firsts.withColumn("header", F.lit("")).unionByName(later)
+
+
+def _survey(reader: _Reader, files: DataFrame) -> DataFrame:
+    """What each block holds if it begins outside quotes, and what if it begins within them."""
+    # A zipped file can only be read from its start, and is cut into blocks on the way.
+    starts = f"explode(sequence(0, if(zipped, 0, size - 1), {reader.block_bytes})) AS start"
+    stop = f"if(zipped, {_END_OF_FILE}, start + {reader.block_bytes}) AS stop"
+    ranges = files.selectExpr(*_FILE, starts).selectExpr("*", stop)
+    # In Latin-1 a character is a byte, and quotes, commas and line ends are what they are in UTF-8.
+    blocks = reader.in_blocks(ranges).withColumn("text", F.decode("bytes", "ISO-8859-1"))
+    quoted = """'"' || text"""
+    return blocks.select(
+        *_FILE,
+        F.col("position").alias("start"),
+        ends_within_quotes("text").cast("int").alias("opens"),
+        ends_within_quotes(quoted).cast("int").alias("stays_open"),
+        F.size(csv_records("text")).alias("records_if_outside"),
+        (F.size(csv_records(quoted)) - 1).alias("records_if_within"),
+        (F.length(csv_first_record(quoted)) - 1).alias("continued_if_within"),
     )
 
 
-def _piece_numbers(chunks: DataFrame) -> DataFrame:
-    """Each chunk's `piece`, from 0, and the `header` of its file.
+def _record_starts(findings: DataFrame) -> DataFrame:
+    """The `records` that begin in each block, and its bytes before them that are `continued`.
 
-    A chunk either keeps the state that it begins in, or flips it, or ends the same way regardless.
-    The state after it is thus the parity of the openings since the last chunk of the third kind.
+    A block either keeps the state that it begins in, or flips it, or ends the same way regardless.
+    The state after it is thus the parity of the openings since the last block of the third kind.
     """
-    in_file = "PARTITION BY file_id ORDER BY block_start, chunk ROWS UNBOUNDED PRECEDING"
-    findings = chunks.select(
-        *_CHUNK,
-        csv_first_record("text").alias("first_record"),
-        ends_within_quotes("text").cast("int").alias("opens"),
-        ends_within_quotes("""'"' || text""").cast("int").alias("stays_open"),
-    )
-    settled = f"max(if(opens = stays_open, openings - opens, 0)) OVER ({in_file})"
+    settled = f"max(if(opens = stays_open, openings - opens, 0)) OVER ({_IN_FILE})"
     return (
-        findings.selectExpr("*", f"sum(opens) OVER ({in_file}) AS openings")
-        .selectExpr("*", f"1 - (openings - {settled}) % 2 AS ends_piece")
+        findings.selectExpr("*", f"sum(opens) OVER ({_IN_FILE}) AS openings")
+        .selectExpr("*", f"(openings - {settled}) % 2 = 1 AS ends_within")
+        .selectExpr("*", f"lag(ends_within, 1, false) OVER ({_IN_FILE}) AS begins_within")
         .selectExpr(
-            *_CHUNK,
-            f"sum(ends_piece) OVER ({in_file}) - ends_piece AS piece",
-            f"first(first_record) OVER ({in_file}) AS header",
+            *_FILE,
+            "start",
+            "if(begins_within, records_if_within, records_if_outside) AS records",
+            "if(begins_within, continued_if_within, 0) AS continued",
         )
     )
-
-
-def _concatenated(order: str) -> str:
-    return f"array_join(sort_array(collect_list(struct({order}, text))).text, '')"

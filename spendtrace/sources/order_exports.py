@@ -1,6 +1,6 @@
 """The shop's CSV exports, each with a layout of its own, as order records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.functions.amounts import parse_number
@@ -55,11 +55,19 @@ def header_report(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_order_exports(files: DataFrame) -> DataFrame:
+def has_required_columns(content: str) -> Column:
+    """Whether the header of a CSV text names every required column."""
+    return F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), csv_header(content))) == 0
+
+
+def parse_order_exports(files: DataFrame, *carry: str) -> DataFrame:
     """One parsed record per CSV record; see `spendtrace.sources.landed`.
 
-    Ids and the traffic source keep their exact text, so leading zeros survive.
+    Ids and the traffic source keep their exact text, so leading zeros survive. Where a row is only
+    a piece of a file, its `records_before` continue the numbering. `carry` names columns of the
+    files that their records keep.
     """
+    before = "records_before" if "records_before" in files.columns else "0"
     texts = {name: unquote(f"get(fields, {name}_place)") for name in REQUIRED_COLUMNS}
     values = {
         name: F.expr(f"if({name} IN ({literals(NULL_MARKERS)}), NULL, {name})")
@@ -71,6 +79,7 @@ def parse_order_exports(files: DataFrame) -> DataFrame:
     }
     records = (
         numbered_records(_layouts(files), "orders", "file_id", "exported_at")
+        .withColumn("record_number", F.expr(f"record_number + {before}"))
         .withColumn("fields", csv_fields("record"))
         .withColumns(texts)
         .withColumns(values)
@@ -83,6 +92,7 @@ def parse_order_exports(files: DataFrame) -> DataFrame:
             "parsed_revenue AS revenue",
             "utm_source",
             f"{_REASON} AS reason",
+            *carry,
         )
     )
     return computed_once(records)
@@ -92,8 +102,7 @@ def _layouts(files: DataFrame) -> DataFrame:
     """Each file's `records`, with the `width` of its header and each required column's place."""
     split = files.withColumns({"header": csv_header("content"), "lines": csv_records("content")})
     return split.selectExpr(
-        "file_id",
-        "exported_at",
+        "*",
         f"size({_MISSING_COLUMNS}) = 0 AS readable",
         "size(header) AS width",
         *(f"int(array_position(header, '{c}')) - 1 AS {c}_place" for c in REQUIRED_COLUMNS),

@@ -1,40 +1,107 @@
-"""Finding and writing Parquet folders in whatever file system Spark is configured for."""
+"""Finding and writing files in whatever file system Spark is configured for."""
+
+import re
+import uuid
+from typing import NamedTuple
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
 
 
+class Status(NamedTuple):
+    """The bytes in a file or under a folder, and when it was modified, in milliseconds."""
+
+    size: int
+    modified: int
+
+
+class Versions:
+    """The successive contents of a table or a model, each in a numbered subfolder of its own.
+
+    The current one is the last whose write ran to its end. A write that fails therefore changes
+    nothing, and readers of an earlier version are not disturbed. No version is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, marker: str = COMMIT_MARKER):
+        self._spark = spark
+        self._folder = folder
+        self._marker = marker
+
+    def committed(self) -> list[str]:
+        """The finished versions, oldest first."""
+        markers = find(self._spark, f"{self._folder}/v[0-9]*/{self._marker}")
+        return [marker.removesuffix(f"/{self._marker}") for marker in markers]
+
+    def current(self) -> str:
+        """The folder to read."""
+        if versions := self.committed():
+            return versions[-1]
+        raise FileNotFoundError(f"Nothing has been stored at {self._folder}")
+
+    def new(self) -> str:
+        """An unused folder, which becomes the current one once it is written."""
+        begun = find(self._spark, f"{self._folder}/v[0-9]*")
+        last = max((int(re.search(r"/v(\d+)[^/]*$", path)[1]) for path in begun), default=0)
+        return f"{self._folder}/v{last + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
-    file_system, path = _locate(spark, pattern)
+    file_system, path = hadoop_location(spark, pattern)
     matches = file_system.globStatus(path)
     return sorted(match.getPath().toString() for match in matches or [])
 
 
 def is_file(spark: SparkSession, name: str) -> bool:
     """Whether the path exists and is not a folder."""
-    file_system, path = _locate(spark, name)
+    file_system, path = hadoop_location(spark, name)
     return file_system.isFile(path)
 
 
+def status(spark: SparkSession, name: str) -> Status | None:
+    """The size and time of a file or folder, if it exists."""
+    file_system, path = hadoop_location(spark, name)
+    if not file_system.exists(path):
+        return None
+    size = file_system.getContentSummary(path).getLength()
+    return Status(size, file_system.getFileStatus(path).getModificationTime())
+
+
+def qualified(spark: SparkSession, name: str) -> str:
+    """The path with its scheme, so that it means the same in any process."""
+    file_system, path = hadoop_location(spark, name)
+    return file_system.makeQualified(path).toString()
+
+
 def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching the pattern whose write ran to its end."""
     markers = find(spark, f"{pattern}/{COMMIT_MARKER}")
     return [marker.removesuffix(f"/{COMMIT_MARKER}") for marker in markers]
 
 
+def committing_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer for a new folder, which leaves the commit marker once all is written."""
+    writer = rows.write.format("parquet")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def replacing_writer(rows: DataFrame) -> DataFrameWriter:
-    """A Parquet writer that replaces its whole destination and leaves the commit marker."""
-    return (
-        rows.write.format("parquet")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+    """A `committing_writer` that replaces its whole destination, such as an unfinished batch."""
+    return committing_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def _locate(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
+def hadoop_location(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def arrow_location(name: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for an absolute or `qualified` path, and the path. Tasks can use it."""
+    if name.startswith("/"):
+        return FileSystem.from_uri(name)
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", name), safe=":/@"))
