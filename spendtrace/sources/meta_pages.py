@@ -1,6 +1,6 @@
 """Landed pages of Meta's insights API, as campaign-day records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.functions.actions import action_value
@@ -17,18 +17,18 @@ from spendtrace.sources.landed import (
 # Every leaf is text, because numbers come quoted or bare, and so that one odd value spoils only
 # its own record. `paging` is left out on purpose: its links carry the access token.
 _ENVELOPE = """
-    page struct<data: array<struct<
+    items array<struct<seal: string, data: array<struct<
         date_start: string, campaign_id: string, campaign_name: string, spend: string,
-        impressions: string, clicks: string, actions: string, action_values: string>>>,
-    complete boolean,
+        impressions: string, clicks: string, actions: string, action_values: string>>>>,
     malformed string
 """
-_IS_READABLE = """
-    http_status = 200
-    AND envelope.complete AND envelope.malformed IS NULL AND envelope.page IS NOT NULL
-    AND forall(envelope.page.data, record -> record IS NOT NULL) IS NOT FALSE
+_PAGE = "get(envelope.items, 1)"
+_IS_READABLE = f"""
+    http_status = 200 AND envelope.malformed IS NULL AND size(envelope.items) = 3
+    AND get(envelope.items, 0).seal = seal AND get(envelope.items, 2).seal = seal
+    AND {_PAGE} IS NOT NULL AND forall({_PAGE}.data, record -> record IS NOT NULL) IS NOT FALSE
 """
-_ACTION_LIST = "array<struct<action_type: string, value: string>>"
+_ACTION = "struct<action_type: string, value: string>"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "malformed", "allowSingleQuotes": "false"}
 _ACTION_COLUMNS = ("actions", "action_values")
 
@@ -52,7 +52,7 @@ def parse_meta_pages(
     records = (
         numbered_records(_decoded(pages), "meta", "page_id", "fetched_at")
         .selectExpr(*LANDING_COLUMNS, "record.*")
-        .withColumns({name: F.from_json(name, _ACTION_LIST) for name in _ACTION_COLUMNS})
+        .withColumns({name: _action_list(name) for name in _ACTION_COLUMNS})
         .withColumns(measures)
         .withColumn("reason", ad_record_reason("date_start", *measures))
     )
@@ -60,8 +60,23 @@ def parse_meta_pages(
 
 
 def _decoded(pages: DataFrame) -> DataFrame:
-    # The JSON reader stops after the first value. Inside an envelope, trailing text is an error.
-    wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"complete":true}'))
-    return pages.withColumn("envelope", F.from_json(wrapped, _ENVELOPE, _JSON_OPTIONS)).selectExpr(
-        "page_id", "fetched_at", f"{_IS_READABLE} AS readable", "envelope.page.data AS records"
+    """Each page's `records`, and whether it is `readable`.
+
+    The JSON reader stops after the first value and would overlook trailing text. So the body is
+    read as the middle of a list of three. The outer two hold the body's hash, which a body cannot
+    imitate, so they are found in their places only if the body is exactly one value.
+    """
+    seal = F.concat(F.lit('{"seal":"'), "seal", F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
+    return (
+        pages.withColumn("seal", F.xxhash64("body").cast("string"))
+        .withColumn("envelope", F.from_json(wrapped, _ENVELOPE, _JSON_OPTIONS))
+        .selectExpr("page_id", "fetched_at", f"{_IS_READABLE} readable", f"{_PAGE}.data records")
     )
+
+
+def _action_list(text: str) -> Column:
+    """A JSON list of actions. If a stray entry spoils reading it at once, each is read alone."""
+    entries = F.from_json(text, "array<string>")
+    one_by_one = F.transform(entries, lambda entry: F.from_json(entry, _ACTION))
+    return F.coalesce(F.from_json(text, f"array<{_ACTION}>"), one_by_one)

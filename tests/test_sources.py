@@ -1,16 +1,17 @@
 """Parsing landed payloads. All payloads here, the broken ones too, are made up for the tests."""
 
 import csv
+import gzip
 import io
 import json
 import random
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
+from pyspark.errors import PythonException
 
 from spendtrace.jobs import load
-from spendtrace.session import configured, small_frame
-from spendtrace.sources import export_folder
+from spendtrace.session import small_frame
 from spendtrace.sources.export_folder import read_export_folder
 from spendtrace.sources.google_batches import parse_google_batches
 from spendtrace.sources.landed import LANDING_ORDER, accepted, rejects
@@ -61,6 +62,22 @@ def test_a_bad_page_is_refused_whole_and_an_empty_one_is_not(spark):
     assert_rows(rejects(parsed), [("meta", at, 0, "bad_response") for at in [0, *range(len(bad))]])
 
 
+def test_a_body_must_be_one_json_value_by_itself(spark):
+    whole = json.dumps({"data": [RECORD]})
+    endings = [',"x":1', f",{whole}", "]}", f'],"items":[{{}},{whole}', ',{"seal":"1"}]}', ","]
+    parsed = parse_meta_pages(pages(spark, *(whole + ending for ending in endings)))
+    assert_rows(parsed.select("record_number", "reason"), [(0, "bad_response")] * len(endings))
+
+
+def test_a_stray_entry_in_an_action_list_erases_no_purchase(spark):
+    purchase, lead = {"action_type": "purchase", "value": "3"}, {"action_type": "lead", "value": 1}
+    strays = [7, "x", None, [1], True, {"action_type": ["odd"]}]
+    lists = [each for s in strays for each in ([s, purchase], [purchase, s], [lead, s, purchase])]
+    records = [{**RECORD, "actions": actions} for actions in lists]
+    parsed = parse_meta_pages(pages(spark, {"data": records}))
+    assert_rows(parsed.select("purchases", "reason"), [(3, None)] * len(lists))
+
+
 def test_the_paging_link_reaches_no_output(spark):
     # The token is made up for the test.
     body = json.dumps({"paging": {"next": "https://ads.example/?token=SECRET"}, "data": [RECORD]})
@@ -142,41 +159,64 @@ def test_headers_must_name_the_columns_exactly(spark):
     )
 
 
-def test_a_folder_may_hold_exports_of_different_layouts(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(f"{HEADER}\n01,A,1/2/2026,5,fb\n")
-    (tmp_path / "b.csv").write_text(f"note,{HEADER}\nhello,02,B,2026-01-03,6,\n")
-    (tmp_path / "readme.txt").write_text("not an export")
-    orders = conform(parse_order_exports(read_export_folder(spark, str(tmp_path))), RAW_ORDERS)
-    assert_rows(orders, [("01", "A", "2026-01-02", 5, "fb"), ("02", "B", "2026-01-03", 6, None)])
+def test_every_file_of_a_folder_counts_whatever_its_name_or_depth(spark, tmp_path):
+    names = ["a.csv", "b.Csv", "_c.csv", ".d", "2025/e.txt", "x=1/f [1] 100%.csv", "g.gz"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"note,{HEADER}\nhello,{name},A,1/2/2026,5,\n")
+    (tmp_path / "h.csv.gz").write_bytes(gzip.compress(f"{HEADER}\nh.csv.gz,B".encode()))
+    (tmp_path / "zero.csv").touch()
+    (tmp_path / "zero.gz").touch()
+    parsed = parse_order_exports(read_export_folder(spark, str(tmp_path)), "file_name")
+    refused = [(name, 0, None, "missing_columns") for name in ("zero.csv", "zero.gz")]
+    assert_rows(
+        parsed.select("file_name", "record_number", "order_id", "reason"),
+        [*((name, 1, name, None) for name in [*names, "h.csv.gz"]), *refused],
+    )
+    named = read_export_folder(spark, str(tmp_path / names[-2]))
+    assert_rows(parse_order_exports(named).select("order_id"), [(names[-2],)])
+
+
+@pytest.mark.parametrize("name", ["absent", "hollow"])
+def test_finding_no_export_is_an_error(spark, tmp_path, name):
+    (tmp_path / "hollow" / "deeper").mkdir(parents=True)
     with pytest.raises(FileNotFoundError):
-        read_export_folder(spark, str(tmp_path / "absent"))
+        read_export_folder(spark, str(tmp_path / name))
 
 
-@pytest.mark.parametrize("lines_per_chunk", [1, 7])
-def test_a_large_file_is_read_in_pieces_that_hold_the_same_records(
-    spark, tmp_path, monkeypatch, lines_per_chunk
+@pytest.mark.parametrize("block_bytes", [5, 64, 1500])
+def test_a_file_read_in_pieces_gives_the_same_records_numbers_and_rejects(
+    spark, tmp_path, block_bytes
 ):
     chance = random.Random(0)
-    texts = ["A", '12" pizza', '"a\nb"', '"\n\n,\r\n"', '"""\n"""', '""', '"x,""\n"y"', "é"]
-    records = [
+    texts = ["A", '12" pizza', '"a\nb"', '"\n\n,\r\n"', '"""\n"""', '""', '"x,""\n"y"', "é…"]
+    records = "".join(
         f"{chance.choice(texts)},{number},2026-01-02,1,{chance.choice(texts)}"
         + chance.choice(["\n", "\r\n", "\n\n", ",surplus\n"])
-        for number in range(600)
-    ]
-    content = f"\N{ZERO WIDTH NO-BREAK SPACE}{HEADER}\r\n{''.join(records)}last"
-    (tmp_path / "orders.csv").write_bytes(content.encode())
-    monkeypatch.setattr(export_folder, "MAX_WHOLE_FILE_BYTES", 1000)
-    monkeypatch.setattr(export_folder, "LINES_PER_CHUNK", lines_per_chunk)
-
-    def in_order(files):
-        parsed = parse_order_exports(files).orderBy(*LANDING_ORDER)
-        return parsed.select(*REQUIRED_COLUMNS, "reason")
-
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        pieces = read_export_folder(spark, str(tmp_path))
-    assert max(len(piece.content) for piece in pieces.collect()) < len(content) / 10
-    assert in_order(pieces).count() == 601
-    assert_rows(in_order(pieces), in_order(exports(spark, content)), ordered=True)
+        for number in range(300)
+    )
+    contents = {
+        "marked.csv": f"\N{ZERO WIDTH NO-BREAK SPACE}{HEADER}\r\n{records}last",
+        "late.csv": "\n" * 70 + f'"two\nlines",{HEADER}\n{records}',
+        "bad-header.csv": f"order_id\n{records}",
+        "unclosed.csv": f'{HEADER}\n1,A\n"2,B\n' + "3,C\n" * 20,
+        "blank.csv": "\n" * 70,
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    (tmp_path / "zipped.csv.gz").write_bytes(gzip.compress(contents["marked.csv"].encode()))
+
+    pieces = read_export_folder(spark, str(tmp_path), block_bytes)
+    assert max(len(piece.content) for piece in pieces.collect()) < block_bytes + 250
+    whole = parse_order_exports(read_export_folder(spark, str(tmp_path)))
+    assert whole.count() == 301 + 300 + 1 + 2 + 1 + 301
+    assert_rows(parse_order_exports(pieces), whole)
+
+
+def test_a_record_too_long_for_one_task_fails_the_run(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text(f'{HEADER}\n"1,A\n' + "2,B\n" * 500)
+    with pytest.raises(PythonException, match="orders.csv has an endless record"):
+        read_export_folder(spark, str(tmp_path), block_bytes=100, max_record_bytes=500).collect()
 
 
 def test_a_strict_extract_names_the_missing_columns_and_still_quarantines(spark):
