@@ -12,26 +12,24 @@ from spendtrace.functions.columns import exprs
 
 AMOUNT = "decimal(18,6)"
 AMOUNT_TOTAL = "decimal(38,6)"
-WIDE_AMOUNT = "decimal(38,10)"
 ONE_MICRO = "0.000001"
 
 _INTEGER = r"^\s*[+-]?\d+\s*\z"
 _NUMBER = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 
 
-def to_amount(value: str) -> Column:
-    """A double rounded to six decimals; null if it is NaN, infinite, or 10^12 or more in size."""
+def to_amount(value: str) -> str:
+    """SQL for a double rounded to six decimals; null if NaN, infinite, or 10^12 or more in size."""
     # Spark casts a double to a decimal by way of its text. Nearly all money is a whole number of
     # micros with at most 15 digits, for which arithmetic gives the same result in half the time.
     micros = f"rint(({value}) * 1e6)"
     is_whole = f"{micros} / 1e6 = {value} AND abs({value}) < 1e9"
-    by_arithmetic = _from_micros(f"bigint({micros})")
-    return F.expr(f"if({is_whole}, {by_arithmetic}, try_cast({value} AS {AMOUNT}))")
+    return f"if({is_whole}, {micros_to_amount(f'bigint({micros})')}, try_cast({value} AS {AMOUNT}))"
 
 
-def micros_to_amount(micros: str) -> Column:
-    """Millionths of the currency as an amount, without rounding to cents."""
-    return F.expr(_from_micros(micros))
+def micros_to_amount(micros: str) -> str:
+    """SQL for millionths of the currency as an amount, without rounding to cents."""
+    return f"CAST(try_cast({micros} AS decimal(18,0)) * {ONE_MICRO} AS {AMOUNT})"
 
 
 def parse_integer(text: str) -> Column:
@@ -61,8 +59,18 @@ def totals(*columns: str, **values: str) -> list[Column]:
 
 
 def raw_totals(**values: str) -> list[Column]:
-    """Aggregates: exact `totals` of raw figures, which staging hasn't made amounts yet."""
-    return totals(**{name: f"try_cast({v} AS {WIDE_AMOUNT})" for name, v in values.items()})
+    """Aggregates: `totals`, as doubles, of raw figures that may have any finite size.
+
+    Figures below 10^15 are summed exactly. Larger ones could overflow a decimal, and are summed as
+    the doubles that they are.
+    """
+
+    def total(value: str) -> str:
+        ordinary = f"sum(if(abs({value}) < 1e15, try_cast({value} AS decimal(38,10)), NULL))"
+        outsized = f"sum(if(abs({value}) < 1e15, NULL, double({value})))"
+        return f"coalesce(double({ordinary}), 0) + coalesce({outsized}, 0)"
+
+    return exprs(**{name: total(value) for name, value in values.items()})
 
 
 def safe_divide(numerator: str, denominator: str) -> Column:
@@ -80,7 +88,3 @@ def as_doubles(rows: DataFrame) -> DataFrame:
     """The rows with their decimal columns as doubles, the form that reports are delivered in."""
     decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
     return rows.withColumns({name: F.expr(f"double({name})") for name in decimals})
-
-
-def _from_micros(micros: str) -> str:
-    return f"CAST(try_cast({micros} AS decimal(18,0)) * {ONE_MICRO} AS {AMOUNT})"

@@ -29,21 +29,21 @@ _SPACE_SEPARATORS = "".join(
 )
 
 
-def clean_source(source: str) -> Column:
-    """The source in lower case, without spaces of any script at its ends."""
+def clean_source(source: str) -> str:
+    """SQL for the source in lower case, without spaces of any script at its ends."""
     # Trimming by a set of characters is slow, and in ASCII text only the plain space can occur.
     is_ascii = f"length({source}) = octet_length({source})"
-    return F.expr(f"lower(if({is_ascii}, trim({source}), btrim({source}, '{_SPACE_SEPARATORS}')))")
+    return f"lower(if({is_ascii}, trim({source}), btrim({source}, '{_SPACE_SEPARATORS}')))"
 
 
-def source_channel(cleaned: str, channel_sources: ChannelSources = CHANNEL_SOURCES) -> Column:
-    """The channel that a whole cleaned source stands for. Never null."""
+def source_channel(cleaned: str, channel_sources: ChannelSources = CHANNEL_SOURCES) -> str:
+    """SQL for the channel that a whole cleaned source stands for. Never null."""
     entries = ", ".join(
         literals([source, channel])
         for channel, sources in channel_sources.items()
         for source in sources
     )
-    return F.expr(f"coalesce(map({entries})[coalesce({cleaned}, '')], '{UNMAPPED_CHANNEL}')")
+    return f"coalesce(map({entries})[coalesce({cleaned}, '')], '{UNMAPPED_CHANNEL}')"
 
 
 def is_paid(channel: str) -> Column:

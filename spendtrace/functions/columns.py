@@ -22,7 +22,12 @@ def literals(values: Iterable[str]) -> str:
 
 def grain_key(*parts: str) -> Column:
     """The parts joined with '|'. A null part nulls the key, so that not-null checks see it."""
-    return F.expr(" || '|' || ".join(f"string({part})" for part in parts))
+    return F.expr(grain_key_sql(*parts))
+
+
+def grain_key_sql(*parts: str) -> str:
+    """SQL for `grain_key`."""
+    return " || '|' || ".join(f"string({part})" for part in parts)
 
 
 def nulls_last_key(*names: str) -> Column:

@@ -13,7 +13,12 @@ _ANY_TIME = r"(?s:[ T].*)?"
 
 def parse_iso_day(text: str) -> Column:
     """The date, if the text is a real day written exactly yyyy-MM-dd; else null."""
-    return F.expr(rf"if({text} RLIKE r'^{_ISO_DAY}\z', try_cast({text} AS date), NULL)")
+    return F.expr(iso_day_sql(text))
+
+
+def iso_day_sql(text: str) -> str:
+    """SQL for `parse_iso_day`."""
+    return rf"if({text} RLIKE r'^{_ISO_DAY}\z', try_cast({text} AS date), NULL)"
 
 
 def parse_written_day(text: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spendtrace.functions.amounts import totals
 from spendtrace.functions.frames import union_all
+from spendtrace.session import busy_tasks
 from spendtrace.storage.batch_table import SIGN, AppendTable, BatchTable
 from spendtrace.storage.files import replacing_writer
 from spendtrace.storage.scratch import scratch_folder
@@ -44,6 +45,11 @@ class IncrementalJob(ABC):
         """One of the job's keyed tables."""
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, key)
 
+    def large_table(self, name: str, schema: str, key: Sequence[str]) -> BatchTable:
+        """A keyed table that grows with the data, and is partitioned so that lookups can prune."""
+        folder = f"{self.folder}/{name}"
+        return BatchTable(self.spark, folder, schema, key, buckets=busy_tasks(self.spark))
+
     def append_table(self, name: str, schema: str) -> AppendTable:
         """One of the job's append-only tables."""
         return AppendTable(self.spark, f"{self.folder}/{name}", schema)

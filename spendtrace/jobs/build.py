@@ -6,18 +6,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendtrace.operators import quality, staging
+from spendtrace.operators import quality, staging, views
 from spendtrace.operators.channel_marts import blended_daily, channel_daily
 from spendtrace.operators.cohorts import cohort_ltv
-from spendtrace.operators.customers import customer_orders
 from spendtrace.operators.quality import Models
 from spendtrace.session import run_together, small_frame
-from spendtrace.sources.tables import SCHEMAS, conform, read_table
-from spendtrace.storage.warehouse import ANALYTICS, RAW, Warehouse
+from spendtrace.sources.tables import SCHEMAS, conform, read_table, table_path
+from spendtrace.storage.warehouse import ANALYTICS, RAW, Relation, View, Warehouse
 
 VIEW, TABLE = "view", "table"
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
+_INPUT_TABLES = {
+    "meta_ads_daily": "meta_ads_daily",
+    "google_ads_daily": "google_ads_daily",
+    "orders": "shop_orders",
+}
 _MODEL_RESULTS = (
     "model string, materialization string, status string, row_count bigint, failed_checks int"
 )
@@ -28,33 +32,49 @@ _CHECK_RESULTS = (
 
 @dataclass(frozen=True)
 class RawTables:
-    """The three tables that every model derives from."""
+    """The three tables that every model derives from, by their names in a warehouse."""
 
-    meta_ads: DataFrame
-    google_ads: DataFrame
-    orders: DataFrame
+    relations: Mapping[str, Relation]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "RawTables":
         """The raw tables of a data folder."""
-        names = ("meta_ads_daily", "google_ads_daily", "shop_orders")
-        return cls(*(read_table(spark, data_dir, name) for name in names))
+
+        def relation(table: str) -> Relation:
+            return Relation.of_files(read_table(spark, data_dir, table), table_path(data_dir, table))
+
+        return cls({name: relation(table) for name, table in _INPUT_TABLES.items()})
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse, namespace: str = RAW) -> "RawTables":
         """The raw tables that a load left in a namespace. A missing column is an error."""
-        return cls(
-            conform(warehouse.read(namespace, "meta_ads_daily"), SCHEMAS["meta_ads_daily"]),
-            conform(warehouse.read(namespace, "google_ads_daily"), SCHEMAS["google_ads_daily"]),
-            conform(warehouse.read(namespace, "orders"), SCHEMAS["shop_orders"]),
-        )
+
+        def relation(name: str) -> Relation:
+            stored = warehouse.relation(namespace, name)
+            return Relation(conform(stored.rows, SCHEMAS[_INPUT_TABLES[name]]), stored.name)
+
+        return cls({name: relation(name) for name in _INPUT_TABLES})
+
+    def rows(self) -> Models:
+        """The rows of each table."""
+        return {name: relation.rows for name, relation in self.relations.items()}
 
     def staged(self, *carry: str) -> Models:
-        """The three staging models."""
+        """The rows of the three staging models."""
+        raw = self.rows()
+        return {
+            "stage_meta_ads": staging.stage_meta_ads(raw["meta_ads_daily"], *carry),
+            "stage_google_ads": staging.stage_google_ads(raw["google_ads_daily"], *carry),
+            "stage_orders": staging.stage_orders(raw["orders"], *carry),
+        }
+
+    def views(self) -> Mapping[str, View]:
+        """The three staging models, ready to be published."""
+        raw = self.relations
         return {
-            "stage_meta_ads": staging.stage_meta_ads(self.meta_ads, *carry),
-            "stage_google_ads": staging.stage_google_ads(self.google_ads, *carry),
-            "stage_orders": staging.stage_orders(self.orders, *carry),
+            "stage_meta_ads": View(views.STAGE_META_ADS, {"loaded": raw["meta_ads_daily"]}),
+            "stage_google_ads": View(views.STAGE_GOOGLE_ADS, {"loaded": raw["google_ads_daily"]}),
+            "stage_orders": View(views.STAGE_ORDERS, {"loaded": raw["orders"]}),
         }
 
 
@@ -64,31 +84,21 @@ class Model:
 
     name: str
     materialization: str
-    needs: tuple[str, ...]
-    define: Callable[[Models], DataFrame]
-
-
-def _given(name: str) -> Model:
-    return Model(name, VIEW, (), lambda models: models[name])
+    needs: tuple[str, ...] = ()
+    # A view's query over the models that it needs, or the function that gives a table's rows.
+    # The staging views are handed to each build.
+    definition: str | Callable[[Models], DataFrame] | None = None
 
 
 # The models of a layer don't depend on one another. The marts agree with customer_orders and wait
 # for it to pass, but they aggregate the staged orders directly: none needs every order numbered.
 LAYERS = (
-    (_given("stage_meta_ads"), _given("stage_google_ads"), _given("stage_orders")),
+    (Model("stage_meta_ads", VIEW), Model("stage_google_ads", VIEW), Model("stage_orders", VIEW)),
     (
         Model(
-            "ad_spend_unioned",
-            VIEW,
-            ("stage_meta_ads", "stage_google_ads"),
-            lambda models: models["stage_meta_ads"].unionByName(models["stage_google_ads"]),
-        ),
-        Model(
-            "customer_orders",
-            VIEW,
-            ("stage_orders",),
-            lambda models: customer_orders(models["stage_orders"]),
+            "ad_spend_unioned", VIEW, ("stage_meta_ads", "stage_google_ads"), views.AD_SPEND_UNIONED
         ),
+        Model("customer_orders", VIEW, ("stage_orders",), views.CUSTOMER_ORDERS),
     ),
     (
         Model(
@@ -115,6 +125,29 @@ LAYERS = (
 )
 
 
+class Publisher:
+    """Publishes models in a namespace, each over those that it has published before."""
+
+    def __init__(self, staged: Mapping[str, View], warehouse: Warehouse, namespace: str):
+        self._staged = staged
+        self._warehouse = warehouse
+        self._namespace = namespace
+        self._views: dict[str, Relation] = {}
+        self.models: dict[str, DataFrame] = {}
+
+    def publish(self, model: Model) -> None:
+        """Create the model's view or replace its table, and add its rows to `models`."""
+        name = model.name
+        if model.materialization == TABLE:
+            rows = model.definition(self.models)
+            self.models[name] = self._warehouse.replace(self._namespace, name, rows)
+        else:
+            inputs = {needed: self._views[needed] for needed in model.needs}
+            view = View(model.definition, inputs) if model.definition else self._staged[name]
+            self._views[name] = self._warehouse.publish_view(self._namespace, name, view)
+            self.models[name] = self._views[name].rows
+
+
 @dataclass(frozen=True)
 class Outcome:
     """What became of one model. `rows` is None if it was skipped."""
@@ -165,26 +198,27 @@ class Build:
             raise BuildFailedError("; ".join(failed))
 
 
-def build_models(staged: Models, warehouse: Warehouse, namespace: str = ANALYTICS) -> Build:
+def build_models(
+    staged: Mapping[str, View], warehouse: Warehouse, namespace: str = ANALYTICS
+) -> Build:
     """Publish and check the staging models and all that derives from them.
 
     A model that fails a check is still published, but those that need it are left as they were.
     The outcomes replace the tables `model_results` and `check_results`.
     """
-    models = dict(staged)
+    publisher = Publisher(staged, warehouse, namespace)
     outcomes: dict[str, Outcome] = {}
 
     def build(model: Model) -> Outcome:
         if any(outcomes[needed].status != PASSED for needed in model.needs):
             return Outcome(model)
-        publish = warehouse.replace if model.materialization == TABLE else warehouse.publish_view
-        rows = publish(namespace, model.name, model.define(models))
-        return _checked(model, {**models, model.name: rows}, outcomes)
+        publisher.publish(model)
+        if model.name == "stage_orders":
+            publisher.models.update(quality.order_totals(publisher.models[model.name]))
+        return _checked(model, publisher.models, outcomes)
 
     for layer in LAYERS:
-        finished = run_together(warehouse.spark, {m.name: partial(build, m) for m in layer})
-        outcomes.update(finished)
-        models.update({name: o.rows for name, o in finished.items() if o.rows is not None})
+        outcomes.update(run_together(warehouse.spark, {m.name: partial(build, m) for m in layer}))
     return Build(outcomes, _record(outcomes, warehouse, namespace))
 
 

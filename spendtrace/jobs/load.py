@@ -7,18 +7,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendtrace.functions.amounts import ONE_MICRO, raw_totals, totals
-from spendtrace.functions.dates import parse_iso_day
+from spendtrace.functions.amounts import ONE_MICRO, raw_totals
+from spendtrace.functions.columns import exprs
 from spendtrace.functions.frames import union_all
 from spendtrace.session import run_together
 from spendtrace.sources import tables
+from spendtrace.sources.export_folder import read_export_folder
 from spendtrace.sources.google_batches import parse_google_batches
 from spendtrace.sources.landed import accepted, rejects
 from spendtrace.sources.meta_pages import parse_meta_pages
-from spendtrace.sources.order_exports import header_report, parse_order_exports
+from spendtrace.sources.order_exports import REQUIRED_COLUMNS, header_report, parse_order_exports
 from spendtrace.sources.tables import LOADED_AT, conform, read_table, stamp
 from spendtrace.sources.window import ReportingWindow
-from spendtrace.storage.scratch import materialize
+from spendtrace.storage.scratch import Materializer, materialize, temporary_tables
 from spendtrace.storage.warehouse import QUARANTINE, RAW, Warehouse
 
 
@@ -97,36 +98,24 @@ def extract(
     warehouse: Warehouse,
     window: ReportingWindow | None = None,
     strict: bool = False,
+    hold: Materializer = materialize,
 ) -> DataFrame:
     """Parse the payloads once, quarantine what is refused, and return the accepted records.
 
     Ad records outside the window, by default the year up to yesterday, are left out. The rejects
     replace the table `quarantine.<landed table>`; if `strict`, any of them then fails the run.
     """
-    records = materialize(source.parse(payloads), source.raw_table)
+    parsed = source.parse(payloads)
+    if source.windowed:
+        in_window = (window or ReportingWindow.of()).covers(source.day)
+        parsed = parsed.where(parsed["reason"].isNotNull() | in_window)
+    records = hold(parsed, source.raw_table)
     refused = warehouse.replace(QUARANTINE, source.landed_table, rejects(records))
     if strict:
         _fail_on_rejects(source, payloads, refused)
-    if source.windowed:
-        return accepted(records).where((window or ReportingWindow.of()).covers(source.day))
     return accepted(records)
 
 
-def extract_all(
-    landed: BySource,
-    warehouse: Warehouse,
-    window: ReportingWindow | None = None,
-    strict: bool = False,
-) -> BySource:
-    """`extract` for every source at once, over the same window."""
-    window = window or ReportingWindow.of()
-    extracts = {
-        source: partial(extract, source, payloads, warehouse, window, strict)
-        for source, payloads in landed.items()
-    }
-    return run_together(warehouse.spark, extracts)
-
-
 def quarantine_rejects(landed: BySource, warehouse: Warehouse) -> DataFrame:
     """Replace `quarantine.landing_rejects` by everything refused, without loading anything."""
     refused = union_all(rejects(source.parse(payloads)) for source, payloads in landed.items())
@@ -160,23 +149,49 @@ def extract_and_load(
 
     Every extract is finished before any table is touched, so a failing one changes none of them.
     """
-    records = extract_all(landed, warehouse, window, strict)
-    return describe_raw_tables(load_raw_tables(records, warehouse, namespace))
+    window = window or ReportingWindow.of()
+    with temporary_tables(warehouse.spark) as hold:
+        extracts = {
+            source: partial(extract, source, payloads, warehouse, window, strict, hold)
+            for source, payloads in landed.items()
+        }
+        stored = load_raw_tables(run_together(warehouse.spark, extracts), warehouse, namespace)
+    return describe_raw_tables(stored)
+
+
+def load_export_folder(
+    path: str, warehouse: Warehouse, namespace: str = RAW, strict: bool = False
+) -> DataFrame:
+    """Replace the raw orders from one file or all files under a folder, and account for them.
+
+    Returns the table `<namespace>.orders_ledger`, with a row for each accepted record, rejected
+    record and rejected file. The stored orders stay as they were if there is no file, if a write
+    fails, or if `strict` meets a reject.
+    """
+    files = read_export_folder(warehouse.spark, path)
+    with temporary_tables(warehouse.spark) as hold:
+        records = hold(parse_order_exports(files, "file_name"), "records")
+        refused = warehouse.replace(QUARANTINE, ORDERS.landed_table, rejects(records))
+        if strict:
+            _fail_on_rejects(ORDERS, files, refused)
+        load_raw_tables({ORDERS: accepted(records)}, warehouse, namespace)
+        loaded = (f"if(reason IS NULL, {name}, NULL) AS {name}" for name in REQUIRED_COLUMNS)
+        ledger = records.selectExpr("file_name AS path", "record_number", "reason", *loaded)
+        return warehouse.replace(namespace, "orders_ledger", ledger)
 
 
 def describe_raw_tables(stored: BySource) -> DataFrame:
     """Per raw table: its rows, their days, their money, and how many loads they came from."""
     return union_all(
-        rows.groupBy(LOADED_AT, source.day)
-        .agg(*totals(row_count="1"), *raw_totals(amount=source.amount))
-        .withColumn("day", parse_iso_day(source.day))
-        .selectExpr(
-            f"'{source.raw_table}' AS table_name",
-            "coalesce(sum(row_count), 0) AS row_count",
-            "min(day) AS first_day",
-            "max(day) AS last_day",
-            "coalesce(sum(amount), 0) AS amount",
-            f"count(DISTINCT {LOADED_AT}) AS load_stamps",
+        rows.agg(
+            *exprs(
+                table_name=f"'{source.raw_table}'",
+                row_count="count(*)",
+                first_day=f"min(date({source.day}))",
+                last_day=f"max(date({source.day}))",
+            ),
+            *raw_totals(amount=source.amount),
+            *exprs(load_stamps=f"count(DISTINCT {LOADED_AT})"),
         )
         for source, rows in stored.items()
     )
@@ -186,11 +201,13 @@ def _fail_on_rejects(source: Source, payloads: DataFrame, refused: DataFrame) ->
     first = refused.orderBy("record_number", "landing_id").first()
     if first is None:
         return
-    place = f"{source.payload_id} {first.landing_id}, record {first.record_number}"
-    problem = f"{place}: {first.reason}"
+    payload = payloads.where(f"{source.payload_id} = {first.landing_id}")
+    place = f"{source.payload_id} {first.landing_id}"
+    if "file_name" in payload.columns:
+        place = f"{payload.select('file_name').first().file_name} ({place})"
+    problem = f"{place}, record {first.record_number}: {first.reason}"
     if first.reason == "missing_columns":
-        header = header_report(payloads.where(f"file_id = {first.landing_id}")).first()
-        problem += f" ({header.missing_columns})"
+        problem += f" ({header_report(payload).first().missing_columns})"
     raise RejectedInputError(
         f"{refused.count()} rejects in {QUARANTINE}.{source.landed_table}, such as {problem}"
     )

@@ -8,6 +8,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendtrace.functions.frames import union_all
 from spendtrace.jobs.build import Build, RawTables, build_models
@@ -16,8 +17,8 @@ from spendtrace.operators.versions import current_campaign_days, current_orders,
 from spendtrace.session import run_together
 from spendtrace.sources.landed import LANDING_ORDER
 from spendtrace.sources.tables import LOADED_AT
-from spendtrace.storage.scratch import materialize
-from spendtrace.storage.warehouse import ANALYTICS, QUARANTINE, Warehouse
+from spendtrace.storage.scratch import Materializer, materialize, temporary_tables
+from spendtrace.storage.warehouse import ANALYTICS, QUARANTINE, View, Warehouse
 
 
 class _Cleaning(NamedTuple):
@@ -35,14 +36,23 @@ _CLEANING = {
 }
 
 
-def keep_newest_complete(source: Source, records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The newest complete landed record per key. The others replace `quarantine.<raw table>`."""
+def keep_newest_complete(
+    source: Source, records: DataFrame, warehouse: Warehouse, hold: Materializer = materialize
+) -> DataFrame:
+    """The newest complete landed record per key. The others replace `quarantine.<raw table>`.
+
+    Few keys have several records. Only their keys and the place of their newest are written down,
+    and the measured size lets Spark find the losers without shuffling the records.
+    """
     needed = [*source.key, *source.required]
     complete = records.dropna(subset=needed)
-    newest = materialize(latest(complete, source.key, LANDING_ORDER, versions="count(*)"), "newest")
-    set_aside = [_lacking(records, needed), _outdated(complete, newest, source.key)]
+    place = F.struct(*LANDING_ORDER)
+    contested = complete.groupBy(*source.key).agg(F.count("*").alias("n"), F.max(place).alias("top"))
+    beaten = complete.join(hold(contested.where("n > 1"), "contested"), list(source.key))
+    outdated = beaten.where(place < F.col("top")).select(complete.columns)
+    set_aside = [_lacking(records, needed), outdated.withColumn("reason", F.lit("superseded"))]
     warehouse.replace(QUARANTINE, source.raw_table, union_all(set_aside))
-    return newest.drop("versions")
+    return latest(complete, source.key, LANDING_ORDER)
 
 
 def build_with_quarantine(
@@ -50,24 +60,28 @@ def build_with_quarantine(
 ) -> tuple[Build, Mapping[str, int]]:
     """`build_models` from the current version of each raw row, where that version is complete.
 
-    The other rows replace the tables `quarantine.<staging model>`. Also returns how many rows each
-    staging model lost.
+    The current versions are stored as `<namespace>.current_<staging model>`, for the staging views
+    to read. The other rows replace the tables `quarantine.<staging model>`. Also returns how many
+    rows each staging model lost.
     """
     stamped = raw.staged(LOADED_AT)
 
-    def clean(model: str) -> tuple[DataFrame, int]:
+    def clean(model: str, hold: Materializer) -> tuple[View, int]:
         rows, (pick_current, key, required) = stamped[model], _CLEANING[model]
-        current = materialize(pick_current(rows), "current")
+        current = warehouse.replace(namespace, f"current_{model}", pick_current(rows))
         set_aside = [
             _lacking(rows, key),
-            _outdated(rows, current, key),
+            superseded(rows, current, key, hold).withColumn("reason", F.lit("superseded")),
             _lacking(current.drop("versions"), required),
         ]
         lost = warehouse.replace(QUARANTINE, model, union_all(set_aside)).count()
-        return current.dropna(subset=required).drop("versions", LOADED_AT), lost
+        is_complete = " AND ".join(f"{name} IS NOT NULL" for name in required)
+        query = f"SELECT * EXCEPT (versions, {LOADED_AT}) FROM newest WHERE {is_complete}"
+        return View(query, {"newest": warehouse.relation(namespace, f"current_{model}")}), lost
 
-    cleaned = run_together(warehouse.spark, {model: partial(clean, model) for model in stamped})
-    build = build_models({name: rows for name, (rows, _) in cleaned.items()}, warehouse, namespace)
+    with temporary_tables(warehouse.spark) as hold:
+        cleaned = run_together(warehouse.spark, {m: partial(clean, m, hold) for m in stamped})
+    build = build_models({name: view for name, (view, _) in cleaned.items()}, warehouse, namespace)
     return build, {name: lost for name, (_, lost) in cleaned.items()}
 
 
@@ -76,7 +90,3 @@ def _lacking(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     cases = " ".join(f"WHEN {name} IS NULL THEN 'missing_{name}'" for name in columns)
     incomplete = rows.where(" OR ".join(f"{name} IS NULL" for name in columns))
     return incomplete.selectExpr("*", f"CASE {cases} END AS reason")
-
-
-def _outdated(rows: DataFrame, current: DataFrame, key: Sequence[str]) -> DataFrame:
-    return superseded(rows, current, key).selectExpr("*", "'superseded' AS reason")

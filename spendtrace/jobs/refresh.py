@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from spendtrace.jobs.build import Build, RawTables, build_models
-from spendtrace.jobs.load import GOOGLE, META, ORDERS, BySource, Source, extract, load_raw_tables
+from spendtrace.jobs.load import BySource, Source, extract, load_raw_tables
 from spendtrace.jobs.quarantine import keep_newest_complete
 from spendtrace.operators import reports
 from spendtrace.operators.quality import Models
 from spendtrace.session import run_together
 from spendtrace.sources.window import ReportingWindow
+from spendtrace.storage.scratch import Materializer, temporary_tables
 from spendtrace.storage.warehouse import RAW, REPORTS, Warehouse
 
 # Each report, the mart that it is read from, and how.
@@ -31,17 +32,19 @@ def full_refresh(
     """Load the newest complete version of every landed record, build the models, and report.
 
     Every step replaces its tables from the payloads alone, so a stopped run is restarted by running
-    it again. A report whose mart was skipped is left as it was.
+    it again. A report whose mart was skipped is left as it was. A kept record is written twice:
+    parsed, to scratch space that the job releases again, and then to its raw table.
     """
     window = window or ReportingWindow.of()
 
-    def prepare(source: Source) -> DataFrame:
-        records = extract(source, landed[source], warehouse, window, strict)
-        return keep_newest_complete(source, records, warehouse)
+    def prepare(source: Source, hold: Materializer) -> DataFrame:
+        records = extract(source, landed[source], warehouse, window, strict, hold)
+        return keep_newest_complete(source, records, warehouse, hold)
 
-    records = run_together(warehouse.spark, {source: partial(prepare, source) for source in landed})
-    raw = load_raw_tables(records, warehouse, raw_namespace)
-    build = build_models(RawTables(raw[META], raw[GOOGLE], raw[ORDERS]).staged(), warehouse)
+    with temporary_tables(warehouse.spark) as hold:
+        records = run_together(warehouse.spark, {s: partial(prepare, s, hold) for s in landed})
+        load_raw_tables(records, warehouse, raw_namespace)
+    build = build_models(RawTables.from_warehouse(warehouse, raw_namespace).views(), warehouse)
     write_reports(build.built(), warehouse)
     return build
 

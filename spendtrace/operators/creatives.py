@@ -1,6 +1,7 @@
 """Results of single ad creatives, against their campaign and over their own life."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendtrace.functions import metrics
 from spendtrace.functions.amounts import safe_divide, to_amount, totals
@@ -16,7 +17,7 @@ _MEASURES = ("spend", "impressions", "clicks", "conversions", "conversion_value"
 
 def stage_creatives(raw: DataFrame) -> DataFrame:
     """Raw creative-days with exact amounts. Fully equal rows count once; all others add up."""
-    return raw.distinct().withColumns({name: to_amount(name) for name in _AMOUNTS})
+    return raw.distinct().withColumns({name: F.expr(to_amount(name)) for name in _AMOUNTS})
 
 
 def creative_performance(creative_days: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ from spendtrace.functions.frames import union_all
 from spendtrace.operators.channel_marts import CHANNEL_DAY
 from spendtrace.operators.cohorts import BY_AGE
 from spendtrace.operators.staging import with_channel
+from spendtrace.session import small_frame
 
 REVENUE_TOLERANCE = Decimal("0.01")
 LTV_TOLERANCE = 0.0001
+_ORDER_TOTALS = "order_totals"
 
 Models = Mapping[str, DataFrame]
 
@@ -137,7 +139,7 @@ def _known_channels(model: str) -> Rule:
 
 
 def _unreconciled(models: Models) -> DataFrame:
-    outcome = revenue_reconciliation(models["stage_orders"], models["channel_daily"])
+    outcome = revenue_reconciliation(models[_ORDER_TOTALS], models["channel_daily"])
     return outcome.where("NOT passed")
 
 
@@ -154,7 +156,7 @@ EXPECTATIONS = {
         key="order_id",
         trace=("order_date", "channel", "order_id", "revenue"),
         required=("customer_id",),
-        rules=(_known_channels("stage_orders"),),
+        rules=(_known_channels(_ORDER_TOTALS),),
     ),
     "channel_daily": Expectations(
         key="channel_day_id",
@@ -180,10 +182,17 @@ EXPECTATIONS = {
 }
 
 
+def order_totals(orders: DataFrame) -> Models:
+    """Each channel's revenue, computed now. Two checks read these few rows instead of the orders."""
+    summed = orders.groupBy("channel").agg(*exprs(revenue="sum(revenue)"))
+    return {_ORDER_TOTALS: small_frame(orders.sparkSession, summed.collect(), summed.schema.toDDL())}
+
+
 def check_model(model: str, models: Models) -> DataFrame:
     """One row per check of the model: its `failures`, whether it `passed`, and the `row_count`.
 
-    The row count, the unique check and all not-null checks come from a single scan.
+    The row count, the unique check and all not-null checks come from a single scan. `models` must
+    include the `order_totals`.
     """
     expected = EXPECTATIONS[model]
     tallies = {check: f"_{'_'.join(check)}" for check in expected.checks()}
@@ -213,6 +222,8 @@ def check_model(model: str, models: Models) -> DataFrame:
 
 def quality_suite(models: Models) -> DataFrame:
     """The outcome of every check of every model, whatever failed upstream."""
+    if _ORDER_TOTALS not in models:
+        models = {**models, **order_totals(models["stage_orders"])}
     return union_all(check_model(model, models) for model in EXPECTATIONS).drop("row_count")
 
 

@@ -3,9 +3,9 @@
 Each function takes the names of further raw columns to carry along, such as the load stamp.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.functions.amounts import micros_to_amount, to_amount
@@ -15,8 +15,8 @@ from spendtrace.functions.channels import (
     clean_source,
     source_channel,
 )
-from spendtrace.functions.columns import grain_key
-from spendtrace.functions.dates import parse_iso_day
+from spendtrace.functions.columns import grain_key_sql
+from spendtrace.functions.dates import iso_day_sql
 
 CAMPAIGN = ("channel", "campaign_id")
 CAMPAIGN_DAY = ("date_day", *CAMPAIGN)
@@ -30,31 +30,33 @@ AD_MEASURES = (
 AD_COLUMNS = ("campaign_day_id", *CAMPAIGN_DAY, "campaign_name", *AD_MEASURES)
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "revenue", "utm_source", "channel")
 
+# SQL for the columns that staging computes. The others keep their raw names and values.
+META_SHAPE = {
+    "date_day": iso_day_sql("date_start"),
+    "channel": "'meta'",
+    "spend": to_amount("spend"),
+    "platform_conversions": to_amount("purchases"),
+    "platform_conversion_value": to_amount("purchase_value"),
+}
+GOOGLE_SHAPE = {
+    "date_day": iso_day_sql("segments_date"),
+    "channel": "'google'",
+    "spend": micros_to_amount("cost_micros"),
+    "platform_conversions": to_amount("conversions"),
+    "platform_conversion_value": to_amount("conversions_value"),
+}
+AD_KEY = {"campaign_day_id": grain_key_sql("date_day", "campaign_id")}
+ORDER_SHAPE = {"order_date": iso_day_sql("order_date"), "revenue": to_amount("revenue")}
+
 
 def stage_meta_ads(raw: DataFrame, *carry: str) -> DataFrame:
     """Raw Meta rows in the common ad shape."""
-    return _ad_shape(
-        raw,
-        carry,
-        date_day=parse_iso_day("date_start"),
-        channel=F.lit("meta"),
-        spend=to_amount("spend"),
-        platform_conversions=to_amount("purchases"),
-        platform_conversion_value=to_amount("purchase_value"),
-    )
+    return _computed(raw, META_SHAPE, AD_KEY).selectExpr(*AD_COLUMNS, *carry)
 
 
 def stage_google_ads(raw: DataFrame, *carry: str) -> DataFrame:
     """Raw Google rows in the common ad shape, with cost turned from micros into currency."""
-    return _ad_shape(
-        raw,
-        carry,
-        date_day=parse_iso_day("segments_date"),
-        channel=F.lit("google"),
-        spend=micros_to_amount("cost_micros"),
-        platform_conversions=to_amount("conversions"),
-        platform_conversion_value=to_amount("conversions_value"),
-    )
+    return _computed(raw, GOOGLE_SHAPE, AD_KEY).selectExpr(*AD_COLUMNS, *carry)
 
 
 def stage_ads(raw_meta: DataFrame, raw_google: DataFrame, *carry: str) -> DataFrame:
@@ -69,21 +71,24 @@ def stage_orders(
     raw: DataFrame, *carry: str, channel_sources: ChannelSources = CHANNEL_SOURCES
 ) -> DataFrame:
     """Raw orders, typed, with a cleaned traffic source and its channel."""
-    typed = raw.withColumns(
-        {"order_date": parse_iso_day("order_date"), "revenue": to_amount("revenue")}
-    )
+    typed = _computed(raw, ORDER_SHAPE)
     return with_channel(typed, channel_sources).selectExpr(*ORDER_COLUMNS, *carry)
 
 
 def with_channel(raw: DataFrame, channel_sources: ChannelSources = CHANNEL_SOURCES) -> DataFrame:
     """Rows such as orders or web sessions with their `utm_source` cleaned, and its `channel`."""
-    cleaned = raw.withColumn("utm_source", clean_source("utm_source"))
-    return cleaned.withColumn("channel", source_channel("utm_source", channel_sources))
+    return _computed(raw, *channel_steps(channel_sources))
+
+
+def channel_steps(channel_sources: ChannelSources = CHANNEL_SOURCES) -> list[dict[str, str]]:
+    """SQL that first cleans `utm_source`, and then finds its `channel`."""
+    return [
+        {"utm_source": clean_source("utm_source")},
+        {"channel": source_channel("utm_source", channel_sources)},
+    ]
 
 
-def _ad_shape(raw: DataFrame, carry: Sequence[str], **columns: Column) -> DataFrame:
-    return (
-        raw.withColumns(columns)
-        .withColumn("campaign_day_id", grain_key("date_day", "campaign_id"))
-        .selectExpr(*AD_COLUMNS, *carry)
-    )
+def _computed(rows: DataFrame, *steps: Mapping[str, str]) -> DataFrame:
+    for step in steps:
+        rows = rows.withColumns({name: F.expr(value) for name, value in step.items()})
+    return rows

@@ -13,7 +13,7 @@ from spendtrace.functions.membership import rows_matching
 from spendtrace.operators.skew import repeat_rows
 from spendtrace.operators.staging import CAMPAIGN_DAY
 from spendtrace.sources.tables import LOADED_AT
-from spendtrace.storage.scratch import materialize
+from spendtrace.storage.scratch import Materializer, materialize
 
 # The latest load wins. The other columns only make the choice within one load repeatable.
 ORDER_PRECEDENCE = (LOADED_AT, "revenue", "order_date", "customer_id", "utm_source")
@@ -68,13 +68,15 @@ def current_campaign_days(stamped_ads: DataFrame) -> DataFrame:
     return latest(identified, CAMPAIGN_DAY, AD_PRECEDENCE, versions="count(*)")
 
 
-def superseded(rows: DataFrame, current: DataFrame, key: Sequence[str]) -> DataFrame:
+def superseded(
+    rows: DataFrame, current: DataFrame, key: Sequence[str], hold: Materializer = materialize
+) -> DataFrame:
     """The rows that lost to the `current` version of their key, spare copies of it included.
 
     Few keys have several `versions`. Those are written down first, as their measured size shows
     whether their rivals can be found without shuffling `rows`.
     """
-    winners = materialize(current.where("versions > 1").select(rows.columns), "contested")
+    winners = hold(current.where("versions > 1").select(rows.columns), "contested")
     rivals = rows_matching(rows, winners.select(*key))
     balance = rivals.selectExpr("*", "1 AS copies").unionByName(
         winners.selectExpr("*", "-1 AS copies")

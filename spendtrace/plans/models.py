@@ -4,12 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendtrace.functions.amounts import as_doubles
 from spendtrace.jobs.build import RawTables, build_models
+from spendtrace.jobs.catalog import publish_catalog
 from spendtrace.jobs.quarantine import build_with_quarantine
 from spendtrace.operators import customers, reports, staging
 from spendtrace.plans.inputs import Inputs, StoredMarts
 from spendtrace.session import small_frame
 from spendtrace.sources.tables import LOADED_AT
-from spendtrace.storage.warehouse import Warehouse, scratch_warehouse
+from spendtrace.storage.scratch import scratch_folder
+from spendtrace.storage.warehouse import (
+    ANALYTICS,
+    RAW,
+    CatalogWarehouse,
+    Warehouse,
+    scratch_warehouse,
+)
 
 
 def stage_meta_ads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +105,7 @@ def warehouse_build(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build and check the eight models, skipping whatever depends on a failed check."""
-    staged = RawTables.from_folder(spark, data_dir).staged()
+    staged = RawTables.from_folder(spark, data_dir).views()
     return build_models(staged, warehouse or scratch_warehouse(spark)).summary
 
 
@@ -110,3 +118,16 @@ def quarantine_build(
     counts = [(model, set_aside.get(model, 0)) for model in build.outcomes]
     quarantined = small_frame(spark, counts, "model string, quarantined_rows bigint")
     return build.summary.join(quarantined, "model")
+
+
+def warehouse_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    raw_namespace: str = RAW,
+    model_namespace: str = ANALYTICS,
+    location: str | None = None,
+) -> DataFrame:
+    """Publish the eight models in the session's catalog, and profile each of their columns."""
+    warehouse = CatalogWarehouse(spark, location or scratch_folder(spark, "warehouse"))
+    raw = RawTables.from_folder(spark, data_dir)
+    return publish_catalog(raw, warehouse, raw_namespace, model_namespace)

@@ -8,19 +8,20 @@ between two of its tables therefore simply applies the batch again.
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendtrace.functions.frames import union_all
 from spendtrace.functions.membership import rows_matching, rows_not_matching
 from spendtrace.session import small_frame
-from spendtrace.storage.files import committed_folders, replacing_writer
+from spendtrace.storage.files import committed_folders, find, replacing_writer
 
 SIGN = "_sign"
 STARTING_BATCH = 0
 
 _BATCH = "_batch"
+_BUCKETS, _BUCKET = "key_buckets", "key_bucket"
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 
@@ -36,6 +37,9 @@ class BatchTable:
 
     A *snapshot* folder holds the whole table. A *changes* folder holds just the rows that a batch
     added (sign 1) and withdrew (sign -1), so a batch writes in proportion to its own size.
+
+    With several `buckets`, a snapshot is partitioned by a hash of the key, and looking up keys
+    reads only the partitions that they fall in.
     """
 
     def __init__(
@@ -45,11 +49,13 @@ class BatchTable:
         schema: str,
         key: Sequence[str],
         compact_every: int = 20,
+        buckets: int = 1,
     ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.compact_every = compact_every
+        self.buckets = buckets
         self._fields = StructType.fromDDL(schema)
         self._stored_schema = f"{schema}, {SIGN} int, {_BATCH} int"
         self.columns = self._fields.names
@@ -77,10 +83,13 @@ class BatchTable:
     def lookup(self, wanted: DataFrame, as_of: int) -> DataFrame:
         """The rows after batch `as_of` that equal a row of `wanted` in all its columns.
 
-        The table is scanned, but filtered before any shuffle. For columns whose value can change
-        under a key, every `upsert` must have named the rows that it withdrew.
+        For columns whose value can change under a key, every `upsert` must have named the rows
+        that it withdrew.
         """
-        return self._surviving(rows_matching(self._scan(self._live_commits(as_of)), wanted))
+        commits = self._live_commits(as_of)
+        snapshot = [self._pruned(commit, wanted) for commit in commits if commit.kind == _SNAPSHOT]
+        stored = union_all([*snapshot, self._scan(commits[len(snapshot) :])])
+        return self._surviving(rows_matching(stored, wanted))
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that the batch added and withdrew, told apart by the `SIGN` column."""
@@ -103,7 +112,7 @@ class BatchTable:
 
         `combine(rows, **aggregates)` reduces rows of the table's shape to one per key, and adds the
         SQL aggregates. It is given the incoming rows together with the stored rows of the same
-        keys. `incoming` is read twice.
+        keys. `incoming` is read several times.
         """
         row = f"struct({', '.join(self.columns)})"
         stored = self.lookup(incoming.select(self.key), batch - 1)
@@ -139,6 +148,20 @@ class BatchTable:
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         return _read_folders(self.spark, self._stored_schema, [commit.folder for commit in commits])
 
+    def _pruned(self, snapshot: _Commit, wanted: DataFrame) -> DataFrame:
+        """The snapshot's partitions that can hold wanted rows, going by its own number of them."""
+        layout = find(self.spark, f"{snapshot.folder}/{_BUCKETS}=*")
+        if not layout or not set(self.key) <= set(wanted.columns):
+            return self._scan([snapshot])
+        bucket = self._bucket(int(layout[0].rpartition("=")[2]))
+        touched = wanted.agg(F.collect_set(bucket)).first()[0]
+        rows = self.spark.read.schema(self._stored_schema).parquet(snapshot.folder)
+        return rows.where(F.col(_BUCKET).isin(touched)).drop(_BUCKETS, _BUCKET)
+
+    def _bucket(self, buckets: int) -> Column:
+        typed = (F.col(name).cast(self._fields[name].dataType) for name in self.key)
+        return F.pmod(F.hash(*typed), buckets)
+
     def _surviving(self, stored: DataFrame) -> DataFrame:
         fields = [_BATCH, SIGN, *(name for name in self.columns if name not in self.key)]
         last = stored.groupBy(self.key).agg(F.expr(f"max(struct({', '.join(fields)})) AS _last"))
@@ -158,7 +181,12 @@ class BatchTable:
 
     def _write(self, batch: int, kind: str, signed_rows: DataFrame) -> None:
         rows = signed_rows.selectExpr("*", f"{batch} AS {_BATCH}")
-        replacing_writer(rows).save(self._commit(batch, kind).folder)
+        writer = replacing_writer(rows)
+        if kind == _SNAPSHOT and self.buckets > 1:
+            layout = {_BUCKETS: F.lit(self.buckets), _BUCKET: self._bucket(self.buckets)}
+            spread = rows.repartition(self.buckets, *self.key).withColumns(layout)
+            writer = replacing_writer(spread).partitionBy(*layout)
+        writer.save(self._commit(batch, kind).folder)
 
 
 class AppendTable:
@@ -184,4 +212,4 @@ class AppendTable:
 def _read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
     if not folders:
         return small_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders).drop(_BUCKETS, _BUCKET)

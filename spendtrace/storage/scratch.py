@@ -2,15 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendtrace.session import is_local
+from spendtrace.storage.files import hadoop_location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Takes rows and a label, like `materialize`.
+Materializer = Callable[[DataFrame, str], DataFrame]
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a local session may do without one."""
@@ -36,10 +40,18 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     This cuts the lineage, pins down anything non-deterministic, and gives the optimizer the real
     size of the rows to choose join strategies by.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Materializer]:
+    """A `materialize` whose results last for one block, in a new folder that is then removed."""
+    own_folder = scratch_folder(spark, "job")
+    try:
+        yield lambda rows, label: _written(rows, f"{own_folder}/{label}-{uuid.uuid4().hex[:12]}")
+    finally:
+        file_system, path = hadoop_location(spark, own_folder)
+        file_system.delete(path, True)
 
 
 @contextmanager
@@ -55,3 +67,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

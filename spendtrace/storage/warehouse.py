@@ -1,14 +1,20 @@
-"""Named tables that each run replaces in full, so that a rerun never doubles a row."""
+"""Named tables that each run replaces in full, all or nothing, and views over them.
+
+New rows are written beside a table's earlier ones, and the table switches to them only once the
+write is complete. So a rerun never doubles a row, and a failed run never loses one.
+"""
 
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendtrace.functions.columns import literals
 from spendtrace.session import run_together
-from spendtrace.storage.files import committed_folders, replacing_writer
+from spendtrace.storage.files import Versions, committing_writer, find, qualified
 from spendtrace.storage.scratch import scratch_folder
 
 RAW = "raw"
@@ -23,6 +29,25 @@ def _identifier(name: str) -> str:
     return name
 
 
+class Relation(NamedTuple):
+    """Rows, and the SQL that names them in the text of a view."""
+
+    rows: DataFrame
+    name: str
+
+    @classmethod
+    def of_files(cls, rows: DataFrame, path: str) -> "Relation":
+        """Rows that are read from a Parquet file or folder."""
+        return cls(rows, f"parquet.`{qualified(rows.sparkSession, path).replace('`', '``')}`")
+
+
+class View(NamedTuple):
+    """A SELECT statement, and what each table name in it stands for."""
+
+    query: str
+    inputs: Mapping[str, Relation]
+
+
 class Warehouse(ABC):
     """Tables and views, grouped in namespaces."""
 
@@ -30,82 +55,145 @@ class Warehouse(ABC):
         self.spark = spark
         self.location = location
 
-    @abstractmethod
     def replace(self, namespace: str, table: str, rows: DataFrame) -> DataFrame:
         """Store the rows in place of the table, creating its namespace; return what is stored."""
+        folder = self._versions(namespace, table).new()
+        committing_writer(rows).save(folder)
+        stored = self.spark.read.schema(rows.schema).parquet(folder)
+        self._switch(namespace, table, stored, folder)
+        return stored
+
+    def replace_all(self, namespace: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """`replace` several tables at the same time, each by itself."""
+        writes = {name: partial(self.replace, namespace, name, tables[name]) for name in tables}
+        return run_together(self.spark, writes)
 
-    @abstractmethod
     def read(self, namespace: str, table: str) -> DataFrame:
         """The stored table."""
+        return self.relation(namespace, table).rows
+
+    def expired_folders(self, namespace: str) -> list[str]:
+        """The versions of a namespace's tables that are older than the last two complete ones."""
+        expired = []
+        for table in find(self.spark, f"{self._folder(namespace)}/*"):
+            needed = Versions(self.spark, table).committed()[-2:]
+            expired += [old for old in find(self.spark, f"{table}/v*") if [old] < needed[:1]]
+        return expired
+
+    @abstractmethod
+    def relation(self, namespace: str, table: str) -> Relation:
+        """The stored table, as the input of a view."""
 
     @abstractmethod
     def exists(self, namespace: str, table: str) -> bool:
         """Whether the table has been stored."""
 
-    def replace_all(self, namespace: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """`replace` several tables at the same time."""
-        writes = {name: partial(self.replace, namespace, name, tables[name]) for name in tables}
-        return run_together(self.spark, writes)
+    @abstractmethod
+    def publish_view(self, namespace: str, name: str, view: View) -> Relation:
+        """Offer a query's rows, unstored, to SQL."""
 
-    def publish_view(self, namespace: str, view: str, rows: DataFrame) -> DataFrame:
-        """Offer the rows, unstored, to this session's SQL as `<namespace>_<view>`."""
-        rows.createOrReplaceTempView(f"{_identifier(namespace)}_{_identifier(view)}")
-        return rows
+    @abstractmethod
+    def _folder(self, namespace: str) -> str:
+        """Where the namespace keeps its tables."""
+
+    @abstractmethod
+    def _switch(self, namespace: str, table: str, stored: DataFrame, folder: str) -> None:
+        """Make a completely written folder the table."""
+
+    def _versions(self, namespace: str, table: str) -> Versions:
+        return Versions(self.spark, f"{self._folder(namespace)}/{_identifier(table)}")
 
 
 class FolderWarehouse(Warehouse):
-    """Each table is the Parquet folder `<location>/<namespace>/<table>`."""
+    """Each table is the last complete version under `<location>/<namespace>/<table>`.
+
+    Without a catalog, a view lasts as long as the session, under the name `<namespace>_<view>`.
+    """
 
     def __init__(self, spark: SparkSession, location: str | None):
         if not location:
             raise ValueError("The parquet target needs a location")
         super().__init__(spark, location)
+        self._written: dict[str, DataFrame] = {}
 
-    def replace(self, namespace: str, table: str, rows: DataFrame) -> DataFrame:
-        path = self._path(namespace, table)
-        replacing_writer(rows).save(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def read(self, namespace: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(namespace, table))
+    def relation(self, namespace: str, table: str) -> Relation:
+        folder = self._versions(namespace, table).current()
+        rows = self._written[folder] if folder in self._written else self.spark.read.parquet(folder)
+        return Relation.of_files(rows, folder)
 
     def exists(self, namespace: str, table: str) -> bool:
-        return bool(committed_folders(self.spark, self._path(namespace, table)))
+        return bool(self._versions(namespace, table).committed())
+
+    def publish_view(self, namespace: str, name: str, view: View) -> Relation:
+        full_name = f"{_identifier(namespace)}_{_identifier(name)}"
+        template = re.sub("[{}]", r"\g<0>\g<0>", view.query)
+        rows = self.spark.sql(
+            _with_inputs(template, {table: f"{{{table}}}" for table in view.inputs}),
+            **{table: relation.rows for table, relation in view.inputs.items()},
+        )
+        rows.createOrReplaceTempView(full_name)
+        return Relation(rows, full_name)
+
+    def _folder(self, namespace: str) -> str:
+        return f"{self.location}/{_identifier(namespace)}"
 
-    def _path(self, namespace: str, table: str) -> str:
-        return f"{self.location}/{_identifier(namespace)}/{_identifier(table)}"
+    def _switch(self, namespace: str, table: str, stored: DataFrame, folder: str) -> None:
+        # The commit marker has made it current. Knowing its schema saves a job when it is read.
+        self._written[qualified(self.spark, folder)] = stored
 
 
 class CatalogWarehouse(Warehouse):
-    """Each namespace is a database of the session's catalog, under `location` if one is given."""
+    """Each namespace is a database of the session's catalog, under `location` if one is given.
 
-    def replace(self, namespace: str, table: str, rows: DataFrame) -> DataFrame:
-        name = self._name(namespace, table)
-        # With a path of its own, a table can be written over the remains of a stopped run,
-        # which Spark refuses for a managed table.
-        path = f"{self._create_namespace(namespace)}/{table}"
-        replacing_writer(rows).option("path", path).saveAsTable(name)
-        return self.spark.table(name)
+    Its views are permanent, and show whatever their tables hold when they are queried.
+    """
 
-    def read(self, namespace: str, table: str) -> DataFrame:
-        return self.spark.table(self._name(namespace, table))
+    def relation(self, namespace: str, table: str) -> Relation:
+        name = self._name(namespace, table)
+        return Relation(self.spark.table(name), name)
 
     def exists(self, namespace: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self._name(namespace, table))
 
-    def _create_namespace(self, namespace: str) -> str:
-        statement = f"CREATE DATABASE IF NOT EXISTS {namespace}"
-        if self.location:
-            self.spark.sql(f"{statement} LOCATION :path", {"path": f"{self.location}/{namespace}"})
-        else:
-            self.spark.sql(statement)
+    def publish_view(self, namespace: str, name: str, view: View) -> Relation:
+        self._create(namespace)
+        query = _with_inputs(view.query, {table: each.name for table, each in view.inputs.items()})
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(namespace, name)} AS {query}")
+        return self.relation(namespace, name)
+
+    def _folder(self, namespace: str) -> str:
+        self._create(namespace)
         return self.spark.catalog.getDatabase(namespace).locationUri
 
+    def _switch(self, namespace: str, table: str, stored: DataFrame, folder: str) -> None:
+        name, location = self._name(namespace, table), f"LOCATION {literals([folder])}"
+        if self.exists(namespace, table):
+            # Dropping a managed table would delete files that someone else wrote.
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists, and is not an external table")
+            if self.spark.table(name).dtypes == stored.dtypes:
+                self.spark.sql(f"ALTER TABLE {name} SET {location}")
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({stored.schema.toDDL()}) USING parquet {location}")
+
+    def _create(self, namespace: str) -> None:
+        statement = f"CREATE DATABASE IF NOT EXISTS {_identifier(namespace)}"
+        if self.location:
+            folder = qualified(self.spark, f"{self.location}/{namespace}")
+            statement += f" LOCATION {literals([folder])}"
+        self.spark.sql(statement)
+
     @staticmethod
     def _name(namespace: str, table: str) -> str:
         return f"{_identifier(namespace)}.{_identifier(table)}"
 
 
+def _with_inputs(query: str, names: Mapping[str, str]) -> str:
+    inputs = ", ".join(f"{table} AS (SELECT * FROM {name})" for table, name in names.items())
+    return f"WITH {inputs}\n{query}"
+
+
 TARGETS = {"parquet": FolderWarehouse, "catalog": CatalogWarehouse}
 
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrace.functions.amounts import WIDE_AMOUNT, raw_totals
+from spendtrace.functions.amounts import raw_totals
 from spendtrace.functions.columns import exprs
 from spendtrace.functions.frames import union_all
 from spendtrace.incremental.job import IncrementalJob
@@ -27,7 +27,7 @@ class AdLanding(IncrementalJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         schema = f"{LANDED_AD_SCHEMA}, pulls bigint"
-        self._current = self.keyed_table("campaign_days", schema, CAMPAIGN_DAY)
+        self._current = self.large_table("campaign_days", schema, CAMPAIGN_DAY)
         self.quarantine = self.append_table("quarantine", REJECTS_SCHEMA)
 
     def prepare(self, pages: DataFrame, batches: DataFrame) -> Sequence[DataFrame]:
@@ -46,9 +46,9 @@ class AdLanding(IncrementalJob):
 class OrderExportLanding(IncrementalJob):
     """Raw orders from landed export files, and a ledger of what each file contributed."""
 
-    _LEDGER = f"""
+    _LEDGER = """
         file_id bigint, status string, loaded_records bigint, rejected_records bigint,
-        revenue {WIDE_AMOUNT}, first_day date, last_day date
+        revenue double, first_day date, last_day date
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):

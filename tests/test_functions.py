@@ -36,10 +36,18 @@ def test_micros_are_not_rounded_to_cents(expect):
 
 def test_totals_are_exact_however_rows_are_partitioned(spark):
     rows = small_frame(spark, [(0.1,)] * 1000 + [(9e11,), (-9e11,)], "x double").repartition(7)
-    exact = rows.select(amounts.to_amount("x").alias("x")).agg(*amounts.totals("x"))
+    exact = rows.selectExpr(f"{amounts.to_amount('x')} AS x").agg(*amounts.totals("x"))
     assert exact.first().x == 100
 
 
+def test_raw_totals_take_figures_of_any_finite_size(spark):
+    groups = {"huge": [1e30, 5.0], "twice": [9e27, 9e27], "cents": [0.1] * 30, "none": [None]}
+    figures = [(name, value) for name, values in groups.items() for value in values]
+    rows = small_frame(spark, figures, "name string, x double")
+    summed = dict(rows.groupBy("name").agg(*amounts.raw_totals(x="x")).collect())
+    assert summed == {"huge": 1e30, "twice": 1.8e28, "cents": 3, "none": 0}
+
+
 def test_only_finite_numbers_parse(expect):
     parsed = [("12.5", 12.5), ("-3", -3), (" 1e2 ", 100), (".5", 0.5)]
     refused = ["", "12,50", "NaN", "Infinity", "1e999", "7d", "0x10", None]

@@ -3,8 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spendtrace.jobs.build import RawTables
-from spendtrace.operators import quality
+from spendtrace.operators import quality, staging
 from spendtrace.operators.channel_marts import channel_daily
 from spendtrace.operators.cohorts import cohort_ltv
 from spendtrace.plans.quality import quality_suite
@@ -13,16 +12,18 @@ from tests.support import assert_rows, table
 
 
 def example_models(spark, **rows):
-    raw = RawTables(*(table(spark, *entry) for entry in raw_tables(**rows).items()))
-    meta, google, orders = raw.staged().values()
-    marts = {
-        "channel_daily": channel_daily(meta.union(google), orders),
-        "cohort_ltv": cohort_ltv(orders),
+    meta, google, orders = (table(spark, *entry) for entry in raw_tables(**rows).items())
+    staged = staging.stage_orders(orders)
+    return {
+        "stage_meta_ads": staging.stage_meta_ads(meta),
+        "stage_orders": staged,
+        "channel_daily": channel_daily(staging.stage_ads(meta, google), staged),
+        "cohort_ltv": cohort_ltv(staged),
     }
-    return {**raw.staged(), **marts}
 
 
 def failures(model, models):
+    models = {**models, **quality.order_totals(models["stage_orders"])}
     failed = quality.check_model(model, models).where("NOT passed").collect()
     return {(row.check_name, row.column_name): row.failures for row in failed}
 
