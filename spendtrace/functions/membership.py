@@ -1,61 +1,21 @@
-"""Picking rows of a large table by the keys of a smaller one, without shuffling the large table.
-
-Spark broadcasts a few keys by itself, but for more it would shuffle both sides. The rows are then
-first tested against a blocked Bloom filter of the keys (Putze, Sanders and Singler, 2007), whose
-size is fixed, and only those that pass take part in the join. Results are exact either way.
-"""
+"""Picking rows of a table by the keys of another. Spark chooses how to join them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Spark's default limit for broadcasting one side of a join.
-BROADCAST_BYTES = 10 * 2**20
-# The filter's 64-bit words. With 50 million keys, about a tenth of the other rows pass it too.
-FILTER_WORDS = 2**22
-
-# A filter pays only if the rows are this many times as large as the keys.
-_MIN_SIZE_RATIO = 4
-
 
 def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of `keys` in all its columns; null equals null."""
-    if _needs_filter(rows, keys):
-        rows, _ = _screen(rows, keys)
     # Spark can split a hot key among `rows`, but not among `keys`.
     return _join(rows, keys.distinct(), "left_semi")
 
 
 def rows_not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `rows_matching` leaves out. No key may be repeated very often."""
-    if not _needs_filter(rows, keys):
-        return _join(rows, keys, "left_anti")
-    possible, cleared = _screen(rows, keys)
-    return cleared.unionByName(_join(possible, keys, "left_anti"))
+    return _join(rows, keys, "left_anti")
 
 
 def _join(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
     equal = " AND ".join(f"{name} <=> _wanted_{name}" for name in keys.columns)
     return rows.join(wanted, F.expr(equal), how)
-
-
-def _needs_filter(rows: DataFrame, keys: DataFrame) -> bool:
-    return BROADCAST_BYTES < _estimated_bytes(keys) < _estimated_bytes(rows) / _MIN_SIZE_RATIO
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size by which the optimizer chooses a join. Asking for it runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _screen(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that may match a key, and those that certainly don't."""
-    types = dict(rows.dtypes)
-    typed = ", ".join(f"CAST({name} AS {types[name]})" for name in keys.columns)
-    digest = f"xxhash64({typed})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (40, 46, 52))
-    slot = (f"pmod({digest}, {FILTER_WORDS}) AS _word", f"{bits} AS _bits")
-    words = keys.selectExpr(*slot).groupBy("_word").agg(F.expr("bit_or(_bits) AS _set_bits"))
-    tested = rows.selectExpr("*", *slot).join(F.broadcast(words), "_word", "left")
-    passes = F.expr("(_set_bits & _bits) <=> _bits")
-    return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)

@@ -91,7 +91,7 @@ class IncrementalChannelMarts(IncrementalJob):
         super().__init__(spark, folder)
         self._ads = StoredCampaignDays(spark, self.folder)
         self._orders = StoredOrders(spark, self.folder)
-        self._firsts = self.keyed_table("first_orders", FIRST_ORDER_SCHEMA, ["customer_id"])
+        self._firsts = self.large_table("first_orders", FIRST_ORDER_SCHEMA, ["customer_id"])
         self.marts = ChannelTables(self)
 
     def initialise(self, current_campaign_days: DataFrame, current_orders: DataFrame) -> None:
@@ -136,7 +136,7 @@ class IncrementalCohortMart(IncrementalJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self._orders = StoredOrders(spark, self.folder)
-        self._customers = self.keyed_table("customers", _CUSTOMER_SCHEMA, ["customer_id"])
+        self._customers = self.large_table("customers", _CUSTOMER_SCHEMA, ["customer_id"])
         self._mart = self.keyed_table("cohort_ltv", _COHORT_SCHEMA, [*COHORT, AGE])
 
     def initialise(self, current_orders: DataFrame) -> None:

@@ -50,7 +50,7 @@ class StoredOrders(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._table = self.keyed_table("orders", f"{_ORDER_SCHEMA}, in_start boolean", ["order_id"])
+        self._table = self.large_table("orders", f"{_ORDER_SCHEMA}, in_start boolean", ["order_id"])
 
     def initialise(self, current_orders: DataFrame) -> None:
         """Store the starting table: staged orders, one per order id."""
@@ -88,7 +88,7 @@ class StoredCampaignDays(IncrementalJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         schema = f"{LANDED_AD_SCHEMA}, in_start boolean"
-        self._table = self.keyed_table("campaign_days", schema, CAMPAIGN_DAY)
+        self._table = self.large_table("campaign_days", schema, CAMPAIGN_DAY)
 
     def initialise(self, current_campaign_days: DataFrame) -> None:
         """Store the starting table. A pull replaces a row unless it predates the row's load."""

@@ -33,7 +33,7 @@ class LiveChannelMarts(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._firsts = self.keyed_table("first_orders", FIRST_ORDER_SCHEMA, ["customer_id"])
+        self._firsts = self.large_table("first_orders", FIRST_ORDER_SCHEMA, ["customer_id"])
         self.marts = ChannelTables(self)
 
     def prepare(
@@ -93,7 +93,7 @@ class OrderQualityMonitor(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._first_loads = self.keyed_table(
+        self._first_loads = self.large_table(
             "first_loads", "order_id string, load_day date", ["order_id"]
         )
         self._monitor = self.keyed_table("monitor", self._SCHEMA, ["load_day"])
@@ -139,7 +139,7 @@ class CheckoutMatch(IncrementalJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self._loads = self.append_table("loads", self._LOADS)
-        self._outcomes = self.keyed_table("outcomes", self._OUTCOMES, ["session_id"])
+        self._outcomes = self.large_table("outcomes", self._OUTCOMES, ["session_id"])
 
     def prepare(self, raw_sessions: DataFrame, raw_orders: DataFrame) -> Sequence[DataFrame]:
         checkouts = raw_sessions.where("order_id IS NOT NULL").select(*CHECKOUT)

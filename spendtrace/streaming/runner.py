@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendtrace.functions.frames import union_all
 from spendtrace.incremental.job import IncrementalJob
-from spendtrace.session import SHUFFLE_PARTITIONS, configured, is_local, shuffle_partitions
+from spendtrace.session import SHUFFLE_PARTITIONS, busy_tasks, configured
 from spendtrace.storage.batch_table import STARTING_BATCH
 from spendtrace.storage.scratch import cached
 
@@ -66,8 +66,5 @@ def run_to_end(job: IncrementalJob, *streams: DataFrame) -> DataFrame:
 def _query_settings(spark: SparkSession) -> Mapping[str, str]:
     """Settings to supply while a query starts; it keeps its own copy of them."""
     settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-    if is_local(spark):
-        # Each partition is a state store, and Spark never coalesces those.
-        cores = spark.sparkContext.defaultParallelism
-        settings[SHUFFLE_PARTITIONS] = str(min(shuffle_partitions(spark), cores))
-    return settings
+    # Each partition is a state store, and Spark never coalesces those.
+    return {**settings, SHUFFLE_PARTITIONS: str(busy_tasks(spark))}

@@ -1,8 +1,5 @@
-"""Filtering by keys is exact with or without the Bloom filter, however full that is."""
+"""Splitting rows by whether their key is among given ones."""
 
-import pytest
-
-from spendtrace.functions import membership
 from spendtrace.functions.membership import rows_matching, rows_not_matching
 from spendtrace.session import small_frame
 from tests.support import assert_rows
@@ -11,23 +8,8 @@ ROWS = [(n % 900 or None, [None, "", "a"][n % 7 % 3], n) for n in range(6000)]
 KEYS = [(None, None), (None, None), (5000, "a"), *((n, "") for n in range(1, 300))]
 
 
-@pytest.mark.parametrize(
-    ("broadcast_bytes", "filter_words"),
-    [(10**9, 1), (0, 1), (0, 16), (0, 2**22)],
-    ids=["no filter", "full filter", "crowded filter", "roomy filter"],
-)
-def test_rows_are_split_exactly(hostile_session, monkeypatch, broadcast_bytes, filter_words):
-    monkeypatch.setattr(membership, "BROADCAST_BYTES", broadcast_bytes)
-    monkeypatch.setattr(membership, "FILTER_WORDS", filter_words)
+def test_rows_are_split_exactly_and_null_equals_null(hostile_session):
     rows = small_frame(hostile_session, ROWS, "number bigint, letter string, value int")
     keys = small_frame(hostile_session, KEYS, "number int, letter string")
     assert_rows(rows_matching(rows, keys), [row for row in ROWS if row[:2] in KEYS])
     assert_rows(rows_not_matching(rows, keys), [row for row in ROWS if row[:2] not in KEYS])
-
-
-@pytest.mark.parametrize(("keys", "is_filtered"), [(10**3, False), (10**8, True), (10**12, False)])
-def test_the_filter_serves_keys_too_many_to_broadcast_but_far_fewer_than_the_rows(
-    spark, capsys, keys, is_filtered
-):
-    rows_matching(spark.range(10**12), spark.range(keys)).explain()
-    assert ("bit_or" in capsys.readouterr().out) == is_filtered

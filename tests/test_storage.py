@@ -1,10 +1,12 @@
 """Stored tables: what counts as written, and what a rerun or an unfinished write leaves behind."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from spendtrace.functions.columns import exprs
 from spendtrace.session import small_frame
@@ -71,6 +73,24 @@ def test_compaction_changes_no_row_and_frees_old_folders(keyed, frame):
     assert not {Path(file).parent.name for file in keyed.read().inputFiles()} & set(expired)
 
 
+def test_a_small_merge_reads_only_the_partitions_of_its_keys(spark, frame, tmp_path, capsys):
+    BatchTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=8).replace(
+        0, frame(*((str(number), 1) for number in range(200)))
+    )
+    # A later run may be sized differently, and must go by the stored layout.
+    reopened = BatchTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=3)
+    reopened.lookup(frame(("7", 0)).select("key"), as_of=0).explain("formatted")
+    (bucket,) = re.findall(r"PartitionFilters: .*key_bucket#\d+ = (\d)", capsys.readouterr().out)
+
+    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name[-1] != bucket]
+    assert len(others) == 7
+    for file in others:
+        # Made unreadable for the test: the merge fails if it opens any of them.
+        file.write_bytes(b"unreadable")
+    reopened.merge(1, frame(("7", 2)), add_values)
+    assert_rows(reopened.changes(1), [("7", 1, -1), ("7", 3, 1)])
+
+
 def test_an_appended_batch_counts_once(spark, frame, tmp_path):
     log = AppendTable(spark, str(tmp_path), SCHEMA)
     write_unfinished(frame(("stale", 9)), tmp_path / "0000000002")
@@ -105,6 +125,29 @@ def test_a_warehouse_table_is_replaced_whole(spark, frame, tmp_path, target):
     assert_rows(warehouse.read("landing", "items"), [("a", 2)])
 
 
+@pytest.mark.parametrize("target", TARGETS)
+def test_a_failed_write_leaves_the_earlier_rows_readable(spark, frame, tmp_path, target):
+    warehouse = open_warehouse(spark, target, str(tmp_path))
+    warehouse.replace("fragile", "items", frame(("a", 1)))
+    failing = spark.range(0, 40, 1, 8).selectExpr(
+        "string(id) AS key", "if(id = 39, raise_error('failed by the test'), id) AS value"
+    )
+    with pytest.raises(PySparkException, match="failed by the test"):
+        warehouse.replace("fragile", "items", failing)
+    assert_rows(open_warehouse(spark, target, str(tmp_path)).read("fragile", "items"), [("a", 1)])
+
+
+@pytest.mark.parametrize("target", TARGETS)
+def test_a_table_can_be_rebuilt_from_itself_with_other_columns(spark, frame, tmp_path, target):
+    warehouse = open_warehouse(spark, target, str(tmp_path))
+    warehouse.replace("growing", "items", frame(("a", 1)))
+    for change in (["key", "value + 1 AS value"], ["*", "true AS added"]):
+        warehouse.replace("growing", "items", warehouse.read("growing", "items").selectExpr(change))
+    assert_rows(warehouse.read("growing", "items"), [("a", 2, True)])
+    (expired,) = warehouse.expired_folders("growing")
+    assert "/items/v00000001" in expired
+
+
 def test_unknown_targets_and_names_that_leave_the_warehouse_are_errors(spark, frame, tmp_path):
     with pytest.raises(ValueError, match="'tape' is not one of"):
         open_warehouse(spark, "tape", str(tmp_path))
