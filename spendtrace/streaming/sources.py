@@ -1,23 +1,34 @@
 """The input tables as file streams."""
 
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendtrace.sources.tables import SCHEMAS, read_table, table_path
-from spendtrace.storage.files import committed_folders, is_file, replacing_writer
+from spendtrace.storage.files import committed_folders, is_file, replacing_writer, status
 
 REPLAY_BATCHES = 3
 # A batch is held on the executors while it is applied, so a long backlog takes more batches.
-MAX_FILES_PER_BATCH = 10_000
+BATCH_BYTES_SETTING = "spark.spendtrace.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 32 * 2**30
+
+
+class ChangedSourceError(RuntimeError):
+    """A file that a job has already taken in was rewritten or removed."""
 
 
 def follow_folder(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
+    spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with an input table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that land in a folder, as a stream with an input table's schema.
+
+    A batch takes whole files, at least one, up to `batch_bytes` and the session's limit.
+    """
+    limit = int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.option("maxBytesPerTrigger", min(batch_bytes or limit, limit)).parquet(folder)
 
 
 def replay_table(
@@ -25,20 +36,41 @@ def replay_table(
 ) -> DataFrame:
     """All rows of a stored table as a stream that delivers them in several batches.
 
-    A batch is a set of whole files. A table that is a folder of files is streamed from where it
-    lies, so a later run takes up the files that were added since. A table that is a single file is
-    first cut into smaller ones under `work_folder`, once.
+    Files are streamed from where they lie, so a later run takes up those that were added since. If
+    a job starts on fewer files than batches, one of them is first cut up under `work_folder`. A
+    later run that finds this file changed raises `ChangedSourceError`: nothing tells which of its
+    rows are new.
     """
-    folder = table_path(data_dir, table)
-    if is_file(spark, folder):
-        folder = f"{work_folder}/replay/{table}"
-        if not committed_folders(spark, folder):
-            rows = read_table(spark, data_dir, table)
+    path, cuts = table_path(data_dir, table), f"{work_folder}/replay/{table}"
+
+    def in_batches(folder: str) -> DataFrame:
+        return follow_folder(spark, folder, table, status(spark, folder).size // batches + 1)
+
+    if not status(spark, f"{work_folder}/checkpoint") and not committed_folders(spark, f"{cuts}/*"):
+        files = read_table(spark, data_dir, table).inputFiles()
+        if 0 < len(files) < batches:
+            file = unquote(min(files))
+            rows = spark.read.schema(SCHEMAS[table]).parquet(file)
             file_rows = math.ceil(rows.count() / batches)
-            replacing_writer(rows).option("maxRecordsPerFile", file_rows).save(folder)
-    files = len(spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles())
-    # An even share, unless rounding it up would leave nothing for the last batch.
-    share = math.ceil(files / batches)
-    if share * (batches - 1) >= files:
-        share = max(share - 1, 1)
-    return follow_folder(spark, folder, table, min(share, MAX_FILES_PER_BATCH))
+            writer = replacing_writer(rows).option("maxRecordsPerFile", file_rows)
+            writer.save(f"{cuts}/{_identity(spark, file)}")
+    committed = committed_folders(spark, f"{cuts}/*")
+    if not committed:
+        return in_batches(path)
+
+    identity = committed[0].rpartition("/")[2]
+    name = identity.split("-", 2)[2]
+    file = path if is_file(spark, path) else f"{path}/{name}"
+    if _identity(spark, file) != identity:
+        raise ChangedSourceError(f"{file} changed after {work_folder} took it in; start a new job")
+    if file == path:
+        return in_batches(committed[0])
+    # Spark gives the name as it stands in a URI.
+    own_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    others = in_batches(path).where(own_name != name)
+    return in_batches(committed[0]).unionByName(others)
+
+
+def _identity(spark: SparkSession, file: str) -> str | None:
+    found = status(spark, file)
+    return found and f"{found.size}-{found.modified}-{file.rpartition('/')[2]}"

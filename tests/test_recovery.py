@@ -10,12 +10,13 @@ from spendtrace.incremental.marts import IncrementalChannelMarts, IncrementalCoh
 from spendtrace.incremental.versioned import StoredOrders
 from spendtrace.operators.channel_marts import blended_daily
 from spendtrace.operators.cohorts import cohort_ltv
-from spendtrace.plans import named_queries, updates
+from spendtrace.plans import ingestion, named_queries, updates
 from spendtrace.plans.inputs import Inputs
 from spendtrace.session import SHUFFLE_PARTITIONS, configured
 from spendtrace.sources.tables import table_path
 from spendtrace.storage import batch_table
 from spendtrace.storage.files import replacing_writer
+from spendtrace.streaming.sources import BATCH_BYTES_SETTING, ChangedSourceError
 from tests import example
 from tests.support import (
     STREAMED_QUERIES,
@@ -25,21 +26,32 @@ from tests.support import (
     staged_orders,
     table,
     utc,
+    write_data_folder,
     write_rows,
 )
 
 
-class StoppingWriter:
+def stopping_writer(rows):
     """Stops the job as soon as it has committed one table of its second batch."""
+    writer = replacing_writer(rows)
+    save = writer.save
 
-    def __init__(self, rows):
-        self.rows = rows
-
-    def save(self, folder):
-        replacing_writer(self.rows).save(folder)
+    def save_and_stop(folder):
+        save(folder)
         if Path(folder).name.startswith("0000000002"):
             raise InterruptedError("stopped by the test")
 
+    writer.save = save_and_stop
+    return writer
+
+
+def batches_run(folder):
+    return len(list((folder / "checkpoint" / "commits").glob("[0-9]*")))
+
+
+def first_purchases(customers):
+    return [(str(n), str(n), "2026-01-01", 5.0, "fb", example.LOADED_AT) for n in customers]
+
 
 def change(number, kind, *order):
     """An order change that is as recent as its number is high."""
@@ -52,12 +64,12 @@ def test_a_stream_stopped_within_a_batch_resumes_to_its_defined_result(
 ):
     query = named_queries()[name]
     with monkeypatch.context() as patch:
-        patch.setattr(batch_table, "replacing_writer", StoppingWriter)
+        patch.setattr(batch_table, "replacing_writer", stopping_writer)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             query(hostile_session, awkward_dir, folder=str(tmp_path))
     resumed = query(hostile_session, awkward_dir, folder=str(tmp_path))
     assert_same_table(resumed, defined(awkward_dir, name))
-    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
+    assert batches_run(tmp_path) == 3
 
 
 def test_a_later_run_takes_in_only_the_files_that_landed_since(spark, tmp_path):
@@ -70,6 +82,39 @@ def test_a_later_run_takes_in_only_the_files_that_landed_since(spark, tmp_path):
     assert_rows(customers, [("A", "1", date(2026, 1, 1), "meta", date(2026, 2, 1), 2, 35)])
 
 
+@pytest.mark.parametrize("file", ["shop_orders.parquet", "shop_orders.parquet/part 0+.parquet"])
+def test_a_single_file_comes_in_batches_and_is_refused_once_changed(spark, tmp_path, file):
+    source, job = tmp_path / file, tmp_path / "job"
+    source.parent.mkdir(exist_ok=True)
+    write_rows(source, "shop_orders", first_purchases(range(3)))
+    for _ in range(2):
+        customers = updates.stream_first_touch(spark, str(tmp_path), str(job))
+        assert_rows(customers.select("orders"), [(1,)] * 3)
+    assert batches_run(job) == 3
+    write_rows(source, "shop_orders", first_purchases(range(6)))
+    with pytest.raises(ChangedSourceError):
+        updates.stream_first_touch(spark, str(tmp_path), str(job))
+
+
+def test_a_backlog_comes_in_batches_of_bounded_bytes(spark, tmp_path):
+    landing = tmp_path / "shop_orders.parquet"
+    landing.mkdir()
+    for number in range(6):
+        write_rows(landing / f"{number}.parquet", "shop_orders", first_purchases([number]))
+    with configured(spark, {BATCH_BYTES_SETTING: "1"}):
+        assert updates.stream_first_touch(spark, str(tmp_path), str(tmp_path / "job")).count() == 6
+    assert batches_run(tmp_path / "job") == 6
+
+
+def test_outsized_revenues_are_totalled_and_stop_no_stream(spark, tmp_path):
+    content = "order_id,customer_id,order_date,revenue,utm_source\n1,,,9e27\n2,,,9e27\n3,,,1e30"
+    exports = [(1, "a.csv", example.LOADED_AT, content)]
+    data_dir = write_data_folder(tmp_path, {"order_export_files": exports})
+    assert_rows(updates.stream_order_exports(spark, data_dir).select("revenue"), [(1.018e30,)])
+    loaded = ingestion.extract_and_load(spark, data_dir).where("table_name = 'orders'")
+    assert_rows(loaded.select("amount"), [(1.018e30,)])
+
+
 def test_one_machine_keeps_a_state_store_per_core_and_its_session_as_it_was(
     spark, example_dir, tmp_path
 ):
