@@ -1,6 +1,7 @@
 """Models of channels and spend, against brute force, planted effects and held-out days."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import pairwise, permutations
@@ -117,6 +118,35 @@ def test_incrementality_is_not_fooled_by_a_season_that_lifts_budgets_too(spark):
     assert idle.incremental_low < 0 < idle.incremental_high
 
 
+def test_a_stray_far_date_costs_incrementality_no_memory_and_moves_no_estimate(spark):
+    chance = np.random.default_rng(0)
+    meta, google = chance.uniform(500, 1500, (2, 200))
+    mart = planted_mart(spark, meta, google, 200 + 0.03 * meta + chance.normal(0, 5, 200))
+    stray = small_frame(spark, [(date(9999, 12, 31), "organic", 0, 0, 1, 1)], MART)
+    tracemalloc.start()
+    fitted = media_mix.incrementality(mart.union(stray))
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak_bytes < 10**7
+    shown = ["channel", "incremental_orders"]
+    assert_rows(fitted.select(shown), media_mix.incrementality(mart).select(shown))
+
+
+def test_incrementality_equals_a_dense_regression_over_days_with_gaps(spark):
+    chance = np.random.default_rng(1)
+    meta, google, orders = chance.uniform(500, 1500, (3, 400))
+    day = np.r_[0:57, 130, 200:203, 308, 340:400]
+    orders[np.setdiff1d(np.arange(400), day)] = 0
+    trend = [np.clip(1 - abs(day - knot) / 28, 0, None) for knot in range(0, 428, 28)]
+    design = np.column_stack([meta[day], google[day], *trend, *(day % 7 == n for n in range(6))])
+    slopes = np.linalg.lstsq(design, orders[day])[0]
+    fitted = media_mix.incrementality(planted_mart(spark, meta, google, orders))
+    assert_rows(
+        fitted.select("channel", "incremental_orders"),
+        [("meta", slopes[0] * meta[day].sum()), ("google", slopes[1] * google[day].sum())],
+    )
+
+
 def test_no_allocation_of_the_budget_is_better(spark, medium_dir):
     curves = {row[:2]: row[4:6] for row in rows_of(defined(medium_dir, "campaign_response_curves"))}
     plan = rows_of(campaigns.budget_allocation(spark, medium_dir))
