@@ -17,8 +17,10 @@ from spendtrace.sources.export_folder import read_export_folder
 from spendtrace.sources.tables import MissingColumnsError, read_table
 from spendtrace.sources.window import ReportingWindow
 from spendtrace.storage.warehouse import ANALYTICS, RAW, TARGETS, Warehouse, open_warehouse
+from spendtrace.streaming.sources import ChangedSourceError
 
 _SHOWN_ROWS = 40
+_QUERY_OPTIONS = ("folder", "run_day", "model_path", "target", "location")
 
 
 class UsageError(ValueError):
@@ -27,6 +29,7 @@ class UsageError(ValueError):
 
 _EXPECTED_FAILURES = (
     BuildFailedError,
+    ChangedSourceError,
     FileNotFoundError,
     MissingColumnsError,
     UsageError,
@@ -54,11 +57,14 @@ def _list(options: Namespace) -> None:
 def _run(options: Namespace) -> None:
     """Run a named query, and show or write its result."""
     query = named_queries()[options.query]
-    given = {"folder": options.folder, "run_day": options.run_day}
+    accepted = inspect.signature(query).parameters.keys()
+    given = {name: getattr(options, name) for name in _QUERY_OPTIONS}
     if options.start or options.end:
         given["window"] = _window(options)
+    if "warehouse" in accepted and (options.target or options.location):
+        given |= {"warehouse": _warehouse(options), "target": None, "location": None}
     settings = {name: value for name, value in given.items() if value is not None}
-    if unknown := settings.keys() - inspect.signature(query).parameters.keys():
+    if unknown := settings.keys() - accepted:
         raise UsageError(f"{options.query} takes no {' or '.join(sorted(unknown))}")
     result = query(build_session(), options.data, **settings)
     if options.output:
@@ -73,6 +79,13 @@ def _load(options: Namespace) -> None:
     _show(load.extract_and_load(landed, warehouse, window, options.raw_namespace, options.strict))
 
 
+def _load_orders(options: Namespace) -> None:
+    """Replace the raw orders alone from export files, and store a ledger of every record."""
+    warehouse = _warehouse(options)
+    ledger = load.load_export_folder(options.path, warehouse, options.raw_namespace, options.strict)
+    _show(ledger.selectExpr("coalesce(reason, 'loaded') AS outcome").groupBy("outcome").count())
+
+
 def _build(options: Namespace) -> None:
     """Build and check the models over the raw tables."""
     warehouse = _warehouse(options)
@@ -83,7 +96,7 @@ def _build(options: Namespace) -> None:
     if options.quarantine:
         _conclude(build_with_quarantine(raw, warehouse)[0])
     else:
-        _conclude(build_models(raw.staged(), warehouse))
+        _conclude(build_models(raw.views(), warehouse))
 
 
 def _report(options: Namespace) -> None:
@@ -114,9 +127,10 @@ def _landed(options: Namespace) -> load.BySource:
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    if options.target == "parquet" and not options.location:
+    target = options.target or "parquet"
+    if target == "parquet" and not options.location:
         raise UsageError("The parquet target needs --location")
-    return open_warehouse(build_session(), options.target, options.location)
+    return open_warehouse(build_session(), target, options.location)
 
 
 def _window(options: Namespace) -> ReportingWindow:
@@ -147,9 +161,11 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--orders-csv", help="take the orders from this CSV file or folder")
     loading.add_argument("--strict", action="store_true", help="fail on any rejected input")
 
-    storing = ArgumentParser(add_help=False)
-    storing.add_argument("--target", choices=TARGETS, default="parquet")
-    storing.add_argument("--location", help="folder of the warehouse")
+    placing = ArgumentParser(add_help=False)
+    placing.add_argument("--target", choices=TARGETS, help="kind of warehouse (default: parquet)")
+    placing.add_argument("--location", help="folder of the warehouse")
+
+    storing = ArgumentParser(add_help=False, parents=[placing])
     storing.add_argument("--raw-namespace", default=RAW, help="namespace of the raw tables")
 
     parser = ArgumentParser(prog="spendtrace", description=__doc__)
@@ -162,15 +178,19 @@ def _parser() -> ArgumentParser:
 
     add("refresh", _refresh, loading, storing)
     add("load", _load, loading, storing)
+    orders = add("load-orders", _load_orders, storing)
+    orders.add_argument("path", help="an export file, or a folder whose every file is one")
+    orders.add_argument("--strict", action="store_true", help="fail on any rejected input")
     build = add("build", _build, storing)
     build.add_argument("--data", help="take the raw tables from this folder of input tables")
     build.add_argument("--quarantine", action="store_true", help="first set aside failing rows")
     add("report", _report, storing)
     add("list", _list)
-    run = add("run", _run, reading)
+    run = add("run", _run, reading, placing)
     run.add_argument("query", choices=named_queries(), metavar="query")
     run.add_argument("--output", help="write the result to this new folder")
     run.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
     run.add_argument("--folder", help="where an incremental or streaming job keeps its state")
+    run.add_argument("--model-path", help="where a fitted model is stored, as its next version")
     run.add_argument("--run-day", **day, help="the day to bring the report history up to")
     return parser

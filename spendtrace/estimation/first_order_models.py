@@ -1,8 +1,8 @@
 """Predicting from a customer's first order alone whether they return and what they will be worth.
 
 Customers are split by the date of that order, so that a model is tested on people who came after
-all those that it learned from. A model is stored at a path that must be new, and `score_*` applies
-a stored one to any rows with `first_order_revenue` and `acquisition_channel`.
+all those that it learned from. Each fit adds a version at the model's path, and `score_*` applies
+the latest to any rows with `first_order_revenue` and `acquisition_channel`.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrace.functions.channels import CHANNELS
@@ -19,6 +19,7 @@ from spendtrace.functions.columns import clip, exprs
 from spendtrace.functions.frames import union_all
 from spendtrace.operators.customer_value import early_outcomes
 from spendtrace.session import small_frame
+from spendtrace.storage.files import COMMIT_MARKER, Versions
 from spendtrace.storage.scratch import materialize
 
 Model = GeneralizedLinearRegressionModel
@@ -67,7 +68,7 @@ def repeat_propensity(
     examples = tallies.withColumn("features", array_to_vector("x")).orderBy("label", "x")
     estimator = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, weightCol="count")
     model = estimator.fit(materialize(examples, "examples"))
-    model.save(model_path)
+    model.save(_versions(model_path).new())
     return score_propensity(customers, model).select(
         "customer_id", "split", _once_known("repeated").alias("repeated"), "probability"
     )
@@ -96,7 +97,7 @@ def value_prediction(
         {"label": clip("label", low, high), "features": array_to_vector(_features(_FIRST_REVENUE))}
     )
     model = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(examples)
-    model.save(model_path)
+    model.save(_versions(model_path).new())
     return score_value(customers, model).select(
         "customer_id",
         "acquisition_channel",
@@ -112,13 +113,18 @@ def score_value(customers: DataFrame, model: Model | str) -> DataFrame:
     return customers.withColumn("predicted_value", predicted)
 
 
+def _versions(model_path: str) -> Versions:
+    # A model writes its coefficients last.
+    return Versions(SparkSession.active(), model_path, marker=f"data/{COMMIT_MARKER}")
+
+
 def _features(order_size: str) -> Column:
     return F.array(*exprs(order_size, *_FLAGS))
 
 
 def _linear_predictor(model: Model | str, order_size: str) -> Column:
     """The model's weighted sum as plain arithmetic, which needs no vector per row."""
-    fitted = Model.load(model) if isinstance(model, str) else model
+    fitted = Model.load(_versions(model).current()) if isinstance(model, str) else model
     weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
     terms = zip(weights, ["1", order_size, *_FLAGS], strict=True)
     return F.expr(" + ".join(f"{weight!r}D * {feature}" for weight, feature in terms))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from spendtrace.functions.columns import exprs
 from spendtrace.operators.customer_value import with_rank_scores
 from spendtrace.session import small_frame
+from spendtrace.storage.files import Versions
 from spendtrace.storage.scratch import cached
 
 MEASURES = ("recency_days", "frequency", "monetary")
@@ -26,6 +27,10 @@ _DIGITS = 8
 Point = Sequence[float]
 
 
+class UnsettledFitError(RuntimeError):
+    """The segments were still moving after the last pass allowed."""
+
+
 @dataclass(frozen=True)
 class SegmentModel:
     """How to standardise each measure, and the centre of each segment from the first on."""
@@ -40,14 +45,15 @@ class SegmentModel:
         return points.select(*customers.columns, *exprs(segment=_nearest(self.centres)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as a one-row Parquet table, at a path that must be new."""
+        """Store the model as a one-row Parquet table, as the next version at a path."""
         row = (self.means, self.deviations, self.centres)
-        small_frame(spark, [row], _MODEL_SCHEMA).write.parquet(path)
+        small_frame(spark, [row], _MODEL_SCHEMA).write.parquet(Versions(spark, path).new())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SegmentModel":
-        """The model that `save` stored."""
-        return cls(*spark.read.schema(_MODEL_SCHEMA).parquet(path).first())
+        """The model that `save` stored last."""
+        folder = Versions(spark, path).current()
+        return cls(*spark.read.schema(_MODEL_SCHEMA).parquet(folder).first())
 
 
 def fit_segments(
@@ -55,7 +61,8 @@ def fit_segments(
 ) -> SegmentModel:
     """Fit segments to customers' measures, numbered by rising revenue.
 
-    The fit ends when one more pass would move at most the `tolerance` share of the customers.
+    The fit ends when one more pass would move at most the `tolerance` share of the customers. If that
+    takes more than `max_passes`, it raises `UnsettledFitError`.
     """
     means, deviations = customers.selectExpr(
         _rounded("avg", _LOGS), _rounded("stddev_pop", _LOGS)
@@ -73,6 +80,8 @@ def fit_segments(
             if settled and moved <= tolerance * sum(cluster.size for cluster in following):
                 break
             centres, clusters = proposed, following
+        else:
+            raise UnsettledFitError(f"The segments did not settle in {max_passes} passes")
     by_revenue = sorted(clusters, key=lambda cluster: cluster.centre[::-1])
     return SegmentModel(means, deviations, [centres[cluster.number - 1] for cluster in by_revenue])
 

@@ -3,13 +3,15 @@
 import pytest
 
 from spendtrace.cli import main
-from spendtrace.plans import named_queries
+from spendtrace.plans import models, named_queries
 from spendtrace.sources.tables import LOADED_AT, read_table
+from spendtrace.storage import scratch
 from spendtrace.storage.warehouse import ANALYTICS, QUARANTINE, RAW, REPORTS, open_warehouse
 from tests import example
 from tests.support import ask, assert_rows, defined, write_data_folder, write_unfinished
 
 YEAR = ["--start", "2025-01-01", "--end", "2025-12-31"]
+VIEWS = ["stage_meta_ads", "stage_google_ads", "stage_orders", "ad_spend_unioned", "customer_orders"]
 
 
 @pytest.fixture
@@ -73,6 +75,100 @@ def test_from_a_csv_file_to_reports_step_by_step(spark, run, warehouse, empty_di
     assert_rows(published, [("007", 1)])
 
 
+@pytest.mark.parametrize("command", ["load", "load-orders"])
+def test_orders_load_under_any_name_and_survive_a_load_that_finds_none_or_rejects(
+    run, warehouse, empty_dir, tmp_path, command
+):
+    def load(path, *flags):
+        leading = ["--data", empty_dir, "--orders-csv"] if command == "load" else []
+        return run(command, *leading, str(path), *flags)
+
+    export, drop = tmp_path / "o.txt", tmp_path / "drop"
+    export.write_text("order_id,customer_id,order_date,revenue,utm_source\n007,A,1/2/2026,5,fb\n")
+    assert load(export, "--strict") == 0
+    assert load(drop) == 1
+    drop.mkdir()
+    assert load(drop) == 1
+    (drop / "zero.csv").touch()
+    assert load(drop, "--strict") == 1
+    assert_rows(warehouse.read(RAW, "orders").drop(LOADED_AT), [("007", "A", "2026-01-02", 5, "fb")])
+
+
+def test_the_ledger_accounts_for_every_record_and_file(run, warehouse, tmp_path):
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "_zero").touch()
+    (tmp_path / "a").write_text(
+        "order_id,customer_id,order_date,revenue,utm_source\n1,A,1/2/2026,5,\n\n2,B,soon,6,fb\n"
+    )
+    for _ in range(2):
+        assert run("load-orders", str(tmp_path)) == 0
+    assert_rows(
+        warehouse.read(RAW, "orders_ledger"),
+        [
+            ("a", 1, None, "1", "A", "2026-01-02", 5, None),
+            ("a", 2, "bad_date", *[None] * 5),
+            ("old/_zero", 0, "missing_columns", *[None] * 5),
+        ],
+    )
+    assert warehouse.read(RAW, "orders").count() == 1
+
+
+def test_a_refresh_writes_nothing_outside_its_window_and_releases_its_scratch_space(
+    spark, run, awkward_dir, tmp_path, monkeypatch
+):
+    days, write = set(), scratch._written
+
+    def watched(rows, folder):
+        stored = write(rows, folder)
+        if {"date_start", "reason"} <= set(stored.columns):
+            days.update(row.date_start for row in stored.where("reason IS NULL").collect())
+        return stored
+
+    monkeypatch.setattr(scratch, "_written", watched)
+    monkeypatch.setattr(scratch, "scratch_root", lambda _: str(tmp_path))
+    run("refresh", "--data", awkward_dir, "--start", "2025-10-01", "--end", "2025-10-31")
+    assert {day[:7] for day in days} == {"2025-10"}
+    assert not [path for path in tmp_path.rglob("*") if path.is_file()]
+
+
+def test_published_views_are_permanent_and_show_later_loads(spark, example_dir, tmp_path):
+    models.warehouse_catalog(spark, example_dir, "landed", "published", str(tmp_path / "tables"))
+    export = tmp_path / "orders.csv"
+    export.write_text("order_id,customer_id,order_date,revenue,utm_source\n007,Z,1/2/2026,5,fb\n")
+    assert main(["load-orders", str(export), "--target", "catalog", "--raw-namespace", "landed"]) == 0
+
+    other = spark.newSession()
+    listed = [each.tableType for each in other.catalog.listTables("published")]
+    assert sorted(listed) == ["EXTERNAL"] * 4 + ["VIEW"] * 5
+    numbered = other.sql("SELECT order_id, acquisition_channel FROM published.customer_orders")
+    assert_rows(numbered, [("007", "meta")])
+    assert_rows(other.table("published.cohort_ltv"), defined(example_dir, "cohort_ltv"))
+
+
+@pytest.mark.parametrize("flags", [[], ["--quarantine"]])
+def test_a_build_in_the_catalog_leaves_five_lasting_views(spark, example_dir, tmp_path, flags):
+    target = ["--target", "catalog", "--location", str(tmp_path)]
+    assert main(["build", "--data", example_dir, *target, *flags]) == 0
+    for view in VIEWS:
+        assert_rows(spark.newSession().table(f"{ANALYTICS}.{view}"), defined(example_dir, view))
+
+
+def test_views_hold_the_rows_of_their_queries(hostile_session, awkward_dir, tmp_path):
+    models.warehouse_catalog(hostile_session, awkward_dir, "odd_raw", "odd", str(tmp_path))
+    for view in VIEWS:
+        assert_rows(hostile_session.table(f"odd.{view}"), defined(awkward_dir, view))
+
+
+def test_a_query_stores_its_mart_or_model_where_it_is_told(run, warehouse, example_dir, tmp_path):
+    assert run("run", "customer_lifetime", "--data", example_dir) == 0
+    assert warehouse.read(ANALYTICS, "customer_lifetime").count() == 5
+    for query in ("repeat_purchase_propensity", "customer_value_prediction", "customer_segments"):
+        path = tmp_path / query
+        for _ in range(2):
+            assert main(["run", query, "--data", example_dir, "--model-path", str(path)]) == 0
+        assert len(list(path.iterdir())) == 2
+
+
 def test_a_failed_check_leaves_dependent_marts_as_they_were(
     run, warehouse, example_dir, tmp_path, capsys
 ):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendtrace.estimation import bootstrap, first_order_models
-from spendtrace.estimation.segments import MEASURES, SegmentModel, fit_segments
+from spendtrace.estimation.segments import MEASURES, SegmentModel, UnsettledFitError, fit_segments
 from spendtrace.operators.customer_value import early_outcomes
 from spendtrace.plans import customers
 from spendtrace.plans.inputs import Inputs
@@ -147,6 +147,12 @@ def test_all_segments_are_used_even_if_everyone_spent_the_same(spark):
     assert fit_segments(measures).assign(measures).select("segment").distinct().count() == 5
 
 
+def test_a_fit_that_has_not_settled_is_an_error(spark):
+    rows = [(days, orders, float(days * orders % 7)) for days in range(20) for orders in range(1, 7)]
+    with pytest.raises(UnsettledFitError):
+        fit_segments(small_frame(spark, rows, MEASURES_SCHEMA), tolerance=0, max_passes=1)
+
+
 def test_identical_customers_share_one_segment(spark):
     measures = small_frame(spark, [(3, 1, 9.99)] * 7, MEASURES_SCHEMA)
     assert_rows(fit_segments(measures).assign(measures).select("segment"), [(1,)] * 7)
