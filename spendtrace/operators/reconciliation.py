@@ -6,8 +6,8 @@ from spendtrace.functions.amounts import safe_divide, totals
 from spendtrace.functions.columns import exprs
 from spendtrace.functions.dates import month_start, utc_day
 from spendtrace.functions.frames import union_all
-from spendtrace.operators.staging import CAMPAIGN, CAMPAIGN_DAY, stage_orders
-from spendtrace.operators.versions import AD_PRECEDENCE, deciding_columns, latest
+from spendtrace.operators.staging import AD_MEASURES, CAMPAIGN, CAMPAIGN_DAY, stage_orders
+from spendtrace.operators.versions import AD_PRECEDENCE, latest
 from spendtrace.sources.landed import LANDING_ORDER
 from spendtrace.sources.tables import LOADED_AT
 
@@ -59,17 +59,22 @@ def creative_coverage(campaign_days: DataFrame, creative_days: DataFrame) -> Dat
 
 
 def claim_settlement(stamped_ads: DataFrame) -> DataFrame:
-    """How long after a campaign-day its last load comes, and how far that moves the claimed value.
+    """How long after a campaign-day its figures last change, and how far spend and claims move.
 
-    `settled_share` is the share of a platform's campaign-days that are final after so many days,
-    which tells how far back a reload has to reach.
+    A campaign-day is restated if a later load changes any measure, and settles with the last load
+    that does, or else with its first. Loading the same figures again moves nothing. `settled_share`
+    is the share of a platform's campaign-days that are final after so many days, which tells how
+    far back a reload has to reach.
     """
-    version = f"struct({', '.join(deciding_columns(AD_PRECEDENCE, 'platform_conversion_value'))})"
+    figures = f"struct({', '.join(name for name in AD_PRECEDENCE if name in AD_MEASURES)})"
+    previous = f"lag(figures) OVER (PARTITION BY {', '.join(CAMPAIGN_DAY)} ORDER BY {LOADED_AT})"
     measures = totals(
         campaign_days="1",
-        restated_days="int(NOT opening_value <=> final_value)",
-        first_claimed_value="opening_value",
-        final_claimed_value="final_value",
+        restated_days="int(statements > 1)",
+        first_spend="opening.spend",
+        final_spend="final.spend",
+        first_claimed_value="opening.platform_conversion_value",
+        final_claimed_value="final.platform_conversion_value",
     )
     settled_share = safe_divide(
         "sum(campaign_days) OVER (PARTITION BY channel ORDER BY settled_after_days)",
@@ -77,12 +82,17 @@ def claim_settlement(stamped_ads: DataFrame) -> DataFrame:
     )
     return (
         stamped_ads.where("date_day IS NOT NULL AND campaign_id IS NOT NULL")
+        .groupBy(*CAMPAIGN_DAY, LOADED_AT)
+        .agg(*exprs(figures=f"max({figures})"))
+        .selectExpr("*", f"{previous} AS previous")
+        .where("figures IS DISTINCT FROM previous")
         .groupBy(*CAMPAIGN_DAY)
         .agg(
             utc_day(f"max({LOADED_AT})").alias("settled_on"),
             *exprs(
-                opening_value=f"min({version}).platform_conversion_value",
-                final_value=f"max({version}).platform_conversion_value",
+                statements="count(*)",
+                opening=f"min_by(figures, {LOADED_AT})",
+                final=f"max_by(figures, {LOADED_AT})",
             ),
         )
         .groupBy(*exprs("channel", settled_after_days="datediff(settled_on, date_day)"))
