@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spendtrace.functions.columns import nulls_last_key
+from spendtrace.functions.frames import union_all
 from spendtrace.operators.skew import HotKeys, find_hot_keys, min_hot_rows
 from spendtrace.session import shuffle_partitions
 from spendtrace.storage.scratch import materialize
@@ -114,9 +115,10 @@ class Sequences:
             return cls(key, order, rows)
         cuts = _Cuts.probe(rows, key, order, hot)
         if cuts.has_long_tie:
-            # No cut can part rows that tie, so all rows are numbered. The numbers depend on the
-            # partitioning, and are written down before any use.
-            rows = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()), "numbered")
+            # No cut can part rows that tie, so the hot rows are numbered. The numbers depend on
+            # the partitioning, and are written down before any use.
+            numbered = rows.where(hot.match).withColumn("_tie", F.monotonically_increasing_id())
+            rows = union_all([materialize(numbered, "numbered"), rows.where(~hot.match)])
             order = [*order, "_tie"]
             cuts = _Cuts.probe(rows, key, order, hot)
         return cls(key, order, cuts.label(rows, key, order), hot)
@@ -134,8 +136,9 @@ class Sequences:
                 name: F.expr(function.resume.format(carried=f"_carried.{name}", own=name))
                 for name, function in functions.items()
             }
-            # One row per slice: a few times the number of shuffle partitions.
-            carries = F.broadcast(self._carries(functions))
+            # One row per slice: a few times the number of shuffle partitions. They are written
+            # once, or every later use of these rows would scan the table again to find them.
+            carries = F.broadcast(materialize(self._carries(functions), "carries"))
             rows = rows.join(carries, ["_hot_key", "_slice"], "left").withColumns(resumed)
         return replace(self, labelled=rows.drop("_carried"))
 

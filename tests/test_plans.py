@@ -8,7 +8,9 @@ from spendtrace.operators import attribution, campaigns, households, refunds
 from spendtrace.operators.cohorts import cohort_ltv
 from spendtrace.operators.customer_value import customer_lifetime
 from spendtrace.operators.customers import customer_orders
+from spendtrace.operators.journeys import visitor_journeys
 from spendtrace.plans.inputs import Inputs
+from spendtrace.plans.quality import quality_suite
 from spendtrace.sources.landed import accepted
 from spendtrace.sources.meta_pages import parse_meta_pages
 from spendtrace.sources.order_exports import parse_order_exports
@@ -70,7 +72,7 @@ def test_refunds_meet_their_sales_without_another_shuffle(inputs, plan_of):
 def test_a_filter_on_parsed_records_does_not_repeat_the_parsing(inputs, plan_of):
     pages = plan_of(accepted(parse_meta_pages(inputs.table("meta_insight_pages"))))
     files = plan_of(accepted(parse_order_exports(inputs.table("order_export_files"))))
-    assert pages.count('{"page":') == 1
+    assert pages.count('{"items":') == 1
     assert files.count("regexp_extract_all(content") == 1
     assert "Exchange" not in pages + files
 
@@ -84,3 +86,15 @@ def test_ranks_are_cut_short_before_the_shuffle(inputs, plan_of):
     leaders = campaigns.top_campaigns(inputs.current_campaign_days())
     for rows in (leaders, households.device_links(inputs.sessions())):
         assert re.search(r"WindowGroupLimit .*Partial", plan_of(rows))
+
+
+def test_journeys_scan_the_sessions_once_even_with_a_hot_visitor(inputs, plan_of):
+    plan = plan_of(visitor_journeys(inputs.touches()))
+    assert re.search(r"hashpartitioning\(visitor_id#\w+, _slice", plan)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*utm_source", plan)) == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_the_checks_together_scan_the_orders_once_beyond_their_totals(spark, awkward_dir, capsys):
+    quality_suite(spark, awkward_dir).explain("formatted")
+    assert capsys.readouterr().out.count("shop_orders.parquet") == 1
