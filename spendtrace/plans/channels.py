@@ -4,11 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendtrace.estimation import forecast, media_mix, source_suggestions
+from spendtrace.estimation import forecast, holdouts, media_mix, source_suggestions
 from spendtrace.functions.amounts import as_doubles
+from spendtrace.jobs.remap import remap_channels
 from spendtrace.operators import refunds, sketches, trends
 from spendtrace.plans.inputs import Inputs, StoredMarts
 from spendtrace.sources.tables import LOADED_AT
+from spendtrace.storage.warehouse import Warehouse, scratch_warehouse
 
 # The first day that `revenue_forecast` predicts unless told otherwise.
 FORECAST_FROM = date(2025, 12, 4)
@@ -68,6 +70,12 @@ def channel_incrementality(spark: SparkSession, data_dir: str) -> DataFrame:
     return media_mix.incrementality(Inputs(spark, data_dir).spend_and_sales())
 
 
+def holdout_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and revenue that ads caused in each holdout experiment, with standard errors."""
+    inputs = Inputs(spark, data_dir)
+    return holdouts.holdout_lift(inputs.table("holdout_members"), inputs.current_orders())
+
+
 def revenue_forecast(
     spark: SparkSession, data_dir: str, first_day: date = FORECAST_FROM
 ) -> DataFrame:
@@ -79,3 +87,12 @@ def utm_channel_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely channel of each unmapped traffic source, from spelling and campaign tags."""
     inputs = Inputs(spark, data_dir)
     return as_doubles(source_suggestions.suggest_channels(inputs.orders(), inputs.sessions()))
+
+
+def channel_remap(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the marts under staff reviews of unmapped sources, and show how CAC and ROAS move."""
+    inputs = Inputs(spark, data_dir)
+    tables = inputs.ads(), inputs.orders(), inputs.table("source_reviews")
+    return as_doubles(remap_channels(*tables, warehouse or scratch_warehouse(spark)))

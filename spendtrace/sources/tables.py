@@ -46,6 +46,11 @@ SCHEMAS = {
         creative_id string, platform string, campaign_id string, report_date date, spend double,
         impressions bigint, clicks bigint, conversions double, conversion_value double
     """,
+    "holdout_members": """
+        member_id bigint, platform string, start_date date, end_date date, held_out boolean,
+        customer_id string
+    """,
+    "source_reviews": "review_id bigint, reviewed_at timestamp, utm_source string, channel string",
 }
 
 

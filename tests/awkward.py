@@ -40,6 +40,8 @@ class AwkwardTables:
             "order_changes": self.repeated([self.change(number) for number in range(300)]),
             "web_sessions": self.repeated([self.session(number) for number in range(900)]),
             "ad_creatives_daily": self.repeated([self.creative() for _ in range(300)]),
+            "holdout_members": self.repeated([self.member(number) for number in range(300)]),
+            "source_reviews": [self.review(number) for number in range(60)],
         }
 
     def repeated(self, rows: list[tuple]) -> list[tuple]:
@@ -109,6 +111,15 @@ class AwkwardTables:
         results = self.amount(), self.count(), self.count(), self.amount(), self.amount()
         return *ids, self.day(), *results
 
+    def member(self, number: int) -> tuple:
+        start = self.mostly(date(2025, 10, 5), [self.day()], 0.15)
+        test = self.random.choice(["meta", "google"]), start, start + timedelta(13)
+        return number, *test, self.random.random() < 0.4, self.mostly(self.customer(), [None], 0.3)
+
+    def review(self, number: int) -> tuple:
+        opinion = self.random.choice(["meta", "email", "organic", "other", "Meta", "unsure", None])
+        return number, self.pull_time(), self.random.choice(SOURCES), opinion
+
     def number_text(self, usual: str) -> str | None:
         odd = [None, "-3", "2.5", "1e2", "1,5", "pending", "NaN", "Infinity", "1e999", "7d", ""]
         return self.mostly(usual, odd, 0.1)
