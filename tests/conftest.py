@@ -44,18 +44,25 @@ def hostile_session(spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def medium_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return os.path.join(data_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +78,9 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def example_dir(spark, tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("example"), example.TABLES)
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Runs a query on the given rows of some tables. The other tables are empty."""
+    return lambda query, **tables: query(spark, write_data_folder(tmp_path, tables))

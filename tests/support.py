@@ -31,6 +31,11 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def ad(day, campaign="c", spend=1.0, name="Name", value=0.0, loaded="2026-05-01") -> tuple:
+    """A raw Meta row."""
+    return day, campaign, name, spend, 100, 10, 1.0, value, utc(loaded)
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
     """Rows under the schema of an input table."""
     return small_frame(spark, rows, SCHEMAS[name])
@@ -41,10 +46,11 @@ def staged_orders(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return stage_orders(small_frame(spark, rows, RAW_ORDERS))
 
 
-def evaluate(spark: SparkSession, expression: Column, kind: str, values: Iterable) -> list:
+def evaluate(spark: SparkSession, expression: Column | str, kind: str, values: Iterable) -> list:
     """What an expression over a column `x` of a type gives for each of the values."""
     rows = small_frame(spark, [(value,) for value in values], f"x {kind}")
-    return [result for (result,) in rows_of(rows.select(expression))]
+    select = rows.selectExpr if isinstance(expression, str) else rows.select
+    return [result for (result,) in rows_of(select(expression))]
 
 
 def write_rows(path: Path | str, name: str, rows: Iterable[Sequence]) -> None:
