@@ -1,8 +1,7 @@
 """Running NumPy and Arrow code on the batches of a DataFrame, in bounded memory."""
 
-import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,21 +12,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from spendtrace.llm.columns import whole_text
+from spendtrace.session import share_package
 
 Batches = Iterator[pa.RecordBatch]
 
 TEXT_BYTES_AT_ONCE = 16 << 20
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers import the library from a checkout, where it is not installed."""
-    environment = spark.sparkContext.environment
-    root = str(Path(__file__).resolve().parents[2])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
-
-
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """The batches that the function makes of each partition's batches."""
     share_package(rows.sparkSession)
@@ -57,10 +48,13 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], retu
 
 def text_slices(texts: pa.Array) -> list[slice]:
     """Consecutive slices that each hold `TEXT_BYTES_AT_ONCE` at most, plus one text."""
-    sizes = pc.binary_length(texts).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES_AT_ONCE)) + 1
-    bounds = [0, *cuts.tolist(), len(texts)]
-    return [slice(start, stop) for start, stop in zip(bounds, bounds[1:], strict=False)]
+    return bounded_slices(pc.binary_length(texts), TEXT_BYTES_AT_ONCE)
+
+
+def bounded_slices(sizes: pa.Array, limit: int) -> list[slice]:
+    """Consecutive slices of items, whose sizes add up to the limit at most, plus one item."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes.to_numpy(), dtype=np.int64) // limit)) + 1
+    return [slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(sizes)])]
 
 
 def python_values(values: pa.Array) -> list:

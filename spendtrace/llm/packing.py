@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.llm.batches import Batches, map_batches, share_package, text_slices
+from spendtrace.llm.batches import Batches, map_batches, text_slices
 from spendtrace.llm.columns import spare_name, whole_text
 from spendtrace.llm.tokenizing import BatchTokenizer
+from spendtrace.session import share_package
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1

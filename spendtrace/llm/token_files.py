@@ -6,16 +6,14 @@ prefix scan over the blocks' summaries tells each one how many documents came be
 the one that is still open began. Each id is read once, and none is shuffled.
 """
 
-from urllib.parse import quote, unquote
-
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendtrace.llm.batches import Batches, map_batches
 from spendtrace.session import shuffle_partitions
+from spendtrace.storage.files import arrow_location
 from spendtrace.storage.scratch import materialize
 
 BLOCK_TOKENS = 1 << 21
@@ -25,7 +23,7 @@ BLOCKS_PER_STRETCH = 4096
 def list_token_files(spark: SparkSession, location: str) -> DataFrame:
     """The `path` and `size` in bytes of the files at a path or pattern, or in all its subfolders."""
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
-    return listed.selectExpr("_metadata.file_path AS path", "length AS size")
+    return listed.selectExpr("path", "length AS size")
 
 
 def count_tokens(
@@ -33,7 +31,7 @@ def count_tokens(
 ) -> DataFrame:
     """One row per document: `path`, `ordinal` (from 0), `start`, `n_tokens` and `terminated`.
 
-    `files` has `size` and `path`, an absolute path or a URI that all executors can open. `id_type`
+    `files` has `size` and `path`, absolute or with a scheme, that all executors can open. `id_type`
     is a NumPy type. `start` counts the file's ids before the document, and `n_tokens` leaves out
     the separator, so two in a row make a document of 0 tokens. Ids after the last separator are a
     document that is not `terminated`.
@@ -71,11 +69,6 @@ def count_tokens(
     return stitched.select("path", F.inline(F.transform("ends", documents)))
 
 
-def locate(path: str) -> tuple[FileSystem, str]:
-    """The file system of an absolute path or a URI, and the path within it."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(unquote(path), safe=":/@"))
-
-
 def _search_block(
     block: dict, separator: int, id_type: np.dtype, block_tokens: int
 ) -> pa.RecordBatch:
@@ -83,7 +76,7 @@ def _search_block(
     tokens, spare_bytes = divmod(block["size"], id_type.itemsize)
     first = block["block"] * block_tokens
     wanted = min(block_tokens, tokens - first) * id_type.itemsize
-    file_system, path = locate(block["path"])
+    file_system, path = arrow_location(block["path"])
     with file_system.open_input_file(path) as source:
         content = source.read_at(wanted, first * id_type.itemsize)
     if spare_bytes or len(content) < wanted:
