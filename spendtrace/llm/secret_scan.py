@@ -45,6 +45,8 @@ SENSITIVE = (
     r"|signature|session|cookie|://[\w.-]{1,64}:"
 )
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+# Words in one case, and numbers, are no candidates.
+PLAIN = r"[A-Z]?[a-z/_-]+|[A-Z/_-]+|[0-9+/_-]+"
 CUE_CHARACTERS = 64
 SURROUNDING_CHARACTERS = 512
 MIN_NOVELTY = 0.85
@@ -78,12 +80,13 @@ class SecretScanner:
     """Finds the spans in one text after another, with a compressor that is primed once."""
 
     def __init__(self, identifiers: Sequence[str] = IDENTIFIERS, min_novelty: float = MIN_NOVELTY):
-        snake, camel = "_".join(identifiers), "".join(word.title() for word in identifiers)
         primer = zstandard.ZstdCompressionDict(
-            " ".join([ALPHABETS, snake.upper(), camel, snake]).encode(),
-            dict_type=zstandard.DICT_TYPE_RAWCONTENT,
+            f"{ALPHABETS} {_in_all_styles(identifiers)}".encode(), zstandard.DICT_TYPE_RAWCONTENT
         )
         self._compress = zstandard.ZstdCompressor(level=19, dict_data=primer).compress
+        # Spelled backwards, the words match nothing, but teach the entropy coder which letters are
+        # common. Without them, every letter in a short text would cost a whole byte.
+        self._letters = _in_all_styles([word[::-1] for word in identifiers[::2]])
         self._min_novelty = min_novelty
 
     def scan(self, text: str) -> list[Span]:
@@ -102,7 +105,7 @@ class SecretScanner:
 
         Copies of the candidate are left out of the surroundings: a repeated secret is still one.
         """
-        known = f"{surroundings.replace(candidate, '')} ".encode()
+        known = f"{self._letters} {surroundings.replace(candidate, '')} ".encode()
         added = len(self._compress(known + candidate.encode())) - len(self._compress(known))
         return added / len(candidate)
 
@@ -111,11 +114,11 @@ class SecretScanner:
         covered_to = [0, *accumulate((end for _, _, end in base), max)]
         for match in re.finditer(CANDIDATE, text):
             start, end = match.span()
-            if covered_to[bisect_right(starts, start)] >= end or _is_plain_word(match[0]):
+            if covered_to[bisect_right(starts, start)] >= end or re.fullmatch(PLAIN, match[0]):
                 continue
-            before = text[max(start - SURROUNDING_CHARACTERS, 0) : start]
-            cue = before[-CUE_CHARACTERS:].rpartition("\n")[2]
+            cue = text[max(start - CUE_CHARACTERS, 0) : start].rpartition("\n")[2]
             if re.search(SENSITIVE, cue, re.ASCII | re.IGNORECASE):
+                before = text[max(start - SURROUNDING_CHARACTERS, 0) : start]
                 after = text[end : end + SURROUNDING_CHARACTERS]
                 if self.novelty(match[0], before + after) >= self._threshold(end - start):
                     yield NOVEL, start, end
@@ -152,6 +155,5 @@ def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame
     return scanned.withColumn("text", redact(F.col("text"), F.col(spans), placeholder)).drop(spans)
 
 
-def _is_plain_word(candidate: str) -> bool:
-    """Whether it is spelled like prose: only letters, in one case after the first."""
-    return candidate.isalpha() and (candidate[1:].islower() or candidate.isupper())
+def _in_all_styles(words: Sequence[str]) -> str:
+    return " ".join(["_".join(words).upper(), "".join(map(str.title, words)), "_".join(words)])
