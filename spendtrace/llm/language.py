@@ -147,7 +147,10 @@ def make_codewords(languages: int) -> np.ndarray:
 
 
 def _ngram_buckets(text: str) -> Iterator[np.ndarray]:
-    """The hash buckets of all n-grams of the lower-cased words, a window at a time."""
+    """The hash buckets of all n-grams of the lower-cased words, a window at a time.
+
+    Single bytes are left out: unrelated scripts share them.
+    """
     words = text.lower().encode().translate(ASCII_NON_LETTERS_TO_SPACE).split()
     spaced = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
     for start in range(0, len(spaced), WINDOW_BYTES):
@@ -155,7 +158,7 @@ def _ngram_buckets(text: str) -> Iterator[np.ndarray]:
         grams = [window]
         for shift in range(1, LONGEST_NGRAM):
             grams.append(grams[-1][:-1] << 8 | window[shift:])
-        packed = np.concatenate([of_order[:WINDOW_BYTES] for of_order in grams])
+        packed = np.concatenate([of_order[:WINDOW_BYTES] for of_order in grams[1:]])
         yield (packed * np.uint32(0x9E3779B1) >> (32 - BUCKET_BITS)).astype(np.intp)
 
 
