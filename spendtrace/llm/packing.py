@@ -97,16 +97,17 @@ def pack_pieces(
 ) -> DataFrame:
     """The pieces with their `sequence_id`, and their `offset` there, gapless from 0.
 
-    Only `doc_id`, `start` and `length` are read. Other columns travel along, but an earlier
-    placement is replaced. Equally long pieces are placed in order of id and start, so the result
-    depends on the seed and not on how the rows are partitioned.
+    Only `doc_id`, `start` and `length` are needed. Other columns travel along, but an earlier
+    placement is replaced. Equally long pieces are placed in order of id, start and their other
+    numbers and bytes, so the result depends on the seed and not on how the rows are partitioned.
     """
     pieces = pieces.drop("sequence_id", "offset")
     group = spare_name(pieces, "group")
 
     def first_fit_decreasing(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-        members = members.drop_columns(group).sort_by(order)
+        ties = ["doc_id", "start", *(c.name for c in members.schema if _is_ordered(c.type))]
+        order = [("length", "descending"), *((name, "ascending") for name in ties)]
+        members = members.sort_by(order).drop_columns(group)
         tree = CapacityTree(len(members), sequence_length)
         bins, offsets = np.array([tree.place(n) for n in members["length"].to_pylist()]).T
         placed = members.append_column("sequence_id", pa.array(key[0].as_py() << 32 | bins))
@@ -141,6 +142,10 @@ def assemble_sequences(
     )
 
 
+def _is_ordered(kind: pa.DataType) -> bool:
+    return pa.types.is_integer(kind) or pa.types.is_binary(kind)
+
+
 def _pieces(
     doc_ids: pa.Array, ids: pa.ListArray, sequence_length: int, end_id: int
 ) -> pa.RecordBatch:
