@@ -38,7 +38,7 @@ def map_column(column: Column, function: Callable[[pa.Array], pa.Array], returns
 
 
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """A column computed from whole texts, which are never null and come some megabytes at a time."""
+    """A column computed from whole texts, which are never null and come in bounded slices."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])

@@ -102,7 +102,7 @@ def surviving_pairs(
 
 
 def plausible_shares(dimensions: int, confidence: float) -> np.ndarray:
-    """The largest plausible share of a squared distance within the first 1, 2, ... column blocks."""
+    """The largest plausible share of a squared distance in the first 1, 2, ... column blocks."""
     seen = np.arange(COLUMNS_PER_BLOCK, dimensions + COLUMNS_PER_BLOCK, COLUMNS_PER_BLOCK)
     mean = np.minimum(seen / dimensions, 1)
     deviation = np.sqrt(2 * mean * (1 - mean) / (dimensions + 2))

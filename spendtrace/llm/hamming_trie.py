@@ -102,7 +102,8 @@ def close_pairs(left: Trie, right: Trie, max_bits: int) -> Iterator[tuple[np.nda
 def _child_pairs(pairs: DataFrame, nodes: DataFrame, max_bits: int) -> DataFrame:
     """The pairs one stride further down that are within the budget, each in one order only."""
     children = nodes.select(F.shiftrightunsigned("node", STRIDE), F.struct("node", "small"))
-    below = pairs.join(children.toDF("left", "a"), "left").join(children.toDF("right", "b"), "right")
+    lefts, rights = children.toDF("left", "a"), children.toDF("right", "b")
+    below = pairs.join(lefts, "left").join(rights, "right")
     within_budget = F.bit_count(F.expr("a.node ^ b.node")) <= max_bits
     return below.where(within_budget & F.expr("left != right OR a.node <= b.node")).selectExpr(
         "a.node AS left", "b.node AS right", "a.small AND b.small AS small"

@@ -43,7 +43,7 @@ ASCII_NON_LETTERS_TO_SPACE = bytes(b if b > 127 or chr(b).isalpha() else 32 for
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Codewords of +1 and -1, n-gram weights for each bit, and each language's trust in each bit."""
+    """Codewords of +1 and -1, n-gram weights per bit, and each language's trust in each bit."""
 
     languages: list[str]
     codewords: np.ndarray
@@ -86,9 +86,9 @@ def fit_language_model(
     sample = examples.where(F.pmod(F.xxhash64("text"), size) < calibration_texts)
     shared = labelled.sparkSession.sparkContext.broadcast(weights)
     outputs = map_texts("text", lambda t: as_lists(_outputs(t, shared.value)), "array<double>")
-    measured = sample.select(number.alias("language"), outputs.alias("outputs")).distinct().toArrow()
-    truth, raw = measured["language"].to_numpy(), as_matrix(measured["outputs"], weights.shape[1])
-    return _calibrated(languages, codewords, weights, truth, raw)
+    truth, raw = sample.select(number, outputs).distinct().toArrow().columns
+    measured = as_matrix(raw, weights.shape[1])
+    return _calibrated(languages, codewords, weights, truth.to_numpy(), measured)
 
 
 def predict_language(
@@ -174,7 +174,7 @@ def _ngram_counts(examples: DataFrame, languages: list[str]) -> np.ndarray:
 
 
 def _log_odds(counts: np.ndarray, codewords: np.ndarray) -> np.ndarray:
-    """Each bucket's evidence for each bit. Languages weigh alike; an unseen bucket tells nothing."""
+    """Each bucket's evidence per bit. Languages weigh alike; an unseen bucket tells nothing."""
     shares = counts / counts.sum(axis=1, keepdims=True)
     background = SMOOTHING * shares.mean(axis=0)[:, None] + 1e-9
 

@@ -35,7 +35,7 @@ class CapacityTree:
         self._free = [capacity] * (2 * self._first_leaf)
 
     def place(self, length: int) -> tuple[int, int]:
-        """Put an item into the first bin with room for it. Returns that bin and its offset there."""
+        """Put an item into the first bin with room. Returns that bin and its offset there."""
         free, node = self._free, 1
         if free[node] < length:
             raise ValueError(f"No sequence of {self._capacity} has room for {length} tokens")

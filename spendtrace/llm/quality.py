@@ -61,7 +61,8 @@ class QualityModel:
         """The probability of label 1, from a column of `text_statistics`."""
 
         def predict(lists: pa.Array) -> pa.Array:
-            parts = np.array_split(as_matrix(lists, len(STATISTICS)), len(lists) // ROWS_AT_ONCE + 1)
+            rows = as_matrix(lists, len(STATISTICS))
+            parts = np.array_split(rows, len(rows) // ROWS_AT_ONCE + 1)
             scores = np.concatenate([self.features(part) @ self.weights for part in parts])
             return pa.array(np.interp(scores, self.ridge_scores, self.probabilities).clip(0, 1))
 

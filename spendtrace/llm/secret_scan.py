@@ -124,7 +124,7 @@ class SecretScanner:
                     yield NOVEL, start, end
 
     def _threshold(self, length: int) -> float:
-        """Past 32 characters a string pays for its own code table, and five bits each are enough."""
+        """Past 32 characters a string pays for its own code table, and five bits each will do."""
         return (self._min_novelty * min(length, 32) + 5 / 8 * max(length - 32, 0)) / length
 
 

@@ -23,7 +23,7 @@ def spans_as_text(spans: Column | str) -> Column:
 
 
 def redact(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -> Column:
-    """The text with a placeholder for each run of overlapping spans. Without any it is unchanged."""
+    """The text with a placeholder for each run of overlapping spans, or else unchanged."""
 
     def without(ordered: Column, characters: Column) -> Column:
         def between(start: Column, stop: Column) -> Column:

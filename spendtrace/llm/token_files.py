@@ -21,7 +21,7 @@ BLOCKS_PER_STRETCH = 4096
 
 
 def list_token_files(spark: SparkSession, location: str) -> DataFrame:
-    """The `path` and `size` in bytes of the files at a path or pattern, or in all its subfolders."""
+    """The `path` and `size` in bytes of the files at a path or pattern, subfolders included."""
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
     return listed.selectExpr("path", "length AS size")
 

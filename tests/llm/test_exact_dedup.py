@@ -41,7 +41,8 @@ def test_a_summary_is_bounded_and_never_far_short():
 
 
 def test_exactly_the_digests_above_their_share_are_frequent(spark):
-    digests = [b"third"] * 333 + [b"above"] * 101 + [b"level"] * 100 + [b"%d" % n for n in range(466)]
+    digests = [b"third"] * 333 + [b"above"] * 101 + [b"level"] * 100
+    digests += [b"%d" % n for n in range(466)]
     rows = small_frame(spark, enumerate(digests), "claim long, digest binary").repartition(7)
     assert_rows(exact_dedup.frequent_digests(rows, 9), [(b"third", 333, 332), (b"above", 101, 433)])
 

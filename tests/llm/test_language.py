@@ -57,7 +57,8 @@ def test_decoding_corrects_a_wrong_bit(languages):
     assert (abs(codewords.sum(axis=0)) < languages).all()
     decoder = language.LanguageModel([], codewords, None, np.full(codewords.shape, 1 / bits))
     for flip in 1 - 2 * np.eye(bits):
-        assert decoder.probabilities(codewords * flip).argmax(axis=1).tolist() == [*range(languages)]
+        decoded = decoder.probabilities(codewords * flip).argmax(axis=1)
+        assert decoded.tolist() == [*range(languages)]
 
 
 def test_a_text_is_judged_whole_and_one_without_letters_is_undetermined(spark, model):

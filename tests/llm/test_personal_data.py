@@ -33,8 +33,8 @@ PLAIN_KINDS = {
 
 def plain_findings(doc_id, text):
     found = [
-        [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if is_valid(m[0])]
-        for kind, (pattern, is_valid) in PLAIN_KINDS.items()
+        [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text or "") if valid(m[0])]
+        for kind, (pattern, valid) in PLAIN_KINDS.items()
     ]
     spans = [span for of_kind in found for span in of_kind]
     return doc_id, *map(len, found), sha256(",".join(spans).encode()).hexdigest(), spans

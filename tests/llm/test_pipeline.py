@@ -30,7 +30,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
 
     redacted, safe = materialize(stages[3](spark, docs, "")), f"{prose(30)} [REDACTED] {prose(31)}"
     assert redacted.dtypes == docs.dtypes
-    assert_rows(redacted.exceptAll(docs).select("doc_id", "text", "n_chars"), [(30, safe, len(safe))])
+    changed = redacted.exceptAll(docs).select("doc_id", "text", "n_chars")
+    assert_rows(changed, [(30, safe, len(safe))])
 
     pieces = {piece.doc_id: piece for piece in stages[4](spark, redacted, "").collect()}
     assert set(pieces) == {row[0] for row in [*clean, leak]}

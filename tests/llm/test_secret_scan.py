@@ -44,7 +44,8 @@ def test_base_spans_equal_the_plain_patterns(spark, medium_dir, tmp_path):
     for doc_id, text in rows:
         counts, spans = plain_base_spans(text or "")
         expected.append((doc_id, *counts, sha256(",".join(spans).encode()).hexdigest(), spans))
-    found = queries.secret_findings(spark, corpus_folder(tmp_path, documents=documents(spark, rows)))
+    folder = corpus_folder(tmp_path, documents=documents(spark, rows))
+    found = queries.secret_findings(spark, folder)
     base = "filter(split(spans, ','), span -> span RLIKE '^(assign|access|hex)')"
     assert_rows(found.selectExpr("* EXCEPT (spans)", base), expected)
 
