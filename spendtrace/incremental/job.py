@@ -10,7 +10,6 @@ from spendtrace.functions.amounts import totals
 from spendtrace.functions.frames import union_all
 from spendtrace.session import busy_tasks
 from spendtrace.storage.batch_table import SIGN, AppendTable, BatchTable
-from spendtrace.storage.files import replacing_writer
 from spendtrace.storage.scratch import scratch_folder
 
 
@@ -54,12 +53,6 @@ class IncrementalJob(ABC):
         """One of the job's append-only tables."""
         return AppendTable(self.spark, f"{self.folder}/{name}", schema)
 
-    def work_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Rows that the running batch uses repeatedly, written over those of the batch before."""
-        folder = f"{self.folder}/work/{name}"
-        replacing_writer(rows).save(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
 
 def signed(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Added and withdrawn rows as increments: the withdrawn ones' measures negated."""

@@ -21,6 +21,7 @@ from spendtrace.operators.cohorts import AGE, COHORT, cohort_mart, in_cohorts
 from spendtrace.operators.customers import ORDER_SEQUENCE, first_orders
 from spendtrace.session import run_together
 from spendtrace.storage.batch_table import SIGN, STARTING_BATCH, BatchTable
+from spendtrace.storage.scratch import temporary_tables
 
 FIRST_ORDER_SCHEMA = (
     f"customer_id string, order_date date, order_id string, channel string, revenue {AMOUNT}"
@@ -113,9 +114,10 @@ class IncrementalChannelMarts(IncrementalJob):
     def apply(self, batch: int, ad_records: DataFrame, order_changes: DataFrame) -> None:
         def update_orders() -> None:
             self._orders.apply(batch, order_changes)
-            before = self.work_table("affected", _affected(self._firsts, self._orders, batch))
-            after = first_orders(_first_order_candidates(before, self._orders, batch))
-            self._firsts.upsert(batch, after, withdrawn=before)
+            with temporary_tables(self.spark) as hold:
+                before = hold(_affected(self._firsts, self._orders, batch), "affected")
+                after = first_orders(_first_order_candidates(before, self._orders, batch))
+                self._firsts.upsert(batch, after, withdrawn=before)
 
         update_ads = partial(self._ads.apply, batch, ad_records)
         run_together(self.spark, {"ads": update_ads, "orders": update_orders})
@@ -151,12 +153,12 @@ class IncrementalCohortMart(IncrementalJob):
 
     def apply(self, batch: int, order_changes: DataFrame) -> None:
         self._orders.apply(batch, order_changes)
-        before = self.work_table("affected", _affected(self._customers, self._orders, batch))
-        months = before.select("customer_id", F.inline("months")).unionByName(
-            signed(_as_months(self._orders.changes(batch), SIGN), _MONTH_MEASURES)
-        )
-        after = _customer_records(_first_order_candidates(before, self._orders, batch), months)
-        self._customers.upsert(batch, after, withdrawn=before)
+        moved = signed(_as_months(self._orders.changes(batch), SIGN), _MONTH_MEASURES)
+        with temporary_tables(self.spark) as hold:
+            before = hold(_affected(self._customers, self._orders, batch), "affected")
+            months = before.select("customer_id", F.inline("months")).unionByName(moved)
+            after = _customer_records(_first_order_candidates(before, self._orders, batch), months)
+            self._customers.upsert(batch, after, withdrawn=before)
         self._add_to_mart(batch, self._customers.changes(batch))
 
     def read(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from spendtrace.functions.frames import union_all
 from spendtrace.functions.membership import rows_matching, rows_not_matching
 from spendtrace.session import small_frame
-from spendtrace.storage.files import committed_folders, find, replacing_writer
+from spendtrace.storage.files import committed_folders, committing_writer, find, new_attempt
 
 SIGN = "_sign"
 STARTING_BATCH = 0
@@ -93,7 +93,8 @@ class BatchTable:
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that the batch added and withdrew, told apart by the `SIGN` column."""
-        return self._scan([self._commit(batch, _CHANGES)]).drop(_BATCH)
+        own = [commit for commit in self._commits() if commit[:2] == (batch, _CHANGES)]
+        return self._scan(own).drop(_BATCH)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make the rows the whole table."""
@@ -130,14 +131,13 @@ class BatchTable:
         needed = self._live_commits(self.next_batch() - 2)
         return [commit.folder for commit in self._commits() if needed and commit < needed[0]]
 
-    def _commit(self, batch: int, kind: str) -> _Commit:
-        return _Commit(batch, kind, f"{self.folder}/{batch:010d}.{kind}")
-
     def _commits(self) -> list[_Commit]:
         """All commits in order; a compaction's snapshot follows the changes of its batch."""
-        folders = committed_folders(self.spark, f"{self.folder}/*.{{{_CHANGES},{_SNAPSHOT}}}")
-        names = (folder.rpartition("/")[2].split(".") for folder in folders)
-        return sorted(self._commit(int(batch), kind) for batch, kind in names)
+        commits = []
+        for folder in committed_folders(self.spark, f"{self.folder}/*.*/*"):
+            batch, kind = folder.split("/")[-2].split(".")
+            commits.append(_Commit(int(batch), kind, folder))
+        return sorted(commits)
 
     def _live_commits(self, as_of: int | None = None) -> list[_Commit]:
         """The last snapshot up to a batch, if there is one, and the changes after it."""
@@ -181,12 +181,12 @@ class BatchTable:
 
     def _write(self, batch: int, kind: str, signed_rows: DataFrame) -> None:
         rows = signed_rows.selectExpr("*", f"{batch} AS {_BATCH}")
-        writer = replacing_writer(rows)
+        writer = committing_writer(rows)
         if kind == _SNAPSHOT and self.buckets > 1:
             layout = {_BUCKETS: F.lit(self.buckets), _BUCKET: self._bucket(self.buckets)}
             spread = rows.repartition(self.buckets, *self.key).withColumns(layout)
-            writer = replacing_writer(spread).partitionBy(*layout)
-        writer.save(self._commit(batch, kind).folder)
+            writer = committing_writer(spread).partitionBy(*layout)
+        writer.save(new_attempt(f"{self.folder}/{batch:010d}.{kind}"))
 
 
 class AppendTable:
@@ -200,12 +200,12 @@ class AppendTable:
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add the rows, unless this batch is already there."""
         folder = f"{self.folder}/{batch:010d}"
-        if not committed_folders(self.spark, folder):
-            replacing_writer(rows.to(StructType.fromDDL(self.schema))).save(folder)
+        if not committed_folders(self.spark, f"{folder}/*"):
+            committing_writer(rows.to(StructType.fromDDL(self.schema))).save(new_attempt(folder))
 
     def read(self) -> DataFrame:
         """The rows of all committed batches."""
-        folders = committed_folders(self.spark, f"{self.folder}/*")
+        folders = committed_folders(self.spark, f"{self.folder}/*/*")
         return _read_folders(self.spark, self.schema, folders)
 
 

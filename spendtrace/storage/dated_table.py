@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from spendtrace.functions.dates import month_start
 from spendtrace.session import small_frame
-from spendtrace.storage.files import committed_folders, replacing_writer
+from spendtrace.storage.files import committed_folders, committing_writer, new_attempt
 
 _MONTH = "month"
 _EVERYTHING = "all"
@@ -71,12 +71,12 @@ class DatedTable:
             .hint("rebalance", _MONTH)
         )
         folder = f"{self.folder}/{number:010d}.{replaced}"
-        replacing_writer(by_month).partitionBy(_MONTH).save(folder)
+        committing_writer(by_month).partitionBy(_MONTH).save(new_attempt(folder))
 
     def _writes(self) -> list[_Write]:
         writes = []
-        for folder in committed_folders(self.spark, f"{self.folder}/*"):
-            number, replaced = folder.rpartition("/")[2].split(".")
+        for folder in committed_folders(self.spark, f"{self.folder}/*/*"):
+            number, replaced = folder.split("/")[-2].split(".")
             days = () if replaced == _EVERYTHING else map(date.fromisoformat, replaced.split("_"))
             writes.append(_Write(int(number), tuple(days), folder))
         return writes

@@ -33,8 +33,7 @@ class Versions:
 
     def committed(self) -> list[str]:
         """The finished versions, oldest first."""
-        markers = find(self._spark, f"{self._folder}/v[0-9]*/{self._marker}")
-        return [marker.removesuffix(f"/{self._marker}") for marker in markers]
+        return committed_folders(self._spark, f"{self._folder}/v[0-9]*", self._marker)
 
     def current(self) -> str:
         """The folder to read."""
@@ -77,10 +76,14 @@ def qualified(spark: SparkSession, name: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+def committed_folders(spark: SparkSession, pattern: str, marker: str = COMMIT_MARKER) -> list[str]:
     """The folders matching the pattern whose write ran to its end."""
-    markers = find(spark, f"{pattern}/{COMMIT_MARKER}")
-    return [marker.removesuffix(f"/{COMMIT_MARKER}") for marker in markers]
+    return [found.removesuffix(f"/{marker}") for found in find(spark, f"{pattern}/{marker}")]
+
+
+def new_attempt(folder: str) -> str:
+    """An unused subfolder, so that a write is repeated beside a failed one and never over it."""
+    return f"{folder}/{uuid.uuid4().hex[:8]}"
 
 
 def committing_writer(rows: DataFrame) -> DataFrameWriter:
@@ -89,11 +92,6 @@ def committing_writer(rows: DataFrame) -> DataFrameWriter:
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def replacing_writer(rows: DataFrame) -> DataFrameWriter:
-    """A `committing_writer` that replaces its whole destination, such as an unfinished batch."""
-    return committing_writer(rows).mode("overwrite").option("partitionOverwriteMode", "static")
-
-
 def hadoop_location(spark: SparkSession, name: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system for a path, and the path."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)

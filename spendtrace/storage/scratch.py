@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from spendtrace.session import is_local
-from spendtrace.storage.files import hadoop_location
+from spendtrace.storage.files import hadoop_location, new_attempt
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -48,7 +48,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[Materializer]:
     """A `materialize` whose results last for one block, in a new folder that is then removed."""
     own_folder = scratch_folder(spark, "job")
     try:
-        yield lambda rows, label: _written(rows, f"{own_folder}/{label}-{uuid.uuid4().hex[:12]}")
+        yield lambda rows, label: _written(rows, new_attempt(f"{own_folder}/{label}"))
     finally:
         file_system, path = hadoop_location(spark, own_folder)
         file_system.delete(path, True)

@@ -23,6 +23,7 @@ from spendtrace.operators.customers import first_orders
 from spendtrace.operators.staging import AD_MEASURES, stage_ads, stage_orders
 from spendtrace.sources.tables import LOADED_AT
 from spendtrace.storage.batch_table import SIGN, STARTING_BATCH
+from spendtrace.storage.scratch import temporary_tables
 
 
 class LiveChannelMarts(IncrementalJob):
@@ -148,9 +149,10 @@ class CheckoutMatch(IncrementalJob):
     def apply(self, batch: int, checkouts: DataFrame, orders: DataFrame) -> None:
         self._loads.append(batch, order_loads(orders))
         reopened = self._outcomes.lookup(orders.select("order_id"), batch - 1)
-        due = self.work_table("due", reopened.select(*CHECKOUT).unionByName(checkouts).distinct())
-        loads = self.work_table("loads", rows_matching(self._loads.read(), due.select("order_id")))
-        self._outcomes.upsert(batch, match_checkouts(due, loads))
+        with temporary_tables(self.spark) as hold:
+            due = hold(reopened.select(*CHECKOUT).unionByName(checkouts).distinct(), "due")
+            loads = hold(rows_matching(self._loads.read(), due.select("order_id")), "loads")
+            self._outcomes.upsert(batch, match_checkouts(due, loads))
 
     def read(self) -> DataFrame:
         return self._outcomes.read()

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrace.sources.tables import SCHEMAS, read_table, table_path
-from spendtrace.storage.files import committed_folders, is_file, replacing_writer, status
+from spendtrace.storage.files import (
+    committed_folders,
+    committing_writer,
+    is_file,
+    new_attempt,
+    status,
+)
 
 REPLAY_BATCHES = 3
 # A batch is held on the executors while it is applied, so a long backlog takes more batches.
@@ -46,15 +52,16 @@ def replay_table(
     def in_batches(folder: str) -> DataFrame:
         return follow_folder(spark, folder, table, status(spark, folder).size // batches + 1)
 
-    if not status(spark, f"{work_folder}/checkpoint") and not committed_folders(spark, f"{cuts}/*"):
+    has_started = status(spark, f"{work_folder}/checkpoint") is not None
+    if not has_started and not committed_folders(spark, f"{cuts}/*/*"):
         files = read_table(spark, data_dir, table).inputFiles()
         if 0 < len(files) < batches:
             file = unquote(min(files))
             rows = spark.read.schema(SCHEMAS[table]).parquet(file)
             file_rows = math.ceil(rows.count() / batches)
-            writer = replacing_writer(rows).option("maxRecordsPerFile", file_rows)
-            writer.save(f"{cuts}/{_identity(spark, file)}")
-    committed = committed_folders(spark, f"{cuts}/*")
+            writer = committing_writer(rows).option("maxRecordsPerFile", file_rows)
+            writer.save(f"{new_attempt(cuts)}/{_identity(spark, file)}")
+    committed = committed_folders(spark, f"{cuts}/*/*")
     if not committed:
         return in_batches(path)
 

@@ -11,7 +11,7 @@ from tests import example
 from tests.support import ask, assert_rows, defined, write_data_folder, write_unfinished
 
 YEAR = ["--start", "2025-01-01", "--end", "2025-12-31"]
-VIEWS = ["stage_meta_ads", "stage_google_ads", "stage_orders", "ad_spend_unioned", "customer_orders"]
+VIEWS = "stage_meta_ads stage_google_ads stage_orders ad_spend_unioned customer_orders".split()
 
 
 @pytest.fixture
@@ -30,7 +30,7 @@ def statuses(warehouse):
 
 
 def test_a_refresh_after_a_stop_accounts_for_every_record(spark, run, warehouse, awkward_dir):
-    write_unfinished(spark.range(3), f"{warehouse.location}/{RAW}/orders")
+    write_unfinished(spark.range(3), f"{warehouse.location}/{RAW}/orders/v00000001")
     status = run("refresh", "--data", awkward_dir, *YEAR)
 
     assert_rows(warehouse.read(ANALYTICS, "channel_daily"), defined(awkward_dir, "full_refresh"))
@@ -91,7 +91,8 @@ def test_orders_load_under_any_name_and_survive_a_load_that_finds_none_or_reject
     assert load(drop) == 1
     (drop / "zero.csv").touch()
     assert load(drop, "--strict") == 1
-    assert_rows(warehouse.read(RAW, "orders").drop(LOADED_AT), [("007", "A", "2026-01-02", 5, "fb")])
+    stored = warehouse.read(RAW, "orders")
+    assert_rows(stored.drop(LOADED_AT), [("007", "A", "2026-01-02", 5, "fb")])
 
 
 def test_the_ledger_accounts_for_every_record_and_file(run, warehouse, tmp_path):
@@ -135,7 +136,8 @@ def test_published_views_are_permanent_and_show_later_loads(spark, example_dir,
     models.warehouse_catalog(spark, example_dir, "landed", "published", str(tmp_path / "tables"))
     export = tmp_path / "orders.csv"
     export.write_text("order_id,customer_id,order_date,revenue,utm_source\n007,Z,1/2/2026,5,fb\n")
-    assert main(["load-orders", str(export), "--target", "catalog", "--raw-namespace", "landed"]) == 0
+    target = ["--target", "catalog", "--raw-namespace", "landed"]
+    assert main(["load-orders", str(export), *target]) == 0
 
     other = spark.newSession()
     listed = [each.tableType for each in other.catalog.listTables("published")]

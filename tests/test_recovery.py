@@ -15,7 +15,7 @@ from spendtrace.plans.inputs import Inputs
 from spendtrace.session import SHUFFLE_PARTITIONS, configured
 from spendtrace.sources.tables import table_path
 from spendtrace.storage import batch_table
-from spendtrace.storage.files import replacing_writer
+from spendtrace.storage.files import committing_writer
 from spendtrace.streaming.sources import BATCH_BYTES_SETTING, ChangedSourceError
 from tests import example
 from tests.support import (
@@ -33,12 +33,12 @@ from tests.support import (
 
 def stopping_writer(rows):
     """Stops the job as soon as it has committed one table of its second batch."""
-    writer = replacing_writer(rows)
+    writer = committing_writer(rows)
     save = writer.save
 
     def save_and_stop(folder):
         save(folder)
-        if Path(folder).name.startswith("0000000002"):
+        if Path(folder).parent.name.startswith("0000000002"):
             raise InterruptedError("stopped by the test")
 
     writer.save = save_and_stop
@@ -64,7 +64,7 @@ def test_a_stream_stopped_within_a_batch_resumes_to_its_defined_result(
 ):
     query = named_queries()[name]
     with monkeypatch.context() as patch:
-        patch.setattr(batch_table, "replacing_writer", stopping_writer)
+        patch.setattr(batch_table, "committing_writer", stopping_writer)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             query(hostile_session, awkward_dir, folder=str(tmp_path))
     resumed = query(hostile_session, awkward_dir, folder=str(tmp_path))

@@ -57,20 +57,21 @@ def test_a_lookup_by_value_does_not_find_what_a_key_used_to_hold(keyed, frame):
     assert_rows(keyed.lookup(frame((None, 1)).select("value"), as_of=1), [("b", 1), ("c", 1)])
 
 
-def test_an_unfinished_batch_is_invisible_and_is_written_over(keyed, frame, tmp_path):
-    write_unfinished(frame(("stale", 9)), tmp_path / "0000000001.changes")
+def test_an_unfinished_batch_is_invisible_and_is_written_anew_beside_it(keyed, frame, tmp_path):
+    write_unfinished(frame(("stale", 9)), tmp_path / "0000000001.changes" / "stopped")
     assert keyed.read().isEmpty()
     keyed.upsert(1, frame(("a", 1)))
     assert_rows(keyed.read(), [("a", 1)])
+    assert len(list(tmp_path.glob("0000000001.changes/*"))) == 2
 
 
 def test_compaction_changes_no_row_and_frees_old_folders(keyed, frame):
     for batch in range(1, 5):
         keyed.merge(batch, frame(("a", 1), (str(batch), 1)), add_values)
     assert_rows(keyed.read(), [("a", 4), ("1", 1), ("2", 1), ("3", 1), ("4", 1)])
-    expired = [Path(folder).name for folder in keyed.expired_folders()]
+    expired = [Path(folder).parent.name for folder in keyed.expired_folders()]
     assert expired == [f"000000000{batch}.changes" for batch in (1, 2, 3)]
-    assert not {Path(file).parent.name for file in keyed.read().inputFiles()} & set(expired)
+    assert not {Path(file).parents[1].name for file in keyed.read().inputFiles()} & set(expired)
 
 
 def test_a_small_merge_reads_only_the_partitions_of_its_keys(spark, frame, tmp_path, capsys):
@@ -93,7 +94,7 @@ def test_a_small_merge_reads_only_the_partitions_of_its_keys(spark, frame, tmp_p
 
 def test_an_appended_batch_counts_once(spark, frame, tmp_path):
     log = AppendTable(spark, str(tmp_path), SCHEMA)
-    write_unfinished(frame(("stale", 9)), tmp_path / "0000000002")
+    write_unfinished(frame(("stale", 9)), tmp_path / "0000000002" / "stopped")
     assert log.read().isEmpty()
     for batch in (1, 1, 2):
         log.append(batch, frame(("a", batch)))
@@ -117,7 +118,7 @@ def test_replacing_days_leaves_other_days_and_their_files_alone(spark, tmp_path)
 @pytest.mark.parametrize("target", TARGETS)
 def test_a_warehouse_table_is_replaced_whole(spark, frame, tmp_path, target):
     warehouse = open_warehouse(spark, target, str(tmp_path))
-    write_unfinished(frame(("stale", 9)), tmp_path / "landing" / "items")
+    write_unfinished(frame(("stale", 9)), tmp_path / "landing" / "items" / "v00000001")
     assert not warehouse.exists("landing", "items")
     for value in (1, 2):
         warehouse.replace("landing", "items", frame(("a", value)))
