@@ -61,8 +61,8 @@ def fit_segments(
 ) -> SegmentModel:
     """Fit segments to customers' measures, numbered by rising revenue.
 
-    The fit ends when one more pass would move at most the `tolerance` share of the customers. If that
-    takes more than `max_passes`, it raises `UnsettledFitError`.
+    The fit ends when one more pass would move at most the `tolerance` share of the customers. If
+    that takes more than `max_passes`, it raises `UnsettledFitError`.
     """
     means, deviations = customers.selectExpr(
         _rounded("avg", _LOGS), _rounded("stddev_pop", _LOGS)

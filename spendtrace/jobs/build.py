@@ -41,7 +41,8 @@ class RawTables:
         """The raw tables of a data folder."""
 
         def relation(table: str) -> Relation:
-            return Relation.of_files(read_table(spark, data_dir, table), table_path(data_dir, table))
+            rows = read_table(spark, data_dir, table)
+            return Relation.of_files(rows, table_path(data_dir, table))
 
         return cls({name: relation(table) for name, table in _INPUT_TABLES.items()})
 

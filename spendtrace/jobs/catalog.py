@@ -12,7 +12,10 @@ from spendtrace.storage.warehouse import ANALYTICS, RAW, CatalogWarehouse
 
 
 def publish_catalog(
-    raw: RawTables, warehouse: CatalogWarehouse, raw_namespace: str = RAW, namespace: str = ANALYTICS
+    raw: RawTables,
+    warehouse: CatalogWarehouse,
+    raw_namespace: str = RAW,
+    namespace: str = ANALYTICS,
 ) -> DataFrame:
     """Store the raw tables and publish all eight models over them, whatever their checks say.
 

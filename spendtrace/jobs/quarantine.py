@@ -47,8 +47,8 @@ def keep_newest_complete(
     needed = [*source.key, *source.required]
     complete = records.dropna(subset=needed)
     place = F.struct(*LANDING_ORDER)
-    contested = complete.groupBy(*source.key).agg(F.count("*").alias("n"), F.max(place).alias("top"))
-    beaten = complete.join(hold(contested.where("n > 1"), "contested"), list(source.key))
+    per_key = complete.groupBy(*source.key).agg(F.count("*").alias("n"), F.max(place).alias("top"))
+    beaten = complete.join(hold(per_key.where("n > 1"), "contested"), list(source.key))
     outdated = beaten.where(place < F.col("top")).select(complete.columns)
     set_aside = [_lacking(records, needed), outdated.withColumn("reason", F.lit("superseded"))]
     warehouse.replace(QUARANTINE, source.raw_table, union_all(set_aside))

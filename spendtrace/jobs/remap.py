@@ -50,7 +50,7 @@ def source_verdicts(reviews: DataFrame) -> DataFrame:
 
     A review that names none of the five channels doesn't count.
     """
-    decided = reviews.where(F.col("channel").isin(*CHANNELS)).withColumnRenamed("channel", "verdict")
+    decided = reviews.where(F.col("channel").isin(*CHANNELS)).selectExpr("*", "channel AS verdict")
     unmapped = with_channel(decided).where(F.col("channel") == UNMAPPED_CHANNEL).drop("channel")
     return latest(unmapped, ["utm_source"], ["reviewed_at", "review_id"])
 

@@ -183,9 +183,10 @@ EXPECTATIONS = {
 
 
 def order_totals(orders: DataFrame) -> Models:
-    """Each channel's revenue, computed now. Two checks read these few rows instead of the orders."""
+    """Each channel's revenue, computed now. Two checks read these few rows, not the orders."""
     summed = orders.groupBy("channel").agg(*exprs(revenue="sum(revenue)"))
-    return {_ORDER_TOTALS: small_frame(orders.sparkSession, summed.collect(), summed.schema.toDDL())}
+    held = small_frame(orders.sparkSession, summed.collect(), summed.schema.toDDL())
+    return {_ORDER_TOTALS: held}
 
 
 def check_model(model: str, models: Models) -> DataFrame:

@@ -55,6 +55,8 @@ JOIN (
         FROM stage_orders
         GROUP BY customer_id, order_date
     )
-    WINDOW days AS (PARTITION BY customer_id ORDER BY order_date NULLS LAST ROWS UNBOUNDED PRECEDING)
+    WINDOW days AS (
+        PARTITION BY customer_id ORDER BY order_date NULLS LAST ROWS UNBOUNDED PRECEDING
+    )
 ) AS d USING (customer_day)
 """

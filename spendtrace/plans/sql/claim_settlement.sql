@@ -1,6 +1,7 @@
 -- amounts: first_spend, final_spend, first_claimed_value, final_claimed_value
 WITH loads AS (
-    SELECT *, [spend, platform_conversions, platform_conversion_value, impressions, clicks] AS figures
+    SELECT *,
+           [spend, platform_conversions, platform_conversion_value, impressions, clicks] AS figures
     FROM loaded_ads
     WHERE date_day IS NOT NULL AND campaign_id IS NOT NULL
     QUALIFY 1 = row_number() OVER (

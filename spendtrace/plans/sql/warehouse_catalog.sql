@@ -39,6 +39,7 @@ listed AS (SELECT *, cells ->> column_name AS cell FROM entries LEFT JOIN publis
 SELECT model, column_name, materialization, position, count(cells) AS row_count,
        count(cells) - count(cell) AS null_rows,
        if(is_measure, NULL, count(DISTINCT cell)) AS distinct_values,
-       min(if(is_date, cell, NULL)::DATE) AS first_day, max(if(is_date, cell, NULL)::DATE) AS last_day
+       min(if(is_date, cell, NULL)::DATE) AS first_day,
+       max(if(is_date, cell, NULL)::DATE) AS last_day
 FROM listed
 GROUP BY model, column_name, materialization, position, is_measure

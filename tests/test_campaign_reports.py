@@ -35,10 +35,9 @@ def test_ten_campaigns_make_each_side_and_ties_go_to_the_lesser_id(answer):
     ads = [ad("2026-01-05", str(number), spend=10.0, value=15.0) for number in range(1, 12)]
     ads += [ad("2026-01-05", "loser", spend=10.0), ad("2026-01-05", "free", spend=0.0, value=99.0)]
     ends = answer(campaigns.top_campaigns, meta_ads_daily=ads).where("place NOT BETWEEN 2 AND 9")
-    assert_rows(
-        ends.select("side", "place", "campaign_id", "net_value"),
-        [("best", 1, "1", 5), ("best", 10, "8", 5), ("worst", 1, "loser", -10), ("worst", 10, "7", 5)],
-    )
+    best = [("best", 1, "1", 5), ("best", 10, "8", 5)]
+    worst = [("worst", 1, "loser", -10), ("worst", 10, "7", 5)]
+    assert_rows(ends.select("side", "place", "campaign_id", "net_value"), best + worst)
 
 
 def test_a_name_that_returns_is_a_new_version_and_a_null_ends_none(answer):
@@ -78,8 +77,8 @@ def test_an_anomaly_needs_seven_days_of_history_and_more_than_a_factor_of_three(
 
 def test_only_the_newest_pull_and_the_first_entry_of_an_action_count(answer):
     def page(number, spend, *actions):
-        entries = [{"action_type": kind, "value": value} for kind, value in actions]
-        record = {"date_start": "2026-01-01", "campaign_id": "c", "spend": spend, "actions": entries}
+        record = {"date_start": "2026-01-01", "campaign_id": "c", "spend": spend}
+        record["actions"] = [{"action_type": kind, "value": value} for kind, value in actions]
         return number, utc("2026-01-05"), 200, json.dumps({"data": [record]})
 
     pages = [page(1, 99, ("stale", 1)), page(2, 12, ("lead", 4), ("lead", 50), ("LEAD", "soon"))]
@@ -95,7 +94,11 @@ def test_a_creative_is_compared_with_its_campaign_and_copies_count_once(answer):
     result = answer(campaigns.creative_performance, ad_creatives_daily=rows)
     assert_rows(
         result.select("creative_id", "spend", "ctr", "cpa", "spend_share", "ctr_index"),
-        [("a", 30, 0.03, 15, 0.75, 1.5), ("b", 10, 0.01, 10, 0.25, 0.5), ("unseen", 0, None, 0, 0, None)],
+        [
+            ("a", 30, 0.03, 15, 0.75, 1.5),
+            ("b", 10, 0.01, 10, 0.25, 0.5),
+            ("unseen", 0, None, 0, 0, None),
+        ],
     )
 
 
@@ -119,7 +122,7 @@ def test_coverage_sets_creatives_against_the_current_spend_of_their_campaign(ans
 
 
 def test_an_unchanged_reload_settles_nothing_and_restated_spend_does(answer):
-    spends = {"reloaded": (5.0, 5.0, 5.0), "restated": (5.0, 500.0, 500.0), "undone": (5.0, 6.0, 5.0)}
+    spends = {"reloaded": (5, 5, 5), "restated": (5, 500, 500), "undone": (5, 6, 5)}
     ads = [
         ad("2026-01-01", name, spend, value=8.0, loaded=loaded)
         for name, history in spends.items()

@@ -148,7 +148,7 @@ def test_all_segments_are_used_even_if_everyone_spent_the_same(spark):
 
 
 def test_a_fit_that_has_not_settled_is_an_error(spark):
-    rows = [(days, orders, float(days * orders % 7)) for days in range(20) for orders in range(1, 7)]
+    rows = [(days, orders, days * orders % 7.0) for days in range(20) for orders in range(1, 7)]
     with pytest.raises(UnsettledFitError):
         fit_segments(small_frame(spark, rows, MEASURES_SCHEMA), tolerance=0, max_passes=1)
 

@@ -48,7 +48,7 @@ def test_lifetime_value_stays_flat_in_quiet_months_up_to_the_last_order(answer):
 
 def test_weeks_start_on_monday_and_grow_only_on_the_week_just_before(answer):
     bought = orders(
-        ("A", "01-11", 10.0), ("A", "01-12", 10.0), ("A", "01-18", 5.0, "email"), ("B", "01-26", 1.0)
+        ("A", "01-11", 10), ("A", "01-12", 10), ("A", "01-18", 5, "email"), ("B", "01-26", 1)
     )
     rollup = answer(channels.channel_period_rollup, shop_orders=bought)
     weeks = rollup.where("grain = 'week' AND channel = 'all'")
@@ -63,10 +63,14 @@ def test_weeks_start_on_monday_and_grow_only_on_the_week_just_before(answer):
 
 
 def test_a_customer_who_skips_a_month_lapses_and_then_returns(answer):
-    bought = orders(("A", "01-31", 5.0), ("A", "02-01", -5.0), ("B", "01-01", 5.0), ("B", "03-31", 5.0))
+    bought = orders(("A", "01-31", 5), ("A", "02-01", -5), ("B", "01-01", 5), ("B", "03-31", 5))
     assert_rows(
         answer(customers.customer_growth_accounting, shop_orders=bought),
-        [(JANUARY, "meta", 2, 0, 0, 0, 2), (FEBRUARY, "meta", 0, 1, 0, 1, 1), (MARCH, "meta", 0, 0, 1, 1, 1)],
+        [
+            (JANUARY, "meta", 2, 0, 0, 0, 2),
+            (FEBRUARY, "meta", 0, 1, 0, 1, 1),
+            (MARCH, "meta", 0, 0, 1, 1, 1),
+        ],
     )
 
 
@@ -102,7 +106,8 @@ def test_only_the_newest_exported_record_of_an_order_is_compared(answer):
 
 def test_lift_counts_sales_on_the_first_and_last_day_for_every_member(answer):
     test, tiny = ("meta", JANUARY, date(2026, 1, 28)), ("google", MARCH, MARCH)
-    audience = [(False, "A"), (False, "A"), (False, None), (False, "never"), (True, "B"), (True, None)]
+    audience = [(False, "A"), (False, "A"), (False, None), (False, "never")]
+    audience += [(True, "B"), (True, None)]
     members = [(number, *test, *member) for number, member in enumerate(audience)]
     members += [members[0], (9, *tiny, False, "A")]
     bought = orders(
