@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendtrace.estimation import forecast, holdouts, media_mix, source_suggestions
+from spendtrace.estimation import forecast, holdouts, link_sources, media_mix, source_suggestions
 from spendtrace.functions.amounts import as_doubles
-from spendtrace.jobs.remap import remap_channels
+from spendtrace.jobs.remap import remap_channels, source_verdicts
 from spendtrace.operators import refunds, sketches, trends
 from spendtrace.plans.inputs import Inputs, StoredMarts
 from spendtrace.sources.tables import LOADED_AT
@@ -89,6 +89,13 @@ def utm_channel_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(source_suggestions.suggest_channels(inputs.orders(), inputs.sessions()))
 
 
+def link_source_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely channel of each short-link source, learned from reviews, and doubtful reviews."""
+    inputs = Inputs(spark, data_dir)
+    verdicts = source_verdicts(inputs.table("source_reviews"))
+    return link_sources.link_source_channels(inputs.table("link_clicks"), inputs.ads(), verdicts)
+
+
 def channel_remap(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

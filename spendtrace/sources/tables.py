@@ -50,6 +50,7 @@ SCHEMAS = {
         member_id bigint, platform string, start_date date, end_date date, held_out boolean,
         customer_id string
     """,
+    "link_clicks": "click_id bigint, clicked_at timestamp, utm_source string, utm_campaign string",
     "source_reviews": "review_id bigint, reviewed_at timestamp, utm_source string, channel string",
 }
 
