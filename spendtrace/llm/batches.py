@@ -16,7 +16,7 @@ from spendtrace.session import share_package
 
 Batches = Iterator[pa.RecordBatch]
 
-TEXT_BYTES_AT_ONCE = 16 << 20
+TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
