@@ -9,7 +9,6 @@ from spendtrace.jobs import load, refresh
 from spendtrace.sources.order_exports import header_report
 from spendtrace.sources.tables import conform, read_table
 from spendtrace.sources.window import ReportingWindow
-from spendtrace.storage.scratch import scratch_folder
 from spendtrace.storage.warehouse import RAW, Warehouse, open_warehouse, scratch_warehouse
 
 # The ad days that these queries cover unless told otherwise.
@@ -67,7 +66,7 @@ def extract_and_load(
     location: str | None = None,
 ) -> DataFrame:
     """Replace the three raw tables from the landed payloads, and describe what they then hold."""
-    warehouse = open_warehouse(spark, target, location or scratch_folder(spark, "warehouse"))
+    warehouse = _warehouse(spark, target, location)
     landed = load.read_landed(spark, data_dir)
     return as_doubles(load.extract_and_load(landed, warehouse, window, namespace))
 
@@ -80,13 +79,20 @@ def full_refresh(
     location: str | None = None,
 ) -> DataFrame:
     """Rebuild the whole warehouse from the landed payloads, and return its channel mart."""
-    warehouse = open_warehouse(spark, target, location or scratch_folder(spark, "warehouse"))
+    warehouse = _warehouse(spark, target, location)
     build = refresh.full_refresh(load.read_landed(spark, data_dir), warehouse, window)
     if "channel_daily" not in build.built():
         build.raise_on_failure()
     return as_doubles(build.built()["channel_daily"])
 
 
+def _warehouse(spark: SparkSession, target: str, location: str | None) -> Warehouse:
+    """Without a location, folders go to scratch space, and a catalog uses its own."""
+    if target == "parquet" and not location:
+        return scratch_warehouse(spark)
+    return open_warehouse(spark, target, location)
+
+
 def _extract(
     source: load.Source,
     spark: SparkSession,

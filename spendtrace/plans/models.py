@@ -10,7 +10,6 @@ from spendtrace.operators import customers, reports, staging
 from spendtrace.plans.inputs import Inputs, StoredMarts
 from spendtrace.session import small_frame
 from spendtrace.sources.tables import LOADED_AT
-from spendtrace.storage.scratch import scratch_folder
 from spendtrace.storage.warehouse import (
     ANALYTICS,
     RAW,
@@ -128,6 +127,5 @@ def warehouse_catalog(
     location: str | None = None,
 ) -> DataFrame:
     """Publish the eight models in the session's catalog, and profile each of their columns."""
-    warehouse = CatalogWarehouse(spark, location or scratch_folder(spark, "warehouse"))
     raw = RawTables.from_folder(spark, data_dir)
-    return publish_catalog(raw, warehouse, raw_namespace, model_namespace)
+    return publish_catalog(raw, CatalogWarehouse(spark, location), raw_namespace, model_namespace)
