@@ -46,15 +46,14 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], retu
     return map_column(whole_text(text), in_slices, returns)
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
+def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive slices that each hold `TEXT_BYTES_AT_ONCE` at most, plus one text."""
-    return bounded_slices(pc.binary_length(texts), TEXT_BYTES_AT_ONCE)
-
-
-def bounded_slices(sizes: pa.Array, limit: int) -> list[slice]:
-    """Consecutive slices of items, whose sizes add up to the limit at most, plus one item."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes.to_numpy(), dtype=np.int64) // limit)) + 1
-    return [slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(sizes)])]
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // TEXT_BYTES_AT_ONCE)) + 1
+    for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, stop)
+        # Arrow would keep what the work on a slice has freed, and executors count it as used.
+        pa.default_memory_pool().release_unused()
 
 
 def python_values(values: pa.Array) -> list:

@@ -1,7 +1,8 @@
 """Byte-level BPE in Spark's higher-order functions, with the results of the tiktoken library.
 
-A text is split into words by a pattern. A word starts as its bytes, and a fold merges the adjacent
-pair of lowest rank until none is left. Decoding concatenates the binary pieces of the ids.
+A text is split into words by a pattern, and further wherever no token could span two bytes. A word
+starts as its bytes, and a fold merges the adjacent pair of lowest rank until none is left. Decoding
+concatenates the binary pieces of the ids.
 
 Only distinct words are folded, and no text is shuffled. The most frequent words of the corpus are
 folded once and broadcast, in a table of bounded size. Each other word is folded once per document
@@ -11,8 +12,10 @@ that holds it. The ids are the same either way.
 import base64
 import heapq
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,24 +24,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendtrace.llm.batches import map_column, python_values
+from spendtrace.llm.batches import Batches, map_batches, map_texts, text_slices
 from spendtrace.llm.columns import let, whole_text
-from spendtrace.llm.word_table import ID_LISTS, WordTable, ids_per_text
+from spendtrace.llm.word_split import split_words
+from spendtrace.llm.word_table import ID_LISTS, WordTable
 from spendtrace.storage.scratch import materialize
 
-# The split pattern of the public 50k rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # The broadcast table holds so many words of so many bytes at most: under 180 MB, usually a fifth.
 SHARED_WORDS = 1 << 20
 SHARED_WORD_BYTES = 32
 # The fold takes time quadratic in a word's length, so longer words are merged with a heap.
 FOLDED_WORD_BYTES = 512
 
-RANK_BUCKETS = 16381
 FIELD_BITS = 20
+RANK_SHIFT = 2 * FIELD_BITS
 NO_TOKEN = (1 << FIELD_BITS) - 1
 
+_LOOKED_UP = "struct<runs: array<array<int>>, gaps: array<int>, rare: array<binary>>"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -55,41 +58,37 @@ class Vocabulary:
             raise ValueError(f"{path} must rank every single byte, and no token above {NO_TOKEN}")
         return cls(ranks)
 
+    def merges(self) -> Iterator[tuple[int, int, int]]:
+        """Each two ids whose bytes join to a token, and that token's rank."""
+        for piece, rank in self.ranks.items():
+            for cut in range(1, len(piece)):
+                if piece[:cut] in self.ranks and piece[cut:] in self.ranks:
+                    yield self.ranks[piece[:cut]], self.ranks[piece[cut:]], rank
+
     @cached_property
-    def merges(self) -> dict[tuple[int, int], int]:
-        """For each two ids whose bytes join to a token, that token's rank."""
-        return {
-            (self.ranks[piece[:cut]], self.ranks[piece[cut:]]): rank
-            for piece, rank in self.ranks.items()
-            for cut in range(1, len(piece))
-            if piece[:cut] in self.ranks and piece[cut:] in self.ranks
-        }
-
-
-def encode(
-    docs: DataFrame,
-    vocabulary: Vocabulary,
-    pattern: str = SPLIT_PATTERN,
-    shared_words: int = SHARED_WORDS,
-) -> DataFrame:
-    """`doc_id` and token `ids` of every row. There are no special tokens.
-
-    A null or empty text has no ids. Letters and digits are those of the JVM's version of Unicode.
-    """
-    words = F.regexp_extract_all(whole_text("text"), F.lit(f"(?U){pattern}"), 0)
-    table = _shared_table(docs.select(F.explode(words).alias("word")), vocabulary, shared_words)
-    shared = docs.sparkSession.sparkContext.broadcast((table, vocabulary.ranks))
-    found = map_column(
-        words,
-        lambda lists: _look_up(lists, *shared.value),
-        "struct<ids: array<int>, rare: array<string>>",
-    )
+    def unreachable(self) -> list[bytes]:
+        """Tokens that merging their bytes doesn't give. They stand only for whole words."""
+        return [piece for piece in self.ranks if len(merge_with_heap(piece, self.ranks)) > 1]
+
+    @cached_property
+    def joinable(self) -> np.ndarray:
+        """For each two bytes, false if a word gives the same ids when it is cut between them."""
+        joinable = np.full(256 * 256, bool(self.unreachable))
+        joinable[list({256 * a + b for piece in self.ranks for a, b in pairwise(piece)})] = True
+        return joinable
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_WORDS) -> DataFrame:
+    """`doc_id` and token `ids` of every row, without special tokens. An empty text has no ids."""
+    context, counts = docs.sparkSession.sparkContext, _word_counts(docs, vocabulary.joinable)
+    shared = context.broadcast((_shared_table(counts, vocabulary, shared_words), vocabulary))
+    pa.default_memory_pool().release_unused()
 
     def fill_in(rare_ids: Column) -> Column:
-        return F.flatten(
-            F.transform("ids", lambda n: F.when(n < 0, rare_ids[-n - 1]).otherwise(F.array(n)))
-        )
+        filled = F.zip_with("runs", "gaps", lambda run, gap: F.array(run, F.get(rare_ids, gap)))
+        return F.flatten(F.array_compact(F.flatten(filled)))
 
+    found = map_texts("text", lambda texts: _look_up(texts, *shared.value), _LOOKED_UP)
     looked_up = docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
     ids = let(fold_merges(F.col("rare"), vocabulary), fill_in)
     return looked_up.select("doc_id", ids.alias("ids"))
@@ -100,40 +99,46 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     pieces = [None] * (max(vocabulary.ranks.values()) + 1)
     for piece, rank in vocabulary.ranks.items():
         pieces[rank] = base64.b64encode(piece).decode()
-    table = _literal(pieces, "array<binary>")
     # Casts between binary and string copy bytes unchecked, and only strings can be joined at once.
-    raw = F.transform(ids, lambda token: F.get(table, token).cast("string"))
-    return F.array_join(raw, "").cast("binary")
+    table = _literal(pieces, "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
 
 
 def fold_merges(words: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of each word in an array of words.
+    """The ids of each word in an array of binary words.
 
     A word is a row of parts between two end marks. Each part is one integer of three fields: the
     rank of merging it with the next part, its position, and its id. The least part is thus the
     leftmost one of lowest rank, or the first end mark once nothing is left to merge.
     """
     byte_ids = _literal([vocabulary.ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
-    end_mark = F.array(F.lit(NO_TOKEN))
+    end_mark = F.array(F.lit(NO_TOKEN).cast("long"))
 
     def with_ranks(rank_map: Column) -> Column:
-        def part(token: Column, position: Column, following: Column) -> Column:
-            pair = F.shiftleft(token, FIELD_BITS) + following
-            bucket = rank_map[(pair % RANK_BUCKETS).cast("int")]
-            rank = F.coalesce(bucket[pair], F.lit(NO_TOKEN))
-            return F.shiftleft(F.shiftleft(rank, FIELD_BITS) + position, FIELD_BITS) + token
+        def rank_field(left: Column, right: Column) -> Column:
+            bucket = F.get(rank_map, left.bitwiseXOR(right).cast("int"))
+            return F.coalesce(bucket[left], F.lit(NO_TOKEN << RANK_SHIFT))
 
         def parts_of(ids: Column) -> Column:
-            return F.transform(ids, lambda token, at: part(token, at, F.get(ids, at + 1)))
+            def part(token: Column, at: Column) -> Column:
+                placed = F.shiftleft(at.cast("long"), FIELD_BITS).bitwiseOR(token)
+                return rank_field(token, F.get(ids, at + 1)).bitwiseOR(placed)
+
+            return F.transform(ids, part)
+
+        def merge_middle(four: Column) -> Column:
+            merged = F.shiftright(four[1], RANK_SHIFT)
+            before, after = (four[at].bitwiseAND(NO_TOKEN) for at in (0, 3))
+            placed = four[1].bitwiseAND(NO_TOKEN << FIELD_BITS).bitwiseOR(merged)
+            return F.array(
+                rank_field(before, merged).bitwiseOR(four[0].bitwiseAND((1 << RANK_SHIFT) - 1)),
+                rank_field(merged, after).bitwiseOR(placed),
+            )
 
         def merge_at(parts: Column, at: Column) -> Column:
-            before, merged, after = parts[at - 1], _field(parts[at], 2), parts[at + 2]
-            renewed = F.array(
-                part(_field(before, 0), _field(before, 1), merged),
-                part(merged, _field(parts[at], 1), _field(after, 0)),
-            )
-            spliced = F.concat(F.slice(parts, 1, at - 1), renewed, F.slice(parts, at + 3, NO_TOKEN))
-            return F.when(at == 0, parts).otherwise(spliced)
+            renewed = let(F.slice(parts, at, 4), merge_middle)
+            head, tail = F.slice(parts, 1, at - 1), F.slice(parts, at + 3, F.size(parts))
+            return F.when(at == 0, parts).otherwise(F.flatten(F.array(head, renewed, tail)))
 
         def merge_lowest(parts: Column, _: Column) -> Column:
             lowest = F.array_position(parts, F.array_min(parts)).cast("int") - 1
@@ -141,14 +146,14 @@ def fold_merges(words: Column, vocabulary: Vocabulary) -> Column:
 
         def ids_of(parts: Column) -> Column:
             inner = F.slice(parts, 2, F.size(parts) - 2)
-            return F.transform(inner, lambda each: _field(each, 0).cast("int"))
+            return F.transform(inner, lambda each: each.bitwiseAND(NO_TOKEN).cast("int"))
 
         def fold(ids: Column) -> Column:
             start = let(F.concat(end_mark, ids, end_mark), parts_of)
             return F.aggregate(ids, start, merge_lowest, ids_of)
 
         def word_ids(word: Column) -> Column:
-            single_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+            single_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
             return let(F.transform(single_bytes, lambda byte: byte_ids[F.ascii(byte)]), fold)
 
         return F.transform(words, word_ids)
@@ -178,29 +183,41 @@ def merge_with_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:stop]] for start, stop in enumerate(end) if stop]
 
 
-def _field(part: Column, number: int) -> Column:
-    return F.shiftright(part, number * FIELD_BITS).bitwiseAND(NO_TOKEN)
-
-
 def _literal(value: list, schema: str) -> Column:
     """A large constant. Spark parses it once while planning, and holds it as a single literal."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The merge ranks as a literal. Spark scans a map key by key, so it is cut into buckets."""
-    buckets = [{} for _ in range(RANK_BUCKETS)]
-    for (left, right), rank in vocabulary.merges.items():
-        pair = left << FIELD_BITS | right
-        buckets[pair % RANK_BUCKETS][pair] = rank
+    """The merge ranks as a literal, to be read at [left id XOR right id][left id].
+
+    Spark scans a map key by key, so each of these buckets holds only a few.
+    """
+    buckets = [{} for _ in range(1 << max(vocabulary.ranks.values()).bit_length())]
+    for left, right, rank in vocabulary.merges():
+        buckets[left ^ right][left] = rank << RANK_SHIFT
     return _literal(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
 
 
-def _shared_table(words: DataFrame, vocabulary: Vocabulary, capacity: int) -> WordTable:
-    """Words that are a token as they stand, and at most `capacity` frequent words, folded."""
+def _word_counts(docs: DataFrame, joinable: np.ndarray) -> DataFrame:
+    """The `count` of each `word` that is short enough to be shared."""
+
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                words, _ = split_words(batch["text"][part], joinable)
+                yield pa.record_batch([words.dictionary, np.bincount(words.indices)], ["word", "n"])
+
+    texts = docs.select(whole_text("text").alias("text"))
+    counts = map_batches(texts, count, "word binary, n long")
+    short = counts.where(F.octet_length("word") <= SHARED_WORD_BYTES)
+    return short.groupBy("word").agg(F.sum("n").alias("count"))
+
+
+def _shared_table(counted: DataFrame, vocabulary: Vocabulary, capacity: int) -> WordTable:
+    """At most `capacity` frequent words, folded, and the tokens that no fold reaches."""
     # A hash breaks up the many equally rare words, and leaves under 4,096 levels to collect.
     level = F.floor(F.log2("count") * 4) * 16 + F.pmod(F.hash("word"), 16)
-    counted = words.where(F.octet_length("word") <= SHARED_WORD_BYTES).groupBy("word").count()
     levelled = materialize(counted.select("word", level.alias("level")), "words")
     histogram = sorted(levelled.groupBy("level").count().collect(), reverse=True)
     overflow = np.cumsum([size for _, size in histogram]) > capacity
@@ -208,35 +225,37 @@ def _shared_table(words: DataFrame, vocabulary: Vocabulary, capacity: int) -> Wo
     ids = fold_merges(F.array("word"), vocabulary)[0].alias("ids")
     folded = levelled.where(F.col("level") > floor).select("word", ids).toArrow()
 
-    tokens = {
-        piece.decode(): [rank]
-        for piece, rank in vocabulary.ranks.items()
-        if piece.decode(errors="ignore").encode() == piece
-    }
-    table = WordTable(pa.array(tokens.keys(), pa.string()), pa.array(tokens.values(), ID_LISTS))
-    others = folded.filter(pc.invert(pc.is_in(folded["word"].cast(pa.string()), table.words)))
-    return table.extended(others["word"].combine_chunks(), others["ids"].combine_chunks())
+    tokens = [{"word": piece, "ids": [vocabulary.ranks[piece]]} for piece in vocabulary.unreachable]
+    schema = pa.schema({"word": pa.binary(), "ids": ID_LISTS})
+    both = pa.concat_tables([folded.cast(schema), pa.Table.from_pylist(tokens, schema)])
+    return WordTable(*(column.combine_chunks() for column in both.columns))
 
 
-def _look_up(texts: pa.ListArray, table: WordTable, ranks: dict[bytes, int]) -> pa.StructArray:
-    """For each list of words, its `ids`, with -1 - n in place of the nth of its `rare` words."""
-    rows, unknown = table.locate(texts.flatten())
-    rows, missing = rows.copy(), np.flatnonzero(rows >= len(table))
-    which = rows[missing] - len(table)
+def _look_up(texts: pa.Array, table: WordTable, vocabulary: Vocabulary) -> pa.StructArray:
+    """Each text as `runs` of known ids, and which of its `rare` words fills the `gaps` between."""
+    words, firsts = split_words(texts, vocabulary.joinable)
+    rows, unknown = table.locate(words.dictionary)
+    rows = rows[words.indices.to_numpy()]
     is_long = pc.binary_length(unknown).to_numpy() > FOLDED_WORD_BYTES
-    merged = [merge_with_heap(w.encode(), ranks) for w in python_values(unknown.filter(is_long))]
-    rows[missing] = len(table) + is_long.cumsum()[which] - 1
-
-    missing, which = missing[~is_long[which]], which[~is_long[which]]
-    word_offsets = texts.offsets.to_numpy()
-    text_of = np.searchsorted(word_offsets - word_offsets[0], missing, side="right") - 1
-    distinct, position = np.unique(text_of << 32 | which, return_inverse=True)
-    offsets = np.searchsorted(distinct >> 32, np.arange(len(texts) + 1)).astype(np.int32)
-    marks = (offsets[text_of] - position - 1).astype(np.int32)
-    rows[missing] = len(table) + len(merged) + np.arange(len(missing))
-
-    stand_ins = pa.ListArray.from_arrays(np.arange(len(marks) + 1, dtype=np.int32), marks)
-    id_lists = pa.concat_arrays([table.ids, pa.array(merged, ID_LISTS), stand_ins])
-    rare = pa.ListArray.from_arrays(offsets, unknown.take(distinct & 0xFFFFFFFF))
-    ids = ids_per_text(texts, id_lists.take(rows))
-    return pa.StructArray.from_arrays([ids, rare], ["ids", "rare"])
+    merged = [()] * len(unknown)
+    for row in np.flatnonzero(is_long):
+        merged[row] = merge_with_heap(unknown[row].as_py(), vocabulary.ranks)
+    known = pa.concat_arrays([table.ids, pa.array(merged, ID_LISTS)]).take(rows)
+
+    gaps = np.flatnonzero(rows >= len(table))
+    gaps = gaps[~is_long[rows[gaps] - len(table)]]
+    text_of, numbers = np.searchsorted(firsts, gaps, side="right") - 1, np.arange(len(firsts))
+    rare, filler = np.unique(text_of << 32 | rows[gaps] - len(table), return_inverse=True)
+    gap_offsets = np.searchsorted(text_of, numbers)
+    rare_offsets = np.searchsorted(rare >> 32, numbers)
+
+    def lists(offsets: np.ndarray, values: pa.Array) -> pa.ListArray:
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+    runs = lists(known.offsets.to_numpy()[np.sort(np.concatenate([firsts, gaps]))], known.values)
+    columns = {
+        "runs": lists(gap_offsets + numbers, runs),
+        "gaps": lists(gap_offsets, pa.array(filler - rare_offsets[text_of], pa.int32())),
+        "rare": lists(rare_offsets, unknown.take(rare & 0xFFFFFFFF)),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), list(columns))

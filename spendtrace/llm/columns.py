@@ -13,7 +13,7 @@ def whole_text(text: Column | str) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, computing the value once. Spark shares no subexpression inside lambdas."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -4,13 +4,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 ID_LISTS = pa.list_(pa.int32())
 
 
 @dataclass(frozen=True)
 class WordTable:
-    """Distinct words, and the list of ids of each."""
+    """Words, and the list of ids of each. Of two rows for one word, the later one counts."""
 
     words: pa.Array = field(default_factory=lambda: pa.array([], pa.string()))
     ids: pa.Array = field(default_factory=lambda: pa.array([], ID_LISTS))
@@ -20,15 +21,17 @@ class WordTable:
 
     def locate(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Each word's row, and the distinct unknown words, whose rows would follow the table's."""
-        coded = pa.concat_arrays([self.words, words.cast(pa.string())]).dictionary_encode()
-        return coded.indices.to_numpy()[len(self) :], coded.dictionary[len(self) :]
+        coded = words.cast(self.words.type).dictionary_encode()
+        found_at = pc.index_in(self.words, coded.dictionary).fill_null(-1).to_numpy()
+        rows = np.full(len(coded.dictionary), -1, np.int32)
+        np.maximum.at(rows, found_at[found_at >= 0], np.flatnonzero(found_at >= 0).astype(np.int32))
+        is_unknown = rows < 0
+        rows[is_unknown] = len(self) + np.arange(is_unknown.sum())
+        return rows[coded.indices.to_numpy()], coded.dictionary.filter(is_unknown)
 
     def extended(self, words: pa.Array, ids: pa.Array) -> "WordTable":
-        """The table with further rows, for words that it doesn't hold yet."""
-        return WordTable(
-            pa.concat_arrays([self.words, words.cast(pa.string())]),
-            pa.concat_arrays([self.ids, ids.cast(ID_LISTS)]),
-        )
+        """The table with further rows."""
+        return WordTable(pa.concat_arrays([self.words, words]), pa.concat_arrays([self.ids, ids]))
 
 
 def ids_per_text(words_per_text: pa.ListArray, ids_per_word: pa.ListArray) -> pa.ListArray:

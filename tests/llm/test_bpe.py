@@ -2,19 +2,22 @@
 
 import random
 from hashlib import sha256
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from spendtrace.llm import bpe, queries
 from spendtrace.llm.tables import tokenizer_file
+from spendtrace.llm.word_split import SPLIT_PATTERN, split_words
 from tests.llm.support import documents, odd_rows, stored, with_clashing_columns
 from tests.support import assert_rows, evaluate
 
-# The split pattern of the 50k rank files, as it is published.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -23,7 +26,7 @@ def vocabulary():
 
 def library_encoder(vocabulary):
     encoding = tiktoken.Encoding(
-        "ranks", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
     )
     return lambda text: encoding.encode_ordinary(text or "")
 
@@ -36,6 +39,18 @@ def jumbles():
     return list(enumerate([*texts, *long_words, "zq " + long_words[1] + " zq qz zq"], start=100))
 
 
+TRICKY = strategies.sampled_from([*"'stmdl  \n1.é\xa0", "re", "'ve", "'l", "'s"])
+CHARACTERS = TRICKY | strategies.text(max_size=1)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(strategies.lists(strategies.lists(CHARACTERS).map("".join)))
+def test_words_are_the_matches_of_the_pattern(texts):
+    words, firsts = split_words(pa.array(texts, pa.string()), np.ones(256 * 256, bool))
+    found = [words[start:stop].cast(pa.string()).to_pylist() for start, stop in pairwise(firsts)]
+    assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
 @pytest.mark.parametrize(
     ("name", "shared_words"),
     [("byte_bpe_50k.tiktoken", 0), ("byte_bpe_multi_50k.tiktoken", 300)],
