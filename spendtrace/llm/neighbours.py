@@ -12,7 +12,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from spendtrace.llm.batches import Batches, as_matrix, map_batches, map_column
@@ -23,7 +23,7 @@ from spendtrace.storage.scratch import materialize
 
 TARGET_RECALL = 0.97
 TRIAL_QUERIES = 256
-QUERIES_PER_TASK = 512
+QUERIES_AT_ONCE = 512
 
 FOUND_SCHEMA = "query_id long, vec_id long, score double"
 ROUTES = pa.map_(pa.int64(), pa.list_(pa.int32()))
@@ -57,12 +57,13 @@ def nearest_neighbours(
     routes = map_column(F.col("embedding"), route, "map<long, array<int>>")
     routed = materialize(queries.withColumn("routes", routes), "routes")
     visits = routed.select("vec_id", "embedding", F.explode("routes").alias("shard", "lists"))
-    demand = visits.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("batches"))
-    demand = materialize(demand, "demand")
+    # A task moves the fewest bytes for its work if it has as many queries as vectors.
+    batches = F.ceil(F.count("*") / index.layout.shard_size).alias("batches")
+    demand = materialize(visits.groupBy("shard").agg(batches), "demand")
 
-    def by_task(rows: DataFrame, batch: str):
+    def by_task(rows: DataFrame, batch: str) -> GroupedData:
         # A search is long for its few bytes, so Spark must not merge its partitions by size.
-        dealt = rows.join(demand.toDF("shard", "batches"), "shard").withColumn("batch", F.expr(batch))
+        dealt = rows.join(demand.toDF(*demand.columns), "shard").withColumn("batch", F.expr(batch))
         spread = dealt.repartition(shuffle_partitions(rows.sparkSession), "shard", "batch")
         return spread.groupBy("shard", "batch")
 
@@ -119,8 +120,8 @@ def _search_shard(
 
     # A fixed order of blocks makes a repeated task abandon the same candidates.
     for number, block in read_blocks(shard.sort_by("ids")):
-        if number in probing:
-            rows = np.array(probing[number])
+        for start in range(0, len(probing[number]), QUERIES_AT_ONCE):
+            rows = np.array(probing[number][start : start + QUERIES_AT_ONCE])
             to_beat = nearest.scores[rows, -1]
             query, candidate = surviving_pairs(queries.take(rows), to_beat, block, confidence)
             other = ids[rows[query]] != block.ids[candidate]

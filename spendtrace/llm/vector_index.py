@@ -19,9 +19,9 @@ from spendtrace.storage.scratch import materialize
 
 # Bounds in numbers (vectors times dimensions), so that they hold for vectors of any length.
 SAMPLE_CELLS = 1 << 22
-SHARD_CELLS = 1 << 20
+SHARD_CELLS = 1 << 19
 SAMPLE_PER_LIST = 16
-VECTORS_PER_BLOCK = 256
+VECTORS_PER_STRIPE = 256
 KMEANS_PASSES = 8
 
 BLOCK_SCHEMA = "shard long, list long, ids binary, originals binary, column_blocks binary"
@@ -103,7 +103,8 @@ def build_index(
     for number, count in members.groupBy("list").count().collect():
         list_sizes[number] = count
     rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((dimensions,) * 2)).Q
-    layout = Layout(rotation, centroids, list_sizes, shard_cells // dimensions + 1)
+    shard_size = math.ceil(shard_cells / dimensions / VECTORS_PER_STRIPE) * VECTORS_PER_STRIPE
+    layout = Layout(rotation, centroids, list_sizes, shard_size)
     return VectorIndex(layout, members, materialize(_blocks(members, layout), "blocks"))
 
 
@@ -122,8 +123,9 @@ def read_blocks(stored: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, Vector
         block = stored.slice(row, 1).to_pylist()[0]
         ids = np.frombuffer(block["ids"], np.int64)
         originals = np.frombuffer(block["originals"], np.float64).reshape(len(ids), -1)
-        columns = np.frombuffer(block["column_blocks"], np.float32)
-        yield block["list"], Vectors(ids, originals, columns.reshape(-1, len(ids), COLUMNS_PER_BLOCK))
+        shape = -1, len(ids), COLUMNS_PER_BLOCK
+        columns = np.frombuffer(block["column_blocks"], np.float32).reshape(shape)
+        yield block["list"], Vectors(ids, originals, columns)
 
 
 def _sound(rows: DataFrame) -> DataFrame:
@@ -152,27 +154,27 @@ def _spherical_kmeans(sample: np.ndarray, lists: int) -> np.ndarray:
 
 
 def _blocks(members: DataFrame, layout: Layout) -> DataFrame:
+    """Cut the shards into short stripes. A block is the part of one list within one stripe."""
     shared = members.sparkSession.sparkContext.broadcast(layout)
 
-    def shard_of(places: pa.StructArray) -> pa.Array:
+    def stripe_of(places: pa.StructArray) -> pa.Array:
         sizes = shared.value.list_sizes
         number, draw = (field.to_numpy() for field in places.flatten())
         slot = (sizes.cumsum() - sizes)[number] + draw % sizes[number]
-        return pa.array(slot // shared.value.shard_size)
+        return pa.array(slot // VECTORS_PER_STRIPE)
 
-    def cut(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("list", "ascending"), ("vec_id", "ascending")])
-        rotation, numbers = shared.value.rotation, shard["list"].to_numpy()
-        originals = as_matrix(shard["embedding"], len(rotation))
-        vectors = Vectors.rotate(shard["vec_id"].to_numpy(), originals, rotation)
+    def cut(key: tuple[pa.Scalar, ...], stripe: pa.Table) -> pa.Table:
+        shard = key[0].as_py() * VECTORS_PER_STRIPE // shared.value.shard_size
+        stripe, rotation = stripe.sort_by("vec_id"), shared.value.rotation
+        originals = as_matrix(stripe["embedding"], len(rotation))
+        vectors = Vectors.rotate(stripe["vec_id"].to_numpy(), originals, rotation)
         blocks = []
-        for number in np.unique(numbers).tolist():
-            own = np.flatnonzero(numbers == number)
-            for rows in np.array_split(own, math.ceil(len(own) / VECTORS_PER_BLOCK)):
-                content = {name: part.tobytes() for name, part in vars(vectors.take(rows)).items()}
-                blocks.append({"shard": key[0].as_py(), "list": number, **content})
+        for number in stripe["list"].unique().to_pylist():
+            block = vectors.take(np.flatnonzero(stripe["list"].to_numpy() == number))
+            content = {name: part.tobytes() for name, part in vars(block).items()}
+            blocks.append({"shard": shard, "list": number, **content})
         return pa.Table.from_pylist(blocks)
 
     place = F.struct("list", F.xxhash64("vec_id").alias("draw"))
-    sharded = members.withColumn("shard", map_column(place, shard_of, "long"))
-    return sharded.groupBy("shard").applyInArrow(cut, BLOCK_SCHEMA)
+    striped = members.withColumn("stripe", map_column(place, stripe_of, "long"))
+    return striped.groupBy("stripe").applyInArrow(cut, BLOCK_SCHEMA)
