@@ -1,5 +1,7 @@
 """Data checks over the staging models and the marts, and audits of the inputs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendtrace.functions.amounts import as_doubles
@@ -17,7 +19,12 @@ from spendtrace.storage.warehouse import Warehouse
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each of the 22 data checks."""
-    return quality.quality_suite(_checked_models(spark, data_dir))
+    steps = {
+        "models": partial(_checked_models, spark, data_dir),
+        "totals": partial(quality.order_totals, Inputs(spark, data_dir).orders()),
+    }
+    models, totals = run_together(spark, steps).values()
+    return quality.quality_suite({**models, **totals})
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
