@@ -12,7 +12,6 @@ that holds it. The ids are the same either way.
 import base64
 import heapq
 import json
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -36,6 +35,7 @@ SHARED_WORD_BYTES = 32
 # The fold takes time quadratic in a word's length, so longer words are merged with a heap.
 FOLDED_WORD_BYTES = 512
 
+RANK_BUCKETS = 1 << 14
 FIELD_BITS = 20
 RANK_SHIFT = 2 * FIELD_BITS
 NO_TOKEN = (1 << FIELD_BITS) - 1
@@ -58,17 +58,19 @@ class Vocabulary:
             raise ValueError(f"{path} must rank every single byte, and no token above {NO_TOKEN}")
         return cls(ranks)
 
-    def merges(self) -> Iterator[tuple[int, int, int]]:
-        """Each two ids whose bytes join to a token, and that token's rank."""
-        for piece, rank in self.ranks.items():
-            for cut in range(1, len(piece)):
-                if piece[:cut] in self.ranks and piece[cut:] in self.ranks:
-                    yield self.ranks[piece[:cut]], self.ranks[piece[cut:]], rank
-
     @cached_property
+    def merges(self) -> dict[int, list[int]]:
+        """For each token that merging can give, the two ids that it is made of.
+
+        Within any word, a token's bytes merge as they do alone. So no other two ever make it.
+        """
+        halves = {n: merge_with_heap(p, self.ranks, len(p) - 1) for p, n in self.ranks.items()}
+        return {rank: pair for rank, pair in halves.items() if len(pair) == 2}
+
+    @property
     def unreachable(self) -> list[bytes]:
         """Tokens that merging their bytes doesn't give. They stand only for whole words."""
-        return [piece for piece in self.ranks if len(merge_with_heap(piece, self.ranks)) > 1]
+        return [p for p, rank in self.ranks.items() if len(p) > 1 and rank not in self.merges]
 
     @cached_property
     def joinable(self) -> np.ndarray:
@@ -99,9 +101,10 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     pieces = [None] * (max(vocabulary.ranks.values()) + 1)
     for piece, rank in vocabulary.ranks.items():
         pieces[rank] = base64.b64encode(piece).decode()
+    table = _literal(pieces, "array<binary>")
     # Casts between binary and string copy bytes unchecked, and only strings can be joined at once.
-    table = _literal(pieces, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
+    raw = F.transform(ids, lambda token: F.get(table, token).cast("string"))
+    return F.array_join(raw, "").cast("binary")
 
 
 def fold_merges(words: Column, vocabulary: Vocabulary) -> Column:
@@ -116,8 +119,9 @@ def fold_merges(words: Column, vocabulary: Vocabulary) -> Column:
 
     def with_ranks(rank_map: Column) -> Column:
         def rank_field(left: Column, right: Column) -> Column:
-            bucket = F.get(rank_map, left.bitwiseXOR(right).cast("int"))
-            return F.coalesce(bucket[left], F.lit(NO_TOKEN << RANK_SHIFT))
+            bucket = left.bitwiseXOR(right).bitwiseAND(RANK_BUCKETS - 1).cast("int")
+            rank = F.get(rank_map, bucket)[F.shiftleft(left, FIELD_BITS).bitwiseOR(right)]
+            return F.shiftleft(F.coalesce(rank, F.lit(NO_TOKEN)), RANK_SHIFT)
 
         def parts_of(ids: Column) -> Column:
             def part(token: Column, at: Column) -> Column:
@@ -161,15 +165,15 @@ def fold_merges(words: Column, vocabulary: Vocabulary) -> Column:
     return let(_rank_map(vocabulary), with_ranks)
 
 
-def merge_with_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids that `fold_merges` gives for the word, in n log n steps."""
+def merge_with_heap(word: bytes, ranks: dict[bytes, int], longest: int) -> list[int]:
+    """The ids that `fold_merges` gives, in n log n steps, making no token over `longest` bytes."""
     size = len(word)
     end, previous, offers = list(range(1, size + 1)), list(range(-1, size)), []
 
     def offer(start: int) -> None:
         if start >= 0 and end[start] < size:
             stop = end[end[start]]
-            if word[start:stop] in ranks:
+            if stop - start <= longest and word[start:stop] in ranks:
                 heapq.heappush(offers, (ranks[word[start:stop]], start, end[start], stop))
 
     for position in range(size):
@@ -189,13 +193,10 @@ def _literal(value: list, schema: str) -> Column:
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The merge ranks as a literal, to be read at [left id XOR right id][left id].
-
-    Spark scans a map key by key, so each of these buckets holds only a few.
-    """
-    buckets = [{} for _ in range(1 << max(vocabulary.ranks.values()).bit_length())]
-    for left, right, rank in vocabulary.merges():
-        buckets[left ^ right][left] = rank << RANK_SHIFT
+    """The merge ranks as a literal. Spark scans a map key by key, so it is cut into buckets."""
+    buckets = [{} for _ in range(RANK_BUCKETS)]
+    for rank, (left, right) in vocabulary.merges.items():
+        buckets[(left ^ right) % RANK_BUCKETS][left << FIELD_BITS | right] = rank
     return _literal(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
 
 
@@ -239,7 +240,8 @@ def _look_up(texts: pa.Array, table: WordTable, vocabulary: Vocabulary) -> pa.St
     is_long = pc.binary_length(unknown).to_numpy() > FOLDED_WORD_BYTES
     merged = [()] * len(unknown)
     for row in np.flatnonzero(is_long):
-        merged[row] = merge_with_heap(unknown[row].as_py(), vocabulary.ranks)
+        word = unknown[row].as_py()
+        merged[row] = merge_with_heap(word, vocabulary.ranks, len(word))
     known = pa.concat_arrays([table.ids, pa.array(merged, ID_LISTS)]).take(rows)
 
     gaps = np.flatnonzero(rows >= len(table))
