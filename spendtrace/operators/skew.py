@@ -56,6 +56,19 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys | None:
     return HotKeys(match, sum(hot.values()) / fraction)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The inner join of rows with a table that has one row for each key.
+
+    The rows of hot keys stay where they are, and meet a broadcast of at most one row per task. Both
+    sides are then read more than once, so they should be scans.
+    """
+    hot = find_hot_keys(rows, key)
+    if not hot:
+        return rows.join(table, key)
+    in_place = rows.where(hot.match).join(F.broadcast(table.where(hot.match)), key)
+    return rows.where(~hot.match).join(table, key).unionByName(in_place)
+
+
 def with_group_aggregates(
     rows: DataFrame, group: Sequence[str], member: str, **aggregates: tuple[str, str]
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from spendtrace.operators.sequences import Sequences
 from spendtrace.operators.skew import (
     MIN_HOT_ROWS_SETTING,
     find_hot_keys,
+    look_up,
     repeat_rows,
     with_group_aggregates,
 )
@@ -162,3 +163,13 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
     assert sorted(node for node, _ in labels) == sorted(group_of)
     assert all(component in group_of[node] for node, component in labels)
     assert len({component for _, component in labels}) == len(set(map(min, group_of.values())))
+
+
+@pytest.mark.parametrize("common", ["id", "7", "NULL"])
+def test_a_look_up_equals_the_join_and_leaves_a_hot_key_spread_out(hostile_session, common):
+    rows = hostile_session.range(0, 900, 1, 6).selectExpr(f"if(id % 3 = 0, {common}, id) key", "id")
+    names = hostile_session.range(800).selectExpr("id AS key", "-id AS name")
+    found = look_up(rows, names, "key")
+    assert_rows(found, rows.join(names, "key"))
+    per_task = found.groupBy("key", F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] <= 51
