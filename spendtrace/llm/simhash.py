@@ -1,7 +1,8 @@
 """Near-duplicate detection by SimHash.
 
 Documents whose fingerprints differ in few bits are linked, and a chain of links makes a group.
-Only distinct fingerprints are searched, so any number of copies costs as much as one.
+Only distinct fingerprints are searched, so any number of copies costs as much as one. The rows of a
+very frequent fingerprint, and the fingerprints of a very large group, are labelled where they lie.
 
 A null or blank text has the fingerprint zero, which links like any other.
 """
@@ -19,6 +20,7 @@ from spendtrace.llm.batches import map_texts, python_values
 from spendtrace.llm.columns import first_per_key, spare_name
 from spendtrace.llm.hamming_trie import spanning_links
 from spendtrace.operators.components import connected_components
+from spendtrace.operators.skew import look_up
 from spendtrace.storage.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -38,7 +40,7 @@ def near_duplicates(
     signed = docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
     signed = materialize(signed, "fingerprints")
     groups = _first_of_group(signed, F.col("doc_id"), max_bits)
-    return signed.join(groups, "fingerprint").selectExpr(
+    return look_up(signed, groups, "fingerprint").selectExpr(
         "doc_id", "fingerprint", "first AS component_id"
     )
 
@@ -96,8 +98,7 @@ def _first_of_group(signed: DataFrame, order: Column, max_bits: int) -> DataFram
     linked = materialize(
         distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"), "linked"
     )
-    # Between written tables, Spark can split the partition of a very large group in a join.
     firsts = materialize(linked.groupBy("component").agg(F.min("own").alias("first")), "firsts")
-    labels = linked.join(firsts, "component").select("fingerprint", "first")
+    labels = look_up(linked, firsts, "component").select("fingerprint", "first")
     labelled = distinct.join(labels, "fingerprint", "left")
     return materialize(labelled.withColumn("first", F.coalesce("first", "own")), "groups")

@@ -94,5 +94,15 @@ def test_one_row_of_each_group_stays_even_where_ids_repeat_or_are_null(hostile_s
     assert_rows(kept.select("doc_id", "text"), staying)
 
 
+def test_the_copies_of_a_very_frequent_text_are_labelled_without_a_shuffle(hostile_session):
+    rows = [(n, prose(n if n % 3 else 0)) for n in range(90)]
+    found = simhash.near_duplicates(documents(hostile_session, rows))
+    copies = found.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert {row.doc_id: row.component_id for row in copies} == {
+        n: n if n % 3 else 0 for n in range(90)
+    }
+    assert len({row.task for row in copies if row.component_id == 0}) > 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert simhash.near_duplicates(documents(spark, [])).isEmpty()
