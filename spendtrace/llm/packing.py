@@ -1,9 +1,9 @@
 """Packing documents into training sequences by first-fit decreasing.
 
 A document is cut into full sequences and one shorter rest. The pieces are dealt at random into
-groups of bounded size, so that no source or long document can make one large. Each group is packed
-by itself: longest piece first, each into the first sequence that still has room, which a tournament
-tree over the free space finds in logarithmic time.
+groups of bounded size, so that no source, long document, shared id or repeated row can make one
+large. Each group is packed by itself: longest piece first, each into the first sequence that still
+has room, which a tournament tree over the free space finds in logarithmic time.
 
 Token ids are held as binary values of little-endian unsigned 32-bit integers.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrace.llm.batches import Batches, map_batches, text_slices
-from spendtrace.llm.columns import spare_name, whole_text
+from spendtrace.llm.columns import whole_text
 from spendtrace.llm.tokenizing import BatchTokenizer
 from spendtrace.session import share_package
 
@@ -24,6 +24,7 @@ ID_TYPE = np.dtype("<u4")
 
 DOCUMENTS_PER_GROUP = 4096
 TEXT_BYTES_PER_GROUP = 16 << 20
+COPIES_PER_BUNDLE = 512
 
 
 class CapacityTree:
@@ -57,7 +58,8 @@ def pack_documents(
 ) -> DataFrame:
     """The pieces of all documents, as in `cut_into_pieces`, with `sequence_id` and `offset`."""
     pieces = cut_into_pieces(docs, tokenizer_path, sequence_length, end_id)
-    return pack_pieces(pieces, group_count(docs), sequence_length, seed)
+    unique_ids = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return pack_pieces(pieces, group_count(docs), sequence_length, seed, all_distinct=unique_ids)
 
 
 def cut_into_pieces(
@@ -93,30 +95,36 @@ def group_count(docs: DataFrame) -> int:
 
 
 def pack_pieces(
-    pieces: DataFrame, groups: int, sequence_length: int = SEQUENCE_LENGTH, seed: int = 0
+    pieces: DataFrame,
+    groups: int,
+    sequence_length: int = SEQUENCE_LENGTH,
+    seed: int = 0,
+    all_distinct: bool = False,
 ) -> DataFrame:
     """The pieces with their `sequence_id`, and their `offset` there, gapless from 0.
 
     Only `doc_id`, `start` and `length` are needed. Other columns travel along, but an earlier
     placement is replaced. Equally long pieces are placed in order of id, start and their other
     numbers and bytes, so the result depends on the seed and not on how the rows are partitioned.
+    Knowing that the pieces are `all_distinct` saves the shuffle that counts equal ones.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    group = spare_name(pieces, "group")
 
-    def first_fit_decreasing(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+    def first_fit_decreasing(key: tuple[pa.Scalar, ...], bundles: pa.Table) -> pa.Table:
+        each_copy = np.repeat(np.arange(len(bundles)), bundles["copies"].to_numpy())
+        members = pa.Table.from_struct_array(bundles["piece"]).take(each_copy)
         ties = ["doc_id", "start", *(c.name for c in members.schema if _is_ordered(c.type))]
-        order = [("length", "descending"), *((name, "ascending") for name in ties)]
-        members = members.sort_by(order).drop_columns(group)
+        members = members.sort_by([("length", "descending"), *((tie, "ascending") for tie in ties)])
         tree = CapacityTree(len(members), sequence_length)
         bins, offsets = np.array([tree.place(n) for n in members["length"].to_pylist()]).T
         placed = members.append_column("sequence_id", pa.array(key[0].as_py() << 32 | bins))
         return placed.append_column("offset", pa.array(offsets))
 
     share_package(pieces.sparkSession)
-    dealt = pieces.withColumn(group, F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start"), groups))
+    group = F.pmod(F.xxhash64(F.lit(seed), "piece", "first_copy"), groups).alias("group")
+    dealt = _bundles(pieces, all_distinct).select(group, "piece", "copies")
     schema = f"{pieces.schema.toNullable().toDDL()}, sequence_id long, offset long"
-    return dealt.groupBy(group).applyInArrow(first_fit_decreasing, schema)
+    return dealt.groupBy("group").applyInArrow(first_fit_decreasing, schema)
 
 
 def assemble_sequences(
@@ -142,6 +150,15 @@ def assemble_sequences(
     )
 
 
+def _bundles(pieces: DataFrame, all_distinct: bool) -> DataFrame:
+    """Each `piece` as bundles of a bounded number of `copies`, told apart by their `first_copy`."""
+    whole = pieces.selectExpr("struct(*) AS piece", "1L AS count")
+    counted = whole if all_distinct else whole.groupBy("piece").count()
+    firsts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(COPIES_PER_BUNDLE))
+    copies = F.least(F.col("count") - F.col("first_copy"), F.lit(COPIES_PER_BUNDLE))
+    return counted.withColumn("first_copy", F.explode(firsts)).withColumn("copies", copies)
+
+
 def _is_ordered(kind: pa.DataType) -> bool:
     return pa.types.is_integer(kind) or pa.types.is_binary(kind)
 

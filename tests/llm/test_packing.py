@@ -96,6 +96,26 @@ def test_every_id_of_odd_rows_lies_in_one_sequence_however_they_are_partitioned(
         assert row.ids[4 * row.n_tokens :] == bytes(4 * padding)
 
 
+@pytest.mark.parametrize("content", ["id", "7L"], ids=["a shared id", "a repeated row"])
+def test_rows_that_look_alike_are_spread_over_the_groups(spark, monkeypatch, content):
+    monkeypatch.setattr(packing, "COPIES_PER_BUNDLE", 16)
+    pieces = spark.range(5000).selectExpr(
+        "CAST(NULL AS long) doc_id", "0L start", "3L length", f"{content} AS checksum"
+    )
+    packed = packing.pack_pieces(pieces, 10, 64).collect()
+    sizes = Counter(piece.sequence_id >> 32 for piece in packed)
+    assert sum(gapless_fills(packed).values()) == 3 * 5000
+    assert max(sizes.values()) < 1000
+
+
+def test_knowing_that_pieces_are_distinct_changes_no_place(spark):
+    pieces = spark.range(300).selectExpr("id doc_id", "0L start", "id % 60 + 1 length")
+    pieces = pieces.selectExpr("*", "1 piece", "2 copies", "3 count", "4 first_copy", "5 `a.b`")
+    assert_rows(
+        packing.pack_pieces(pieces, 4, 64, all_distinct=True), packing.pack_pieces(pieces, 4, 64)
+    )
+
+
 def test_the_corpus_is_packed_with_under_one_percent_of_padding(spark, medium_dir, path):
     pieces = queries.packed_pieces(spark, medium_dir).collect()
     plain = plain_pieces(stored(medium_dir, "documents", "doc_id", "text"), path, 2048)
