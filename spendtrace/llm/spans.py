@@ -3,6 +3,9 @@
 Positions count code points from 0, and the end is exclusive.
 """
 
+from codecs import BOM_UTF32_BE
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,23 +26,27 @@ def spans_as_text(spans: Column | str) -> Column:
 
 
 def redact(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -> Column:
-    """The text with a placeholder for each run of overlapping spans, or else unchanged."""
+    """The text with a placeholder for each run of overlapping spans, or else unchanged.
+
+    It is cut as UTF-32, where a position is found at once, so time and memory are linear.
+    """
 
-    def without(ordered: Column, characters: Column) -> Column:
+    def without(ordered: Column, wide: Column) -> Column:
         def between(start: Column, stop: Column) -> Column:
+            # The decoder drops a leading byte-order mark, so it gets one that isn't the text's own.
+            kept = F.concat(F.lit(BOM_UTF32_BE), F.substr(wide, start + 1, stop - start))
             # An overlap leaves null, which the final join skips along with its placeholder.
-            kept = F.array_join(F.slice(characters, start + 1, stop - start), "")
-            return F.when(start <= stop, kept)
+            return F.when(start <= stop, F.decode(kept, "UTF-32"))
 
         covered = running(F.array_prepend(ordered["end"], 0), F.greatest)
-        stops = F.array_append(ordered["start"], F.size(characters))
+        stops = F.array_append(ordered["start"], F.octet_length(wide))
         return F.array_join(F.zip_with(covered, stops, between), placeholder)
 
-    def bounds(span: Column) -> Column:
-        return F.struct(span["start"].alias("start"), span["end"].alias("end"))
+    def in_bytes(span: Column) -> Column:
+        return F.struct((4 * span["start"]).alias("start"), (4 * span["end"]).alias("end"))
 
     redacted = let(
-        F.sort_array(F.transform(spans, bounds)),
-        lambda ordered: let(F.split(whole_text(text), ""), lambda chars: without(ordered, chars)),
+        F.sort_array(F.transform(spans, in_bytes)),
+        lambda ordered: let(F.encode(whole_text(text), "UTF-32"), partial(without, ordered)),
     )
     return F.when(F.size(spans) > 0, redacted).otherwise(text)
