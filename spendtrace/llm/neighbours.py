@@ -2,13 +2,15 @@
 
 A query probes the lists of its nearest centroids, and an adaptive dimension scan searches each of
 them. Both the queries and the index may be of any size: a task gets one shard and one bounded batch
-of the queries that probe it, and Spark merges what the tasks find.
+of the queries that probe it, and Spark merges what the tasks find. Of equal vectors, a task scans
+only the few whose ids can win the tie.
 
 How many lists to probe is measured, not guessed: a sample of the queries is searched by brute force
 against all vectors, which shows how far down their lists the true neighbours lie.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -119,7 +121,7 @@ def _search_shard(
             probing[number].append(row)
 
     # A fixed order of blocks makes a repeated task abandon the same candidates.
-    for number, block in read_blocks(shard.sort_by("ids")):
+    for number, block in _contenders(list(read_blocks(shard.sort_by("ids"))), k + 1):
         for start in range(0, len(probing[number]), QUERIES_AT_ONCE):
             rows = np.array(probing[number][start : start + QUERIES_AT_ONCE])
             to_beat = nearest.scores[rows, -1]
@@ -131,6 +133,18 @@ def _search_shard(
     return pa.table(nearest.columns(ids))
 
 
+def _contenders(blocks: list[tuple[int, Vectors]], places: int) -> Iterator[tuple[int, Vectors]]:
+    """The blocks without the copies of a vector that lose every tie to `places` smaller ids."""
+    copies = defaultdict(list)
+    for number, block in blocks:
+        for vec_id, vector in zip(block.ids.tolist(), block.originals, strict=True):
+            copies[number, vector.tobytes()].append(vec_id)
+    beaten = np.array([vec_id for ids in copies.values() for vec_id in sorted(ids)[places:]], int)
+    for number, block in blocks:
+        if len(rows := np.flatnonzero(~np.isin(block.ids, beaten))):
+            yield number, block.take(rows)
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")

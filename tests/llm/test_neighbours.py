@@ -47,6 +47,15 @@ def test_clusters_need_few_probes_and_a_hot_vector_is_spread_over_shards(hostile
     assert sum(row.vec_id in truth[row.query_id] for row in found) >= 0.9 * truth.size
 
 
+def test_among_many_copies_the_smallest_ids_but_the_querys_own_are_found(spark):
+    rows = embeddings(spark, [(n, [3.0, 4.0] if n % 2 else [-1.0, n / 999]) for n in range(1500)])
+    found = nearest_neighbours(build_index(rows), rows.where("vec_id IN (3, 999)"), 3)
+    expected = {3: [1, 5, 7], 999: [1, 3, 5]}
+    assert_rows(
+        found, [(q, rank, n, 25) for q, ids in expected.items() for rank, n in enumerate(ids, 1)]
+    )
+
+
 def test_the_scan_abandons_most_candidates_early_and_hardly_any_neighbour():
     chance = np.random.default_rng(0)
     points = chance.normal(size=(20, 128)).repeat(50, axis=0) + chance.normal(0, 0.4, (1000, 128))
