@@ -1,6 +1,6 @@
 """Running NumPy and Arrow code on the batches of a DataFrame, in bounded memory."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -27,29 +27,30 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 def map_column(column: Column, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column computed from another one, an Arrow array at a time."""
-    share_package(SparkSession.active())
-    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+    return _map_in_parts(column, lambda values: [function(values)], returns)
 
-    def mapped(values: pa.Array) -> pa.Array:
-        return function(values).cast(arrow_type)
 
-    # The flag only keeps the optimizer from copying the call into filters and join conditions.
-    return F.arrow_udf(mapped, returns).asNondeterministic()(column)
+def map_texts(
+    text: Column | str,
+    function: Callable[[pa.Array], pa.Array],
+    returns: str,
+    bytes_at_once: int = TEXT_BYTES_AT_ONCE,
+) -> Column:
+    """A column computed from whole texts, which are never null and come in bounded slices.
 
+    Each slice's result is handed to Spark before the next one is begun.
+    """
 
-def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """A column computed from whole texts, which are never null and come in bounded slices."""
-
-    def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
+    def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
+        return (function(texts[part]) for part in text_slices(texts, bytes_at_once))
 
-    return map_column(whole_text(text), in_slices, returns)
+    return _map_in_parts(whole_text(text), in_slices, returns)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive slices that each hold `TEXT_BYTES_AT_ONCE` at most, plus one text."""
+def text_slices(texts: pa.Array, bytes_at_once: int = TEXT_BYTES_AT_ONCE) -> Iterator[slice]:
+    """Consecutive slices that each hold `bytes_at_once` at most, plus one text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // TEXT_BYTES_AT_ONCE)) + 1
+    cuts = np.flatnonzero(np.diff(ends // bytes_at_once)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(start, stop)
         # Arrow would keep what the work on a slice has freed, and executors count it as used.
@@ -93,3 +94,16 @@ def sum_partitions(
     total = np.zeros(shape)
     total.flat[summed["cell"].to_numpy()] = summed["value"].to_numpy()
     return total
+
+
+def _map_in_parts(
+    column: Column, parts_of: Callable[[pa.Array], Iterable[pa.Array]], returns: str
+) -> Column:
+    share_package(SparkSession.active())
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (part.cast(arrow_type) for values in batches for part in parts_of(values))
+
+    # The flag only keeps the optimizer from copying the call into filters and join conditions.
+    return F.arrow_udf(mapped, returns).asNondeterministic()(column)

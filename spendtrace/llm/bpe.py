@@ -34,6 +34,8 @@ SHARED_WORDS = 1 << 20
 SHARED_WORD_BYTES = 32
 # The fold takes time quadratic in a word's length, so longer words are merged with a heap.
 FOLDED_WORD_BYTES = 512
+# Looking words up takes about thirty times their bytes, beside the broadcast table.
+LOOKED_UP_BYTES = 1 << 20
 
 RANK_BUCKETS = 1 << 14
 FIELD_BITS = 20
@@ -83,14 +85,15 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_WORDS) -> DataFrame:
     """`doc_id` and token `ids` of every row, without special tokens. An empty text has no ids."""
     context, counts = docs.sparkSession.sparkContext, _word_counts(docs, vocabulary.joinable)
-    shared = context.broadcast((_shared_table(counts, vocabulary, shared_words), vocabulary))
+    ranks_alone = Vocabulary(vocabulary.ranks)
+    shared = context.broadcast((_shared_table(counts, vocabulary, shared_words), ranks_alone))
     pa.default_memory_pool().release_unused()
 
     def fill_in(rare_ids: Column) -> Column:
         filled = F.zip_with("runs", "gaps", lambda run, gap: F.array(run, F.get(rare_ids, gap)))
         return F.flatten(F.array_compact(F.flatten(filled)))
 
-    found = map_texts("text", lambda texts: _look_up(texts, *shared.value), _LOOKED_UP)
+    found = map_texts("text", lambda t: _look_up(t, *shared.value), _LOOKED_UP, LOOKED_UP_BYTES)
     looked_up = docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
     ids = let(fold_merges(F.col("rare"), vocabulary), fill_in)
     return looked_up.select("doc_id", ids.alias("ids"))
