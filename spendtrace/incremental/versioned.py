@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from spendtrace.functions.amounts import AMOUNT
 from spendtrace.incremental.job import IncrementalJob
-from spendtrace.operators.customers import acquisition_restatements
+from spendtrace.operators.customers import (
+    acquisition_restatements,
+    dated_customer_orders,
+    first_orders,
+)
 from spendtrace.operators.staging import (
     AD_MEASURES,
     CAMPAIGN_DAY,
@@ -77,8 +81,19 @@ class StoredOrders(IncrementalJob):
         return self._table.changes(batch).where("NOT deleted").selectExpr(*ORDER_COLUMNS, SIGN)
 
     def acquisition_restatements(self, batch: int) -> DataFrame:
-        """The customers whose acquisition a batch rewrote. Only those it touched are compared."""
-        before, after = (self.of_customers(self.changes(batch), at) for at in (batch - 1, batch))
+        """The customers whose acquisition a batch rewrote. Only those it touched are compared.
+
+        Of the orders that it left alone, only each customer's first can matter. Those are picked
+        before customers are joined, so that no task gathers all the orders of a shared id.
+        """
+        changes = self.changes(batch)
+        touched = changes.select("customer_id").distinct()
+        untouched = dated_customer_orders(self._table.untouched(batch).where("NOT deleted"))
+        kept = first_orders(untouched).join(touched, "customer_id", "left_semi")
+        before, after = (
+            kept.unionByName(changes.where(f"{SIGN} = {sign}").select(kept.columns))
+            for sign in (-1, 1)
+        )
         return acquisition_restatements(before, after)
 
 

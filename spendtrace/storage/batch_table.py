@@ -70,15 +70,12 @@ class BatchTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows after batch `as_of`, by default the last one."""
-        commits = self._live_commits(as_of)
-        snapshot = [commit for commit in commits if commit.kind == _SNAPSHOT]
-        if snapshot == commits:
-            return self._scan(snapshot).drop(SIGN, _BATCH)
-        changes = self._scan(commits[len(snapshot) :])
-        if not snapshot:
-            return self._surviving(changes)
-        untouched = rows_not_matching(self._scan(snapshot), changes.select(self.key))
-        return untouched.drop(SIGN, _BATCH).unionByName(self._surviving(changes))
+        return self._current(self._live_commits(as_of)).drop(_BATCH)
+
+    def untouched(self, batch: int) -> DataFrame:
+        """The rows from before a batch that its `changes` neither replaced nor withdrew."""
+        commits = self._live_commits(batch - 1) + self._changes_of(batch)
+        return self._current(commits).where(f"{_BATCH} < {batch}").drop(_BATCH)
 
     def lookup(self, wanted: DataFrame, as_of: int) -> DataFrame:
         """The rows after batch `as_of` that equal a row of `wanted` in all its columns.
@@ -89,12 +86,11 @@ class BatchTable:
         commits = self._live_commits(as_of)
         snapshot = [self._pruned(commit, wanted) for commit in commits if commit.kind == _SNAPSHOT]
         stored = union_all([*snapshot, self._scan(commits[len(snapshot) :])])
-        return self._surviving(rows_matching(stored, wanted))
+        return self._surviving(rows_matching(stored, wanted)).drop(_BATCH)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that the batch added and withdrew, told apart by the `SIGN` column."""
-        own = [commit for commit in self._commits() if commit[:2] == (batch, _CHANGES)]
-        return self._scan(own).drop(_BATCH)
+        return self._scan(self._changes_of(batch)).drop(_BATCH)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make the rows the whole table."""
@@ -145,6 +141,19 @@ class BatchTable:
         snapshots = [at for at, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
         return commits[max(snapshots, default=0) :]
 
+    def _changes_of(self, batch: int) -> list[_Commit]:
+        return [commit for commit in self._commits() if commit[:2] == (batch, _CHANGES)]
+
+    def _current(self, commits: list[_Commit]) -> DataFrame:
+        snapshot = [commit for commit in commits if commit.kind == _SNAPSHOT]
+        if snapshot == commits:
+            return self._scan(snapshot).drop(SIGN)
+        changes = self._scan(commits[len(snapshot) :])
+        if not snapshot:
+            return self._surviving(changes)
+        untouched = rows_not_matching(self._scan(snapshot), changes.select(self.key))
+        return untouched.drop(SIGN).unionByName(self._surviving(changes))
+
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         return _read_folders(self.spark, self._stored_schema, [commit.folder for commit in commits])
 
@@ -166,7 +175,7 @@ class BatchTable:
         fields = [_BATCH, SIGN, *(name for name in self.columns if name not in self.key)]
         last = stored.groupBy(self.key).agg(F.expr(f"max(struct({', '.join(fields)})) AS _last"))
         columns = [name if name in self.key else f"_last.{name}" for name in self.columns]
-        return last.where(f"_last.{SIGN} > 0").selectExpr(*columns)
+        return last.where(f"_last.{SIGN} > 0").selectExpr(*columns, f"_last.{_BATCH}")
 
     def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
         return rows.to(self._fields).selectExpr("*", f"{sign} AS {SIGN}")
