@@ -44,10 +44,12 @@ class IncrementalJob(ABC):
         """One of the job's keyed tables."""
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, key)
 
-    def large_table(self, name: str, schema: str, key: Sequence[str]) -> BatchTable:
-        """A keyed table that grows with the data, and is partitioned so that lookups can prune."""
-        folder = f"{self.folder}/{name}"
-        return BatchTable(self.spark, folder, schema, key, buckets=busy_tasks(self.spark))
+    def large_table(
+        self, name: str, schema: str, key: Sequence[str], clustered_by: Sequence[str] = ()
+    ) -> BatchTable:
+        """A keyed table that grows with the data, bucketed so that lookups don't shuffle it."""
+        layout = {"buckets": busy_tasks(self.spark), "clustered_by": clustered_by}
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, key, **layout)
 
     def append_table(self, name: str, schema: str) -> AppendTable:
         """One of the job's append-only tables."""

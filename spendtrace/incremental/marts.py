@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spendtrace.functions.amounts import AMOUNT, AMOUNT_TOTAL, totals
 from spendtrace.functions.frames import union_all
+from spendtrace.incremental.histories import CustomerHistories
 from spendtrace.incremental.job import IncrementalJob, signed
 from spendtrace.incremental.versioned import StoredCampaignDays, StoredOrders
 from spendtrace.operators import channel_marts
@@ -92,6 +93,7 @@ class IncrementalChannelMarts(IncrementalJob):
         super().__init__(spark, folder)
         self._ads = StoredCampaignDays(spark, self.folder)
         self._orders = StoredOrders(spark, self.folder)
+        self._histories = CustomerHistories(self, self._orders)
         self._firsts = self.large_table("first_orders", FIRST_ORDER_SCHEMA, ["customer_id"])
         self.marts = ChannelTables(self)
 
@@ -100,7 +102,8 @@ class IncrementalChannelMarts(IncrementalJob):
 
         def store_orders() -> None:
             self._orders.initialise(current_orders)
-            self._firsts.replace(STARTING_BATCH, first_orders(self._orders.read()))
+            self._histories.initialise()
+            self._firsts.replace(STARTING_BATCH, first_orders(self._histories.read()))
 
         store_ads = partial(self._ads.initialise, current_campaign_days)
         run_together(self.spark, {"ads": store_ads, "orders": store_orders})
@@ -114,10 +117,12 @@ class IncrementalChannelMarts(IncrementalJob):
     def apply(self, batch: int, ad_records: DataFrame, order_changes: DataFrame) -> None:
         def update_orders() -> None:
             self._orders.apply(batch, order_changes)
+            self._histories.follow(batch)
+            changed = self._orders.changes(batch)
             with temporary_tables(self.spark) as hold:
                 before = hold(_affected(self._firsts, self._orders, batch), "affected")
-                after = first_orders(_first_order_candidates(before, self._orders, batch))
-                self._firsts.upsert(batch, after, withdrawn=before)
+                candidates = _first_order_candidates(before, changed, self._histories, batch)
+                self._firsts.upsert(batch, first_orders(candidates), withdrawn=before)
 
         update_ads = partial(self._ads.apply, batch, ad_records)
         run_together(self.spark, {"ads": update_ads, "orders": update_orders})
@@ -153,11 +158,13 @@ class IncrementalCohortMart(IncrementalJob):
 
     def apply(self, batch: int, order_changes: DataFrame) -> None:
         self._orders.apply(batch, order_changes)
-        moved = signed(_as_months(self._orders.changes(batch), SIGN), _MONTH_MEASURES)
+        changed = self._orders.changes(batch)
+        moved = signed(_as_months(changed, SIGN), _MONTH_MEASURES)
         with temporary_tables(self.spark) as hold:
             before = hold(_affected(self._customers, self._orders, batch), "affected")
             months = before.select("customer_id", F.inline("months")).unionByName(moved)
-            after = _customer_records(_first_order_candidates(before, self._orders, batch), months)
+            candidates = _first_order_candidates(before, changed, self._orders, batch)
+            after = _customer_records(candidates, months)
             self._customers.upsert(batch, after, withdrawn=before)
         self._add_to_mart(batch, self._customers.changes(batch))
 
@@ -189,9 +196,10 @@ def _affected(customers: BatchTable, orders: StoredOrders, batch: int) -> DataFr
     return customers.lookup(orders.changes(batch).select("customer_id"), batch - 1)
 
 
-def _first_order_candidates(firsts: DataFrame, orders: StoredOrders, batch: int) -> DataFrame:
+def _first_order_candidates(
+    firsts: DataFrame, changes: DataFrame, orders: CustomerHistories | StoredOrders, batch: int
+) -> DataFrame:
     """Orders among which is each affected customer's new first, given their former `firsts`."""
-    changes = orders.changes(batch)
     withdrawn = changes.where(f"{SIGN} < 0").select("order_id")
     candidates = [
         firsts.join(withdrawn, "order_id", "left_anti"),

@@ -71,6 +71,10 @@ class StoredOrders(IncrementalJob):
         present = self._table.read().where("NOT deleted")
         return present.selectExpr(*ORDER_COLUMNS, _origin("change_id"))
 
+    def last_batch(self) -> int:
+        """The batch that `read` gives the orders after."""
+        return self._table.next_batch() - 1
+
     def of_customers(self, customers: DataFrame, as_of: int) -> DataFrame:
         """The orders, after a batch, of the customers that occur in some rows."""
         present = self._table.lookup(customers.select("customer_id"), as_of).where("NOT deleted")

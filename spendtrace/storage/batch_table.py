@@ -8,20 +8,20 @@ between two of its tables therefore simply applies the batch again.
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendtrace.functions.frames import union_all
 from spendtrace.functions.membership import rows_matching, rows_not_matching
 from spendtrace.session import small_frame
+from spendtrace.storage.buckets import Buckets, write_buckets
 from spendtrace.storage.files import committed_folders, committing_writer, find, new_attempt
 
 SIGN = "_sign"
 STARTING_BATCH = 0
 
 _BATCH = "_batch"
-_BUCKETS, _BUCKET = "key_buckets", "key_bucket"
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 
@@ -38,8 +38,8 @@ class BatchTable:
     A *snapshot* folder holds the whole table. A *changes* folder holds just the rows that a batch
     added (sign 1) and withdrew (sign -1), so a batch writes in proportion to its own size.
 
-    With several `buckets`, a snapshot is partitioned by a hash of the key, and looking up keys
-    reads only the partitions that they fall in.
+    With several `buckets`, a snapshot is bucketed by the `clustered_by` columns, by default the
+    key. Looking those up reads only the buckets that they fall in, and shuffles no other row.
     """
 
     def __init__(
@@ -50,12 +50,15 @@ class BatchTable:
         key: Sequence[str],
         compact_every: int = 20,
         buckets: int = 1,
+        clustered_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.compact_every = compact_every
         self.buckets = buckets
+        self.clustered_by = list(clustered_by or key)
+        self._opened: dict[_Commit, Buckets | None] = {}
         self._fields = StructType.fromDDL(schema)
         self._stored_schema = f"{schema}, {SIGN} int, {_BATCH} int"
         self.columns = self._fields.names
@@ -84,9 +87,9 @@ class BatchTable:
         that it withdrew.
         """
         commits = self._live_commits(as_of)
-        snapshot = [self._pruned(commit, wanted) for commit in commits if commit.kind == _SNAPSHOT]
-        stored = union_all([*snapshot, self._scan(commits[len(snapshot) :])])
-        return self._surviving(rows_matching(stored, wanted)).drop(_BATCH)
+        found = [self._matching(commit, wanted) for commit in commits if commit.kind == _SNAPSHOT]
+        changed = rows_matching(self._scan(commits[len(found) :]), wanted)
+        return self._surviving(union_all([*found, changed])).drop(_BATCH)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that the batch added and withdrew, told apart by the `SIGN` column."""
@@ -157,19 +160,21 @@ class BatchTable:
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         return _read_folders(self.spark, self._stored_schema, [commit.folder for commit in commits])
 
-    def _pruned(self, snapshot: _Commit, wanted: DataFrame) -> DataFrame:
-        """The snapshot's partitions that can hold wanted rows, going by its own number of them."""
-        layout = find(self.spark, f"{snapshot.folder}/{_BUCKETS}=*")
-        if not layout or not set(self.key) <= set(wanted.columns):
-            return self._scan([snapshot])
-        bucket = self._bucket(int(layout[0].rpartition("=")[2]))
-        touched = wanted.agg(F.collect_set(bucket)).first()[0]
-        rows = self.spark.read.schema(self._stored_schema).parquet(snapshot.folder)
-        return rows.where(F.col(_BUCKET).isin(touched)).drop(_BUCKETS, _BUCKET)
-
-    def _bucket(self, buckets: int) -> Column:
-        typed = (F.col(name).cast(self._fields[name].dataType) for name in self.key)
-        return F.pmod(F.hash(*typed), buckets)
+    def _bucketed(self, snapshot: _Commit, columns: Sequence[str]) -> Buckets | None:
+        """The snapshot's buckets, if it has any by these columns."""
+        if set(columns) != set(self.clustered_by):
+            return None
+        if snapshot not in self._opened:
+            cluster = StructType([self._fields[name] for name in self.clustered_by])
+            self._opened[snapshot] = Buckets.open(
+                self.spark, snapshot.folder, self._stored_schema, cluster.simpleString()
+            )
+        return self._opened[snapshot]
+
+    def _matching(self, snapshot: _Commit, wanted: DataFrame) -> DataFrame:
+        if buckets := self._bucketed(snapshot, wanted.columns):
+            return buckets.matching(wanted)
+        return rows_matching(self._scan([snapshot]), wanted)
 
     def _surviving(self, stored: DataFrame) -> DataFrame:
         fields = [_BATCH, SIGN, *(name for name in self.columns if name not in self.key)]
@@ -190,12 +195,11 @@ class BatchTable:
 
     def _write(self, batch: int, kind: str, signed_rows: DataFrame) -> None:
         rows = signed_rows.selectExpr("*", f"{batch} AS {_BATCH}")
-        writer = committing_writer(rows)
+        folder = new_attempt(f"{self.folder}/{batch:010d}.{kind}")
         if kind == _SNAPSHOT and self.buckets > 1:
-            layout = {_BUCKETS: F.lit(self.buckets), _BUCKET: self._bucket(self.buckets)}
-            spread = rows.repartition(self.buckets, *self.key).withColumns(layout)
-            writer = committing_writer(spread).partitionBy(*layout)
-        writer.save(new_attempt(f"{self.folder}/{batch:010d}.{kind}"))
+            write_buckets(rows, folder, self.clustered_by, self.buckets)
+        else:
+            committing_writer(rows).save(folder)
 
 
 class AppendTable:
@@ -221,4 +225,4 @@ class AppendTable:
 def _read_folders(spark: SparkSession, schema: str, folders: Sequence[str]) -> DataFrame:
     if not folders:
         return small_frame(spark, [], schema)
-    return spark.read.schema(schema).parquet(*folders).drop(_BUCKETS, _BUCKET)
+    return spark.read.schema(schema).parquet(*folders).select(StructType.fromDDL(schema).names)

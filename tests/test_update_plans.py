@@ -3,7 +3,16 @@
 import re
 from datetime import date
 
+import pytest
+
+from spendtrace.incremental.marts import IncrementalChannelMarts
 from spendtrace.incremental.versioned import StoredOrders
+from spendtrace.plans.inputs import Inputs
+from spendtrace.session import small_frame
+from spendtrace.storage import batch_table
+from spendtrace.storage.batch_table import BatchTable
+from spendtrace.storage.buckets import NAMESPACE
+from spendtrace.storage.files import committing_writer
 from tests.support import assert_rows, staged_orders, table, utc
 
 ORDERS = [
@@ -15,6 +24,7 @@ ORDERS = [
     ("5", None, "2026-02-01", 32.0, "email"),
 ]
 JANUARY, FEBRUARY = date(2026, 1, 1), date(2026, 2, 1)
+SCHEMA = "key string, value bigint"
 
 
 def delete_first_orders(spark):
@@ -29,6 +39,29 @@ def merged_orders(spark):
     return job
 
 
+def assert_read_in_place(plans, *tables):
+    """Spark marks a scan as bucketed only where that spares it a shuffle."""
+    for name in tables:
+        scans = [step for step in plans.split("\n\n") if f"/{name}/0000000000.snapshot" in step]
+        assert scans and all("Bucketed: true" in scan for scan in scans), name
+
+
+@pytest.fixture
+def plans_of_batch(monkeypatch, capsys):
+    """Applies a job's first batch, and gives the plans of what it wrote."""
+
+    def explained(rows):
+        rows.explain("formatted")
+        return committing_writer(rows)
+
+    def apply(job, *inputs):
+        monkeypatch.setattr(batch_table, "committing_writer", explained)
+        job.apply(1, *job.prepare(*inputs))
+        return capsys.readouterr().out
+
+    return apply
+
+
 def test_restatements_reduce_a_customers_orders_before_gathering_them(hostile_session, capsys):
     restated = merged_orders(hostile_session).acquisition_restatements(1)
     restated.explain()
@@ -37,3 +70,44 @@ def test_restatements_reduce_a_customers_orders_before_gathering_them(hostile_se
     assert senders and all("Aggregate" in sender for sender in senders)
     moved = (JANUARY, "meta", FEBRUARY, "email", "rechanneled")
     assert_rows(restated, [("guest", *moved), ("A", *moved)])
+
+
+def test_the_channel_marts_find_new_first_orders_in_place(
+    hostile_session, empty_dir, plans_of_batch, tmp_path
+):
+    inputs = Inputs(hostile_session, empty_dir)
+    job = IncrementalChannelMarts(hostile_session, str(tmp_path))
+    job.initialise(inputs.current_campaign_days(), staged_orders(hostile_session, ORDERS))
+    no_pulls = inputs.table("meta_insight_pages"), inputs.table("google_ads_batches")
+    plans = plans_of_batch(job, *no_pulls, delete_first_orders(hostile_session))
+    assert_read_in_place(plans, "orders", "histories")
+    mart = job.read().select("date_day", "orders", "new_customers", "new_customer_revenue")
+    assert_rows(mart, [(FEBRUARY, 42, 3, 42)])
+
+    (snapshot,) = tmp_path.glob("histories/*.snapshot/*")
+    shared = hostile_session.read.parquet(str(snapshot)).where("customer_id = 'guest'")
+    assert shared.select("key_bucket").distinct().count() > 2
+
+
+def test_buckets_are_found_again_without_their_catalog_entry(hostile_session, tmp_path, capsys):
+    def reopened():
+        return BatchTable(hostile_session, f"{tmp_path}/a b%/items", SCHEMA, ["key"], buckets=3)
+
+    rows = small_frame(hostile_session, [(None, 1), ("", 2), ("a", 3)], SCHEMA)
+    reopened().replace(0, rows)
+    hostile_session.sql(f"DROP DATABASE {NAMESPACE} CASCADE")
+    found = reopened().lookup(rows.where("value != 2").select("key"), as_of=0)
+    found.explain("formatted")
+    assert_read_in_place(capsys.readouterr().out, "items")
+    assert_rows(found, [(None, 1), ("a", 3)])
+
+
+def test_a_snapshot_that_is_only_partitioned_stays_readable(spark, tmp_path):
+    rows = small_frame(spark, [("a", 1), ("b", 2)], SCHEMA)
+    stored = rows.selectExpr("*", "1 AS _sign", "0 AS _batch", "1 key_buckets", "0 key_bucket")
+    writer = committing_writer(stored).partitionBy("key_buckets", "key_bucket")
+    writer.save(f"{tmp_path}/0000000000.snapshot/first")
+    items = BatchTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=3)
+    items.upsert(1, small_frame(spark, [("b", 3)], SCHEMA))
+    for found in (items.read(), items.lookup(rows.select("key"), as_of=1)):
+        assert_rows(found, [("a", 1), ("b", 3)])
