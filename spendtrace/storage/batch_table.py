@@ -154,7 +154,7 @@ class BatchTable:
         changes = self._scan(commits[len(snapshot) :])
         if not snapshot:
             return self._surviving(changes)
-        untouched = rows_not_matching(self._scan(snapshot), changes.select(self.key))
+        untouched = self._not_matching(snapshot[0], changes.select(self.key))
         return untouched.drop(SIGN).unionByName(self._surviving(changes))
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
@@ -176,6 +176,11 @@ class BatchTable:
             return buckets.matching(wanted)
         return rows_matching(self._scan([snapshot]), wanted)
 
+    def _not_matching(self, snapshot: _Commit, unwanted: DataFrame) -> DataFrame:
+        if buckets := self._bucketed(snapshot, unwanted.columns):
+            return buckets.not_matching(unwanted)
+        return rows_not_matching(self._scan([snapshot]), unwanted)
+
     def _surviving(self, stored: DataFrame) -> DataFrame:
         fields = [_BATCH, SIGN, *(name for name in self.columns if name not in self.key)]
         last = stored.groupBy(self.key).agg(F.expr(f"max(struct({', '.join(fields)})) AS _last"))

@@ -68,6 +68,10 @@ class Buckets:
         rows = self.rows.where(F.col(_BUCKET).isin(touched))
         return self._join(rows, wanted.distinct(), "left_semi")
 
+    def not_matching(self, unwanted: DataFrame) -> DataFrame:
+        """The rows that `matching` leaves out. No cluster may be named very often."""
+        return self._join(self.rows, unwanted, "left_anti")
+
     def _clusters(self, keys: DataFrame) -> DataFrame:
         fields = self.rows.schema[CLUSTER].dataType
         typed = (F.col(field.name).cast(field.dataType).alias(field.name) for field in fields)

@@ -111,3 +111,10 @@ def test_a_snapshot_that_is_only_partitioned_stays_readable(spark, tmp_path):
     items.upsert(1, small_frame(spark, [("b", 3)], SCHEMA))
     for found in (items.read(), items.lookup(rows.select("key"), as_of=1)):
         assert_rows(found, [("a", 1), ("b", 3)])
+
+
+def test_merged_orders_are_read_without_shuffling_the_unchanged_ones(hostile_session, capsys):
+    orders = merged_orders(hostile_session).read()
+    orders.explain("formatted")
+    assert_read_in_place(capsys.readouterr().out, "orders")
+    assert_rows(orders.select("order_date", "origin"), [(FEBRUARY, "kept")] * 42)
