@@ -6,12 +6,15 @@ entry holds nothing which the folder doesn't, and a session that lacks it makes
 
 import hashlib
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrace.functions.columns import literals
-from spendtrace.storage.files import committing_writer, find, qualified
+from spendtrace.session import shuffle_partitions
+from spendtrace.storage.files import committing_writer, find, qualified, status
 
 NAMESPACE = "spendtrace_state"
 # The columns that decide a row's bucket, as one struct. Structs are equal even where their fields
@@ -19,11 +22,19 @@ NAMESPACE = "spendtrace_state"
 CLUSTER = "_cluster"
 
 _BUCKETS, _BUCKET = "bucket_count", "key_bucket"
+# Up to this size, many small files would cost more than a second shuffle.
+_SMALL_SOURCE_BYTES = 16 * 2**20
 
 
 def write_buckets(rows: DataFrame, folder: str, columns: Sequence[str], buckets: int) -> None:
-    """Write a new folder with one partition and file per bucket, and its commit marker."""
+    """Write a new folder with one partition and file per bucket, and its commit marker.
+
+    Rows from a large source get at least a bucket per shuffle partition. Those that were just
+    grouped by the same columns are then not shuffled again, and no bucket outgrows a task.
+    """
     spark = rows.sparkSession
+    if _has_large_source(rows):
+        buckets = max(buckets, shuffle_partitions(spark))
     layout = {_BUCKETS: F.lit(buckets), _BUCKET: F.pmod(F.hash(CLUSTER), buckets)}
     spread = rows.repartition(buckets, *columns).withColumn(CLUSTER, F.struct(*columns))
     (
@@ -83,6 +94,12 @@ class Buckets:
         return joined.drop(CLUSTER, _BUCKETS, _BUCKET)
 
 
+def _has_large_source(rows: DataFrame) -> bool:
+    files = (status(rows.sparkSession, unquote(file)) for file in rows.inputFiles())
+    sizes = accumulate(file.size for file in files if file)
+    return any(size > _SMALL_SOURCE_BYTES for size in sizes)
+
+
 def _table_name(spark: SparkSession, folder: str) -> str:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {NAMESPACE}")
     digest = hashlib.sha256(qualified(spark, folder).encode()).hexdigest()

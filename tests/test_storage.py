@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from spendtrace.functions.columns import exprs
-from spendtrace.session import small_frame
+from spendtrace.session import shuffle_partitions, small_frame
 from spendtrace.storage.batch_table import AppendTable, BatchTable
 from spendtrace.storage.dated_table import DatedTable
 from spendtrace.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_root
@@ -92,6 +92,15 @@ def test_a_small_merge_reads_only_the_partitions_of_its_keys(spark, frame, tmp_p
     assert_rows(reopened.changes(1), [("7", 1, -1), ("7", 3, 1)])
 
 
+def test_a_large_snapshot_has_a_bucket_per_shuffle_partition(spark, tmp_path):
+    rows = materialize(spark.range(200_000).selectExpr("sha2(string(id), 512) key", "id value"))
+    large = BatchTable(spark, str(tmp_path), SCHEMA, ["key"], buckets=2)
+    large.replace(0, add_values(rows))
+    assert len(list(tmp_path.rglob("*.parquet"))) == shuffle_partitions(spark)
+    wanted = rows.where("value < 50")
+    assert_rows(large.lookup(wanted.select("key"), as_of=0), wanted)
+
+
 def test_an_appended_batch_counts_once(spark, frame, tmp_path):
     log = AppendTable(spark, str(tmp_path), SCHEMA)
     write_unfinished(frame(("stale", 9)), tmp_path / "0000000002" / "stopped")

@@ -13,6 +13,7 @@ from spendtrace.storage import batch_table
 from spendtrace.storage.batch_table import BatchTable
 from spendtrace.storage.buckets import NAMESPACE
 from spendtrace.storage.files import committing_writer
+from spendtrace.streaming.retracting import LiveOrderTotals
 from tests.support import assert_rows, staged_orders, table, utc
 
 ORDERS = [
@@ -118,3 +119,10 @@ def test_merged_orders_are_read_without_shuffling_the_unchanged_ones(hostile_ses
     orders.explain("formatted")
     assert_read_in_place(capsys.readouterr().out, "orders")
     assert_rows(orders.select("order_date", "origin"), [(FEBRUARY, "kept")] * 42)
+
+
+def test_live_totals_leave_the_stored_orders_in_place(hostile_session, plans_of_batch):
+    job = LiveOrderTotals(hostile_session)
+    job.initialise(staged_orders(hostile_session, ORDERS))
+    assert_read_in_place(plans_of_batch(job, delete_first_orders(hostile_session)), "orders")
+    assert_rows(job.read(), [(FEBRUARY, "email", 42, 120)])
