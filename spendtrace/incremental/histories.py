@@ -7,6 +7,7 @@ from spendtrace.functions.amounts import AMOUNT
 from spendtrace.incremental.job import IncrementalJob
 from spendtrace.incremental.versioned import StoredOrders
 from spendtrace.operators.skew import find_hot_keys
+from spendtrace.session import shuffle_partitions
 from spendtrace.storage.batch_table import SIGN, STARTING_BATCH
 
 _SCHEMA = f"""
@@ -20,7 +21,7 @@ class CustomerHistories:
     """Each customer's current orders, bucketed by customer and `slice`.
 
     An ordinary customer has just slice 0. The orders of one who is hot at the start are dealt over
-    slices from 1 up, as many as there are buckets, so that no task gets them all.
+    slices from 1 up, one per shuffle partition, so that no task gets them all.
     """
 
     def __init__(self, job: IncrementalJob, orders: StoredOrders):
@@ -35,19 +36,20 @@ class CustomerHistories:
         orders = self._orders.read()
         hot = find_hot_keys(orders, "customer_id")
         shared = orders.where(hot.match if hot else "false").selectExpr(
-            "customer_id AS hot_id", f"{self._table.buckets} AS slices"
+            "customer_id AS hot_id", f"{shuffle_partitions(orders.sparkSession)} AS slices"
         )
         self._hot.replace(STARTING_BATCH, shared.distinct())
         self._table.replace(self._orders.last_batch(), self._placed(orders))
 
     def follow(self, batch: int) -> None:
         """Take over what a batch changed in the stored orders."""
+        self.initialise()
         changes = self._placed(self._orders.changes(batch))
         self._table.upsert(batch, changes.where(f"{SIGN} > 0"), changes.where(f"{SIGN} < 0"))
 
     def read(self) -> DataFrame:
-        """All current orders."""
-        return self._table.read()
+        """All current orders, with the `CLUSTER` that they are bucketed by."""
+        return self._table.clustered()
 
     def of_customers(self, customers: DataFrame, as_of: int) -> DataFrame:
         """The orders, after a batch, of the customers that occur in some rows."""

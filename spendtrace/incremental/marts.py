@@ -22,6 +22,7 @@ from spendtrace.operators.cohorts import AGE, COHORT, cohort_mart, in_cohorts
 from spendtrace.operators.customers import ORDER_SEQUENCE, first_orders
 from spendtrace.session import run_together
 from spendtrace.storage.batch_table import SIGN, STARTING_BATCH, BatchTable
+from spendtrace.storage.buckets import CLUSTER
 from spendtrace.storage.scratch import temporary_tables
 
 FIRST_ORDER_SCHEMA = (
@@ -143,14 +144,19 @@ class IncrementalCohortMart(IncrementalJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self._orders = StoredOrders(spark, self.folder)
+        self._histories = CustomerHistories(self, self._orders)
         self._customers = self.large_table("customers", _CUSTOMER_SCHEMA, ["customer_id"])
         self._mart = self.keyed_table("cohort_ltv", _COHORT_SCHEMA, [*COHORT, AGE])
 
     def initialise(self, current_orders: DataFrame) -> None:
         """Store the starting orders, and the mart over them."""
         self._orders.initialise(current_orders)
-        orders = self._orders.read()
-        self._customers.replace(STARTING_BATCH, _customer_records(orders, _as_months(orders)))
+        self._histories.initialise()
+        orders = self._histories.read()
+        # An ordinary customer's orders lie in one bucket, and are summed there.
+        whole = _month_totals(_as_months(orders.where("slice = 0"), CLUSTER), CLUSTER)
+        dealt = _month_totals(_as_months(orders.where("slice > 0")))
+        self._customers.replace(STARTING_BATCH, _customer_records(orders, whole, dealt))
         self._add_to_mart(STARTING_BATCH, self._customers.read().withColumn(SIGN, F.lit(1)))
 
     def prepare(self, order_changes: DataFrame) -> Sequence[DataFrame]:
@@ -158,13 +164,14 @@ class IncrementalCohortMart(IncrementalJob):
 
     def apply(self, batch: int, order_changes: DataFrame) -> None:
         self._orders.apply(batch, order_changes)
+        self._histories.follow(batch)
         changed = self._orders.changes(batch)
         moved = signed(_as_months(changed, SIGN), _MONTH_MEASURES)
         with temporary_tables(self.spark) as hold:
             before = hold(_affected(self._customers, self._orders, batch), "affected")
             months = before.select("customer_id", F.inline("months")).unionByName(moved)
-            candidates = _first_order_candidates(before, changed, self._orders, batch)
-            after = _customer_records(candidates, months)
+            candidates = _first_order_candidates(before, changed, self._histories, batch)
+            after = _customer_records(candidates, _month_totals(months))
             self._customers.upsert(batch, after, withdrawn=before)
         self._add_to_mart(batch, self._customers.changes(batch))
 
@@ -197,14 +204,14 @@ def _affected(customers: BatchTable, orders: StoredOrders, batch: int) -> DataFr
 
 
 def _first_order_candidates(
-    firsts: DataFrame, changes: DataFrame, orders: CustomerHistories | StoredOrders, batch: int
+    firsts: DataFrame, changes: DataFrame, histories: CustomerHistories, batch: int
 ) -> DataFrame:
     """Orders among which is each affected customer's new first, given their former `firsts`."""
     withdrawn = changes.where(f"{SIGN} < 0").select("order_id")
     candidates = [
         firsts.join(withdrawn, "order_id", "left_anti"),
         changes.where(f"{SIGN} > 0"),
-        orders.of_customers(firsts.join(withdrawn, "order_id", "left_semi"), batch),
+        histories.of_customers(firsts.join(withdrawn, "order_id", "left_semi"), batch),
     ]
     return union_all(rows.selectExpr("customer_id", *ORDER_SEQUENCE) for rows in candidates)
 
@@ -217,9 +224,14 @@ def _as_months(orders: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def _customer_records(first_order_candidates: DataFrame, months: DataFrame) -> DataFrame:
+def _month_totals(months: DataFrame, *within: str) -> DataFrame:
+    """One `month` struct for each customer and month with orders."""
     month = F.struct("period", *totals(*_MONTH_MEASURES))
-    summed = months.groupBy("customer_id", "period").agg(month.alias("month"))
+    summed = months.groupBy(*within, "customer_id", "period").agg(month.alias("month"))
+    return summed.where("month.orders > 0").select("customer_id", "month")
+
+
+def _customer_records(first_order_candidates: DataFrame, *month_totals: DataFrame) -> DataFrame:
     # The month rows have null order columns, which sort last, so none is taken for a first order.
-    rows = union_all([first_order_candidates, summed.where("month.orders > 0")])
+    rows = union_all([first_order_candidates, *month_totals])
     return first_orders(rows, months="collect_list(month)")

@@ -75,11 +75,6 @@ class StoredOrders(IncrementalJob):
         """The batch that `read` gives the orders after."""
         return self._table.next_batch() - 1
 
-    def of_customers(self, customers: DataFrame, as_of: int) -> DataFrame:
-        """The orders, after a batch, of the customers that occur in some rows."""
-        present = self._table.lookup(customers.select("customer_id"), as_of).where("NOT deleted")
-        return present.selectExpr(*ORDER_COLUMNS)
-
     def changes(self, batch: int) -> DataFrame:
         """The order versions that a batch added and withdrew."""
         return self._table.changes(batch).where("NOT deleted").selectExpr(*ORDER_COLUMNS, SIGN)

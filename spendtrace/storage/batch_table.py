@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from spendtrace.functions.frames import union_all
 from spendtrace.functions.membership import rows_matching, rows_not_matching
 from spendtrace.session import small_frame
-from spendtrace.storage.buckets import Buckets, write_buckets
+from spendtrace.storage.buckets import CLUSTER, Buckets, write_buckets
 from spendtrace.storage.files import committed_folders, committing_writer, find, new_attempt
 
 SIGN = "_sign"
@@ -75,6 +75,13 @@ class BatchTable:
         """The rows after batch `as_of`, by default the last one."""
         return self._current(self._live_commits(as_of)).drop(_BATCH)
 
+    def clustered(self) -> DataFrame:
+        """The rows with their `CLUSTER`. Right after a `replace`, grouping by it is local."""
+        commits = self._live_commits()
+        if len(commits) == 1 and (buckets := self._bucketed(commits[0], self.clustered_by)):
+            return buckets.rows.select(*self.columns, CLUSTER)
+        return self.read().withColumn(CLUSTER, F.struct(*self.clustered_by))
+
     def untouched(self, batch: int) -> DataFrame:
         """The rows from before a batch that its `changes` neither replaced nor withdrew."""
         commits = self._live_commits(batch - 1) + self._changes_of(batch)

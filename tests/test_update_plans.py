@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from spendtrace.incremental.marts import IncrementalChannelMarts
+from spendtrace.incremental.marts import IncrementalChannelMarts, IncrementalCohortMart
 from spendtrace.incremental.versioned import StoredOrders
 from spendtrace.plans.inputs import Inputs
 from spendtrace.session import small_frame
@@ -126,3 +126,14 @@ def test_live_totals_leave_the_stored_orders_in_place(hostile_session, plans_of_
     job.initialise(staged_orders(hostile_session, ORDERS))
     assert_read_in_place(plans_of_batch(job, delete_first_orders(hostile_session)), "orders")
     assert_rows(job.read(), [(FEBRUARY, "email", 42, 120)])
+
+
+def test_the_cohort_mart_finds_new_first_orders_in_place(hostile_session, plans_of_batch):
+    job = IncrementalCohortMart(hostile_session)
+    job.initialise(staged_orders(hostile_session, ORDERS))
+    shown = ("cohort_key", "active_customers", "revenue")
+    started = [("2026-01-01|meta|0", 2, 21), ("2026-01-01|meta|1", 2, 120)]
+    assert_rows(job.read().select(*shown), started)
+    plans = plans_of_batch(job, delete_first_orders(hostile_session))
+    assert_read_in_place(plans, "orders", "histories")
+    assert_rows(job.read().select(*shown), [("2026-02-01|email|0", 2, 120)])
