@@ -3,13 +3,24 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DateType, FractionalType, StructField
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructField,
+)
 
+from spendtrace.functions.columns import exprs
 from spendtrace.functions.frames import union_all
 from spendtrace.jobs.build import LAYERS, Publisher, RawTables
-from spendtrace.session import run_together
+from spendtrace.session import run_together, small_frame
 from spendtrace.storage.warehouse import ANALYTICS, RAW, CatalogWarehouse
 
+_GROUP_SCHEMA = "position int, is_null boolean, count bigint"
+
 
 def publish_catalog(
     raw: RawTables,
@@ -45,17 +56,65 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     Amounts and ratios are measures rather than labels, so their distinct values are not counted.
     """
+    facts = {
+        "column_name": rows.columns,
+        "is_measure": [isinstance(field.dataType, FractionalType) for field in rows.schema],
+        "is_date": [isinstance(field.dataType, DateType) for field in rows.schema],
+    }
+    described = {name: F.lit(values)[F.col("position") - 1] for name, values in facts.items()}
+    # An empty group per column, so that a table without rows still lists them all.
+    blank_groups = [(position + 1, True, 0) for position in range(len(rows.columns))]
+    blank = small_frame(rows.sparkSession, blank_groups, _GROUP_SCHEMA)
+    cells = _cells(rows)
+    groups = union_all([cells.groupBy(cells.columns).count(), blank])
+    figures = exprs(
+        row_count="sum(count)",
+        null_rows="sum(count) FILTER (WHERE is_null)",
+        distinct_values="count_if(NOT is_null)",
+        lowest="min(number) FILTER (WHERE NOT is_null)",
+        highest="max(number) FILTER (WHERE NOT is_null)",
+    )
+    columns = groups.groupBy("position").agg(*figures).withColumns(described)
+    return columns.selectExpr(
+        "column_name",
+        "position",
+        "row_count",
+        "null_rows",
+        "if(is_measure, NULL, distinct_values) AS distinct_values",
+        "date_from_unix_date(int(if(is_date, lowest, NULL))) AS first_day",
+        "date_from_unix_date(int(if(is_date, highest, NULL))) AS last_day",
+    )
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """A row per value: its column's `position`, `is_null`, and the value in one of a few slots.
+
+    Several `count(DISTINCT)` would instead repeat each row at the width of all columns and counts.
+    Unused slots hold blanks rather than nulls, which Spark groups faster.
+    """
+    values = [_slot_value(column) for column in rows.schema]
+    blanks = {slot: "NULL" for value in values for slot in value} | {"text": "''", "number": "0L"}
+    slots = ["position", "is_null", *blanks]
+    cells, groups = [], []
+    for position, (name, value) in enumerate(zip(rows.columns, values, strict=True), start=1):
+        filled = (f"coalesce({value.get(slot, blank)}, {blank})" for slot, blank in blanks.items())
+        names = [f"{slot}_{position}" for slot in slots]
+        parts = zip([str(position), f"{name} IS NULL", *filled], names, strict=True)
+        cells += [F.expr(part).alias(alias) for part, alias in parts]
+        groups.append(f"({', '.join(names)})")
+    listed = ", ".join(slots)
+    unpivot = f"UNPIVOT INCLUDE NULLS (({listed}) FOR origin IN ({', '.join(groups)}))"
+    query = f"SELECT {listed} FROM {{wide}} {unpivot}"
+    return rows.sparkSession.sql(query, wide=rows.select(cells))
+
 
-    def entry(position: int, column: StructField) -> str:
-        name, is_date = column.name, isinstance(column.dataType, DateType)
-        is_measure = isinstance(column.dataType, FractionalType)
-        return f"""struct(
-            '{name}' AS column_name, {position} AS position, count(*) AS row_count,
-            count(*) - count({name}) AS null_rows,
-            {"bigint(NULL)" if is_measure else f"count(DISTINCT {name})"} AS distinct_values,
-            {f"min({name})" if is_date else "date(NULL)"} AS first_day,
-            {f"max({name})" if is_date else "date(NULL)"} AS last_day
-        )"""
-
-    entries = ", ".join(entry(*numbered) for numbered in enumerate(rows.schema, start=1))
-    return rows.selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
+def _slot_value(column: StructField) -> dict[str, str]:
+    """SQL for a column's value, without loss, by the slot that it goes in. A measure has none."""
+    name, kind = column.name, column.dataType
+    if isinstance(kind, FractionalType):
+        return {}
+    if isinstance(kind, DateType):
+        return {"number": f"bigint(unix_date({name}))"}
+    if isinstance(kind, IntegralType | BooleanType):
+        return {"number": f"bigint({name})"}
+    return {"text" if kind == StringType() else f"own_{name}": name}

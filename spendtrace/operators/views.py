@@ -7,6 +7,7 @@ Each reads its raw table under the name `loaded`.
 from collections.abc import Mapping, Sequence
 
 from spendtrace.operators import staging
+from spendtrace.operators.skew import DEFAULT_MIN_HOT_ROWS
 
 
 def _staged(columns: Sequence[str], first: Mapping[str, str], then: Mapping[str, str]) -> str:
@@ -27,36 +28,74 @@ STAGE_ORDERS = _staged(staging.ORDER_COLUMNS, staging.ORDER_SHAPE | _CLEANED_SOU
 
 AD_SPEND_UNIONED = "SELECT * FROM stage_meta_ads UNION ALL SELECT * FROM stage_google_ads"
 
-# A view cannot look for hot customers before it runs, as `customers.customer_orders` does. So it
-# numbers everyone's orders within each day, and adds the count of their earlier days.
-CUSTOMER_ORDERS = """
-SELECT o.order_id, o.customer_id, o.order_date, o.revenue, o.channel,
-    int(d.earlier_orders + o.place) AS order_number,
-    d.first_order_date,
-    d.acquisition_channel,
-    d.earlier_orders + o.place = 1 AS is_first_order,
-    trunc(d.first_order_date, 'month') AS cohort_month,
-    (year(o.order_date) - year(d.first_order_date)) * 12
-        + month(o.order_date) - month(d.first_order_date) AS months_since_first_order
+# Bounds the broadcast of hot customers. Any others each have under 1/10,000 of the orders.
+_MOST_HOT_CUSTOMERS = 10_000
+
+
+def customer_orders_view(min_hot_rows: int = DEFAULT_MIN_HOT_ROWS) -> str:
+    """The numbered orders. `min_hot_rows` affects speed, never results.
+
+    An ordinary customer's orders are numbered by one window. A hot customer's are numbered within
+    each day, and the count of their earlier days is added, so that no task gets them all.
+    """
+    return f"""
+SELECT order_id, customer_id, order_date, revenue, channel,
+    int(place) AS order_number,
+    first_order_date,
+    acquisition_channel,
+    place = 1 AS is_first_order,
+    trunc(first_order_date, 'month') AS cohort_month,
+    (year(order_date) - year(first_order_date)) * 12
+        + month(order_date) - month(first_order_date) AS months_since_first_order
 FROM (
-    SELECT *, row_number() OVER (
-        PARTITION BY customer_day ORDER BY order_id NULLS LAST, channel, revenue NULLS LAST
-    ) AS place
-    FROM (SELECT *, struct(customer_id, order_date) AS customer_day FROM stage_orders)
-) AS o
-JOIN (
-    SELECT struct(customer_id, order_date) AS customer_day,
-        (sum(orders) OVER days) - orders AS earlier_orders,
-        first(order_date) OVER days AS first_order_date,
-        first(opening.channel) OVER days AS acquisition_channel
-    FROM (
-        SELECT customer_id, order_date, count(*) AS orders,
-            min(struct(order_id IS NULL, order_id, channel)) AS opening
-        FROM stage_orders
-        GROUP BY customer_id, order_date
+    WITH hot AS (
+        SELECT hot_id
+        FROM (SELECT customer_id AS hot_id, count(*) AS orders FROM stage_orders GROUP BY ALL)
+        WHERE orders >= {min_hot_rows}
+        ORDER BY orders DESC, hot_id LIMIT {_MOST_HOT_CUSTOMERS}
+    ), ordinary_orders AS (
+        SELECT /*+ BROADCAST(hot) */ *
+        FROM stage_orders LEFT ANTI JOIN hot ON customer_id <=> hot_id
+    ), hot_orders AS (
+        SELECT /*+ BROADCAST(hot) */ *, struct(customer_id, order_date) AS customer_day
+        FROM stage_orders LEFT SEMI JOIN hot ON customer_id <=> hot_id
+    ), hot_days AS (
+        SELECT struct(customer_id, order_date) AS customer_day,
+            (sum(orders) OVER days) - orders AS earlier_orders,
+            first(order_date) OVER days AS first_order_date,
+            first(opening.channel) OVER days AS acquisition_channel
+        FROM (
+            SELECT customer_id, order_date, count(*) AS orders,
+                min(struct(order_id IS NULL, order_id, channel)) AS opening
+            FROM hot_orders
+            GROUP BY customer_id, order_date
+        )
+        WINDOW days AS (
+            PARTITION BY customer_id ORDER BY order_date NULLS LAST ROWS UNBOUNDED PRECEDING
+        )
+    ), ordinary_numbered AS (
+        SELECT order_id, customer_id, order_date, revenue, channel,
+            row_number() OVER so_far AS place,
+            first(order_date) OVER so_far AS first_order_date,
+            first(channel) OVER so_far AS acquisition_channel
+        FROM ordinary_orders
+        WINDOW so_far AS (
+            PARTITION BY customer_id
+            ORDER BY order_date NULLS LAST, order_id NULLS LAST, channel, revenue NULLS LAST
+            ROWS UNBOUNDED PRECEDING
+        )
     )
-    WINDOW days AS (
-        PARTITION BY customer_id ORDER BY order_date NULLS LAST ROWS UNBOUNDED PRECEDING
-    )
-) AS d USING (customer_day)
+    SELECT * FROM ordinary_numbered
+    UNION ALL
+    SELECT order_id, customer_id, order_date, revenue, channel,
+        earlier_orders + row_number() OVER (
+            PARTITION BY customer_day ORDER BY order_id NULLS LAST, channel, revenue NULLS LAST
+        ),
+        first_order_date,
+        acquisition_channel
+    FROM hot_orders JOIN hot_days USING (customer_day)
+)
 """
+
+
+CUSTOMER_ORDERS = customer_orders_view()
